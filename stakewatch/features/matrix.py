@@ -1,4 +1,4 @@
-"""Whole feature tables: the model's inputs, all features, and those of a new batch."""
+"""Whole feature tables: the model's inputs, the candidates for new inputs, and all features."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from stakewatch.features import accounts, selections
 from stakewatch.features.bets import add_bet_features, clean_bets
 from stakewatch.features.codes import add_category_codes
 from stakewatch.features.timelines import FROM_BATCH, FeatureGroup, add_features
-from stakewatch.operators.joins import flag_listed, keep_listed
+from stakewatch.operators.joins import flag_listed
 from stakewatch.sources.tables import write_table
 
 # The inputs of the fraud model, in training order.
@@ -37,27 +37,28 @@ MODEL_INPUTS = (
 CANDIDATE_INPUTS = ("competition_counts", "pnl_7days", "total_client_roi", "avg_price_10m", "price_range")
 
 
-def _add_model_inputs(bets: DataFrame, *more: FeatureGroup) -> DataFrame:
+def add_model_inputs(bets: DataFrame, *more: FeatureGroup) -> DataFrame:
+    """Add every model input to clean bets, and any further groups of features in the same two shuffles."""
     groups = (accounts.day_window(), accounts.running_totals(), selections.bet_position(), selections.hour_price())
     return add_bet_features(add_features(bets, *groups, *more))
 
 
 def model_features(stored: DataFrame) -> DataFrame:
     """The usable bets of a history, with every model input."""
-    return _add_model_inputs(clean_bets(stored))
+    return add_model_inputs(clean_bets(stored))
 
 
 def candidate_features(stored: DataFrame) -> DataFrame:
     """The usable bets of a history, with every model input and every candidate input."""
     bets = clean_bets(stored)
     groups = (accounts.week_profit(), accounts.lifetime_roi(), selections.recent_price(), selections.price_spread())
-    return selections.add_competition_counts(_add_model_inputs(bets, *groups), bets)
+    return selections.add_competition_counts(add_model_inputs(bets, *groups), bets)
 
 
 def all_features(stored: DataFrame) -> DataFrame:
     """The usable bets of a history, with all 21 derived features."""
     bets = clean_bets(stored)
-    return add_category_codes(_add_model_inputs(bets, accounts.account_age()), bets)
+    return add_category_codes(add_model_inputs(bets, accounts.account_age()), bets)
 
 
 def with_batch(history: DataFrame, batch: DataFrame) -> DataFrame:
@@ -66,11 +67,6 @@ def with_batch(history: DataFrame, batch: DataFrame) -> DataFrame:
     return earlier.unionByName(added, allowMissingColumns=True)
 
 
-def new_bet_features(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """The model inputs of every usable row whose id occurs in the batch, older copies included."""
-    return keep_listed(model_features(with_batch(history, batch)), batch, ["id"])
-
-
 def write_feature_tables(history: DataFrame, batch: DataFrame, path: str) -> DataFrame:
     """Replace the history's feature table and that of the new bets, and return both.
 

@@ -19,16 +19,17 @@ from stakewatch.schemas import SELECTION_KEY
 FROM_BATCH = "from_batch"
 
 _NO_CUSTOMER = "_no_customer"
-_CONTENT = "_content"
 
-# What a model or a report can see of a bet. Rows that tie in a timeline are ordered by a hash of these
-# columns, so that no score depends on the order of rows in the files.
-_VISIBLE_COLUMNS = (
-    *SELECTION_KEY,
+# Versions of a bet that tie in a timeline are ordered by all else that a model or a report can see of
+# them, so that no score depends on the order of rows in the files.
+TIE_BREAKERS = (
+    FROM_BATCH,
+    "virtual_profit",
+    "stake",
+    "back_price",
     "state",
     "side",
     "in_play",
-    "price",
     "handicap",
     "virtual_size",
     "total_matched",
@@ -36,9 +37,10 @@ _VISIBLE_COLUMNS = (
     "lay_liquidity",
     "currency_ref_rate",
     "currency_margin",
-    "event_type_name",
     "creation_date",
     "last_modified",
+    "event_type_name",
+    *SELECTION_KEY,
 )
 
 
@@ -65,9 +67,8 @@ class FeatureGroup:
 
 def add_features(bets: DataFrame, *groups: FeatureGroup) -> DataFrame:
     """Add the features of ``groups`` to clean bets."""
-    content = F.xxhash64("id", *(name for name in _VISIBLE_COLUMNS if name in bets.columns))
-    sortable = bets.withColumns({_NO_CUSTOMER: F.col("customer_id").isNull(), _CONTENT: content})
-    ties = [name for name in (FROM_BATCH, "virtual_profit", "stake", _CONTENT) if name in sortable.columns]
+    sortable = bets.withColumn(_NO_CUSTOMER, F.col("customer_id").isNull())
+    ties = [name for name in TIE_BREAKERS if name in bets.columns]
 
     totals: dict[Timeline, dict[str, Total]] = {}
     for group in groups:
@@ -76,7 +77,7 @@ def add_features(bets: DataFrame, *groups: FeatureGroup) -> DataFrame:
 
     features = {name: value for group in groups for name, value in group.features.items()}
     scaffolding = [name for group in groups for name in group.totals if name not in features]
-    return totalled.withColumns(features).drop(_NO_CUSTOMER, _CONTENT, *scaffolding)
+    return totalled.withColumns(features).drop(_NO_CUSTOMER, *scaffolding)
 
 
 def _window(timeline: Timeline, totals: Mapping[str, Total], ties: Sequence[str]) -> KeyedWindow:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from stakewatch import schemas
 from stakewatch.features.matrix import MODEL_INPUTS
 from stakewatch.models.training_sets import LABEL
-from stakewatch.models.trees import LEAF, ModelError, add_prediction, require_features
+from stakewatch.models.trees import LEAF, add_prediction, require_features
 from stakewatch.session import shuffle_partitions
 from stakewatch.sources.scratch import new_folder, shared_folder
 from stakewatch.sources.tables import small_table, write_table
@@ -26,6 +26,7 @@ from stakewatch.sources.tables import small_table, write_table
 _BELOW_ALL = -1e300
 _ABOVE_ALL = 1e300
 
+_MIN_ROWS_PER_LEAF = 5
 _ROWS_PER_TRAINING_TASK = 20_000
 _CARD_SCHEMA = "features array<string>, fills array<double>, min_prob double"
 
@@ -33,12 +34,16 @@ _CARD_SCHEMA = "features array<string>, fills array<double>, min_prob double"
 class Settings(NamedTuple):
     """How the trees are grown."""
 
-    n_trees: int = 20
-    max_depth: int = 5
+    n_trees: int = 100
+    max_depth: int = 6
     learning_rate: float = 0.3
     subsample: float = 1.0
 
 
+# A small model that fits in seconds, for trials and comparisons.
+QUICK_SETTINGS = Settings(n_trees=12, max_depth=4, learning_rate=0.4)
+
+
 class Slot(NamedTuple):
     """One entry of the vector that the trees see: a feature, and what stands in for its nulls.
 
@@ -66,12 +71,14 @@ class Classifier:
     def fit(
         cls, rows: DataFrame, features: Sequence[str] = MODEL_INPUTS, settings: Settings = Settings(), seed: int = 42
     ) -> Classifier:
-        """Fit the trees on labelled rows, without class weights."""
+        """Fit the trees on labelled rows, without class weights. Without any fraud, the model flags nothing."""
         spark = rows.sparkSession
         require_features(rows, features)
         n_rows, *n_filled = rows.agg(F.count("*"), *map(F.count, features)).first()
         if n_rows == 0:
-            raise ModelError("there are no rows to fit on")
+            # Spark refuses an empty table, as a tiny fold or an early month may be. One blank bet stands in.
+            blank = {**dict.fromkeys(features, F.lit(None)), LABEL: F.lit(0)}
+            return cls.fit(spark.range(1).withColumns(blank), features, settings._replace(subsample=1.0), seed)
         slots = [Slot(feature, _BELOW_ALL) for feature in features]
         slots += [Slot(feature, _ABOVE_ALL) for feature, filled in zip(features, n_filled) if filled < n_rows]
 
@@ -88,6 +95,7 @@ class Classifier:
             maxDepth=settings.max_depth,
             stepSize=settings.learning_rate,
             subsamplingRate=settings.subsample,
+            minInstancesPerNode=_MIN_ROWS_PER_LEAF,
             seed=seed,
         ).fit(examples.select(array_to_vector(F.col("slots")).alias("_vector"), LABEL))
         return cls(booster.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol(""), slots)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +49,7 @@ def run_experiments(spark: SparkSession, experiments: Mapping[str, Experiment],
         sizes = name, len(features), train.count()
         return sizes, scored.select(F.lit(name).alias("name"), LABEL, "prob_1", "predicted_labels")
 
-    sizes, scores = zip(*side_by_side(spark, fit_and_score, list(experiments)))
+    sizes, scores = zip(*side_by_side(spark, *(partial(fit_and_score, name) for name in experiments)))
     scored = staged(reduce(DataFrame.unionByName, scores), "experiment-scores")
     measures = confusion_counts(scored, ["name"]).join(ranking_quality(scored, ["name"]), "name")
     counts = ["n_rows", "n_fraud", "tp", "fp"]

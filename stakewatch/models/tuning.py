@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import product
 from statistics import fmean
 from typing import NamedTuple
@@ -15,6 +17,7 @@ from stakewatch.features.matrix import MODEL_INPUTS
 from stakewatch.models.classifier import Classifier, Settings
 from stakewatch.models.metrics import confusion_counts
 from stakewatch.models.training_sets import LABEL, ROW_IDENTITY
+from stakewatch.models.trees import TreeModel
 from stakewatch.operators.sampling import stratified_folds
 from stakewatch.session import side_by_side
 from stakewatch.sources.scratch import staged
@@ -85,20 +88,40 @@ class Trial:
 def cross_validate(
     rows: DataFrame, candidates: Sequence[Settings], features: Sequence[str] = MODEL_INPUTS, n_folds: int = 5
 ) -> list[Trial]:
-    """Judge each candidate on the same stratified folds, fitting it anew on the rest for each."""
+    """Judge each candidate on the same stratified folds, fitting it on the rest for each.
+
+    Boosting adds one tree after another, so candidates that differ only in their number of trees share
+    one fit: the smaller ones are its first trees.
+    """
     folded = staged(stratified_folds(rows, LABEL, ROW_IDENTITY, n_folds), "folds")
+    families: dict[Settings, list[Settings]] = {}
+    for settings in candidates:
+        families.setdefault(settings._replace(n_trees=0), []).append(settings)
 
-    def judge(task: tuple[Settings, int]) -> FoldResult:
-        settings, fold_no = task
+    def judge(family: Sequence[Settings], fold_no: int) -> dict[tuple[Settings, int], FoldResult]:
         is_held_out = F.col("fold_no") == fold_no
-        scored = Classifier.fit(folded.where(~is_held_out), features, settings).score(folded.where(is_held_out))
-        return FoldResult(*confusion_counts(scored).select(*FoldResult._fields).first())
-
-    tasks = list(product(candidates, range(n_folds)))
-    results = dict(zip(tasks, side_by_side(rows.sparkSession, judge, tasks)))
+        results = {}
+        for settings, model in _fit_family(folded.where(~is_held_out), features, family).items():
+            counts = confusion_counts(model.score(folded.where(is_held_out))).select(*FoldResult._fields)
+            results[settings, fold_no] = FoldResult(*counts.first())
+        return results
+
+    jobs = [partial(judge, family, fold_no) for family in families.values() for fold_no in range(n_folds)]
+    results = ChainMap(*side_by_side(rows.sparkSession, *jobs))
     return [Trial(settings, [results[settings, fold_no] for fold_no in range(n_folds)]) for settings in candidates]
 
 
+def _fit_family(
+    rows: DataFrame, features: Sequence[str], family: Sequence[Settings]
+) -> dict[Settings, Classifier | TreeModel]:
+    *smaller, largest = sorted(family)
+    classifier = Classifier.fit(rows, features, largest)
+    if not smaller:
+        return {largest: classifier}
+    trees = TreeModel.load(classifier.nodes(rows.sparkSession))
+    return {largest: classifier} | {settings: trees.first(settings.n_trees) for settings in smaller}
+
+
 @dataclass(frozen=True)
 class Search:
     """The trials of a grid search, judged by ``metric``."""

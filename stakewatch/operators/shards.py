@@ -8,7 +8,7 @@ The sample only decides how the work is divided; no result depends on it.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -55,8 +55,11 @@ class Cuts:
         """Whether the key of a position is one of those that are cut."""
         return at["key"].isin(sorted({cut["key"] for cut in self.positions}))
 
-    def shards_of(self, positions: Sequence[Column]) -> Column:
-        """An array with the shard number of each position: a binary search for the cuts it has reached."""
+    def add_shards(self, rows: DataFrame, positions: Mapping[str, Column]) -> DataFrame:
+        """Add the shard of each named position: a binary search for the number of cuts it has reached.
+
+        The keys that are not cut stay in shard 0.
+        """
         cuts = F.from_json(F.lit(json.dumps(self.positions)), self.array_type)
         strides = F.lit([1 << bit for bit in reversed(range(len(self.positions).bit_length()))])
 
@@ -66,7 +69,10 @@ class Cuts:
 
             return F.aggregate(strides, F.lit(0), advance)
 
-        return F.transform(F.array(*positions), search)
+        sought = list(positions.values())
+        found = rows.withColumn("_shards", F.when(self.divides(sought[0]), F.transform(F.array(*sought), search)))
+        shards = {name: F.zeroifnull(F.col("_shards")[n]) for n, name in enumerate(positions)}
+        return found.withColumns(shards).drop("_shards")
 
 
 def min_shard_rows(spark: SparkSession) -> int:
@@ -74,7 +80,7 @@ def min_shard_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MIN_SHARD_ROWS_SETTING, str(MIN_SHARD_ROWS)))
 
 
-def find_cuts(rows: DataFrame, layouts: Sequence[Sequence[Column]], min_rows: int) -> list[Cuts | None]:
+def find_cuts(rows: DataFrame, layouts: Sequence[Collection[Column]], min_rows: int) -> list[Cuts | None]:
     """Find the cuts of several layouts in one pass; None for a layout that has no large key.
 
     A layout lists the positions at which a row causes work, so the cuts balance all of them together.
@@ -86,7 +92,7 @@ def find_cuts(rows: DataFrame, layouts: Sequence[Sequence[Column]], min_rows: in
         return [None] * len(layouts)
     sampled_per_shard = min(_SAMPLED_ROWS_PER_SHARD, shard_rows)
 
-    def marks(positions: Sequence[Column]) -> Column:
+    def marks(positions: Collection[Column]) -> Column:
         spacing = sampled_per_shard * len(positions)
         ordered = F.sort_array(F.flatten(F.collect_list(F.array(*positions))))
         return F.filter(ordered, lambda _, index: index % spacing == 0)

@@ -8,7 +8,7 @@ sorted once per window, and a table without large keys gets the plan of a plain
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from itertools import pairwise
@@ -23,7 +23,7 @@ from stakewatch.operators.shards import Cuts, find_cuts, min_shard_rows, positio
 from stakewatch.sources.scratch import staged
 
 _SHARD = "_shard"
-_SHARDS = "_shards"
+_OWN_SHARD = "_own_shard"
 _ROW_ID = "_row_id"
 
 # Sliding sums split each value into multiples of these units and a rest. Each band spans 30 bits,
@@ -167,22 +167,19 @@ class KeyedWindow:
         ]
 
     @cached_property
-    def frames(self) -> list[tuple[int, int]]:
-        """The distinct frames of the sliding totals."""
-        return sorted({total.frame for total in self.totals.values() if total.frame})
-
-    @cached_property
-    def positions(self) -> list[Column]:
-        """A row's own position, then for each frame where it starts and stops counting for other rows."""
+    def positions(self) -> dict[str, Column]:
+        """A row's own position, and for each frame where the row starts and stops counting for others."""
         time, *rest = map(F.col, self.order)
+        moments = {_OWN_SHARD: (time, 0)}
+        for start, end in sorted({total.frame for total in self.totals.values() if total.frame}):
+            first, last = _reach_of((start, end))
+            moments |= {first: (time - end, -1), last: (time - start, 1)}
+        return {name: position(self.keys, [moment, F.lit(edge), *rest]) for name, (moment, edge) in moments.items()}
 
-        def moments() -> Iterator[tuple[Column, int]]:
-            yield time, 0
-            for start, end in self.frames:
-                yield time - end, -1
-                yield time - start, 1
 
-        return [position(self.keys, [moment, F.lit(edge), *rest]) for moment, edge in moments()]
+def _reach_of(frame: tuple[int, int]) -> tuple[str, str]:
+    """The names of the columns with the first and the last shard in which a row counts for this frame."""
+    return f"_first_shard{frame}", f"_last_shard{frame}"
 
 
 def add_totals(rows: DataFrame, *windows: KeyedWindow) -> DataFrame:
@@ -192,13 +189,13 @@ def add_totals(rows: DataFrame, *windows: KeyedWindow) -> DataFrame:
     input that is costly or not repeatable should be staged first.
     """
     min_rows = min_shard_rows(rows.sparkSession) if all(window.keys for window in windows) else 1
-    all_cuts = find_cuts(rows, [window.positions for window in windows], min_rows)
+    all_cuts = find_cuts(rows, [window.positions.values() for window in windows], min_rows)
     result = rows.withColumn(_ROW_ID, F.monotonically_increasing_id())
     if any(cuts and cuts.has_oversized_tie for cuts in all_cuts):
         # Cutting between copies of a row takes an identity that stays the same on every read.
         rows = result = staged(result, "numbered-rows")
         windows = [replace(window, order=(*window.order, *window.ties, _ROW_ID), ties=()) for window in windows]
-        all_cuts = find_cuts(rows, [window.positions for window in windows], min_rows)
+        all_cuts = find_cuts(rows, [window.positions.values() for window in windows], min_rows)
 
     for window, cuts in zip(windows, all_cuts):
         result = _add_sharded(result, rows, window, cuts) if cuts else _add_unsharded(result, window)
@@ -212,15 +209,14 @@ def _add_unsharded(rows: DataFrame, window: KeyedWindow) -> DataFrame:
 
 def _add_sharded(rows: DataFrame, source: DataFrame, window: KeyedWindow, cuts: Cuts) -> DataFrame:
     """Window each shard, with a copy of every row whose frame starts or stops counting inside it."""
-    is_cut = cuts.divides(window.positions[0])
-    shards = cuts.shards_of(window.positions)
-    spread = rows.withColumn(_SHARDS, F.when(is_cut, shards).otherwise(F.lit([0])))
-    spread = spread.withColumn(_SHARD, F.explode_outer(F.array_distinct(_SHARDS)))
-    spread = spread.withColumn("_is_own", F.col(_SHARD) == F.col(_SHARDS)[0]).drop(_SHARDS)
+    positions = window.positions
+    spread = cuts.add_shards(rows, positions).withColumn(_SHARD, F.explode(F.array_distinct(F.array(*positions))))
+    spread = spread.withColumn("_is_own", F.col(_SHARD) == F.col(_OWN_SHARD)).drop(*positions)
     folded = _fold_groups(spread, window, (*window.keys, _SHARD), F.col("_is_own"))
 
     # One row per shard of a cut key, so the number of cuts bounds this broadcast.
-    carried = F.broadcast(_from_other_shards(source.where(is_cut).withColumn(_SHARDS, shards), window))
+    of_cut_keys = cuts.add_shards(source.where(cuts.divides(positions[_OWN_SHARD])), positions)
+    carried = F.broadcast(_from_other_shards(of_cut_keys, window))
 
     def merged(term: _Term) -> Column:
         inside, outside = F.col(term.name), F.col(f"{term.name}_carried")
@@ -267,17 +263,16 @@ def _fold_groups(rows: DataFrame, window: KeyedWindow, group: Sequence[str], is_
 
 def _from_other_shards(rows: DataFrame, window: KeyedWindow) -> DataFrame:
     """For each shard of a cut key, what each term gets from rows that the shard does not see."""
-    shard, shards = F.col(_SHARD), F.col(_SHARDS)
+    shard, shards = F.col(_SHARD), F.array(*window.positions)
+    has_copy = F.array_contains(shards, shard)
     has_time = F.col(window.order[0]).isNotNull()
 
     def partial(term: _Term) -> Column:
         return term.total.fold.aggregate(F.when(has_time, term.value) if term.total.frame else term.value)
 
     def per_shard(term: _Term) -> Column:
-        counts = shard == shards[0]
-        if term.total.frame:
-            starts = 1 + 2 * window.frames.index(term.total.frame)
-            counts = shard.between(shards[starts], shards[starts + 1]) & ~F.array_contains(shards, shard)
+        frame = term.total.frame
+        counts = shard.between(*map(F.col, _reach_of(frame))) & ~has_copy if frame else shard == F.col(_OWN_SHARD)
         return term.total.fold.aggregate(F.when(counts, F.col(term.name)))
 
     def carried(term: _Term) -> Column:
@@ -288,7 +283,7 @@ def _from_other_shards(rows: DataFrame, window: KeyedWindow) -> DataFrame:
         return term.total.fold.aggregate(term.name).over(frame)
 
     return (
-        rows.groupBy(*window.keys, _SHARDS)
+        rows.groupBy(*window.keys, *window.positions)
         .agg(*(partial(term).alias(term.name) for term in window.terms))
         .withColumn(_SHARD, F.explode(F.sequence(F.array_min(shards), F.array_max(shards))))
         .groupBy(*window.keys, _SHARD)

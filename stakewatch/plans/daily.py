@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from stakewatch import schemas
 from stakewatch.analysis import alerts
-from stakewatch.features.matrix import new_bet_features, write_feature_tables
+from stakewatch.features.matrix import write_feature_tables
+from stakewatch.features.new_bets import new_bet_features
 from stakewatch.features.prepare import prepare_batch
 from stakewatch.models.trees import TreeModel
 from stakewatch.sources.csv_reports import read_csv

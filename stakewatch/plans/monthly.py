@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from stakewatch.features.matrix import model_features
 from stakewatch.models.classifier import Classifier, Settings
 from stakewatch.models.metrics import class_report, confusion_counts, threshold_for_recall
+from stakewatch.models.registry import ModelRegistry
 from stakewatch.models.training_sets import LABEL, ROW_IDENTITY, SetDesign, labelled_winners
 from stakewatch.models.tuning import GRIDS, Grid, Search, cross_validate, grid_search
 from stakewatch.operators.sampling import holdout_split
+from stakewatch.session import side_by_side
 from stakewatch.sources.csv_reports import write_csv
 from stakewatch.sources.scratch import staged
 from stakewatch.sources.tables import write_table
@@ -54,12 +56,19 @@ class MonthlyJob:
     ) -> DataFrame:
         """Do the whole job, and return the confusion counts of each model on each set."""
         training, validation = self.write_sets(history, fraud_ids, design)
+        if training.isEmpty():
+            raise ValueError(f"no usable winning bet was matched before {design.cutoff}, so the saved model stays")
         split = split_for_testing(training)
+        train = split.where(IN_TRAIN)
 
-        baseline = Classifier.fit(split.where(IN_TRAIN), settings=baseline_settings)
+        best = self.search(train, grid).best.settings
+        baseline, tuned, (stability,) = side_by_side(
+            self.spark,
+            lambda: Classifier.fit(train, settings=baseline_settings),
+            lambda: self.fit_and_save(train, best),
+            lambda: cross_validate(validation, [best]),
+        )
         self.report("importances", baseline.importances(self.spark))
-        search, tuned = self.tune(split, grid)
-        (stability,) = cross_validate(validation, [search.best.settings])
         self.report("validation_folds", stability.table(self.spark))
 
         def judged(model_name: str, model: Classifier, rows: DataFrame) -> DataFrame:
@@ -76,14 +85,22 @@ class MonthlyJob:
         training = write_table(design.training_set(winners), f"{self.output}/training_set")
         return training, write_table(design.validation_set(winners), f"{self.output}/validation_set")
 
-    def tune(self, split: DataFrame, grid: Grid) -> tuple[Search, Classifier]:
-        """Search the grid on the train rows, then refit the best candidate on all of them and save it."""
-        train = split.where(IN_TRAIN)
+    def search(self, train: DataFrame, grid: Grid) -> Search:
+        """Cross-validate the grid, and report each candidate's accuracy and which is best."""
         search = grid_search(train, grid)
         self.report("grid_search", search.table(self.spark))
-        tuned = Classifier.fit(train, settings=search.best.settings)
-        tuned.save(self.spark, self.model_path)
-        return search, tuned
+        return search
+
+    def fit_and_save(self, train: DataFrame, settings: Settings) -> Classifier:
+        """Fit a model and save it in place of the previous one."""
+        classifier = Classifier.fit(train, settings=settings)
+        classifier.save(self.spark, self.model_path)
+        return classifier
+
+    def publish(self, registry: ModelRegistry) -> None:
+        """Hand the saved model to daily scoring, once its stored form scores the validation set the same."""
+        validation = self.spark.read.parquet(f"{self.output}/validation_set")
+        registry.publish(Classifier.load(self.spark, self.model_path), validation)
 
     @property
     def model_path(self) -> str:

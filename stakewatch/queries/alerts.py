@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakewatch.analysis import alerts
 from stakewatch.features.bets import clean_bets
-from stakewatch.features.matrix import MODEL_INPUTS, new_bet_features
+from stakewatch.features.matrix import MODEL_INPUTS
+from stakewatch.features.new_bets import new_bet_features
 from stakewatch.models.trees import TreeModel, summarize_attributions
 from stakewatch.plans.daily import DailyJob, Locations, ResponseSource, TableSource
 from stakewatch.queries.common import FIRST_NEW_DAY, LAST_NEW_DAY, stored_batch

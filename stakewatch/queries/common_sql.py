@@ -1,5 +1,7 @@
 """DuckDB SQL for the steps that several queries share. It is written for plainness, not for scale."""
 
+from stakewatch.features.timelines import TIE_BREAKERS
+
 CUTOFF_MS = "epoch_ms(TIMESTAMP '2025-01-28')"
 MATCH_MONTH = "strftime(epoch_ms(matched_date), '%Y-%m')"
 SELECTION = "event_name, market_id, selection_name, market_start_time"
@@ -18,6 +20,8 @@ MODEL_INPUTS = """
 """
 INPUT_NAMES = MODEL_INPUTS.replace(",", " ").split()
 
+_TIE_ORDER = ", ".join(f"{name} NULLS FIRST" for name in ("id", "last_update_time", *TIE_BREAKERS))
+
 
 def guarded(numerator: str, denominator: str) -> str:
     """A ratio in which a non-zero number over 0 is 0, and 0 over 0 is null."""
@@ -67,9 +71,7 @@ def features(history: str, batch: str | None = None) -> str:
         stored += f" UNION ALL BY NAME SELECT *, true AS from_batch FROM {batch}"
     return f"""(
     WITH bets AS (
-        SELECT *, row_number() OVER (ORDER BY id, last_update_time NULLS FIRST, from_batch, virtual_profit NULLS FIRST,
-                                              stake NULLS FIRST) AS arrival
-        FROM {clean(f"({stored})")}
+        SELECT *, row_number() OVER (ORDER BY {_TIE_ORDER}) AS arrival FROM {clean(f"({stored})")}
     ), totals AS (
         SELECT *,
             CASE WHEN {ON_TIMELINE} THEN fsum(virtual_profit) OVER around_day END AS daily_profit,

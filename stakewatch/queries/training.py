@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakewatch.analysis import alerts
-from stakewatch.features.matrix import CANDIDATE_INPUTS, MODEL_INPUTS, candidate_features, new_bet_features
-from stakewatch.models.classifier import Classifier, Settings
+from stakewatch.features.matrix import CANDIDATE_INPUTS, MODEL_INPUTS, candidate_features
+from stakewatch.features.new_bets import new_bet_features
+from stakewatch.models.classifier import QUICK_SETTINGS, Classifier, Settings
 from stakewatch.models.experiments import compare_feature_sets, walk_forward
 from stakewatch.models.registry import ModelRegistry
 from stakewatch.models.training_sets import LABEL, SetDesign, labelled_winners
@@ -34,8 +35,9 @@ def _job(spark: SparkSession, output: str | None = None) -> MonthlyJob:
     return MonthlyJob(spark, output or new_folder(spark, "monthly"))
 
 
-def _saved_and_loaded(classifier: Classifier, job: MonthlyJob) -> Classifier:
-    classifier.save(job.spark, job.model_path)
+def _saved_model(job: MonthlyJob, winners: DataFrame, settings: Settings) -> Classifier:
+    """Fit on the whole training set, save the model, and give the copy that loading it makes."""
+    job.fit_and_save(_DESIGN.training_set(winners), settings)
     return Classifier.load(job.spark, job.model_path)
 
 
@@ -44,14 +46,15 @@ def monthly_retrain_run(
     data_dir: str,
     design: SetDesign = _DESIGN,
     grid: Grid = GRIDS["quick"],
+    baseline_settings: Settings = QUICK_SETTINGS,
     output: str | None = None,
 ) -> DataFrame:
     """The whole monthly job; gives the confusion counts of the baseline and the tuned model on each set."""
     tables = InputTables(spark, data_dir)
-    return _job(spark, output).run(tables.history, tables.fraud_ids, design, grid)
+    return _job(spark, output).run(tables.history, tables.fraud_ids, design, grid, baseline_settings)
 
 
-def baseline_model_train(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def baseline_model_train(spark: SparkSession, data_dir: str, settings: Settings = QUICK_SETTINGS) -> DataFrame:
     """Train on 80% of the training set, score all of it, and report how each part went."""
     split = split_for_testing(_DESIGN.training_set(_winners(spark, data_dir)))
     scored = Classifier.fit(split.where(IN_TRAIN), settings=settings).score(split)
@@ -59,7 +62,7 @@ def baseline_model_train(spark: SparkSession, data_dir: str, settings: Settings
     return scored.select("id", LABEL, "split_name", "prob_1", "predicted_labels")
 
 
-def model_feature_importance(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def model_feature_importance(spark: SparkSession, data_dir: str, settings: Settings = QUICK_SETTINGS) -> DataFrame:
     """Rank the model inputs by their importance in a newly trained classifier."""
     split = split_for_testing(_DESIGN.training_set(_winners(spark, data_dir)))
     return Classifier.fit(split.where(IN_TRAIN), settings=settings).importances(spark)
@@ -70,33 +73,32 @@ def model_grid_search(
 ) -> DataFrame:
     """Cross-validate each candidate of the grid; refit, save and report on the best."""
     split, job = split_for_testing(_DESIGN.training_set(_winners(spark, data_dir))), _job(spark, output)
-    search, tuned = job.tune(split, grid)
+    search = job.search(split.where(IN_TRAIN), grid)
+    tuned = job.fit_and_save(split.where(IN_TRAIN), search.best.settings)
     job.report_quality(tuned.score(split), "split_name")
     return search.table(spark)
 
 
-def later_period_validation(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def later_period_validation(spark: SparkSession, data_dir: str, settings: Settings = QUICK_SETTINGS) -> DataFrame:
     """Check a saved model on later bets that it has never seen."""
     winners, job = _winners(spark, data_dir), _job(spark)
-    model = _saved_and_loaded(Classifier.fit(_DESIGN.training_set(winners), settings=settings), job)
-    scored = model.score(_DESIGN.validation_set(winners))
+    scored = _saved_model(job, winners, settings).score(_DESIGN.validation_set(winners))
     job.report_quality(scored)
     return scored.select("id", "matched_date", LABEL, "prob_1", "predicted_labels")
 
 
-def validation_cross_validate(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def validation_cross_validate(spark: SparkSession, data_dir: str, settings: Settings = QUICK_SETTINGS) -> DataFrame:
     """Refit the settings on five folds of the validation set, to see how stable accuracy is on recent bets."""
     (trial,) = cross_validate(_DESIGN.validation_set(_winners(spark, data_dir)), [settings])
     return trial.table(spark)
 
 
 def retrained_model_alerts(
-    spark: SparkSession, data_dir: str, settings: Settings = Settings(), rule: alerts.AlertRule = alerts.ANALYST_RULE
+    spark: SparkSession, data_dir: str, settings: Settings = QUICK_SETTINGS, rule: alerts.AlertRule = alerts.ANALYST_RULE
 ) -> DataFrame:
     """Score the new bets above the analyst's profit floor with a fresh model, and report the flagged ones."""
     tables, job = InputTables(spark, data_dir), _job(spark)
-    training = _DESIGN.training_set(stage_winners(tables.history, tables.fraud_ids))
-    model = _saved_and_loaded(Classifier.fit(training, settings=settings), job)
+    model = _saved_model(job, stage_winners(tables.history, tables.fraud_ids), settings)
     scored = model.score(alerts.material_bets(new_bet_features(tables.history, stored_batch(tables)), rule.min_profit))
     flagged = (F.col("prob_1") >= rule.min_prob).alias("flagged")
     rows = staged(alerts.report_columns(scored, *alerts.ANALYST_COLUMNS, flagged), "analyst-rows")
@@ -105,7 +107,7 @@ def retrained_model_alerts(
 
 
 def model_publish(
-    spark: SparkSession, data_dir: str, settings: Settings = Settings(), output: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = QUICK_SETTINGS, output: str | None = None
 ) -> DataFrame:
     """Publish a fresh model as a table of nodes, after proving on the validation set that it scores the same."""
     winners = _winners(spark, data_dir)
@@ -115,11 +117,13 @@ def model_publish(
     return compared.select("id", LABEL, "fitted_prob", "stored_prob")
 
 
-def recall_first_model(spark: SparkSession, data_dir: str, recall: float = 0.9) -> DataFrame:
+def recall_first_model(
+    spark: SparkSession, data_dir: str, recall: float = 0.9, settings: Settings = QUICK_SETTINGS
+) -> DataFrame:
     """Choose the threshold that catches 90% of held-out fraud, save it, and apply it to later bets."""
     winners = _winners(spark, data_dir)
     split = split_for_testing(_DESIGN.training_set(winners))
-    model = fit_for_recall(split, recall)
+    model = fit_for_recall(split, recall, settings)
     model.save(spark, _job(spark).model_path)
     validation = _DESIGN.validation_set(winners).withColumn("split_name", F.lit("validation"))
     return model.score(split.where(IN_TEST).unionByName(validation)).select(
@@ -132,7 +136,7 @@ def recall_first_model(spark: SparkSession, data_dir: str, recall: float = 0.9)
     )
 
 
-def feature_set_comparison(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
+def feature_set_comparison(spark: SparkSession, data_dir: str, settings: Settings = QUICK_SETTINGS) -> DataFrame:
     """Train one model per candidate feature set, and judge them all on the later period."""
     tables = InputTables(spark, data_dir)
     winners = labelled_winners(candidate_features(tables.history), tables.fraud_ids, (*MODEL_INPUTS, *CANDIDATE_INPUTS))
@@ -140,7 +144,7 @@ def feature_set_comparison(spark: SparkSession, data_dir: str, settings: Setting
 
 
 def walk_forward_backtest(
-    spark: SparkSession, data_dir: str, months: Sequence[str] = BACKTEST_MONTHS, settings: Settings = Settings()
+    spark: SparkSession, data_dir: str, months: Sequence[str] = BACKTEST_MONTHS, settings: Settings = QUICK_SETTINGS
 ) -> DataFrame:
     """Replay the monthly retraining: fit on all earlier bets, and judge each model on the month after."""
     return walk_forward(_winners(spark, data_dir), months, settings=settings)

@@ -9,7 +9,6 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SETTINGS = {
@@ -40,10 +39,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def side_by_side(
-    spark: SparkSession, job: Callable[[Item], Result], items: Sequence[Item], at_once: int = 8
-) -> list[Result]:
-    """Run ``job`` for each item, several at a time, because one small job leaves most of a cluster idle."""
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Result], at_once: int = 8) -> list[Result]:
+    """Run independent jobs, several at a time, because one small job leaves most of a cluster idle."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [result.result() for result in running]
+        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        return [job.result() for job in running]

@@ -76,11 +76,18 @@ class History:
     base_path: str
     appended: BatchTable
 
+    def read(self) -> DataFrame:
+        """The whole history."""
+        return self._with(self.appended.batches())
+
     def before(self, batch_id: str) -> DataFrame:
         """The history as this batch finds it, whether or not it or a later one was appended before."""
+        return self._with(self.appended.batches_before(batch_id))
+
+    def _with(self, batch_ids: Sequence[str]) -> DataFrame:
         bets = read_table(self.appended.spark, self.base_path, schemas.HISTORY)
-        if earlier := self.appended.batches_before(batch_id):
-            bets = bets.unionByName(self.appended.read(earlier).drop(BATCH_ID), allowMissingColumns=True)
+        if batch_ids:
+            bets = bets.unionByName(self.appended.read(batch_ids).drop(BATCH_ID), allowMissingColumns=True)
         return bets
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stakewatch.analysis.alerts import REPORT_COLUMNS, TRADER_RULE, AlertRule, Scorer, find_alerts
-from stakewatch.features.matrix import new_bet_features
+from stakewatch.features.new_bets import new_bet_features
 from stakewatch.features.prepare import prepare_batch
 from stakewatch.sources.responses import ORIGIN, parse_bets, rejected_responses
 from stakewatch.sources.scratch import staged

@@ -2,12 +2,15 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from stakewatch.operators.shards import MIN_SHARD_ROWS_SETTING
 from stakewatch.session import build_session
+from stakewatch.sources.tables import InputTables
+from tests.builders import write_awkward_copy, write_small_exchange
 from tests.support import session_settings
 
 
@@ -38,3 +41,16 @@ def tiny_shards(spark: SparkSession) -> Iterator[None]:
     """Cut keys into shards even on a handful of rows."""
     with session_settings(spark, {MIN_SHARD_ROWS_SETTING: "2"}):
         yield
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(data_root: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """The middle-sized tables with many more nulls, repeated rows and conflicting versions."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_copy(Path(data_root, "sf0.01"), folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def exchange(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> InputTables:
+    return write_small_exchange(spark, tmp_path_factory.mktemp("exchange"))

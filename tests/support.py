@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -64,10 +67,37 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     columns, rows = run_sql(sql, data_dir)
+    assert rows, "the tables should give the query something to do"
     assert result.columns == columns
     assert_same_rows(result.collect(), rows)
 
 
+def roc_area(labels: Sequence[int], scores: Sequence[float]) -> float:
+    """The share of (fraud, other) pairs that are ordered rightly, by comparing every pair."""
+    labels, scores = np.array(labels), np.array(scores)
+    return (1 + np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean()) / 2
+
+
+class Crash(Exception):
+    """Stands for a process that dies."""
+
+
+@contextmanager
+def crashing(owner: object, name: str, on_call: int = 1, after: bool = False) -> Iterator[None]:
+    """Make one call of a function crash, before or after it has done its work."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def fragile(*args: object, **kwargs: object) -> object:
+        if next(calls) != on_call:
+            return original(*args, **kwargs)
+        if after:
+            original(*args, **kwargs)
+        raise Crash
+
+    with mock.patch.object(owner, name, fragile):
+        yield
+
+
 def final_plan(result: DataFrame) -> str:
     """Run a query and give the physical plan that adaptive execution ended with."""
     result.collect()

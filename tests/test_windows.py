@@ -114,10 +114,9 @@ def test_no_shard_gets_much_more_than_its_share(spark, time):
     n_rows = 300_000
     rows = spark.range(n_rows).selectExpr("string(if(id % 3 = 0, -1, id)) AS key", f"{time} AS time", "id")
     window = w.KeyedWindow(["key"], ["time", "id"], {"n": w.sliding_sum(F.lit(1), w.centred(1000))})
-    (cuts,) = find_cuts(rows, [window.positions], min_rows=1)
-    work = rows.where(cuts.divides(window.positions[0])).select(
-        F.explode(F.array_distinct(cuts.shards_of(window.positions))).alias("shard")
-    )
+    (cuts,) = find_cuts(rows, [window.positions.values()], min_rows=1)
+    sharded = cuts.add_shards(rows.where("key = '-1'"), window.positions)
+    work = sharded.select(F.explode(F.array_distinct(F.array(*window.positions))).alias("shard"))
     sizes = [row["count"] for row in work.groupBy("shard").count().collect()]
     assert sum(sizes) >= n_rows / 3
     assert max(sizes) < sum(sizes) / 4
