@@ -113,6 +113,7 @@ def summarize_accounts(alerts: DataFrame) -> DataFrame:
 
 def screen_by_profit(bets: DataFrame, min_profit: float = TRADER_RULE.min_profit) -> DataFrame:
     """A ranked watch list that needs no model: the clean bets of accounts that made a material profit."""
+    bets = bets.select("id", "customer_id", "matched_date", "virtual_profit", "stake", "currency_margin")
     material = material_bets(add_features(bets, day_window()), min_profit)
     listed = material.select("id", "customer_id", "daily_profit", expected_saving())
     return add_rank(listed, [-F.col("daily_profit"), F.bitwise_not("customer_id"), F.col("id")], "list_rank")

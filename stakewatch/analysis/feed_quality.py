@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stakewatch import schemas
-from stakewatch.features.prepare import accounts_with_rates
+from stakewatch.features.prepare import account_columns, currency_to_rate
 from stakewatch.functions.digests import text_digest
 from stakewatch.operators.joins import lookup
 from stakewatch.sources.responses import STRICT_JSON, bet_elements, bet_objects
@@ -101,7 +101,7 @@ def find_enrichment_gaps(bets: DataFrame, accounts: DataFrame, rates: DataFrame)
     """The accounts with bets that the export lacks, lists more than once, or gives an unknown currency."""
     customers = bets.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(F.count("*").alias("n_bets"))
     listings = (
-        accounts_with_rates(accounts, rates)
+        currency_to_rate(account_columns(accounts), rates)
         .groupBy(F.col("client_id").alias("customer_id"))
         .agg(F.count("*").alias("n_account_rows"), F.count_if(F.isnull("currency_ref_rate")).alias("n_unknown_currency"))
     )

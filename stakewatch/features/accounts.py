@@ -114,11 +114,14 @@ def add_known_record(bets: DataFrame) -> DataFrame:
     A result is known once its bet is settled. Settlements and bets are laid on one timeline, a bet
     going first where they coincide, and each bet reads off the running totals of the settlements.
     """
-    settlements = (
-        bets.where("customer_id IS NOT NULL AND settled_date IS NOT NULL")
-        .groupBy("customer_id", F.col("settled_date").alias("_moment"))
-        .agg(F.count("*").alias("_bets"), F.sum("virtual_profit").alias("_profit"), F.sum("stake").alias("_stakes"))
-        .withColumn("_is_settlement", F.lit(True))
+    settlements = bets.where("customer_id IS NOT NULL AND settled_date IS NOT NULL").selectExpr(
+        "id",
+        "customer_id",
+        "settled_date AS _moment",
+        "true AS _is_settlement",
+        "1 AS _bets",
+        "virtual_profit AS _profit",
+        "stake AS _stakes",
     )
     matches = bets.withColumns({"_moment": F.col("matched_date"), "_is_settlement": F.lit(False)})
     totals = {f"known{amount}": running(F.col(amount)) for amount in ("_bets", "_profit", "_stakes")}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stakewatch.features import accounts, selections
 from stakewatch.features.bets import add_bet_features, clean_bets
 from stakewatch.features.codes import add_category_codes
-from stakewatch.features.timelines import FROM_BATCH, FeatureGroup, add_features
+from stakewatch.features.timelines import ACCOUNT, FROM_BATCH, TIE_BREAKERS, FeatureGroup, add_features
 from stakewatch.operators.joins import flag_listed
 from stakewatch.sources.tables import write_table
 
@@ -37,6 +37,12 @@ MODEL_INPUTS = (
 CANDIDATE_INPUTS = ("competition_counts", "pnl_7days", "total_client_roi", "avg_price_10m", "price_range")
 
 
+def model_view(stored: DataFrame, *more: str) -> DataFrame:
+    """The clean bets of a history, with only the columns that the features, a model or a report need."""
+    origin = [FROM_BATCH] if FROM_BATCH in stored.columns else []
+    return clean_bets(stored).select(*ACCOUNT.keys, *ACCOUNT.order, *origin, *TIE_BREAKERS, *more)
+
+
 def add_model_inputs(bets: DataFrame, *more: FeatureGroup) -> DataFrame:
     """Add every model input to clean bets, and any further groups of features in the same two shuffles."""
     groups = (accounts.day_window(), accounts.running_totals(), selections.bet_position(), selections.hour_price())
@@ -45,12 +51,12 @@ def add_model_inputs(bets: DataFrame, *more: FeatureGroup) -> DataFrame:
 
 def model_features(stored: DataFrame) -> DataFrame:
     """The usable bets of a history, with every model input."""
-    return add_model_inputs(clean_bets(stored))
+    return add_model_inputs(model_view(stored))
 
 
 def candidate_features(stored: DataFrame) -> DataFrame:
     """The usable bets of a history, with every model input and every candidate input."""
-    bets = clean_bets(stored)
+    bets = model_view(stored, "competition_name")
     groups = (accounts.week_profit(), accounts.lifetime_roi(), selections.recent_price(), selections.price_spread())
     return selections.add_competition_counts(add_model_inputs(bets, *groups), bets)
 

@@ -7,27 +7,21 @@ history is scanned and summed where it lies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.features.accounts import on_account_timeline
-from stakewatch.features.bets import clean_bets, restate_lays, usable_bets
-from stakewatch.features.matrix import MODEL_INPUTS, add_model_inputs, model_features, with_batch
-from stakewatch.features.timelines import ACCOUNT, TIE_BREAKERS
+from stakewatch.features.bets import restate_lays, usable_bets
+from stakewatch.features.matrix import add_model_inputs, model_features, model_view, with_batch
 from stakewatch.functions.times import DAY_MS
 from stakewatch.operators.joins import keep_listed, lookup
+from stakewatch.operators.sieve import N_BUCKETS, add_listed_range, sieve
 from stakewatch.sources.scratch import staged
 
-# All that the features, a model or a report need of a clean bet.
-_BET_COLUMNS = (*ACCOUNT.keys, *ACCOUNT.order, *TIE_BREAKERS)
-_RESULT_COLUMNS = tuple(dict.fromkeys((*_BET_COLUMNS, *MODEL_INPUTS)))
-
 # Sifting the history takes two more scans. They pay once it is this large, and this many times the batch.
 _MIN_ROWS_TO_SIFT = 1_000_000
 _MIN_RATIO_TO_SIFT = 8
 
-# The batch's accounts, and its markets, are hashed into this many buckets, which bounds their broadcast.
-_N_BUCKETS = 1 << 21
 _END_OF_TIME = 2**63 - 1
 
 
@@ -43,37 +37,27 @@ def new_bet_features(history: DataFrame, batch: DataFrame) -> DataFrame:
 
 def from_whole_history(history: DataFrame, batch: DataFrame) -> DataFrame:
     """:func:`new_bet_features` by computing the features of all bets."""
-    features = model_features(with_batch(history, batch))
-    return keep_listed(features, batch, ["id"]).select(*_RESULT_COLUMNS)
+    return keep_listed(model_features(with_batch(history, batch)), batch, ["id"])
 
 
-def from_sifted_history(history: DataFrame, batch: DataFrame, n_buckets: int = _N_BUCKETS) -> DataFrame:
+def from_sifted_history(history: DataFrame, batch: DataFrame, n_buckets: int = N_BUCKETS) -> DataFrame:
     """:func:`new_bet_features` by computing those of the bets near the new ones."""
     near, earlier = _split_by_relevance(usable_bets(with_batch(history, batch)), batch, n_buckets)
-    features = add_model_inputs(staged(clean_bets(near).select(*_BET_COLUMNS), "near-bets"))
-    return _count_in(restate_lays(earlier), keep_listed(features, batch, ["id"])).select(*_RESULT_COLUMNS)
+    features = add_model_inputs(staged(model_view(near), "near-bets"))
+    return _count_in(restate_lays(earlier), keep_listed(features, batch, ["id"]))
 
 
 def _split_by_relevance(bets: DataFrame, batch: DataFrame, n_buckets: int) -> tuple[DataFrame, DataFrame]:
-    """The bets that may share a window with a new one, and the other, earlier bets of the same accounts.
-
-    Keys that share a bucket share the earliest of their times, which can only make more bets count as near.
-    """
-    start = F.coalesce("market_start_time", F.lit(_END_OF_TIME))
+    """The bets that may share a window with a new one, and the other, earlier bets of the same accounts."""
     keys = bets.select("id", "customer_id", "matched_date", "market_id", "market_start_time")
-    new = staged(keep_listed(keys, batch, ["id"]), "new-bet-keys")
+    new = staged(keep_listed(sieve(keys, batch, ["id"], "id", n_buckets), batch, ["id"]), "new-bet-keys")
 
-    def with_earliest(rows: DataFrame, of_new: DataFrame, key: str, time: Column, name: str) -> DataFrame:
-        bucket = F.pmod(F.xxhash64(key), F.lit(n_buckets))
-        earliest = of_new.groupBy(bucket.alias("_bucket")).agg(F.min(time).alias(name))
-        return rows.join(F.broadcast(earliest), bucket == F.col("_bucket"), "left").drop("_bucket")
-
-    window_opens = F.col("matched_date") - DAY_MS // 2
-    marked = with_earliest(bets, new.where(on_account_timeline()), "customer_id", window_opens, "account_since")
-    marked = with_earliest(marked, new, "market_id", start, "market_since")
-    is_near = ((F.col("matched_date") > F.col("account_since")) | (start >= F.col("market_since"))).eqNullSafe(True)
-    earlier = marked.where(~is_near & (F.col("matched_date") <= F.col("account_since")))
-    return marked.where(is_near).select(*bets.columns), earlier
+    time, start = F.col("matched_date"), F.coalesce("market_start_time", F.lit(_END_OF_TIME))
+    ranged = add_listed_range(bets, new.where(on_account_timeline()), ["customer_id"], time, "new_times", n_buckets)
+    ranged = add_listed_range(ranged, new, ["market_id"], start, "new_starts", n_buckets)
+    first_window_opens = F.col("new_times.lowest") - DAY_MS // 2
+    is_near = ((time > first_window_opens) | (start >= F.col("new_starts.lowest"))).eqNullSafe(True)
+    return ranged.where(is_near), ranged.where(~is_near & (time <= first_window_opens))
 
 
 def _count_in(earlier: DataFrame, features: DataFrame) -> DataFrame:
@@ -85,9 +69,10 @@ def _count_in(earlier: DataFrame, features: DataFrame) -> DataFrame:
     )
     profit = F.col("total_client_profit_before_bet") + F.zeroifnull("earlier_profit")
     stakes = F.col("total_client_stakes") + F.zeroifnull("earlier_stakes")
-    return lookup(features, opening, ["customer_id"]).withColumns(
-        {
-            "num_of_client_bets_before_bet": F.col("num_of_client_bets_before_bet") + F.zeroifnull("earlier_bets"),
-            "total_client_roi_before_bet": F.try_divide(profit, stakes),
-        }
-    )
+    corrected = {
+        "num_of_client_bets_before_bet": F.col("num_of_client_bets_before_bet") + F.zeroifnull("earlier_bets"),
+        "total_client_profit_before_bet": profit,
+        "total_client_stakes": stakes,
+        "total_client_roi_before_bet": F.try_divide(profit, stakes),
+    }
+    return lookup(features, opening, ["customer_id"]).withColumns(corrected).select(*features.columns)

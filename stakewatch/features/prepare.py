@@ -7,16 +7,24 @@ from pyspark.sql import functions as F
 
 from stakewatch import schemas
 from stakewatch.functions.times import ms_to_text
-from stakewatch.operators.joins import lookup
 
 
-def accounts_with_rates(accounts: DataFrame, rates: DataFrame) -> DataFrame:
-    """Give each account row the rate of its currency; of a code listed twice, the later entry counts."""
+def account_columns(accounts: DataFrame) -> DataFrame:
+    """The columns of the account export that a bet takes over, with the code as ``account_currency``."""
     schemas.require_columns(accounts, schemas.ACCOUNTS, "accounts")
+    return accounts.select("client_id", F.col("currency_code").alias("account_currency"), "pt", "pt_from_me")
+
+
+def currency_to_rate(rows: DataFrame, rates: DataFrame) -> DataFrame:
+    """Replace ``account_currency`` by ``currency_ref_rate``; of a code listed twice, the later entry counts."""
     schemas.require_columns(rates, schemas.CURRENCY_RATES, "currency rates")
-    named = rates.where(F.col("currency_code").isNotNull())
-    current = named.groupBy("currency_code").agg(F.max_by("ref_rate", "entry_no").alias("currency_ref_rate"))
-    return lookup(accounts, current, ["currency_code"]).select("client_id", "currency_ref_rate", "pt", "pt_from_me")
+    current = rates.groupBy(F.col("currency_code").alias("_code")).agg(F.max_by("ref_rate", "entry_no").alias("_rate"))
+    return (
+        rows.join(current, F.col("account_currency") == F.col("_code"), "left")
+        .withColumn("account_currency", F.col("_rate"))
+        .withColumnRenamed("account_currency", "currency_ref_rate")
+        .drop("_code", "_rate")
+    )
 
 
 def convert_amounts(bets: DataFrame) -> DataFrame:
@@ -31,4 +39,5 @@ def prepare_batch(bets: DataFrame, accounts: DataFrame, rates: DataFrame) -> Dat
     """
     schemas.require_columns(bets, schemas.RAW_BETS, "bets")
     converted = convert_amounts(bets).withColumns({time: ms_to_text(F.col(time)) for time in schemas.TEXT_TIMES})
-    return converted.join(accounts_with_rates(accounts, rates), F.col("customer_id") == F.col("client_id"), "left")
+    enriched = converted.join(account_columns(accounts), F.col("customer_id") == F.col("client_id"), "left")
+    return currency_to_rate(enriched, rates)

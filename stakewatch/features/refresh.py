@@ -10,6 +10,7 @@ from stakewatch.features.bets import clean_bets
 from stakewatch.features.timelines import ACCOUNT, FeatureGroup, add_features
 from stakewatch.functions.times import DAY_MS, floor_ms
 from stakewatch.operators.joins import keep_listed
+from stakewatch.operators.sieve import sieve
 from stakewatch.operators.windows import centred, sliding_sum
 from stakewatch.sources.scratch import staged
 from stakewatch.sources.stores import MERGE_ACTION, KeyedTable
@@ -37,7 +38,7 @@ class DayWindowTable:
         Returns the corrected rows, with ``n_added`` and their old values.
         """
         if not self.table.has(batch_id):
-            added = _as_new_rows(clean_bets(batch).select(*_BET_COLUMNS), batch_id)
+            added = staged(_as_new_rows(clean_bets(batch).select(*_BET_COLUMNS), batch_id), "added-bets")
             nearby = staged(self._stored_near(added).unionByName(added, allowMissingColumns=True), "nearby-bets")
             is_added = F.col(MERGE_ACTION) == "inserted"
             count_added = FeatureGroup(
@@ -54,7 +55,9 @@ class DayWindowTable:
         day = floor_ms(F.col("matched_date"), DAY_MS)
         days = F.explode(F.array(day - DAY_MS, day, day + DAY_MS)).alias("day")
         touched = added.where(on_account_timeline()).select("customer_id", days)
-        return keep_listed(self.table.read().withColumn("day", day), touched, ["customer_id", "day"]).select(
+        key = ("customer_id", "day")
+        stored = self.table.read_some(lambda rows: sieve(rows.withColumn("day", day), touched, key, along="day"))
+        return keep_listed(stored, touched, key).select(
             *_ROW_KEY,
             *_BET_COLUMNS,
             F.col("daily_profit").alias("old_daily_profit"),

@@ -15,6 +15,7 @@ from stakewatch.functions.times import HOUR_MS, MINUTE_MS
 from stakewatch.operators.joins import lookup
 from stakewatch.operators.windows import MAX, MIN, centred, just_before, overall, running, sliding_mean
 from stakewatch.schemas import SELECTION_KEY
+from stakewatch.sources.scratch import staged
 
 
 def _in_selection() -> Column:
@@ -99,4 +100,5 @@ def price_ranges(bets: DataFrame) -> DataFrame:
 def add_competition_counts(rows: DataFrame, bets: DataFrame, column: str = "competition_name") -> DataFrame:
     """Add to ``rows`` how often their competition occurs in ``bets``; null if they name none."""
     counts = bets.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("competition_counts"))
-    return lookup(rows, counts, [column])
+    # Once the counts are stored Spark knows their size, and need not shuffle the rows to find it out.
+    return lookup(rows, staged(counts, "competition-counts"), [column])

@@ -23,7 +23,6 @@ _NO_CUSTOMER = "_no_customer"
 # Versions of a bet that tie in a timeline are ordered by all else that a model or a report can see of
 # them, so that no score depends on the order of rows in the files.
 TIE_BREAKERS = (
-    FROM_BATCH,
     "virtual_profit",
     "stake",
     "back_price",
@@ -68,20 +67,19 @@ class FeatureGroup:
 def add_features(bets: DataFrame, *groups: FeatureGroup) -> DataFrame:
     """Add the features of ``groups`` to clean bets."""
     sortable = bets.withColumn(_NO_CUSTOMER, F.col("customer_id").isNull())
-    ties = [name for name in TIE_BREAKERS if name in bets.columns]
-
     totals: dict[Timeline, dict[str, Total]] = {}
     for group in groups:
         totals.setdefault(group.timeline, {}).update(group.totals)
-    totalled = add_totals(sortable, *(_window(timeline, named, ties) for timeline, named in totals.items()))
+    totalled = add_totals(sortable, *(_window(*of_timeline, bets.columns) for of_timeline in totals.items()))
 
     features = {name: value for group in groups for name, value in group.features.items()}
     scaffolding = [name for group in groups for name in group.totals if name not in features]
     return totalled.withColumns(features).drop(_NO_CUSTOMER, *scaffolding)
 
 
-def _window(timeline: Timeline, totals: Mapping[str, Total], ties: Sequence[str]) -> KeyedWindow:
+def _window(timeline: Timeline, totals: Mapping[str, Total], columns: Sequence[str]) -> KeyedWindow:
     if all(total.frame or total.spans_key for total in totals.values()):
         # No total here tells tied rows apart, so the columns that break ties need not be read.
         return KeyedWindow(timeline.keys, ("matched_date", "id"), totals)
-    return KeyedWindow(timeline.keys, timeline.order, totals, ties)
+    order = (*timeline.order, FROM_BATCH) if FROM_BATCH in columns else timeline.order
+    return KeyedWindow(timeline.keys, order, totals, ties=[name for name in TIE_BREAKERS if name in columns])

@@ -21,17 +21,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(table.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def keep_listed(rows: DataFrame, listing: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``listing``, however often."""
-    return lookup(rows, listing.select(*keys).distinct(), keys, "left_semi")
-
-
-def drop_listed(rows: DataFrame, listing: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``listing``."""
-    return lookup(rows, listing.select(*keys).distinct(), keys, "left_anti")
-
-
 def flag_listed(rows: DataFrame, listing: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
     """Add the boolean column ``flag``: whether the row's key occurs in ``listing``."""
     listed = listing.select(*keys).distinct().withColumn(flag, F.lit(True))
     return lookup(rows, listed, keys).withColumn(flag, F.col(flag).isNotNull())
+
+
+def keep_listed(rows: DataFrame, listing: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``listing``, however often.
+
+    This is not a semi join, because Spark would move that ahead of a sieve that ``rows`` went through.
+    """
+    return lookup(rows, listing.select(*keys).distinct(), keys, "inner")
+
+
+def drop_listed(rows: DataFrame, listing: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``listing``; for the same reason, not an anti join."""
+    return flag_listed(rows, listing, keys, "_is_listed").where("NOT _is_listed").drop("_is_listed")

@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.functions.ratios import whole_quotient
-from stakewatch.operators.joins import lookup
 from stakewatch.operators.windows import KeyedWindow, add_totals, overall, running
 from stakewatch.sources.scratch import staged
 
@@ -22,11 +21,10 @@ def add_place(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name:
 def add_rank(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Rank all rows from 1 in ascending ``order``; tied rows share a rank and leave a gap after it."""
     sort_keys = {f"_rank_{n}": value for n, value in enumerate(order)}
-    keyed = staged(rows.withColumns(sort_keys), "unranked")
-    ties = keyed.groupBy(*sort_keys).agg(F.count("*").alias("tied"))
-    ranks = add_totals(ties, KeyedWindow((), list(sort_keys), {"so_far": running(F.col("tied"))}))
-    ranks = ranks.select(*sort_keys, (F.col("so_far") - F.col("tied") + 1).alias(name))
-    return lookup(keyed, ranks, list(sort_keys)).drop(*sort_keys)
+    among_all = KeyedWindow((), list(sort_keys), {"_place": running(F.lit(1))})
+    among_tied = KeyedWindow(list(sort_keys), list(sort_keys), {"_tied_place": running(F.lit(1))})
+    placed = add_totals(staged(rows.withColumns(sort_keys), "unranked"), among_tied, among_all)
+    return placed.select(*rows.columns, (F.col("_place") - F.col("_tied_place") + 1).alias(name))
 
 
 def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:

@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from stakewatch.operators.joins import lookup
 from stakewatch.operators.shards import Cuts, find_cuts, min_shard_rows, position
+from stakewatch.session import shuffle_partitions
 from stakewatch.sources.scratch import staged
 
 _SHARD = "_shard"
 _OWN_SHARD = "_own_shard"
 _ROW_ID = "_row_id"
+_TIE_HASH = "_tie_hash"
 
 # Sliding sums split each value into multiples of these units and a rest. Each band spans 30 bits,
 # which leaves a double room to add millions of them without any loss.
@@ -192,27 +194,33 @@ def add_totals(rows: DataFrame, *windows: KeyedWindow) -> DataFrame:
     all_cuts = find_cuts(rows, [window.positions.values() for window in windows], min_rows)
     result = rows.withColumn(_ROW_ID, F.monotonically_increasing_id())
     if any(cuts and cuts.has_oversized_tie for cuts in all_cuts):
-        # Cutting between copies of a row takes an identity that stays the same on every read.
-        rows = result = staged(result, "numbered-rows")
-        windows = [replace(window, order=(*window.order, *window.ties, _ROW_ID), ties=()) for window in windows]
+        # Cutting between copies of a row takes a number that stays the same on every read. The ties come
+        # before it as one hash, which is as repeatable as they are and far cheaper to search by.
+        ties = dict.fromkeys(name for window in windows for name in window.ties)
+        rows = result = staged(result.withColumn(_TIE_HASH, F.xxhash64(F.lit(0), *ties)), "numbered-rows")
+        windows = [replace(window, order=(*window.order, _TIE_HASH, _ROW_ID), ties=()) for window in windows]
         all_cuts = find_cuts(rows, [window.positions.values() for window in windows], min_rows)
 
     for window, cuts in zip(windows, all_cuts):
         result = _add_sharded(result, rows, window, cuts) if cuts else _add_unsharded(result, window)
-    return result.drop(_ROW_ID)
+    return result.drop(_TIE_HASH, _ROW_ID)
 
 
 def _add_unsharded(rows: DataFrame, window: KeyedWindow) -> DataFrame:
-    folded = _fold_groups(rows, window, window.keys, is_own=F.lit(True))
+    grouped = rows.repartition(*window.keys) if window.keys else rows
+    folded = _fold_groups(grouped, window, window.keys, is_own=F.lit(True))
     return folded.select(*rows.columns, *_results(window, lambda term: F.col(term.name)))
 
 
 def _add_sharded(rows: DataFrame, source: DataFrame, window: KeyedWindow, cuts: Cuts) -> DataFrame:
-    """Window each shard, with a copy of every row whose frame starts or stops counting inside it."""
-    positions = window.positions
+    """Window each shard, with a copy of every row that starts or stops counting for a frame inside it."""
+    positions, n_tasks = window.positions, shuffle_partitions(rows.sparkSession)
     spread = cuts.add_shards(rows, positions).withColumn(_SHARD, F.explode(F.array_distinct(F.array(*positions))))
-    spread = spread.withColumn("_is_own", F.col(_SHARD) == F.col(_OWN_SHARD)).drop(*positions)
-    folded = _fold_groups(spread, window, (*window.keys, _SHARD), F.col("_is_own"))
+    # A key's shards are dealt to the tasks in turn. Hashing them would pile several onto one task.
+    task = (F.pmod(positions[_OWN_SHARD]["key"], F.lit(n_tasks)) + F.col(_SHARD)).cast("int")
+    spread = spread.withColumns({"_is_own": F.col(_SHARD) == F.col(_OWN_SHARD), "_task": task}).drop(*positions)
+    grouped = spread.repartitionById(n_tasks, "_task")
+    folded = _fold_groups(grouped, window, (*window.keys, _SHARD, "_task"), F.col("_is_own"))
 
     # One row per shard of a cut key, so the number of cuts bounds this broadcast.
     of_cut_keys = cuts.add_shards(source.where(cuts.divides(positions[_OWN_SHARD])), positions)
@@ -235,9 +243,6 @@ def _results(window: KeyedWindow, folded: Callable[[_Term], Column]) -> list[Col
 def _fold_groups(rows: DataFrame, window: KeyedWindow, group: Sequence[str], is_own: Column) -> DataFrame:
     """Fold every term within ``group``. Rows that are not ``is_own`` only count for sliding totals."""
     order = list(dict.fromkeys((*window.order, *window.ties, _ROW_ID)))
-    if group:
-        # Sorting first keeps the terms, which are many, out of the shuffle and the sort.
-        rows = rows.repartition(*group).sortWithinPartitions(*group, *order)
     by_time = Window.partitionBy(*group).orderBy(order[0])
     by_row = Window.partitionBy(*group).orderBy(*order)
 
@@ -253,8 +258,10 @@ def _fold_groups(rows: DataFrame, window: KeyedWindow, group: Sequence[str], is_
         frame = by_row.rowsBetween(Window.unboundedPreceding, term.total.last_row)
         return term.total.fold.aggregate(term.name).over(frame)
 
+    # Sorting first keeps the terms, which are many, out of the sort.
     return (
-        rows.withColumns({term.name: term.value for term in window.terms})
+        rows.sortWithinPartitions(*group, *order)
+        .withColumns({term.name: term.value for term in window.terms})
         .withColumns({term.name: in_frame(term) for term in window.terms if term.total.frame})
         .where(is_own)
         .withColumns({term.name: up_to_row(term) for term in window.terms if not term.total.frame})

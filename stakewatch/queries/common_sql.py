@@ -20,7 +20,7 @@ MODEL_INPUTS = """
 """
 INPUT_NAMES = MODEL_INPUTS.replace(",", " ").split()
 
-_TIE_ORDER = ", ".join(f"{name} NULLS FIRST" for name in ("id", "last_update_time", *TIE_BREAKERS))
+_TIE_ORDER = ", ".join(f"{name} NULLS FIRST" for name in ("id", "last_update_time", "from_batch", *TIE_BREAKERS))
 
 
 def guarded(numerator: str, denominator: str) -> str:

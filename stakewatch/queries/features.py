@@ -23,11 +23,15 @@ def _clean_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_bets(InputTables(spark, data_dir).history)
 
 
-def _one_group(spark: SparkSession, data_dir: str, group: FeatureGroup) -> DataFrame:
-    """Each bet's id, its account or market, its match time, and the features of one group."""
+def _timeline_bets(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     bet = ("id", "customer_id", "matched_date", "last_update_time", "virtual_profit", "stake", "back_price")
-    bets = _clean_history(spark, data_dir).select(*dict.fromkeys((*bet, *group.timeline.keys)))
-    return add_features(bets, group).select("id", group.timeline.keys[0], "matched_date", *group.features)
+    return add_bet_features(_clean_history(spark, data_dir)).select(*dict.fromkeys((*bet, *more)))
+
+
+def _one_group(spark: SparkSession, data_dir: str, group: FeatureGroup, *more: str) -> DataFrame:
+    """Each bet's id, its account or market, its match time, the features of one group, and ``more``."""
+    bets = add_features(_timeline_bets(spark, data_dir, *group.timeline.keys, *more), group)
+    return bets.select("id", group.timeline.keys[0], "matched_date", *group.features, *more)
 
 
 def clean_settled_bets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,9 +62,7 @@ def account_pnl_7days(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bet_time_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each bet, the account's age, the time left until the market starts and the wait to be matched."""
-    age = accounts.account_age()
-    bets = add_features(add_bet_features(_clean_history(spark, data_dir)), age)
-    return bets.select("id", "customer_id", "matched_date", *age.features, *_WAITS)
+    return _one_group(spark, data_dir, accounts.account_age(), *_WAITS)
 
 
 def account_lifetime_roi(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,8 +72,8 @@ def account_lifetime_roi(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each bet, the account's record as it was known then, so that a model cannot see the future."""
-    known = ("known_bets", "known_profit", "known_stakes", "known_roi")
-    return accounts.add_known_record(_clean_history(spark, data_dir)).select("id", "customer_id", "matched_date", *known)
+    bets = accounts.add_known_record(_timeline_bets(spark, data_dir, "settled_date"))
+    return bets.select("id", "customer_id", "matched_date", "known_bets", "known_profit", "known_stakes", "known_roi")
 
 
 def selection_bet_position(spark: SparkSession, data_dir: str) -> DataFrame:

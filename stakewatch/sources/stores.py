@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stakewatch import schemas
-from stakewatch.operators.joins import drop_listed, keep_listed
+from stakewatch.operators.joins import drop_listed
+from stakewatch.operators.sieve import sieve
 from stakewatch.sources.tables import complete_folders, read_table, write_table
 
 BATCH_ID = "batch_id"
 MERGE_ACTION = "merge_action"
+_COMMIT_NO = "commit_no"
 
 
 def _checked(batch_id: str) -> str:
@@ -122,9 +124,9 @@ class _Commit(NamedTuple):
 class KeyedTable:
     """A table with one row per key, into which batches are merged.
 
-    A merge writes only the rows that it changes, which then hide the older rows of their keys. After
-    ``max_changes`` merges the table is written out whole again. Folders before the last whole copy are
-    no longer read, but their names record which batches were merged.
+    A merge shuffles only the stored rows near its batch and writes only those that it changes, which then
+    hide the older rows of their keys. After ``max_changes`` merges the table is written out whole again.
+    Folders before the last whole copy are no longer read, but they record which batches were merged.
     """
 
     spark: SparkSession
@@ -139,15 +141,17 @@ class KeyedTable:
     def read(self) -> DataFrame:
         """The current rows, each with the ``batch_id`` and ``merge_action`` that last changed it."""
         whole, *changes = self._current_commits()
-        rows = self.spark.read.parquet(f"{self.path}/{whole.folder}")
+        rows = self._rows([whole])
         if not changes:
-            return rows
-        changed = self.spark.read.parquet(*(f"{self.path}/{commit.folder}" for commit in changes), mergeSchema=True)
-        unchanged = drop_listed(rows, changed, self.keys)
-        if len(changes) > 1:
-            newest = F.max_by(F.struct(*changed.columns), "_metadata.file_path")
-            changed = changed.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
-        return unchanged.unionByName(changed, allowMissingColumns=True)
+            return rows.drop(_COMMIT_NO)
+        changed = self._rows(changes)
+        unchanged = drop_listed(rows, changed, self.keys).drop(_COMMIT_NO)
+        return unchanged.unionByName(self._newest(changed, changes), allowMissingColumns=True)
+
+    def read_some(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The current rows that ``narrow`` keeps. It is applied first, so it must treat a key's versions alike."""
+        commits = self._current_commits()
+        return self._newest(narrow(self._rows(commits)), commits)
 
     def read_actions(self, batch_id: str) -> DataFrame:
         """The current rows, with what the last batch did to each: 'inserted', 'updated' or 'kept'."""
@@ -157,18 +161,20 @@ class KeyedTable:
     def changes(self, batch_id: str) -> DataFrame:
         """The rows that one merged batch inserted or updated, as it left them."""
         commit = next(commit for commit in self._commits() if commit.batch_id == batch_id)
-        return self.spark.read.parquet(f"{self.path}/{commit.folder}")
+        return self._rows([commit]).drop(_COMMIT_NO)
 
     def merge(self, batch: DataFrame, batch_id: str, resolve: Resolver) -> None:
         """Resolve the batch's rows of each key with its stored row. A batch counts only once."""
         if self.has(batch_id):
             return
         rows = batch.withColumn(IS_STORED, F.lit(False))
-        if self._commits():
-            stored = keep_listed(self.read(), batch, self.keys).drop(BATCH_ID, MERGE_ACTION)
-            rows = stored.withColumn(IS_STORED, F.lit(True)).unionByName(rows, allowMissingColumns=True)
+        if has_rows := bool(self._commits()):
+            # Rows of other keys may slip through the sieve. They resolve to themselves, and are not written.
+            stored = self.read_some(lambda table: sieve(table, batch, self.keys, along=self.keys[0]))
+            stored = stored.drop(BATCH_ID, MERGE_ACTION).withColumn(IS_STORED, F.lit(True))
+            rows = stored.unionByName(rows, allowMissingColumns=True)
         values = [name for name in rows.columns if name not in (*self.keys, IS_STORED)]
-        old = F.first(F.when(F.col(IS_STORED), F.struct(*values)), ignorenulls=True)
+        old = F.first(F.when(F.col(IS_STORED), F.struct(*values)), ignorenulls=True) if has_rows else F.lit(None)
         resolved = rows.groupBy(*self.keys).agg(resolve(values).alias("new"), old.alias("old"))
         new_values = [F.col("new")[name].alias(name) for name in values]
         action = F.when(F.col("old").isNull(), "inserted").otherwise("updated").alias(MERGE_ACTION)
@@ -183,7 +189,18 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, kind: str, batch_id: str) -> None:
         number = max((int(commit.number) for commit in self._commits()), default=0) + 1
-        write_table(rows, f"{self.path}/{_Commit(f'{number:010d}', kind, _checked(batch_id)).folder}")
+        commit = _Commit(f"{number:010d}", kind, _checked(batch_id))
+        write_table(rows.withColumn(_COMMIT_NO, F.lit(number)), f"{self.path}/{commit.folder}")
+
+    def _rows(self, commits: Sequence[_Commit]) -> DataFrame:
+        folders = [f"{self.path}/{commit.folder}" for commit in commits]
+        return self.spark.read.parquet(*folders, mergeSchema=len(folders) > 1)
+
+    def _newest(self, rows: DataFrame, commits: Sequence[_Commit]) -> DataFrame:
+        """Of the rows that these commits hold for a key, the last."""
+        if len(commits) > 1:
+            rows = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*rows.columns), _COMMIT_NO).alias("row")).select("row.*")
+        return rows.drop(_COMMIT_NO)
 
     def _commits(self) -> list[_Commit]:
         return [_Commit(*folder.split(".")) for folder in complete_folders(self.spark, self.path)]

@@ -11,8 +11,8 @@ from stakewatch.features.prepare import convert_amounts
 from stakewatch.functions.aggregates import sum_or_zero
 from stakewatch.functions.digests import row_digest
 from stakewatch.functions.times import floor_ms
-from stakewatch.operators.joins import keep_listed
 from stakewatch.operators.pairing import pair_up
+from stakewatch.operators.sieve import sieve
 from stakewatch.schemas import WON
 from stakewatch.sources.scratch import staged
 from stakewatch.sources.slices import SLICE_MS
@@ -43,7 +43,7 @@ class LatestBetState(StreamJob):
 class SliceTotals(StreamJob):
     """Totals the settled bets of each slice and sport, counting an update that is sent again once.
 
-    The state is one 32-byte digest per update ever seen, so it belongs in Spark's RocksDB state store.
+    The stream's state is one 32-byte digest per update ever seen.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -128,7 +128,7 @@ class OpposingBets(StreamJob):
 
     def store(self, batch: DataFrame, batch_id: str) -> None:
         seen = self.sides.read(self.sides.batches_before(batch_id), batch.schema).drop(BATCH_ID)
-        old = keep_listed(seen, batch, ["match"]).withColumn("is_new", F.lit(False))
+        old = sieve(seen, batch, ["match"], along="match.matched_date").withColumn("is_new", F.lit(False))
         both = old.unionByName(batch.withColumn("is_new", F.lit(True)))
         sides = staged(both.groupBy(*batch.columns).agg(F.min("is_new").alias("is_new")), "match-sides")
         self.sides.write(sides.where("is_new").drop("is_new"), batch_id)

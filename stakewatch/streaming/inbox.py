@@ -10,6 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from stakewatch.session import session_settings
+
+# State without a watermark outgrows the executors' memory, where Spark would keep it by default.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -58,7 +68,8 @@ class StreamJob(ABC):
         """Follow the inbox at an interval such as '1 minute', or else only until it is worked off."""
         writer = self.prepare(inbox.stream()).writeStream.option("checkpointLocation", f"{self.path}/progress")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.foreachBatch(lambda batch, number: self.store(batch, f"stream-{number:010d}")).start()
+        with session_settings(inbox.spark, _STATE_ON_DISK):
+            return writer.foreachBatch(lambda batch, number: self.store(batch, f"stream-{number:010d}")).start()
 
     def catch_up(self, inbox: Inbox) -> None:
         """Work off what has arrived since the last run, then stop."""

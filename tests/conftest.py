@@ -8,10 +8,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from stakewatch.operators.shards import MIN_SHARD_ROWS_SETTING
-from stakewatch.session import build_session
+from stakewatch.session import build_session, session_settings
 from stakewatch.sources.tables import InputTables
 from tests.builders import write_awkward_copy, write_small_exchange
-from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")

@@ -17,9 +17,10 @@ from stakewatch.analysis.feature_stats import PERCENTILES
 from stakewatch.features.matrix import MODEL_INPUTS, model_features
 from stakewatch.models.trees import TreeModel
 from stakewatch.queries import accounts, accounts_sql, common_sql, evaluation
+from stakewatch.session import session_settings
 from stakewatch.sources.tables import small_table
 from tests.builders import history, stored_bet, stump
-from tests.support import assert_matches_sql, run_sql, session_settings
+from tests.support import assert_matches_sql, run_sql
 
 
 def test_a_bet_exactly_on_both_thresholds_is_reported_as_a_back(spark):

@@ -15,10 +15,11 @@ from stakewatch.features.refresh import DayWindowTable
 from stakewatch.features.timelines import add_features
 from stakewatch.queries.common import prepared_batch
 from stakewatch.queries.features import account_day_window, model_input_matrix
+from stakewatch.session import session_settings
 from stakewatch.sources.scratch import staged
 from stakewatch.sources.tables import InputTables, small_table
 from tests.builders import START, history, raw_bet, raw_bets, stored_bet
-from tests.support import assert_same_rows, final_plan, session_settings
+from tests.support import assert_same_rows, final_plan
 
 
 def by_id(rows, *columns) -> list[tuple]:

@@ -13,8 +13,10 @@ from stakewatch.operators import graph, sampling
 from stakewatch.operators.joins import drop_listed, flag_listed, keep_listed, lookup
 from stakewatch.operators.pairing import pair_up
 from stakewatch.operators.ranking import add_rank, exact_median
+from stakewatch.operators.sieve import N_BUCKETS, sieve
+from stakewatch.session import session_settings
 from stakewatch.sources.tables import small_table
-from tests.support import assert_same_rows, final_plan, session_settings
+from tests.support import assert_same_rows, final_plan
 
 
 def test_listings_match_nulls_and_multiply_nothing(spark):
@@ -38,6 +40,18 @@ def test_a_hot_key_is_split_when_its_totals_are_too_large_to_broadcast(spark):
         assert "skew=true" in final_plan(lookup(rows, rows.groupBy("key").count(), ["key"]))
 
 
+@pytest.mark.parametrize(("n_buckets", "at_most"), [(N_BUCKETS, 335), (4, 1_001)])
+def test_a_sieve_keeps_every_listed_row_and_few_others_without_shuffling_them(spark, n_buckets, at_most):
+    rows = spark.range(10_000).selectExpr("nullif(id, 0) AS id")
+    listing = rows.where("id IS NULL OR (id >= 9000 AND id % 3 = 0)")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sifted = sieve(rows, listing, ["id"], "id", n_buckets)
+        assert set(listing.collect()) <= set(sifted.collect())
+        assert sifted.count() <= at_most
+        plan = final_plan(keep_listed(sifted, listing, ["id"]))
+    assert plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin"), "the sieve should lie below the shuffle"
+
+
 def test_pairing_tiles_a_large_key_over_tasks_and_loses_no_pair(spark):
     left = [("hot", n) for n in range(40)] + [("cold", 1), ("cold", 1), ("alone", 2)]
     right = [("hot", n) for n in range(25)] + [("cold", None), ("lonely", 3)]

@@ -9,7 +9,8 @@ import pytest
 
 from stakewatch.cli import named_queries
 from stakewatch.queries import features, features_sql
-from tests.support import assert_matches_sql, session_settings
+from stakewatch.session import session_settings
+from tests.support import assert_matches_sql
 
 
 def queries_with_sql() -> list:

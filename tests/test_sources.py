@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from stakewatch.analysis.feed_quality import audit_slices, count_fields, quarantine_faulty_bets
 from stakewatch.functions.times import DAY_MS, HOUR_MS
+from stakewatch.session import session_settings
 from stakewatch.sources import scratch
 from stakewatch.sources.csv_reports import write_csv
 from stakewatch.sources.fraud_list import FraudListError, load_fraud_list
@@ -19,7 +20,7 @@ from stakewatch.sources.responses import ORIGIN, land_responses, parse_bets
 from stakewatch.sources.slices import Slices, extract_bets
 from stakewatch.sources.tables import small_table
 from tests.builders import DAY, START, raw_bet, raw_bets, response, responses
-from tests.support import assert_same_rows, session_settings
+from tests.support import assert_same_rows
 
 BAD_BODIES = [
     None,
