@@ -80,10 +80,14 @@ def report_columns(scored: DataFrame, *more: str | Column) -> DataFrame:
     return scored.select("*", expected_saving()).withColumns(shown).select(*REPORT_SCHEMA, *more)
 
 
+def flagged_bets(features: DataFrame, model: Scorer, rule: AlertRule = TRADER_RULE) -> DataFrame:
+    """The scored bets that meet the rule. Bets under the profit floor need no score."""
+    return model.score(material_bets(features, rule.min_profit)).where(F.col("prob_1") >= rule.min_prob)
+
+
 def find_alerts(features: DataFrame, model: Scorer, rule: AlertRule = TRADER_RULE) -> DataFrame:
-    """The report rows of the flagged bets. Bets under the profit floor need no score."""
-    scored = model.score(material_bets(features, rule.min_profit))
-    return report_columns(scored.where(F.col("prob_1") >= rule.min_prob))
+    """The report rows of the flagged bets."""
+    return report_columns(flagged_bets(features, model, rule))
 
 
 def write_alert_report(alerts: DataFrame, path: str) -> DataFrame:

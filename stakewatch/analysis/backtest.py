@@ -39,7 +39,10 @@ def sweep_thresholds(
     )
     pairs = small_table(scored.sparkSession, product(prob_pcts, min_profits), "min_prob_pct int, min_profit int")
     caught, all_fraud = F.col("n_caught"), cells.agg(F.sum("n_fraud")).scalar()
-    scores = {"precision_score": ratio_or_zero(caught, F.col("n_flagged")), "recall_score": ratio_or_zero(caught, all_fraud)}
+    scores = {
+        "precision_score": ratio_or_zero(caught, F.col("n_flagged")),
+        "recall_score": ratio_or_zero(caught, all_fraud),
+    }
     return pairs.join(flagged, pairs.columns, "left").fillna(0).withColumns(scores)
 
 

@@ -23,6 +23,19 @@ def matched_bets(bets: DataFrame) -> DataFrame:
     return known.withColumn("match", F.struct(*SELECTION_KEY, "matched_date", "price"))
 
 
+def self_matches(history: DataFrame) -> DataFrame:
+    """The accounts that were on both sides of a match, how often, and at what share of their matches."""
+    on_both_sides = (F.min("side") != F.max("side")).alias("on_both_sides")
+    matches = matched_bets(history).groupBy("customer_id", "match").agg(on_both_sides)
+    accounts = matches.groupBy("customer_id").agg(
+        F.count("*").alias("n_matches"),
+        F.count_if("on_both_sides").alias("n_self_matches"),
+        F.avg(F.col("on_both_sides").cast("int")).alias("self_match_share"),
+        F.max(F.when(F.col("on_both_sides"), F.col("match.matched_date"))).alias("last_self_match"),
+    )
+    return accounts.where("n_self_matches > 0")
+
+
 def opposing_pairs(history: DataFrame, min_matches: int = 3, crowded_from: int = 1_000) -> DataFrame:
     """The pairs of accounts in which one beat the other at ``min_matches`` or more matches.
 

@@ -103,7 +103,10 @@ def find_enrichment_gaps(bets: DataFrame, accounts: DataFrame, rates: DataFrame)
     listings = (
         currency_to_rate(account_columns(accounts), rates)
         .groupBy(F.col("client_id").alias("customer_id"))
-        .agg(F.count("*").alias("n_account_rows"), F.count_if(F.isnull("currency_ref_rate")).alias("n_unknown_currency"))
+        .agg(
+            F.count("*").alias("n_account_rows"),
+            F.count_if(F.col("currency_ref_rate").isNull()).alias("n_unknown_currency"),
+        )
     )
     return (
         lookup(customers, listings, ["customer_id"])

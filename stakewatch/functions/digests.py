@@ -14,8 +14,7 @@ def text_digest(text: Column) -> Column:
 
 def row_digest(schema: StructType) -> Column:
     """A digest that two rows share if they are equal in every column, null equalling null."""
+    doubles = {field.name for field in schema if field.dataType == DoubleType()}
     # Adding 0 turns -0.0 into the 0.0 that it equals.
-    values = [
-        (F.col(field.name) + 0.0).alias(field.name) if field.dataType == DoubleType() else field.name for field in schema
-    ]
+    values = [(F.col(name) + 0.0).alias(name) if name in doubles else name for name in schema.names]
     return text_digest(F.to_json(F.struct(*values)))

@@ -40,18 +40,20 @@ class Experiment(NamedTuple):
     features: Sequence[str] = MODEL_INPUTS
 
 
-def run_experiments(spark: SparkSession, experiments: Mapping[str, Experiment], settings: Settings) -> DataFrame:
-    """One row per ``name``, with n_features, n_train, and n_rows, n_fraud, tp, fp and roc_area of its test."""
+def compare_scores(scored: Mapping[str, DataFrame]) -> DataFrame:
+    """The confusion counts and the ranking quality of each named set of scored rows that has any."""
+    columns = (LABEL, "prob_1", "predicted_labels")
+    named = (rows.select(F.lit(name).alias("name"), *columns) for name, rows in scored.items())
+    scores = staged(reduce(DataFrame.unionByName, named), "compared-scores")
+    return confusion_counts(scores, ["name"]).join(ranking_quality(scores, ["name"]), "name")
 
-    def fit_and_score(name: str) -> tuple[tuple, DataFrame]:
-        train, test, features = experiments[name]
-        scored = Classifier.fit(train, features, settings).score(test)
-        sizes = name, len(features), train.count()
-        return sizes, scored.select(F.lit(name).alias("name"), LABEL, "prob_1", "predicted_labels")
 
-    sizes, scores = zip(*side_by_side(spark, *(partial(fit_and_score, name) for name in experiments)))
-    scored = staged(reduce(DataFrame.unionByName, scores), "experiment-scores")
-    measures = confusion_counts(scored, ["name"]).join(ranking_quality(scored, ["name"]), "name")
+def run_experiments(spark: SparkSession, experiments: Mapping[str, Experiment], settings: Settings) -> DataFrame:
+    """One row per ``name``, with n_features, n_train, and n_rows, n_fraud, tp, fp and roc_area of its test."""
+    fits = (partial(Classifier.fit, train, features, settings) for train, _, features in experiments.values())
+    models = dict(zip(experiments, side_by_side(spark, *fits)))
+    measures = compare_scores({name: model.score(experiments[name].test) for name, model in models.items()})
+    sizes = [(name, len(features), train.count()) for name, (train, _, features) in experiments.items()]
     counts = ["n_rows", "n_fraud", "tp", "fp"]
     results = small_table(spark, sizes, "name string, n_features int, n_train long").join(measures, "name", "left")
     return results.fillna(0, counts).select("name", "n_features", "n_train", *counts, "roc_area")

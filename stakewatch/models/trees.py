@@ -126,26 +126,3 @@ def _as_forest(nodes: pd.DataFrame, features: Sequence[str]) -> Forest:
         leaf_value=nodes.leaf_value.to_numpy(),
         cover=nodes.cover.to_numpy(),
     )
-
-
-def summarize_attributions(explained: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Rank the features by their mean absolute attribution; no rows if nothing was explained."""
-    influences = [
-        F.struct(
-            (-F.avg(F.abs(f"shap_{name}"))).alias("negated_mean"),
-            F.lit(name).alias("feature"),
-            F.min(f"shap_{name}").alias("min_attribution"),
-            F.max(f"shap_{name}").alias("max_attribution"),
-        )
-        for name in features
-    ]
-    summary = explained.agg(F.count("*").alias("n_rows"), F.sort_array(F.array(*influences)).alias("ranking"))
-    ranked = summary.where("n_rows > 0").select("n_rows", F.posexplode("ranking").alias("place", "influence"))
-    return ranked.select(
-        "influence.feature",
-        "n_rows",
-        F.abs("influence.negated_mean").alias("mean_abs_attribution"),
-        "influence.min_attribution",
-        "influence.max_attribution",
-        (F.col("place") + 1).alias("feature_rank"),
-    )

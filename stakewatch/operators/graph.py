@@ -76,7 +76,9 @@ def nearest_sinks(edges: DataFrame) -> DataFrame:
 
 def _skip_forced_nodes(steps: DataFrame) -> DataFrame:
     """Prolong each step whose target has a single way out; no shortest route changes its length."""
-    ways_out = steps.groupBy("source").agg(F.count("*").alias("n"), F.min("target").alias("to"), F.min("length").alias("by"))
+    ways_out = steps.groupBy("source").agg(
+        F.count("*").alias("n"), F.min("target").alias("to"), F.min("length").alias("by")
+    )
     forced = ways_out.where("n = 1").select(F.col("source").alias("target"), "to", "by")
     prolonged = lookup(steps, forced, ["target"]).select(
         "source", F.coalesce("to", "target").alias("target"), (F.col("length") + F.zeroifnull("by")).alias("length")

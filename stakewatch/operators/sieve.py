@@ -29,7 +29,9 @@ def add_listed_range(
     return rows.join(F.broadcast(summary), bucket == F.col("_bucket"), "left").drop("_bucket")
 
 
-def sieve(rows: DataFrame, listing: DataFrame, keys: Sequence[str], along: str, n_buckets: int = N_BUCKETS) -> DataFrame:
+def sieve(
+    rows: DataFrame, listing: DataFrame, keys: Sequence[str], along: str, n_buckets: int = N_BUCKETS
+) -> DataFrame:
     """All rows whose key occurs in ``listing``, and perhaps some others, found without shuffling ``rows``.
 
     ``along`` is a numeric part of the key, at best one that grows with time.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stakewatch.analysis.activity import betting_pace, estimate_active_accounts
-from stakewatch.analysis.collusion import find_rings, opposing_pairs, trace_funds
+from stakewatch.analysis.collusion import find_rings, opposing_pairs, self_matches, trace_funds
 from stakewatch.analysis.confirmations import bets_of_confirmed_accounts
 from stakewatch.sources.tables import InputTables
 
@@ -26,6 +26,11 @@ def confirmed_account_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return bets_of_confirmed_accounts(tables.raw_bets, tables.history, tables.fraud_ids)
 
 
+def self_matched_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that bet against themselves, which no pair of accounts reveals."""
+    return self_matches(InputTables(spark, data_dir).history)
+
+
 def opposing_account_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of accounts where one keeps winning the very bets that the other loses."""
     return opposing_pairs(InputTables(spark, data_dir).history)

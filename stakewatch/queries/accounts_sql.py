@@ -44,6 +44,16 @@ def matched_bets(bets: str) -> str:
 )"""
 
 
+SELF_MATCHED_ACCOUNTS = f"""
+WITH bets AS {matched_bets("bet_history")},
+own AS (
+    SELECT customer_id, count(DISTINCT match_no) AS n_self_matches, max(b.matched_date) AS last_self_match
+    FROM bets b JOIN bets l USING (customer_id, match_no) WHERE b.side AND NOT l.side GROUP BY customer_id
+)
+SELECT customer_id, n_matches, n_self_matches, n_self_matches / n_matches AS self_match_share, last_self_match
+FROM own JOIN (SELECT customer_id, count(DISTINCT match_no) AS n_matches FROM bets GROUP BY 1) USING (customer_id)
+"""
+
 OPPOSING_ACCOUNT_PAIRS = f"""
 WITH bets AS {matched_bets("bet_history")},
 beats AS (

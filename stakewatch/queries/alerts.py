@@ -6,11 +6,11 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stakewatch.analysis import alerts
+from stakewatch.analysis import alerts, explanations
 from stakewatch.features.bets import clean_bets
 from stakewatch.features.matrix import MODEL_INPUTS
 from stakewatch.features.new_bets import new_bet_features
-from stakewatch.models.trees import TreeModel, summarize_attributions
+from stakewatch.models.trees import TreeModel
 from stakewatch.plans.daily import DailyJob, Locations, ResponseSource, TableSource
 from stakewatch.queries.common import FIRST_NEW_DAY, LAST_NEW_DAY, stored_batch
 from stakewatch.sources.scratch import new_folder
@@ -81,4 +81,18 @@ def new_bet_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the model inputs by their mean influence on the scores of the new bets."""
     new_bets, model = _new_bets_and_model(spark, data_dir)
-    return summarize_attributions(model.explain(new_bets, MODEL_INPUTS), MODEL_INPUTS)
+    return explanations.rank_influence(model.explain(new_bets, MODEL_INPUTS), MODEL_INPUTS)
+
+
+def attribution_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each input's influence on the scores of the new bets changes with its value."""
+    new_bets, model = _new_bets_and_model(spark, data_dir)
+    return explanations.influence_by_value(model.explain(new_bets, MODEL_INPUTS), MODEL_INPUTS)
+
+
+def alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell the traders, for each alert, the three inputs that raised its score most."""
+    new_bets, model = _new_bets_and_model(spark, data_dir)
+    explained = model.explain(alerts.flagged_bets(new_bets, model), MODEL_INPUTS)
+    reasons = explanations.strongest_reasons(explained, MODEL_INPUTS)
+    return reasons.select("id", "customer_id", "prob_1", "reason_rank", "feature", "value", "attribution")

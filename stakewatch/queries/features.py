@@ -7,7 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from stakewatch.features import accounts, selections
 from stakewatch.features.bets import add_bet_features, clean_bets
 from stakewatch.features.codes import CODE_COLUMNS, add_category_codes
-from stakewatch.features.matrix import MODEL_INPUTS, model_features, write_feature_tables
+from stakewatch.features.matrix import (
+    CANDIDATE_INPUTS,
+    MODEL_INPUTS,
+    candidate_features,
+    model_features,
+    write_feature_tables,
+)
 from stakewatch.features.refresh import DayWindowTable
 from stakewatch.features.timelines import FeatureGroup, add_features
 from stakewatch.queries.common import LAST_NEW_DAY, SELECTION_COLUMNS, prepared_batch, stored_batch
@@ -115,6 +121,12 @@ def model_input_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.select("id", "customer_id", "matched_date", *MODEL_INPUTS)
 
 
+def candidate_input_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five features that no model uses yet, side by side for every usable bet of the history."""
+    features = candidate_features(InputTables(spark, data_dir).history)
+    return features.select("id", "customer_id", "matched_date", *CANDIDATE_INPUTS)
+
+
 def feature_tables_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compute all features over the history plus the new batch, and write the history's and the new bets'."""
     tables = InputTables(spark, data_dir)

@@ -13,6 +13,9 @@ from stakewatch.queries.common_sql import (
     guarded,
 )
 
+_WEEK = "(PARTITION BY customer_id ORDER BY matched_date RANGE BETWEEN 604799999 PRECEDING AND CURRENT ROW)"
+_LATELY = f"(PARTITION BY {SELECTION} ORDER BY matched_date RANGE BETWEEN 600000 PRECEDING AND 1 PRECEDING)"
+
 CLEAN_SETTLED_BETS = f"""
 SELECT id, customer_id, state, side, in_play, virtual_size, matched_date, creation_date, settled_date, last_update_time
 FROM {CLEAN_HISTORY}
@@ -35,7 +38,7 @@ FROM {HISTORY_FEATURES}
 ACCOUNT_PNL_7DAYS = f"""
 SELECT id, customer_id, matched_date, CASE WHEN {ON_TIMELINE} THEN fsum(virtual_profit) OVER week END AS pnl_7days
 FROM {CLEAN_HISTORY}
-WINDOW week AS (PARTITION BY customer_id ORDER BY matched_date RANGE BETWEEN 604799999 PRECEDING AND CURRENT ROW)
+WINDOW week AS {_WEEK}
 """
 
 BET_TIME_GAPS = f"""
@@ -80,7 +83,7 @@ SELECTION_PRICE_10M = f"""
 SELECT id, market_id, matched_date,
        CASE WHEN {IN_SELECTION} AND matched_date IS NOT NULL THEN avg(back_price) OVER lately END AS avg_price_10m
 FROM {CLEAN_HISTORY}
-WINDOW lately AS (PARTITION BY {SELECTION} ORDER BY matched_date RANGE BETWEEN 600000 PRECEDING AND 1 PRECEDING)
+WINDOW lately AS {_LATELY}
 """
 
 SELECTION_PRICE_RANGE = f"""
@@ -101,6 +104,17 @@ SELECT id, customer_id, selection_encoded, event_name_encoded, customerid_encode
 
 MODEL_INPUT_MATRIX = f"SELECT id, customer_id, matched_date, {MODEL_INPUTS} FROM {HISTORY_FEATURES}"
 
+CANDIDATE_INPUT_MATRIX = f"""
+SELECT id, customer_id, matched_date,
+       nullif(count(competition_name) OVER (PARTITION BY competition_name), 0) AS competition_counts,
+       CASE WHEN {ON_TIMELINE} THEN fsum(virtual_profit) OVER week END AS pnl_7days,
+       total_client_roi,
+       CASE WHEN {IN_SELECTION} AND matched_date IS NOT NULL THEN avg(back_price) OVER lately END AS avg_price_10m,
+       CASE WHEN {IN_SELECTION} THEN max(back_price) OVER selection - min(back_price) OVER selection END AS price_range
+FROM {CLEAN_HISTORY} LEFT JOIN ({ACCOUNT_LIFETIME_ROI}) USING (customer_id)
+WINDOW week AS {_WEEK}, lately AS {_LATELY}, selection AS (PARTITION BY {SELECTION})
+"""
+
 FEATURE_TABLES_BUILD = f"""
 SELECT id, customer_id, id IN (SELECT id FROM raw_bets) AS is_new, state, side, in_play, matched_date, last_update_time,
        stake, back_price, profit_ratio, total_matched_ratio, daily_profit, daily_stakes, daily_roi,

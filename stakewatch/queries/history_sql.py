@@ -49,7 +49,9 @@ FROM bet_history QUALIFY row_no <= 1000
 """
 
 HISTORY_COLUMN_PROFILE = """
-WITH months AS (SELECT last_update_time[:7] AS year_month, count(*) AS n_rows, count(COLUMNS(*)) FROM bet_history GROUP BY 1),
+WITH months AS (
+    SELECT last_update_time[:7] AS year_month, count(*) AS n_rows, count(COLUMNS(*)) FROM bet_history GROUP BY 1
+),
 cells AS (UNPIVOT months ON COLUMNS(* EXCLUDE (year_month, n_rows)) INTO NAME column_name VALUE n_filled)
 SELECT year_month, column_name,
        CASE column_type WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string' ELSE lower(column_type) END

@@ -21,7 +21,9 @@ def _labelled_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return staged(labelled_ids(tables.history, tables.fraud_ids), "labelled-ids")
 
 
-def fraud_list_load(spark: SparkSession, data_dir: str, text_file: str | None = None, strict: bool = False) -> DataFrame:
+def fraud_list_load(
+    spark: SparkSession, data_dir: str, text_file: str | None = None, strict: bool = False
+) -> DataFrame:
     """Check every line of the hand-kept list of confirmed fraud, as stored or in a given text file."""
     path = text_file or InputTables(spark, data_dir).path("fraud_id_lines")
     return load_fraud_list(spark, path, strict).select("line_no", "id", "verdict")

@@ -36,8 +36,8 @@ def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_slice_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise alerts after every four-hour slice instead of once a day."""
     tables = InputTables(spark, data_dir)
-    model = TreeModel.load(tables.model_nodes)
-    job = SliceAlerts(new_folder(spark, "slice-alerts"), tables.accounts, tables.rates, tables.path("bet_history"), model)
+    folder, model = new_folder(spark, "slice-alerts"), TreeModel.load(tables.model_nodes)
+    job = SliceAlerts(folder, tables.accounts, tables.rates, tables.path("bet_history"), model)
     alerts = job.replay(by_slice(tables.responses).values(), _inbox_for(tables.responses))
     return alerts.select("slice_from", "id", "customer_id", "prob_1", "daily_profit")
 

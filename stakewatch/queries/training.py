@@ -11,9 +11,10 @@ from stakewatch.analysis import alerts
 from stakewatch.features.matrix import CANDIDATE_INPUTS, MODEL_INPUTS, candidate_features
 from stakewatch.features.new_bets import new_bet_features
 from stakewatch.models.classifier import QUICK_SETTINGS, Classifier, Settings
-from stakewatch.models.experiments import compare_feature_sets, walk_forward
+from stakewatch.models.experiments import compare_feature_sets, compare_scores, walk_forward
 from stakewatch.models.registry import ModelRegistry
 from stakewatch.models.training_sets import LABEL, SetDesign, labelled_winners
+from stakewatch.models.trees import TreeModel
 from stakewatch.models.tuning import GRIDS, Grid, cross_validate
 from stakewatch.plans.monthly import IN_TEST, IN_TRAIN, MonthlyJob, fit_for_recall, split_for_testing, stage_winners
 from stakewatch.queries.common import stored_batch
@@ -94,7 +95,10 @@ def validation_cross_validate(spark: SparkSession, data_dir: str, settings: Sett
 
 
 def retrained_model_alerts(
-    spark: SparkSession, data_dir: str, settings: Settings = QUICK_SETTINGS, rule: alerts.AlertRule = alerts.ANALYST_RULE
+    spark: SparkSession,
+    data_dir: str,
+    settings: Settings = QUICK_SETTINGS,
+    rule: alerts.AlertRule = alerts.ANALYST_RULE,
 ) -> DataFrame:
     """Score the new bets above the analyst's profit floor with a fresh model, and report the flagged ones."""
     tables, job = InputTables(spark, data_dir), _job(spark)
@@ -106,6 +110,18 @@ def retrained_model_alerts(
     return rows
 
 
+def retrained_model_challenge(spark: SparkSession, data_dir: str, settings: Settings = QUICK_SETTINGS) -> DataFrame:
+    """Judge a fresh model and the deployed one on the same later bets, to decide whether to replace it."""
+    winners = _winners(spark, data_dir)
+    models = {
+        "deployed": TreeModel.load(InputTables(spark, data_dir).model_nodes),
+        "retrained": Classifier.fit(_DESIGN.training_set(winners), settings=settings),
+    }
+    validation = _DESIGN.validation_set(winners)
+    results = compare_scores({name: model.score(validation) for name, model in models.items()})
+    return results.selectExpr("name AS model_name", "n_rows", "n_fraud", "tp", "fp", "roc_area", "average_precision")
+
+
 def model_publish(
     spark: SparkSession, data_dir: str, settings: Settings = QUICK_SETTINGS, output: str | None = None
 ) -> DataFrame:

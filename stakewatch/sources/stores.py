@@ -199,7 +199,8 @@ class KeyedTable:
     def _newest(self, rows: DataFrame, commits: Sequence[_Commit]) -> DataFrame:
         """Of the rows that these commits hold for a key, the last."""
         if len(commits) > 1:
-            rows = rows.groupBy(*self.keys).agg(F.max_by(F.struct(*rows.columns), _COMMIT_NO).alias("row")).select("row.*")
+            newest = F.max_by(F.struct(*rows.columns), _COMMIT_NO)
+            rows = rows.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
         return rows.drop(_COMMIT_NO)
 
     def _commits(self) -> list[_Commit]:

@@ -134,7 +134,9 @@ class OpposingBets(StreamJob):
         self.sides.write(sides.where("is_new").drop("is_new"), batch_id)
 
         # A new back meets every lay, an old back only the new lays.
-        backs = sides.where("side").selectExpr("match", "is_new AS new_back", "id AS back_id", "customer_id AS back_customer")
+        backs = sides.where("side").selectExpr(
+            "match", "is_new AS new_back", "id AS back_id", "customer_id AS back_customer"
+        )
         lays = sides.where("NOT side").selectExpr(
             "match",
             "explode(if(is_new, array(true, false), array(true))) AS new_back",

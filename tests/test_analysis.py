@@ -83,7 +83,9 @@ def test_active_accounts_of_small_groups_are_exact(spark, awkward_dir):
 
 
 def test_the_estimate_for_a_large_group_is_close_and_ignores_repeats(spark):
-    bets = spark.range(150_000).selectExpr("id AS customer_id", "4 AS state", "id AS matched_date", "'Darts' AS event_type_name")
+    bets = spark.range(150_000).selectExpr(
+        "id AS customer_id", "4 AS state", "id AS matched_date", "'Darts' AS event_type_name"
+    )
     once, twice = (
         {row.approx_accounts for row in estimate_active_accounts(rows).collect()}
         for rows in (bets, bets.union(bets).repartition(3))

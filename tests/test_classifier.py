@@ -110,7 +110,12 @@ def test_a_class_that_is_never_predicted_scores_zero(spark):
     scored = small_table(spark, [(0, 0), (0, 0), (0, 0), (1, 0)], "fraud int, predicted_labels int")
     assert_same_rows(
         metrics.class_report(metrics.confusion_counts(scored)).collect(),
-        [("0", 0.75, 1, 6 / 7, 3), ("1", 0, 0, 0, 1), ("macro", 0.375, 0.5, 3 / 7, 4), ("weighted", 0.5625, 0.75, 9 / 14, 4)],
+        [
+            ("0", 0.75, 1, 6 / 7, 3),
+            ("1", 0, 0, 0, 1),
+            ("macro", 0.375, 0.5, 3 / 7, 4),
+            ("weighted", 0.5625, 0.75, 9 / 14, 4),
+        ],
     )
 
 

@@ -70,8 +70,9 @@ def test_missing_values_blank_only_the_features_that_need_them(spark):
         stored_bet(4, 3, customer_id=None),
         stored_bet(5, 4, matched_date=None),
     ]
-    columns = ("total_client_profit_before_bet", "daily_profit", "total_selection_bets_num", "num_of_selection_bets_before")
-    assert by_id(model_features(history(spark, bets)), *columns) == [
+    of_account = ("total_client_profit_before_bet", "daily_profit")
+    of_selection = ("total_selection_bets_num", "num_of_selection_bets_before")
+    assert by_id(model_features(history(spark, bets)), *of_account, *of_selection) == [
         (1, 3, 2, 0),
         (None, 3, 2, 1),
         (3, 3, None, None),
@@ -114,7 +115,8 @@ def test_a_result_is_known_only_after_its_settlement(spark):
 def test_codes_follow_code_points_and_numbers(spark, tiny_shards):
     names = ["b", None, "a", "B", "a ", "\U0001d400", "Ｚ", "a"]
     rows = small_table(spark, [(n, name, 12 - n) for n, name in enumerate(names)], "id long, name string, account long")
-    coded = by_id(add_category_codes(rows, rows, {"name": "name_code", "account": "account_code"}), "name_code", "account_code")
+    codes = {"name": "name_code", "account": "account_code"}
+    coded = by_id(add_category_codes(rows, rows, codes), *codes.values())
     assert coded == list(zip([3, -1, 1, 0, 2, 5, 4, 1], range(7, -1, -1)))
 
 

@@ -55,9 +55,10 @@ def test_a_sieve_keeps_every_listed_row_and_few_others_without_shuffling_them(sp
 def test_pairing_tiles_a_large_key_over_tasks_and_loses_no_pair(spark):
     left = [("hot", n) for n in range(40)] + [("cold", 1), ("cold", 1), ("alone", 2)]
     right = [("hot", n) for n in range(25)] + [("cold", None), ("lonely", 3)]
-    pairs = pair_up(small_table(spark, left, "key string, a int"), small_table(spark, right, "key string, b int"), ["key"], 6)
-    placed = pairs.withColumn("task", F.spark_partition_id()).collect()
-    assert_same_rows([row[:3] for row in placed], [(key, a, b) for key, a in left for other, b in right if key == other])
+    sides = small_table(spark, left, "key string, a int"), small_table(spark, right, "key string, b int")
+    placed = pair_up(*sides, ["key"], block_rows=6).withColumn("task", F.spark_partition_id()).collect()
+    expected = [(key, a, b) for key, a in left for other, b in right if key == other]
+    assert_same_rows([row[:3] for row in placed], expected)
     assert max(Counter(row.task for row in placed).values()) < len(placed) / 3
 
 

@@ -73,16 +73,16 @@ def test_only_a_later_update_replaces_a_stored_bet(spark, tmp_path):
 
     current.upsert(batch, "batch")
     merged = current.table.read_actions("batch").select("id", "state", "virtual_profit", "pt", "merge_action")
-    expected = [(1, 4, 100, 0.5, "kept"), (2, 4, 100, 0.5, "kept"), (3, 4, None, 0.5, "updated"), (4, 4, 100, 0.5, "inserted")]
-    assert_same_rows(merged.collect(), expected)
+    kept = [(bet_id, 4, 100, 0.5, "kept") for bet_id in (1, 2)]
+    assert_same_rows(merged.collect(), [*kept, (3, 4, None, 0.5, "updated"), (4, 4, 100, 0.5, "inserted")])
     current.upsert(batch, "same-rows-again")
     assert current.table.changes("same-rows-again").isEmpty()
 
 
 def test_faulty_lines_of_the_fraud_list_are_set_aside(spark, tmp_path):
     labels = FraudLabels(spark, str(tmp_path))
-    lines = check_lines(small_table(spark, enumerate(["2", "", "3", "three", "3"], 1), "line_no long, line_text string"))
+    lines = small_table(spark, enumerate(["2", "", "3", "three", "3"], start=1), "line_no long, line_text string")
     labels.add_ids(spark.range(1, 3), "table")
-    labels.add_lines(lines, "list")
+    labels.add_lines(check_lines(lines), "list")
     assert dict(labels.read().collect()) == {1: "stored", 2: "both", 3: "lines"}
     assert dict(labels.quarantine.read().select("line_no", "verdict").collect()) == {2: "blank", 4: "bad"}

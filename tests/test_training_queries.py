@@ -11,7 +11,7 @@ import pytest
 from stakewatch.features.matrix import MODEL_INPUTS
 from stakewatch.models.classifier import Classifier
 from stakewatch.plans import monthly
-from stakewatch.queries import alerts_sql, labels, labels_sql, training
+from stakewatch.queries import alerts_sql, common_sql, labels, labels_sql, training
 from stakewatch.sources.tables import InputTables
 from tests.support import assert_same_rows, roc_area, run_sql
 
@@ -98,6 +98,15 @@ def test_a_published_model_scores_like_the_fitted_one(spark, data_dir, sets):
     assert roc_area(scored.fraud, scored.stored_prob) > 0.9
 
 
+def test_both_contenders_are_judged_on_the_validation_set(spark, data_dir, sets):
+    results = {row.model_name: row for row in training.retrained_model_challenge(spark, data_dir).collect()}
+    validation = f"(FROM ({labels_sql.TRAINING_SETS_BUILD}) WHERE set_name = 'validation')"
+    _, deployed = run_sql(f"SELECT fraud, prob_1 FROM {common_sql.scored(validation)}", data_dir)
+    assert results["deployed"].roc_area == pytest.approx(roc_area(*zip(*deployed)))
+    assert results["retrained"].n_rows == len(sets["validation"])
+    assert results["retrained"].roc_area > 0.9
+
+
 def test_the_threshold_is_the_highest_that_catches_nine_in_ten(spark, data_dir, sets):
     scored = training.recall_first_model(spark, data_dir).toPandas()
     held_out, later = scored.query("set_name == 'test' and fraud == 1"), scored.query("set_name == 'validation'")
@@ -137,7 +146,8 @@ def test_the_monthly_job_reports_on_both_models(spark, data_dir, sets, tmp_path)
 
 def test_the_analyst_sees_every_new_bet_above_the_higher_floor(spark, data_dir):
     rows = training.retrained_model_alerts(spark, data_dir).collect()
-    _, expected = run_sql(f"SELECT id, daily_profit FROM ({alerts_sql.NEW_BET_SCORING}) WHERE daily_profit >= 500", data_dir)
+    material = f"SELECT id, daily_profit FROM ({alerts_sql.NEW_BET_SCORING}) WHERE daily_profit >= 500"
+    _, expected = run_sql(material, data_dir)
     assert_same_rows([(row.id, row.daily_profit) for row in rows], expected)
     assert {(row.flagged, row.prob_1 >= 0.5) for row in rows} == {(True, True), (False, False)}
 

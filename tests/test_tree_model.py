@@ -11,12 +11,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from stakewatch import schemas
+from stakewatch.analysis.explanations import rank_influence
 from stakewatch.features.matrix import MODEL_INPUTS
-from stakewatch.models.trees import ModelError, TreeModel, summarize_attributions
-from stakewatch.queries.alerts import attribution_summary, new_bet_attributions
+from stakewatch.models.trees import ModelError, TreeModel
+from stakewatch.queries import alerts, alerts_sql
 from stakewatch.sources.tables import small_table
 from tests.builders import stump, table
-from tests.support import final_plan
+from tests.support import assert_same_rows, final_plan, run_sql
 
 FEATURES = ("a", "b", "c", "d", "e")
 
@@ -50,7 +51,8 @@ def expected_value(nodes: dict[int, dict], bet, known) -> float:
             return node["leaf_value"]
         if node["feature"] in known:
             own = bet[node["feature"]]
-            return value(nodes[node["missing_node" if own is None else "yes_node" if own < node["threshold"] else "no_node"]])
+            link = "missing_node" if own is None else "yes_node" if own < node["threshold"] else "no_node"
+            return value(nodes[node[link]])
         children = nodes[node["yes_node"]], nodes[node["no_node"]]
         return sum(value(child) * child["cover"] for child in children) / node["cover"]
 
@@ -114,16 +116,51 @@ def test_malformed_and_oversized_models_are_refused(spark):
 
 
 def test_nothing_explained_gives_no_summary(spark):
-    assert summarize_attributions(small_table(spark, [], "shap_a double"), ["a"]).isEmpty()
-
-
-def test_attributions_of_new_bets_add_up_and_are_summarized(spark, data_root):
-    explained = new_bet_attributions(spark, f"{data_root}/sf0.001").toPandas()
-    credit = explained.filter(like="shap_").set_axis(MODEL_INPUTS, axis="columns")
-    np.testing.assert_allclose(explained.base_value + credit.sum(axis="columns"), explained.log_odds, atol=1e-10)
-
-    summary = attribution_summary(spark, f"{data_root}/sf0.001").orderBy("feature_rank").collect()
-    assert [row.feature for row in summary] == sorted(MODEL_INPUTS, key=lambda name: (-credit[name].abs().mean(), name))
-    for rank, row in enumerate(summary, start=1):
-        own = credit[row.feature]
-        assert row[1:] == pytest.approx((len(own), own.abs().mean(), own.min(), own.max(), rank))
+    assert rank_influence(small_table(spark, [], "shap_a double"), ["a"]).isEmpty()
+
+
+@pytest.fixture(scope="module")
+def explained(spark, awkward_dir):
+    bets = alerts.new_bet_attributions(spark, awkward_dir).toPandas()
+    return bets.rename(columns=lambda name: name.removeprefix("shap_"))
+
+
+def test_the_attributions_of_every_new_bet_add_up_to_its_score(explained, awkward_dir):
+    _, scores = run_sql(f"SELECT id, log_odds FROM ({alerts_sql.NEW_BET_SCORING})", awkward_dir)
+    assert_same_rows(zip(explained.id, explained.log_odds), scores)
+    total = explained.base_value + explained[list(MODEL_INPUTS)].sum(axis="columns")
+    np.testing.assert_allclose(total, explained.log_odds, atol=1e-10)
+
+
+def test_inputs_are_ranked_by_their_mean_influence(spark, explained, awkward_dir):
+    summary = alerts.attribution_summary(spark, awkward_dir).collect()
+    influence = explained[list(MODEL_INPUTS)].abs().mean()
+    ranking = sorted(MODEL_INPUTS, key=lambda name: (-influence[name], name))
+    expected = [
+        (name, len(explained), influence[name], explained[name].min(), explained[name].max(), rank)
+        for rank, name in enumerate(ranking, start=1)
+    ]
+    assert_same_rows(summary, expected)
+
+
+def test_bands_of_values_divide_the_bets_and_their_attributions(spark, explained, awkward_dir):
+    all_bands = alerts.attribution_by_value(spark, awkward_dir).toPandas()
+    for name in MODEL_INPUTS:
+        bands = all_bands[all_bands.feature == name].sort_values("band")
+        assert bands.n_rows.sum() == len(explained)
+        assert (bands.n_rows * bands.mean_attribution).sum() == pytest.approx(explained[name].sum())
+        filled = bands.dropna()
+        assert (filled.max_value.to_numpy()[:-1] < filled.min_value.to_numpy()[1:]).all()
+    sizes = all_bands[all_bands.feature == "back_liquidity"].dropna().n_rows
+    assert list(sizes) == pytest.approx([sizes.mean()] * 10, rel=0.05)
+
+
+def test_each_alert_gets_its_strongest_reasons(spark, explained, awkward_dir):
+    reasons = alerts.alert_reasons(spark, awkward_dir).collect()
+    _, flagged = run_sql(f"SELECT id, prob_1 FROM ({alerts_sql.DAILY_ALERT_REPORT})", awkward_dir)
+    expected = []
+    for bet_id, prob_1 in flagged:
+        is_bet = (explained.id == bet_id) & np.isclose(1 / (1 + np.exp(-explained.log_odds)), prob_1, rtol=1e-12)
+        strongest = explained.loc[is_bet, list(MODEL_INPUTS)].iloc[0].nlargest(3)
+        expected += [(bet_id, rank, name) for rank, name in enumerate(strongest.index, start=1)]
+    assert_same_rows([(row.id, row.reason_rank, row.feature) for row in reasons], expected)
