@@ -122,8 +122,11 @@ class Classifier:
         return small_table(spark, rows, "feature string, importance double, importance_rank int")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the trees with their feature list and threshold, replacing any model at ``path``."""
-        self.booster.write().overwrite().save(f"{path}/booster")
+        """Store the trees with their feature list and threshold, replacing any model at ``path``.
+
+        The feature list is written last, so an interrupted save cannot be loaded with that of an older model.
+        """
+        self.booster.write().overwrite().save(path)
         card = ([slot.feature for slot in self.slots], [slot.fill for slot in self.slots], self.min_prob)
         write_table(small_table(spark, [card], _CARD_SCHEMA), f"{path}/card")
 
@@ -131,7 +134,7 @@ class Classifier:
     def load(cls, spark: SparkSession, path: str) -> Classifier:
         """Read a model that :meth:`save` stored."""
         features, fills, min_prob = spark.read.schema(_CARD_SCHEMA).parquet(f"{path}/card").first()
-        return cls(GBTClassificationModel.load(f"{path}/booster"), list(map(Slot, features, fills)), min_prob)
+        return cls(GBTClassificationModel.load(path), list(map(Slot, features, fills)), min_prob)
 
     def nodes(self, spark: SparkSession) -> DataFrame:
         """The same model as a table of nodes, the form that daily scoring and explanation read."""

@@ -61,7 +61,8 @@ def nearest_sinks(edges: DataFrame) -> DataFrame:
 
     A sink has no edge out of it. ``sink`` is the least of those reached in the fewest hops; both
     columns are null where none can be reached. Routes spread back from the sinks until none improves.
-    Each pass also lets the edges jump over nodes that have one way out, which halves every plain chain.
+    Each pass also lets the edges jump over nodes that leave no choice, which halves every plain chain,
+    whether it runs one way or both.
     """
     steps = staged(edges.select("source", "target").distinct().withColumn("length", F.lit(1).cast("long")), "steps")
     longest_route = steps.count()
@@ -75,13 +76,15 @@ def nearest_sinks(edges: DataFrame) -> DataFrame:
 
 
 def _skip_forced_nodes(steps: DataFrame) -> DataFrame:
-    """Prolong each step whose target has a single way out; no shortest route changes its length."""
-    ways_out = steps.groupBy("source").agg(
-        F.count("*").alias("n"), F.min("target").alias("to"), F.min("length").alias("by")
-    )
-    forced = ways_out.where("n = 1").select(F.col("source").alias("target"), "to", "by")
-    prolonged = lookup(steps, forced, ["target"]).select(
-        "source", F.coalesce("to", "target").alias("target"), (F.col("length") + F.zeroifnull("by")).alias("length")
+    """Prolong each step whose target has one way on besides turning back; no shortest route changes."""
+    way = F.struct("target", "length")
+    ways_out = steps.groupBy("source").agg(F.count("*").alias("n"), F.min(way).alias("one"), F.max(way).alias("other"))
+    narrow = ways_out.where("n <= 2").withColumnRenamed("source", "target")
+    onward = F.expr("CASE WHEN n = 1 OR other.target = source THEN one WHEN one.target = source THEN other END")
+    prolonged = lookup(steps, narrow, ["target"]).select(
+        "source",
+        F.coalesce(onward["target"], "target").alias("target"),
+        (F.col("length") + F.zeroifnull(onward["length"])).alias("length"),
     )
     return prolonged.where("source <> target").groupBy("source", "target").agg(F.min("length").alias("length"))
 

@@ -13,7 +13,6 @@ from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from stakewatch import schemas
 from stakewatch.analysis import alerts
@@ -88,6 +87,7 @@ class DailyJob:
         """Work off the unfinished dates of a range in order, keeping any report that was already written."""
         if first < last and isinstance(self.source, ResponseSource) and "{date}" not in self.source.path:
             raise ValueError("to serve several days, the path of the responses must hold {date}")
+        self._restore_history()
         finished = self._table("finished").batches()
         for day in (first + timedelta(days=n) for n in range((last - first).days + 1)):
             if day.isoformat() in finished:
@@ -98,13 +98,14 @@ class DailyJob:
             self.close(day)
 
     def report(self, day: date, write_features: bool = True) -> DataFrame:
-        """Land, prepare and score a date's bets, and write its report. The history stays as it is."""
+        """Land, prepare and score a date's bets, and write its report. They do not join the history yet."""
         spark, locations, batch_id = self.spark, self.locations, day.isoformat()
         landed = self.source.land(spark, day, f"{locations.output}/landing/{batch_id}")
         accounts = read_table(spark, locations.accounts, schemas.ACCOUNTS)
         rates = read_table(spark, locations.rates, schemas.CURRENCY_RATES)
         batch = self._table("prepared").write(prepare_batch(landed, accounts, rates), batch_id)
 
+        self._restore_history()
         history = self.history.before(batch_id)
         if write_features:
             new_bets = write_feature_tables(history, batch, f"{locations.output}/features").where("is_new")
@@ -117,8 +118,8 @@ class DailyJob:
         batch_id = day.isoformat()
         if not self._is_reported(day):
             raise ValueError(f"{batch_id} has no complete report, so its bets may not join the history yet")
-        self.history.appended.write(self._table("prepared").read([batch_id]).drop(BATCH_ID), batch_id)
-        report = self.reports().where(F.col("batch_date") == F.lit(batch_id).cast("date"))
+        self._append(batch_id)
+        report = read_csv(self.spark, self._report_path(day), alerts.REPORT_COLUMNS)
         summary = self._table("finished").write(alerts.count_flagged_accounts(report), batch_id)
         log.info("%s: %d accounts flagged", batch_id, summary.first().flagged_accounts)
 
@@ -139,6 +140,14 @@ class DailyJob:
     def _model(self) -> TreeModel:
         return TreeModel.load(read_table(self.spark, self.locations.model, schemas.MODEL_NODES))
 
+    def _append(self, batch_id: str) -> None:
+        self.history.appended.write(self._table("prepared").read([batch_id]).drop(BATCH_ID), batch_id)
+
+    def _restore_history(self) -> None:
+        """Append again any finished date whose repeated run died while it replaced its batch."""
+        for batch_id in set(self._table("finished").batches()) - set(self.history.appended.batches()):
+            self._append(batch_id)
+
     def _table(self, name: str) -> BatchTable:
         return BatchTable(self.spark, f"{self.locations.output}/{name}")
 

@@ -1,5 +1,5 @@
 """Ready-made queries. Each takes a session and a folder of input tables and returns a DataFrame.
 
-A query that stores tables writes them to a new folder under ``spark.checkpoint.dir``. Beside each
-module lies one ending in ``_sql``, which states the same results in DuckDB SQL for the tests.
+A query that stores tables writes them inside ``output``, or else to a new folder under
+``spark.checkpoint.dir``. The modules ending in ``_sql`` state the same results in DuckDB SQL for the tests.
 """

@@ -57,8 +57,9 @@ def daily_alert_report(
     spark: SparkSession, data_dir: str, rule: alerts.AlertRule = alerts.TRADER_RULE, output: str | None = None
 ) -> DataFrame:
     """Write the traders' sorted CSV report of likely fraud with a material profit, in place of the last."""
+    folder = output or new_folder(spark, "daily")
     flagged = alerts.find_alerts(*_new_bets_and_model(spark, data_dir), rule)
-    return alerts.write_alert_report(flagged, output or new_folder(spark, "alert-report"))
+    return alerts.write_alert_report(flagged, f"{folder}/alert_report")
 
 
 def flagged_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -129,8 +129,8 @@ def candidate_input_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_tables_build(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Compute all features over the history plus the new batch, and write the history's and the new bets'."""
-    tables = InputTables(spark, data_dir)
-    features = write_feature_tables(tables.history, stored_batch(tables), output or new_folder(spark, "features"))
+    tables, folder = InputTables(spark, data_dir), output or new_folder(spark, "daily")
+    features = write_feature_tables(tables.history, stored_batch(tables), f"{folder}/features")
     return features.select(
         *("id", "customer_id", "is_new", "state", "side", "in_play", "matched_date", "last_update_time"),
         *_LAY_FEATURES,

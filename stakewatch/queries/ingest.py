@@ -60,7 +60,8 @@ def response_landing(spark: SparkSession, data_dir: str, output: str | None = No
 
 def daily_batch_prepare(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Enrich and convert the raw bets, and write them in the history's form in place of the last batch."""
-    return write_table(prepared_batch(InputTables(spark, data_dir)), output or new_folder(spark, "batch"))
+    folder = output or new_folder(spark, "daily")
+    return write_table(prepared_batch(InputTables(spark, data_dir)), f"{folder}/batch")
 
 
 def response_slice_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
@@ -45,6 +46,8 @@ def test_a_catch_up_that_dies_after_an_append_neither_loses_nor_doubles_a_day(sp
         job.catch_up(days[0], days[-1])
     assert dict(job.finished_days().collect()) == {DAY: 1}
 
+    # Besides, a repeated run of the first day dies while it replaces that day's batch.
+    Path(job.history.appended.folder(DAY.isoformat()), "_SUCCESS").unlink()
     job.catch_up(days[0], days[-1])
     assert dict(job.finished_days().collect()) == dict(zip(days, [1, 1, 1, 0]))
     assert ids_of(job.history.read()) == [1, 2, 10, 11, 12, 20, 21, 22]

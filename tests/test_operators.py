@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import statistics
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
@@ -119,10 +120,10 @@ def test_folds_keep_the_class_balance_whatever_the_layout(spark, tiny_shards):
 
 
 def tangled_edges() -> list[tuple[int, int]]:
-    """A long chain in scrambled order, a hub, cycles with and without an exit, diamonds, and noise."""
+    """A long scrambled chain, half of it two-way; a hub; cycles with and without an exit; forks; and noise."""
     chance = random.Random(3)
     chain = chance.sample(range(1_000, 2_000), 150)
-    edges = list(zip(chain, chain[1:]))
+    edges = [*pairwise(chain), *pairwise(reversed(chain[70:-1]))]
     edges += [(spoke, 3_000) for spoke in range(3_001, 3_100)] + [(3_000, chain[40])]
     edges += [(1, 2), (2, 3), (3, 1), (4, 1)] + [(11, 12), (12, 11), (12, 13), (12, 13)]
     edges += [(21, 23), (21, 22), (22, 25), (23, 24), (20, 21), (-5, 20)]
