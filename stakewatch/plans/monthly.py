@@ -108,8 +108,8 @@ class MonthlyJob:
         return f"{self.output}/model"
 
     def report(self, name: str, table: DataFrame) -> DataFrame:
-        """Write one report, and return it as read back."""
-        return write_csv(table, f"{self.output}/reports/{name}")
+        """Write a summary, which has a row per feature, candidate or fold, as one file; return it as read back."""
+        return write_csv(table.coalesce(1), f"{self.output}/reports/{name}")
 
     def report_quality(self, scored: DataFrame, *by: str) -> DataFrame:
         """Report each group's confusion counts and accuracy, which are returned, and its scores per class."""

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import json
 from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
+from stakewatch import cli
 from stakewatch.analysis import alerts
-from stakewatch.cli import main
 from stakewatch.functions.times import DAY_MS
 from stakewatch.plans.backfill import Backfill
 from stakewatch.plans.daily import DailyJob, Locations, ResponseSource, TableSource
 from stakewatch.sources.slices import Slices
 from stakewatch.sources.stores import BatchTable
-from tests.builders import DAY, START, stump
+from tests.builders import DAY, START, raw_bet, stump
 from tests.support import Crash, assert_same_rows, crashing
 
 
@@ -76,10 +77,23 @@ def test_a_backfill_resumes_and_skips_empty_chunks(exchange, tmp_path):
 
 def test_the_daily_command_uses_the_published_model(spark, exchange, tmp_path):
     BatchTable(spark, f"{tmp_path}/models").write(stump(spark, threshold=0.5), "version-000000")
-    main(["--data", exchange.folder, "--output", str(tmp_path), "daily", str(DAY), "--min-profit", "600"], spark)
+    cli.main(["--data", exchange.folder, "--output", str(tmp_path), "daily", str(DAY), "--min-profit", "600"], spark)
     assert ids_of(spark.read.csv(f"{tmp_path}/alerts", header=True, inferSchema=True)) == [10, 20]
 
 
+def test_fetched_responses_feed_the_daily_command(spark, exchange, tmp_path, monkeypatch):
+    suspicious = json.dumps({"bets": [raw_bet(7, virtual_profit=400.0)]})
+
+    def service(slice_from: int, slice_to: int) -> list[tuple[int, str]]:
+        return [(200, suspicious if slice_from == START else '{"bets": []}')]
+
+    monkeypatch.setattr(cli, "http_fetch", lambda url, headers: service)
+    folders = ["--data", exchange.folder, "--output", str(tmp_path)]
+    cli.main([*folders, "fetch", str(DAY), "--url", "https://bets.invalid"], spark)
+    cli.main([*folders, "daily", str(DAY), "--responses", f"{tmp_path}/responses/{{date}}"], spark)
+    assert ids_of(spark.read.csv(f"{tmp_path}/alerts", header=True, inferSchema=True)) == [7]
+
+
 def test_the_query_command_stores_its_result(spark, exchange, tmp_path):
-    main(["--data", exchange.folder, "--output", str(tmp_path), "query", "clean_settled_bets"], spark)
+    cli.main(["--data", exchange.folder, "--output", str(tmp_path), "query", "clean_settled_bets"], spark)
     assert ids_of(spark.read.parquet(f"{tmp_path}/queries/clean_settled_bets")) == [1, 2]

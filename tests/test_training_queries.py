@@ -10,8 +10,11 @@ import pytest
 
 from stakewatch.features.matrix import MODEL_INPUTS
 from stakewatch.models.classifier import Classifier
+from stakewatch.models.registry import ModelRegistry
+from stakewatch.models.trees import TreeModel
 from stakewatch.plans import monthly
 from stakewatch.queries import alerts_sql, common_sql, labels, labels_sql, training
+from stakewatch.sources.stores import BatchTable
 from stakewatch.sources.tables import InputTables
 from tests.support import assert_same_rows, roc_area, run_sql
 
@@ -143,6 +146,10 @@ def test_the_monthly_job_reports_on_both_models(spark, data_dir, sets, tmp_path)
     reports = {folder.name for folder in (tmp_path / "reports").iterdir()}
     assert reports == {"importances", "grid_search", "validation_folds", "confusion", "classes"}
 
+    registry = ModelRegistry(BatchTable(spark, f"{tmp_path}/published"))
+    monthly.MonthlyJob(spark, str(tmp_path)).publish(registry)
+    assert set(TreeModel.load(spark.read.parquet(registry.current_path())).features) <= set(MODEL_INPUTS)
+
 
 def test_the_analyst_sees_every_new_bet_above_the_higher_floor(spark, data_dir):
     rows = training.retrained_model_alerts(spark, data_dir).collect()
