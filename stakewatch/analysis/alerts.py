@@ -90,11 +90,15 @@ def find_alerts(features: DataFrame, model: Scorer, rule: AlertRule = TRADER_RUL
     return report_columns(flagged_bets(features, model, rule))
 
 
+def rank_alerts(alerts: DataFrame) -> DataFrame:
+    """The alerts in the order in which traders work through them, the most profitable accounts first."""
+    return alerts.orderBy(F.desc("daily_profit"), F.desc("customer_id"), F.desc("prob_1"), "id")
+
+
 def write_alert_report(alerts: DataFrame, path: str) -> DataFrame:
-    """Write the alerts as CSV, the most profitable accounts first, and return them as read back."""
+    """Write the ranked alerts as CSV, and return them as read back."""
     # A global sort reads its input twice, which would repeat the scoring.
-    ranked = staged(alerts, "alerts").orderBy(F.desc("daily_profit"), F.desc("customer_id"), F.desc("prob_1"), "id")
-    return write_csv(ranked, path)
+    return write_csv(rank_alerts(staged(alerts, "alerts")), path)
 
 
 def count_flagged_accounts(alerts: DataFrame) -> DataFrame:

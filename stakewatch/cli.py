@@ -59,7 +59,8 @@ def daily(tables: InputTables, options: Namespace) -> None:
     locations = Locations.of(tables, options.output)
     locations = locations._replace(model=_registry(tables, options).current_path() or locations.model)
     source = ResponseSource(options.responses) if options.responses else TableSource(tables.path("raw_bets"))
-    job = DailyJob(tables.spark, source, locations, AlertRule(options.min_prob, options.min_profit))
+    rule = AlertRule(options.min_prob, options.min_profit)
+    job = DailyJob(tables.spark, source, locations, rule, write_features=not options.alerts_only)
     if options.until:
         job.catch_up(options.date, options.until)
     else:
@@ -115,6 +116,7 @@ def _parser() -> ArgumentParser:
     option("--responses", help="read the bets from this table of responses, where {date} stands for the day")
     option("--min-prob", type=float, default=TRADER_RULE.min_prob)
     option("--min-profit", type=float, default=TRADER_RULE.min_profit)
+    option("--alerts-only", action="store_true", help="skip the feature tables, which saves most of the work")
 
     option, design = command(monthly), SetDesign()
     option("--cutoff", type=date.fromisoformat, default=design.cutoff, help="the first day of the validation period")

@@ -87,6 +87,7 @@ class Classifier:
         n_tasks = min(math.ceil(n_rows / _ROWS_PER_TRAINING_TASK), shuffle_partitions(spark))
         examples = rows.select(_slot_values(slots).alias("slots"), LABEL)
         examples = examples.repartition(n_tasks, "slots").sortWithinPartitions("slots", LABEL)
+        # The booster cuts its lineage every ten trees, provided that the session has a checkpoint folder.
         shared_folder(spark)
         booster = GBTClassifier(
             featuresCol="_vector",

@@ -67,6 +67,17 @@ def period_name(cutoff: date = VALIDATION_CUTOFF) -> Column:
     return F.when(is_older, "older").when(~is_older, "newer").alias("period_name")
 
 
+def split_by_time(bets: DataFrame, cutoff: date = VALIDATION_CUTOFF) -> tuple[DataFrame, DataFrame]:
+    """The bets matched before the cutoff, and those matched from then on."""
+    is_older = F.col("matched_date") < midnight_ms(cutoff)
+    return bets.where(is_older), bets.where(~is_older)
+
+
+def exclude_months(bets: DataFrame, months: Sequence[str] = POORLY_LABELLED_MONTHS) -> DataFrame:
+    """The bets whose ``year_month`` is none of these."""
+    return bets.where(~F.col("year_month").isin(list(months)))
+
+
 def downsample_negatives(labelled: DataFrame, per_fraud: int, seed: int, identity: Sequence[str]) -> DataFrame:
     """All fraud rows, and exactly ``per_fraud`` other rows for each of them."""
     fraud, others = labelled.where(F.col(LABEL) == 1), labelled.where(F.col(LABEL) == 0)
@@ -88,13 +99,15 @@ class SetDesign:
 
     def training_set(self, winners: DataFrame) -> DataFrame:
         """The set drawn from the bets matched before the cutoff."""
-        return self._draw(winners.where(F.col("matched_date") < midnight_ms(self.cutoff)), self.training_seed)
+        older, _ = split_by_time(winners, self.cutoff)
+        return self._draw(older, self.training_seed)
 
     def validation_set(self, winners: DataFrame) -> DataFrame:
         """The set drawn from the bets matched from the cutoff on."""
-        return self._draw(winners.where(F.col("matched_date") >= midnight_ms(self.cutoff)), self.validation_seed)
+        _, newer = split_by_time(winners, self.cutoff)
+        return self._draw(newer, self.validation_seed)
 
     def _draw(self, period: DataFrame, seed: int) -> DataFrame:
         fraud = period.where(F.col(LABEL) == 1).withColumn("year_month", F.lit(None).cast("string"))
-        trusted = period.where((F.col(LABEL) == 0) & ~F.col("year_month").isin(list(self.excluded_months)))
+        trusted = exclude_months(period.where(F.col(LABEL) == 0), self.excluded_months)
         return fraud.unionByName(sample_exact(trusted, self.n_negatives, seed, ROW_IDENTITY))

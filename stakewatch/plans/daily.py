@@ -7,9 +7,8 @@ the job can be run again, or resumed after a stop at any point, with the same re
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
-from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -70,12 +69,17 @@ class Locations(NamedTuple):
 
 @dataclass(frozen=True)
 class DailyJob:
-    """The daily job for one source of bets and one set of locations."""
+    """The daily job for one source of bets and one set of locations.
+
+    Rewriting the history's feature table is by far its largest step. The report does not need it, so
+    ``write_features`` can be turned off where nothing else reads that table.
+    """
 
     spark: SparkSession
     source: ResponseSource | TableSource
     locations: Locations
     rule: alerts.AlertRule = alerts.TRADER_RULE
+    write_features: bool = True
 
     def run(self, day: date) -> DataFrame:
         """Do all of one date's work, and return its report."""
@@ -94,12 +98,13 @@ class DailyJob:
                 continue
             if not self._is_reported(day):
                 # Each day replaces the feature tables, so only the last day's are worth writing.
-                self.report(day, write_features=day == last)
+                replace(self, write_features=self.write_features and day == last).report(day)
             self.close(day)
 
-    def report(self, day: date, write_features: bool = True) -> DataFrame:
+    def report(self, day: date) -> DataFrame:
         """Land, prepare and score a date's bets, and write its report. They do not join the history yet."""
         spark, locations, batch_id = self.spark, self.locations, day.isoformat()
+        model = TreeModel.load(read_table(spark, locations.model, schemas.MODEL_NODES))
         landed = self.source.land(spark, day, f"{locations.output}/landing/{batch_id}")
         accounts = read_table(spark, locations.accounts, schemas.ACCOUNTS)
         rates = read_table(spark, locations.rates, schemas.CURRENCY_RATES)
@@ -107,11 +112,11 @@ class DailyJob:
 
         self._restore_history()
         history = self.history.before(batch_id)
-        if write_features:
+        if self.write_features:
             new_bets = write_feature_tables(history, batch, f"{locations.output}/features").where("is_new")
         else:
             new_bets = new_bet_features(history, batch)
-        return alerts.write_alert_report(alerts.find_alerts(new_bets, self._model, self.rule), self._report_path(day))
+        return alerts.write_alert_report(alerts.find_alerts(new_bets, model, self.rule), self._report_path(day))
 
     def close(self, day: date) -> None:
         """Append a reported date's batch to the history, and record the date with its flagged accounts."""
@@ -136,10 +141,6 @@ class DailyJob:
         """One row per finished ``batch_date``, with its number of ``flagged_accounts``."""
         return self._table("finished").read().selectExpr(f"date({BATCH_ID}) AS batch_date", "flagged_accounts")
 
-    @cached_property
-    def _model(self) -> TreeModel:
-        return TreeModel.load(read_table(self.spark, self.locations.model, schemas.MODEL_NODES))
-
     def _append(self, batch_id: str) -> None:
         self.history.appended.write(self._table("prepared").read([batch_id]).drop(BATCH_ID), batch_id)
 

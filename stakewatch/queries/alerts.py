@@ -36,10 +36,10 @@ def daily_catch_up_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
     source, locations = TableSource(tables.path("raw_bets")), Locations.of(tables, new_folder(spark, "daily"))
 
-    stopped = DailyJob(spark, source, locations)
-    stopped.report(FIRST_NEW_DAY, write_features=False)
+    stopped = DailyJob(spark, source, locations, write_features=False)
+    stopped.report(FIRST_NEW_DAY)
     stopped.close(FIRST_NEW_DAY)
-    stopped.report(FIRST_NEW_DAY + timedelta(days=1), write_features=False)
+    stopped.report(FIRST_NEW_DAY + timedelta(days=1))
 
     resumed = DailyJob(spark, source, locations)
     resumed.catch_up(FIRST_NEW_DAY, LAST_NEW_DAY)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stakewatch import schemas
 from stakewatch.models.trees import TreeModel
 from stakewatch.sources.responses import ORIGIN
 from stakewatch.sources.scratch import new_folder
@@ -15,13 +16,19 @@ from stakewatch.streaming.responses import ResponseIngest, SliceAlerts, by_slice
 _N_DELIVERIES = 3
 
 
-def _inbox_for(table: DataFrame) -> Inbox:
-    return Inbox(table.sparkSession, new_folder(table.sparkSession, "inbox"), table.schema)
+def _out_of_order(table: DataFrame) -> list[DataFrame]:
+    """Every row of the table, scattered over several deliveries with no regard to time."""
+    return table.randomSplit([1.0] * _N_DELIVERIES, seed=0)
 
 
-def _replay_out_of_order(job: StreamJob, table: DataFrame) -> DataFrame:
-    """Deliver every row of the table, scattered over several batches with no regard to time."""
-    return job.replay(table.randomSplit([1.0] * _N_DELIVERIES, seed=0), _inbox_for(table))
+def _response_inbox(spark: SparkSession) -> Inbox:
+    return Inbox(spark, new_folder(spark, "inbox"), schemas.RESPONSES)
+
+
+def _replay_bets(job: StreamJob, raw_bets: DataFrame) -> DataFrame:
+    """The inbox takes the table's checked schema, so that further columns stream along."""
+    spark = raw_bets.sparkSession
+    return job.replay(_out_of_order(raw_bets), Inbox(spark, new_folder(spark, "inbox"), raw_bets.schema))
 
 
 def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +37,8 @@ def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     job = ResponseIngest(new_folder(spark, "response-ingest"), tables.accounts, tables.rates)
     bet = ("id", "customer_id", "state", "side", "virtual_size", "virtual_size_matched", "virtual_profit")
     account = ("client_id", "currency_ref_rate", "pt")
-    return _replay_out_of_order(job, tables.responses).select(*ORIGIN, *bet, "last_update_time", *account)
+    ingested = job.replay(_out_of_order(tables.responses), _response_inbox(spark))
+    return ingested.select(*ORIGIN, *bet, "last_update_time", *account)
 
 
 def stream_slice_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,26 +46,26 @@ def stream_slice_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
     folder, model = new_folder(spark, "slice-alerts"), TreeModel.load(tables.model_nodes)
     job = SliceAlerts(folder, tables.accounts, tables.rates, tables.path("bet_history"), model)
-    alerts = job.replay(by_slice(tables.responses).values(), _inbox_for(tables.responses))
+    alerts = job.replay(by_slice(tables.responses).values(), _response_inbox(spark))
     return alerts.select("slice_from", "id", "customer_id", "prob_1", "daily_profit")
 
 
 def stream_latest_bet_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each bet's current state from repeated, late and corrected updates."""
     job = LatestBetState(spark, new_folder(spark, "bet-state"))
-    return _replay_out_of_order(job, InputTables(spark, data_dir).raw_bets)
+    return _replay_bets(job, InputTables(spark, data_dir).raw_bets)
 
 
 def stream_slice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monitor the feed with totals per four-hour slice and sport, counting re-sent updates once."""
     job = SliceTotals(spark, new_folder(spark, "slice-totals"))
-    return _replay_out_of_order(job, InputTables(spark, data_dir).raw_bets)
+    return _replay_bets(job, InputTables(spark, data_dir).raw_bets)
 
 
 def stream_opposing_bets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair the back and lay sides of each match as they arrive, to show who bet against whom."""
     job = OpposingBets(spark, new_folder(spark, "opposing-bets"))
-    return _replay_out_of_order(job, InputTables(spark, data_dir).raw_bets)
+    return _replay_bets(job, InputTables(spark, data_dir).raw_bets)
 
 
 def stream_account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,4 +73,4 @@ def stream_account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
     job = AccountTotals(spark, new_folder(spark, "account-totals"))
     job.start_from(tables.history)
-    return _replay_out_of_order(job, tables.raw_bets)
+    return _replay_bets(job, tables.raw_bets)

@@ -77,7 +77,9 @@ def test_a_backfill_resumes_and_skips_empty_chunks(exchange, tmp_path):
 
 def test_the_daily_command_uses_the_published_model(spark, exchange, tmp_path):
     BatchTable(spark, f"{tmp_path}/models").write(stump(spark, threshold=0.5), "version-000000")
-    cli.main(["--data", exchange.folder, "--output", str(tmp_path), "daily", str(DAY), "--min-profit", "600"], spark)
+    folders = ["--data", exchange.folder, "--output", str(tmp_path)]
+    cli.main([*folders, "daily", str(DAY), "--min-profit", "600", "--alerts-only"], spark)
+    assert not (tmp_path / "features").exists()
     assert ids_of(spark.read.csv(f"{tmp_path}/alerts", header=True, inferSchema=True)) == [10, 20]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 from importlib.util import find_spec
 
 import pytest
@@ -22,9 +23,19 @@ def queries_with_sql() -> list:
     return pairs
 
 
+@pytest.fixture(scope="module")
+def started(request, spark, awkward_dir):
+    """The selected queries, run a few at a time because each alone leaves most cores idle."""
+    selected = [item for item in request.session.items if item.originalname == "test_query_equals_its_sql"]
+    queries = [item.callspec.params["query"] for item in selected if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(query, spark, awkward_dir) for query in queries}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), queries_with_sql())
-def test_query_equals_its_sql(spark, awkward_dir, query, sql):
-    assert_matches_sql(query(spark, awkward_dir), sql, awkward_dir)
+def test_query_equals_its_sql(started, awkward_dir, query, sql):
+    assert_matches_sql(started[query].result(), sql, awkward_dir)
 
 
 def test_features_are_the_same_when_many_accounts_and_selections_are_sharded(spark, awkward_dir, tiny_shards):
