@@ -90,15 +90,16 @@ def find_alerts(features: DataFrame, model: Scorer, rule: AlertRule = TRADER_RUL
     return report_columns(flagged_bets(features, model, rule))
 
 
-def rank_alerts(alerts: DataFrame) -> DataFrame:
+def rank_alerts(alerts: DataFrame, *then_by: str) -> DataFrame:
     """The alerts in the order in which traders work through them, the most profitable accounts first."""
-    return alerts.orderBy(F.desc("daily_profit"), F.desc("customer_id"), F.desc("prob_1"), "id")
+    return alerts.orderBy(F.desc("daily_profit"), F.desc("customer_id"), F.desc("prob_1"), "id", *then_by)
 
 
 def write_alert_report(alerts: DataFrame, path: str) -> DataFrame:
     """Write the ranked alerts as CSV, and return them as read back."""
-    # A global sort reads its input twice, which would repeat the scoring.
-    return write_csv(rank_alerts(staged(alerts, "alerts")), path)
+    # A global sort reads its input twice, which would repeat the scoring. Stored rows also have a place
+    # in their file, which lets the sort spread the copies of one alert over several tasks.
+    return write_csv(rank_alerts(staged(alerts, "alerts"), "_metadata.row_index"), path)
 
 
 def count_flagged_accounts(alerts: DataFrame) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stakewatch.functions.aggregates import sum_or_zero
-from stakewatch.functions.digests import row_digest
 from stakewatch.operators.joins import keep_listed, lookup
 from stakewatch.sources.scratch import staged
 
@@ -53,8 +52,8 @@ def audit_repeats(history: DataFrame) -> DataFrame:
     """
     repeated_ids = history.groupBy("id").count().where("count > 1")
     version = F.struct("last_update_time", "virtual_profit").alias("version")
-    repeats = keep_listed(history, repeated_ids, ["id"]).select("id", version, row_digest(history.schema).alias("row"))
-    versions = repeats.groupBy("id", "version").agg(F.count("*").alias("n"), F.count_distinct("row").alias("n_forms"))
+    forms = keep_listed(history, repeated_ids, ["id"]).groupBy(*history.columns).agg(F.count("*").alias("n_copies"))
+    versions = forms.groupBy("id", version).agg(F.sum("n_copies").alias("n"), F.count("*").alias("n_forms"))
     versions = staged(versions, "bet-versions")
     current = versions.groupBy("id").agg(F.max("version").alias("current"))
 

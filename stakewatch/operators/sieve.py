@@ -23,6 +23,8 @@ def add_listed_range(
 
     The range may be wider than the key's own. If it is null, the key is certainly not listed.
     """
+    if rows.select(*keys).dtypes != listing.select(*keys).dtypes:
+        raise TypeError(f"the key {', '.join(keys)} needs the same types on both sides, or it would hash differently")
     bucket = F.pmod(F.xxhash64(*keys), F.lit(n_buckets))
     extremes = F.struct(F.min(value).alias("lowest"), F.max(value).alias("highest"))
     summary = listing.groupBy(bucket.alias("_bucket")).agg(extremes.alias(name))

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +24,20 @@ from stakewatch.sources.stores import BATCH_ID, BatchTable, KeyedTable, combine
 from stakewatch.streaming.inbox import StreamJob
 
 
+def _first_of_each(stream: DataFrame, key: str) -> DataFrame:
+    """Drop the rows whose key was seen before.
+
+    On a stream Spark shuffles every copy to the task that holds the key's state. Thinning the copies out
+    beforehand keeps a row that is sent over and over from swamping that task.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
+
+
 class LatestBetState(StreamJob):
     """Keeps each bet's latest update, and the time of its first."""
 
@@ -61,7 +79,7 @@ class SliceTotals(StreamJob):
             F.col("virtual_size_matched").alias("total_matched_size"),
             F.col("virtual_profit").alias("total_profit"),
         )
-        return updates.dropDuplicates(["digest"])
+        return _first_of_each(updates, "digest")
 
     def store(self, batch: DataFrame, batch_id: str) -> None:
         totals = batch.groupBy(*self.table.keys).agg(*(sum_or_zero(name).alias(name) for name in self.totals))

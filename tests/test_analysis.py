@@ -35,15 +35,16 @@ def test_a_bet_exactly_on_both_thresholds_is_reported_as_a_back(spark):
     assert (alert.side, alert.price, alert.virtual_size_matched) == (0, 3, 50)
 
 
-def test_the_report_is_sorted_across_its_files(spark, tmp_path):
+def test_the_report_is_sorted_across_files_of_even_size(spark, tmp_path):
     chance = random.Random(6)
     rows = [(n, chance.randrange(3), chance.choice([0.5, 0.9]), chance.choice([300.0, 1000.0])) for n in range(200)]
+    rows += [rows[0]] * 200
     flagged = small_table(spark, rows, "id long, customer_id long, prob_1 double, daily_profit double")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         alerts.write_alert_report(flagged, str(tmp_path))
-    files = sorted(tmp_path.glob("*.csv"))
-    written = [int(line["id"]) for file in files for line in csv.DictReader(file.read_text().splitlines())]
-    assert len(files) > 1
+    files = [list(csv.DictReader(file.read_text().splitlines())) for file in sorted(tmp_path.glob("*.csv"))]
+    written = [int(line["id"]) for lines in files for line in lines]
+    assert max(map(len, files)) < 100
     assert written == [row[0] for row in sorted(rows, key=lambda row: (-row[3], -row[1], -row[2], row[0]))]
 
 

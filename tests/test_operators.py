@@ -51,6 +51,8 @@ def test_a_sieve_keeps_every_listed_row_and_few_others_without_shuffling_them(sp
         assert sifted.count() <= at_most
         plan = final_plan(keep_listed(sifted, listing, ["id"]))
     assert plan.index("SortMergeJoin") < plan.index("BroadcastHashJoin"), "the sieve should lie below the shuffle"
+    with pytest.raises(TypeError, match="same types"):
+        sieve(rows, listing.selectExpr("int(id)"), ["id"], "id")
 
 
 def test_pairing_tiles_a_large_key_over_tasks_and_loses_no_pair(spark):

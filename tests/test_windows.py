@@ -87,6 +87,15 @@ def test_sharded_totals_equal_brute_force(spark, tiny_shards, skew):
     assert_same_rows(result.collect(), brute_force(rows))
 
 
+def test_totals_are_the_same_after_all_shuffle_output_is_lost(spark, tiny_shards):
+    rows = skewed_rows("copies")
+    result = w.add_totals(spark.createDataFrame(rows, SCHEMA), all_totals())
+    result.collect()
+    runtime = spark.sparkContext._jsc.sc().env()
+    runtime.mapOutputTracker().removeOutputsOnExecutor(runtime.executorId())
+    assert_same_rows(result.collect(), brute_force(rows))
+
+
 def test_a_table_without_large_keys_is_shuffled_and_sorted_once(spark):
     rows = skewed_rows("long_life")
     result = w.add_totals(spark.createDataFrame(rows, SCHEMA), all_totals())
