@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from operator import call
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,7 +20,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job compiles more classes than the default 100, and would compile the same ones again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression makes wide plans slow to build.
@@ -56,7 +56,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def side_by_side(spark: SparkSession, *jobs: Callable[[], Result], at_once: int = 8) -> list[Result]:
-    """Run independent jobs, several at a time, because one small job leaves most of a cluster idle."""
+    """Run independent jobs, several at a time, because one small job leaves most of a cluster idle.
+
+    When one turns out to have failed, those that have not started are dropped.
+    """
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
-        return [job.result() for job in running]
+        return list(pool.map(call, map(inheritable_thread_target(spark), jobs)))
