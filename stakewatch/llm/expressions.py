@@ -18,6 +18,11 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def valid_text(text: Column | str) -> Column:
+    """Like ``or_empty``, and bytes that are not UTF-8 become the replacement character."""
+    return F.make_valid_utf8(or_empty(text))
+
+
 def ascii_lower(text: Column) -> Column:
     """Lower-case A to Z and nothing else, so that no length changes."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

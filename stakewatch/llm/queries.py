@@ -6,9 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakewatch.llm.decontamination import mark_contamination
+from stakewatch.llm.expressions import or_empty
 from stakewatch.llm.identifiers import KINDS
+from stakewatch.llm.jaccard import Similarity, link_near_duplicates
+from stakewatch.llm.mixing import plan_mix, repeating_weights
+from stakewatch.llm.quality import QualityModel, judge_quality, trusted_documents
+from stakewatch.llm.repeats import remove_repeats
 from stakewatch.llm.sanitise import sanitise
 from stakewatch.llm.tables import CorpusTables
+from stakewatch.llm.toxicity import ToxicityModel, is_held_out
+from stakewatch.llm.warc import read_warc, write_warc
+from stakewatch.sources.scratch import new_folder
+
+SOURCE_WEIGHTS = repeating_weights(5, 2, 1)
 
 
 def _count(values: Column | str) -> Column:
@@ -33,6 +43,60 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Archive every page in the new folder ``output``, and report what the archives hold."""
+    output = output or new_folder(spark, "warc")
+    write_warc(CorpusTables(spark, data_dir).pages, output)
+    return read_warc(spark, output).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which documents are worth keeping, with those labelled as good for the trusted set."""
+    tables = CorpusTables(spark, data_dir)
+    docs = tables.documents.select("doc_id", "text")
+    return judge_quality(docs, QualityModel.fit(trusted_documents(docs, tables.labels), docs)).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, and its nearest example. A fifth of the labels is held out."""
+    tables, held_out = CorpusTables(spark, data_dir), is_held_out(F.col("doc_id"))
+    model = ToxicityModel.fit(tables.documents, tables.labels.where(~held_out))
+    nearest = F.get("neighbours", 0)
+    return model.score(tables.documents).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        nearest["doc_id"].alias("nearest_example"),
+        nearest["cosine"].alias("nearest_cosine"),
+    )
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without every 200-byte string that occurs twice, first copies included."""
+    docs = CorpusTables(spark, data_dir).documents
+    sized = docs.select("doc_id", "text", F.octet_length(or_empty("text")).cast("long").alias("n_bytes"))
+    return remove_repeats(sized, keep_first=False).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept_bytes")).alias("n_removed"),
+        _count("removed_spans").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix as large as the corpus takes."""
+    mix = plan_mix(CorpusTables(spark, data_dir).documents, SOURCE_WEIGHTS)
+    return mix.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups of documents that share 85% of their 4-word shingles, link by link."""
+    linked = link_near_duplicates(CorpusTables(spark, data_dir).documents, Similarity(n_words=4, percent=85))
+    return linked.select("doc_id", "n_shingles", "component_id", "n_links")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat a benchmark item, and which items those are."""
     tables = CorpusTables(spark, data_dir)

@@ -31,11 +31,6 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if table.count() <= MAX_BROADCAST_ROWS else table
 
 
-def named(column: str) -> Column:
-    """The column of exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + column.replace("`", "``") + "`")
-
-
 def pack(table: DataFrame, **derived: Column) -> DataFrame:
     """Put the input's columns out of the way in the struct ``row``, beside the ``derived`` columns."""
     return table.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in derived.items()))
