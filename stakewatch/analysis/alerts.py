@@ -36,21 +36,30 @@ REPORT_SCHEMA = {
 REPORT_COLUMNS = ", ".join(f"{name} {kind}" for name, kind in REPORT_SCHEMA.items())
 
 # What the analyst's report shows besides.
-ANALYST_COLUMNS = (
-    "total_client_roi_before_bet",
-    "num_of_selection_bets_before",
-    "num_of_client_bets_before_bet",
-    "price_ratio",
-    "profit_ratio",
-)
+ANALYST_SCHEMA = {
+    "total_client_roi_before_bet": "double",
+    "num_of_selection_bets_before": "long",
+    "num_of_client_bets_before_bet": "long",
+    "price_ratio": "double",
+    "profit_ratio": "double",
+}
+ANALYST_REPORT_COLUMNS = ", ".join(f"{name} {kind}" for name, kind in (REPORT_SCHEMA | ANALYST_SCHEMA).items())
 
 
 class AlertRule(NamedTuple):
-    """A bet is flagged if its fraud probability and its account's 24-hour profit reach these values."""
+    """A bet is flagged if its fraud probability and its account's 24-hour profit reach these values.
+
+    Without ``min_prob`` the model's own threshold applies.
+    """
 
-    min_prob: float = 0.5
+    min_prob: float | None = None
     min_profit: float = 300
 
+    def flags(self, model: Scorer) -> Column:
+        """Whether a bet that ``model`` has scored is flagged; never null."""
+        min_prob = model.min_prob if self.min_prob is None else self.min_prob
+        return ((F.col("prob_1") >= min_prob) & (F.col("daily_profit") >= self.min_profit)).eqNullSafe(True)
+
 
 TRADER_RULE = AlertRule()
 ANALYST_RULE = AlertRule(min_profit=500)
@@ -59,6 +68,8 @@ ANALYST_RULE = AlertRule(min_profit=500)
 class Scorer(Protocol):
     """Any model, stored or newly fitted."""
 
+    min_prob: float
+
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``prob_1``, the probability of fraud."""
 
@@ -82,7 +93,7 @@ def report_columns(scored: DataFrame, *more: str | Column) -> DataFrame:
 
 def flagged_bets(features: DataFrame, model: Scorer, rule: AlertRule = TRADER_RULE) -> DataFrame:
     """The scored bets that meet the rule. Bets under the profit floor need no score."""
-    return model.score(material_bets(features, rule.min_profit)).where(F.col("prob_1") >= rule.min_prob)
+    return model.score(material_bets(features, rule.min_profit)).where(rule.flags(model))
 
 
 def find_alerts(features: DataFrame, model: Scorer, rule: AlertRule = TRADER_RULE) -> DataFrame:
@@ -126,3 +137,17 @@ def screen_by_profit(bets: DataFrame, min_profit: float = TRADER_RULE.min_profit
     material = material_bets(add_features(bets, day_window()), min_profit)
     listed = material.select("id", "customer_id", "daily_profit", expected_saving())
     return add_rank(listed, [-F.col("daily_profit"), F.bitwise_not("customer_id"), F.col("id")], "list_rank")
+
+
+def changed_alerts(old: DataFrame, new: DataFrame, model: Scorer, rule: AlertRule = TRADER_RULE) -> DataFrame:
+    """Score bets by their old and their new features, and say for each id that alerts either way what changed."""
+
+    def scores(features: DataFrame, age: str) -> DataFrame:
+        values = {"alerts": rule.flags(model), "prob": F.col("prob_1"), "daily_profit": F.col("daily_profit")}
+        return model.score(features).select("id", *(value.alias(f"{age}_{name}") for name, value in values.items()))
+
+    both = scores(old, "old").unionByName(scores(new, "new"), allowMissingColumns=True)
+    bets = both.groupBy("id").agg(*(F.max(name).alias(name) for name in both.columns[1:]))
+    change = F.when(~F.col("old_alerts"), "raised").when(~F.col("new_alerts"), "withdrawn").otherwise("kept")
+    shown = ("old_prob", "old_daily_profit", "new_prob", "new_daily_profit")
+    return bets.where("old_alerts OR new_alerts").select("id", change.alias("alert_change"), *shown)

@@ -59,3 +59,14 @@ def unconfirmed_suspects(scored: DataFrame, per_month: int = 100, min_prob: floa
         .select("year_month", F.row_number().over(by_suspicion).alias("review_rank"), "id", "prob_1")
         .where(F.col("review_rank") <= per_month)
     )
+
+
+def calibrate(scored: DataFrame, by: str, n_bands: int = 10) -> DataFrame:
+    """Per group and band of ``prob_1``: the mean probability, the fraud rate, and the rate from that band up."""
+    band_no = F.least(F.floor(n_bands * F.col("prob_1")), F.lit(n_bands - 1)).cast("int").alias("band_no")
+    bands = scored.groupBy(by, band_no).agg(
+        F.count("*").alias("n_rows"), F.sum(LABEL).alias("n_fraud"), F.avg("prob_1").alias("mean_prob")
+    )
+    and_higher = Window.partitionBy(by).orderBy(F.desc("band_no"))
+    rate_from = F.sum("n_fraud").over(and_higher) / F.sum("n_rows").over(and_higher)
+    return bands.withColumns({"fraud_rate": F.col("n_fraud") / F.col("n_rows"), "fraud_rate_from": rate_from})

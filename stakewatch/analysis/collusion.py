@@ -41,13 +41,19 @@ def opposing_pairs(history: DataFrame, min_matches: int = 3, crowded_from: int =
 
     A contest is crowded from ``crowded_from`` possible pairs. That changes the work, never the result.
     """
+    return _count_wins(_wins(history, min_matches, crowded_from), min_matches)
+
+
+def _wins(history: DataFrame, min_matches: int, crowded_from: int) -> DataFrame:
+    """Who beat whom in which contest, perhaps repeatedly, for at least the pairs that can reach ``min_matches``."""
     entries = _contest_entries(history)
     crowded = entries.where(F.col("n_pairs") >= crowded_from)
     if crowded.isEmpty():
-        wins = _winners(entries).join(_losers(entries), list(_CONTEST))
-    else:
-        wins = _wins_of_likely_pairs(entries, crowded, min_matches)
+        return _winners(entries).join(_losers(entries), list(_CONTEST))
+    return _wins_of_likely_pairs(entries, crowded, min_matches)
+
 
+def _count_wins(wins: DataFrame, min_matches: int) -> DataFrame:
     # Both directions of a pair are counted in one group, so that each knows its reverse.
     lesser, greater = F.least("winner_id", "loser_id"), F.greatest("winner_id", "loser_id")
     directions = (
@@ -66,11 +72,14 @@ def opposing_pairs(history: DataFrame, min_matches: int = 3, crowded_from: int =
     return directions.withColumn("n_reverse", n_reverse).where(F.col("n_matches") >= min_matches)
 
 
+def _in_contests(history: DataFrame) -> DataFrame:
+    won = F.col("state") == WON
+    return matched_bets(history).withColumns({"won": won, "winning_side": F.col("side") == won})
+
+
 def _contest_entries(history: DataFrame) -> DataFrame:
     """One row per contest, account and outcome, with the contest's number of possible pairs."""
-    won = F.col("state") == WON
-    winning_side = (F.col("side") == won).alias("winning_side")
-    entries = matched_bets(history).select("match", winning_side, "customer_id", won.alias("won")).distinct()
+    entries = _in_contests(history).select(*_CONTEST, "customer_id", "won").distinct()
     n_pairs = F.count_if("won").cast("double") * F.count_if(~F.col("won"))
     contests = entries.groupBy(*_CONTEST).agg(n_pairs.alias("n_pairs")).where("n_pairs > 0")
     return staged(lookup(entries, contests, _CONTEST, "inner"), "contest-entries")
@@ -128,3 +137,37 @@ def find_rings(pairs: DataFrame, history: DataFrame, fraud_ids: DataFrame) -> Da
 def trace_funds(pairs: DataFrame) -> DataFrame:
     """Follow the money from loser to winner to the nearest collector, an account that passes none on."""
     return nearest_sinks(_money_steps(pairs)).selectExpr("node AS customer_id", "int(hops)", "sink AS collector_id")
+
+
+def passed_amounts(history: DataFrame, min_matches: int = 3, crowded_from: int = 1_000) -> DataFrame:
+    """The money that each opposing pair's loser passed to its winner, the reverse, and the total of their ring.
+
+    In a contest with total gains G and losses L, a loser passes gain * loss / max(G, L) to each winner, so
+    nobody passes more than they lost. Only the last update of a bet counts, and its copies once.
+    """
+    pair = ["winner_id", "loser_id"]
+    wins = staged(_wins(history, min_matches, crowded_from).select(*_CONTEST, *pair).distinct(), "wins")
+    pairs = staged(_count_wins(wins, min_matches).select(*pair), "opposing-pairs")
+    amounts = _contest_amounts(history)
+    gains = amounts.where("won").selectExpr(*_CONTEST, "customer_id AS winner_id", "try_divide(amount, pot) AS share")
+    losses = amounts.where("NOT won").selectExpr(*_CONTEST, "customer_id AS loser_id", "amount")
+
+    of_pairs = keep_listed(wins, both_directions(_money_steps(pairs)).toDF(*pair), pair)
+    priced = lookup(lookup(of_pairs, gains, (*_CONTEST, "winner_id")), losses, (*_CONTEST, "loser_id"))
+    passed = staged(priced.groupBy(*pair).agg(F.expr("sum(share * amount) AS passed_amount")), "passed-amounts")
+    both_ways = lookup(lookup(pairs, passed, pair), passed.toDF(*reversed(pair), "reverse_amount"), pair)
+    rings = connected_groups(_money_steps(pairs)).toDF("winner_id", "ring_id")
+    members = lookup(both_ways.fillna(0, ["passed_amount", "reverse_amount"]), rings, ["winner_id"])
+    return lookup(members, members.groupBy("ring_id").agg(F.sum("passed_amount").alias("ring_amount")), ["ring_id"])
+
+
+def _contest_amounts(history: DataFrame) -> DataFrame:
+    """What each account won or lost in each contest, and the ``pot``: the greater of the contest's two totals."""
+    latest = history.groupBy("id").agg(F.max("last_update_time").alias("latest"), F.min("last_update_time").alias("first"))
+    updated = lookup(_in_contests(history), latest.where("first < latest"), ["id"])
+    current = updated.where(~(F.col("last_update_time") < F.col("latest")).eqNullSafe(True))
+    bets = current.select(*_CONTEST, "id", "customer_id", "won", "virtual_profit").distinct()
+    amount = F.expr("sum(greatest(if(won, virtual_profit, -virtual_profit), 0)) AS amount")
+    amounts = bets.groupBy(*_CONTEST, "customer_id", "won").agg(amount)
+    pots = amounts.groupBy(*_CONTEST).agg(F.expr("greatest(sum(if(won, amount, 0)), sum(if(won, 0, amount))) AS pot"))
+    return staged(lookup(amounts, pots, _CONTEST), "contest-amounts")

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakewatch.features.bets import settled_bets, usable_bets
+from stakewatch.features.bets import settled_bets, usable_bets, winning_bets
 from stakewatch.features.prepare import convert_amounts
+from stakewatch.functions.times import DAY_MS, floor_ms, ms_to_timestamp, year_month
 from stakewatch.models.training_sets import LABEL, POORLY_LABELLED_MONTHS, labelled_winners
 from stakewatch.operators.joins import keep_listed, lookup
+from stakewatch.operators.ranking import exact_median
 from stakewatch.sources.scratch import staged
 
 
@@ -57,3 +60,53 @@ def locate_ids(listed: DataFrame, history: DataFrame, batch: DataFrame) -> DataF
     found = keep_listed(known, listed, ["id"]).groupBy("id").agg(F.max("in_history").alias("in_history"))
     place = F.when(F.col("in_history"), "history").when(~F.col("in_history"), "batch").otherwise("nowhere")
     return lookup(listed, found, ["id"]).withColumn("found_in", place).drop("in_history")
+
+
+def _first_confirmations(confirmations: DataFrame) -> DataFrame:
+    """One row per listed id; ``confirmed_at`` is null if all its times are."""
+    return confirmations.groupBy("id").agg(F.min("confirmed_at").alias("confirmed_at"), F.lit(True).alias("is_listed"))
+
+
+def known_labels(history: DataFrame, confirmations: DataFrame, last_run: date) -> DataFrame:
+    """For each month's winning fraud bets, how many were confirmed before the first of every later month."""
+    winners = winning_bets(usable_bets(history)).where(F.col("matched_date").isNotNull())
+    confirmed = lookup(winners, _first_confirmations(confirmations), ["id"], "inner")
+    bets = confirmed.groupBy("id", "confirmed_at").agg(year_month(F.min("matched_date")).alias("year_month"))
+    known_in = F.trunc(ms_to_timestamp(F.col("confirmed_at")).cast("date"), "month").alias("known_in")
+    cells = bets.groupBy("year_month", known_in).agg(F.count("*").alias("n"))
+
+    first_run = F.add_months(F.col("year_month").cast("date"), 1)
+    runs = F.when(first_run <= last_run, F.sequence(first_run, F.lit(last_run), F.expr("INTERVAL 1 MONTH")))
+
+    def count(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    by_run = cells.withColumn("run_date", F.explode(runs)).groupBy("year_month", "run_date")
+    counts = by_run.agg(
+        F.sum("n").alias("n_fraud"),
+        count(F.col("known_in").isNull()).alias("n_undated"),
+        count(F.col("known_in") < F.col("run_date")).alias("n_known"),
+    )
+    return counts.withColumn("known_share", F.col("n_known") / F.col("n_fraud"))
+
+
+def follow_up(flagged: DataFrame, confirmations: DataFrame) -> DataFrame:
+    """For each day's alerts, which are raised at its end: how many were confirmed, and how long after."""
+    raised_at = (floor_ms(F.col("last_update_time"), DAY_MS) + DAY_MS).alias("raised_at")
+    raised = flagged.select(raised_at, "id").dropna(subset="raised_at").distinct()
+    delays = lookup(raised, _first_confirmations(confirmations), ["id"]).select(
+        ms_to_timestamp(F.col("raised_at") - DAY_MS).cast("date").alias("batch_date"),
+        (F.col("confirmed_at") - F.col("raised_at")).alias("delay"),
+        "is_listed",
+    )
+    delays, delay = staged(delays, "alert-delays"), F.col("delay")
+    days = delays.groupBy("batch_date").agg(
+        F.count("*").alias("n_alerts"),
+        F.count_if(delay >= 0).alias("n_confirmed"),
+        F.count_if(delay < 0).alias("n_known"),
+        F.count_if(F.col("is_listed") & delay.isNull()).alias("n_undated"),
+        (F.count_if(delay >= 0) / F.count("*")).alias("confirmed_share"),
+        F.max(F.when(delay >= 0, delay)).alias("max_delay_ms"),
+    )
+    medians = exact_median(delays.where(delay >= 0), ["batch_date"], "delay", "median_delay_ms")
+    return days.join(medians, "batch_date", "left").select(*days.columns[:-1], "median_delay_ms", "max_delay_ms")

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stakewatch.sources.tables import small_table
+
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
 
 
@@ -45,3 +48,20 @@ def estimate_percentiles(
     measured = _per_feature(rows, by, features, measures).withColumn("pct", F.lit(list(pcts)))
     spread = measured.select(by, "feature", "n_values", F.inline(F.arrays_zip("pct", "approx_value")))
     return spread.select(by, "feature", "pct", "n_values", "approx_value")
+
+
+def correlate(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Pearson's correlation of every pair of features over the rows that have both; null if either is constant.
+
+    Each row is spread into its pairs only inside the task that sums them, so one line per pair is shuffled.
+    """
+    names = sorted(features)
+    values = rows.select(F.array(*(F.col(name).cast("double") for name in names)).alias("values"))
+    firsts = values.select("values", F.posexplode("values").alias("a", "x"))
+    both = firsts.select("a", "x", F.posexplode("values").alias("b", "y")).where("a < b").dropna()
+    varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    measured = both.groupBy("a", "b").agg(F.count("*").alias("n_rows"), F.when(varies, correlation).alias("correlation"))
+    pairs = [(a, b, names[a], names[b]) for a, b in combinations(range(len(names)), 2)]
+    every_pair = small_table(rows.sparkSession, pairs, "a int, b int, feature_a string, feature_b string")
+    return every_pair.join(measured, ["a", "b"], "left").drop("a", "b").fillna(0, ["n_rows"])

@@ -12,20 +12,22 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stakewatch.analysis.alerts import TRADER_RULE, AlertRule
+from stakewatch.analysis.alerts import ANALYST_RULE, TRADER_RULE, AlertRule
+from stakewatch.functions.times import MINUTE_MS
 from stakewatch.models.classifier import QUICK_SETTINGS, Settings
-from stakewatch.models.registry import ModelRegistry
 from stakewatch.models.training_sets import SetDesign
 from stakewatch.models.tuning import GRIDS
-from stakewatch.plans.backfill import Backfill
-from stakewatch.plans.daily import DailyJob, Locations, ResponseSource, TableSource
-from stakewatch.plans.monthly import MonthlyJob
+from stakewatch.plans.backfill import Backfill, ServiceBackfill
+from stakewatch.plans.daily import DailyJob, ResponseSource, TableSource, explain_day
+from stakewatch.plans.monthly import MonthlyJob, stage_winners, stored_winners
 from stakewatch.queries import accounts, alerts, evaluation, features, history, ingest, labels, streams, training
+from stakewatch.queries.common import in_use
+from stakewatch.schemas import SETTLED_STATES
 from stakewatch.session import build_session
 from stakewatch.sources.fraud_list import load_fraud_list
-from stakewatch.sources.service import ResponseLog, fetch_slices, http_fetch
+from stakewatch.sources.service import REQUEST_MS, Fetch, ResponseLog, fetch_slices, http_fetch, subdivide
 from stakewatch.sources.slices import Slices
-from stakewatch.sources.stores import BatchTable, History
+from stakewatch.sources.stores import BatchTable
 from stakewatch.sources.tables import InputTables, write_table
 
 
@@ -39,28 +41,32 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _registry(tables: InputTables, options: Namespace) -> ModelRegistry:
-    return ModelRegistry(BatchTable(tables.spark, f"{options.output}/models"))
+def _service(options: Namespace) -> Fetch:
+    return http_fetch(options.url, json.loads(options.headers.read_text()) if options.headers else {}, options.states)
 
 
 def fetch(tables: InputTables, options: Namespace) -> None:
     """Fetch one day's slices from the bet service into OUTPUT/responses/DATE."""
     spark, day = tables.spark, options.date.isoformat()
-    service = http_fetch(options.url, json.loads(options.headers.read_text()) if options.headers else {})
     log = ResponseLog(BatchTable(spark, f"{options.output}/response_log/{day}"))
-    incomplete = fetch_slices(Slices.of_day(options.date).table(spark), service, log)
-    write_table(log.best_responses(), f"{options.output}/responses/{day}")
+    ranges = subdivide(Slices.of_day(options.date).table(spark), options.request_minutes * MINUTE_MS)
+    incomplete = fetch_slices(ranges, _service(options), log)
+    write_table(log.best_responses(ranges), f"{options.output}/responses/{day}")
     if n_incomplete := incomplete.count():
-        raise SystemExit(f"{n_incomplete} slices of {day} are still incomplete; run this again to retry them")
+        raise SystemExit(f"{n_incomplete} requests of {day} still lack a good answer; run this again to retry them")
 
 
 def daily(tables: InputTables, options: Namespace) -> None:
     """Score and report a day's bets, or work off the unfinished days of a range."""
-    locations = Locations.of(tables, options.output)
-    locations = locations._replace(model=_registry(tables, options).current_path() or locations.model)
     source = ResponseSource(options.responses) if options.responses else TableSource(tables.path("raw_bets"))
-    rule = AlertRule(options.min_prob, options.min_profit)
-    job = DailyJob(tables.spark, source, locations, rule, write_features=not options.alerts_only)
+    job = DailyJob(
+        tables.spark,
+        source,
+        in_use(tables, options.output).locations,
+        AlertRule(options.min_prob, options.min_profit),
+        write_features=not options.alerts_only,
+        analyst_rule=None if options.extended is None else AlertRule(options.min_prob, options.extended),
+    )
     if options.until:
         job.catch_up(options.date, options.until)
     else:
@@ -68,30 +74,53 @@ def daily(tables: InputTables, options: Namespace) -> None:
     job.finished_days().orderBy("batch_date", ascending=False).show()
 
 
+def explain(tables: InputTables, options: Namespace) -> None:
+    """Explain the scores of a day that the daily job has seen, with the model in use, in OUTPUT/explanations."""
+    deployment = in_use(tables, options.output)
+    explained = deployment.table("explanations").write(explain_day(deployment, options.date), options.date.isoformat())
+    explained.where("flagged").select("id", "customer_id", "prob_1", "daily_profit").show()
+
+
 def monthly(tables: InputTables, options: Namespace) -> None:
     """Retrain, tune and validate the model on the history and all that the daily job has added."""
-    spark = tables.spark
-    bets = History(tables.path("bet_history"), BatchTable(spark, f"{options.output}/history")).read()
+    spark, deployment = tables.spark, in_use(tables, options.output)
     fraud_ids = load_fraud_list(spark, options.fraud_list, strict=True) if options.fraud_list else tables.fraud_ids
+    if options.stored_features:
+        winners = stored_winners(deployment.features_path, fraud_ids)
+    else:
+        winners = stage_winners(deployment.history.read(), fraud_ids)
     design = SetDesign(options.cutoff, options.exclude_months, options.negatives)
     baseline = QUICK_SETTINGS if options.grid == "quick" else Settings()
     job = MonthlyJob(spark, f"{options.output}/monthly")
-    job.run(bets, fraud_ids, design, GRIDS[options.grid], baseline).show()
-    if options.publish:
-        job.publish(_registry(tables, options))
+    job.run(winners, design, GRIDS[options.grid], baseline, options.recall).show()
+    if options.publish and not job.publish(deployment.registry, None if options.force else deployment.model()):
+        raise SystemExit("the model in use ranks the validation set better, so it stays; --force replaces it anyway")
 
 
 def backfill(tables: InputTables, options: Namespace) -> None:
-    """Land all settled raw bets up to the end of a day, resuming an earlier backfill to that day."""
-    slices = Slices(Slices.of_day(options.date).end_ms)
-    job = Backfill(tables.raw_bets, slices, f"{options.output}/backfill/{options.date.isoformat()}")
-    print("Landed chunks:", job.run(options.max_chunks))
+    """Land the bets up to the end of a day, from raw_bets or the service, resuming an earlier such backfill."""
+    name = f"{options.since}_{options.date}" if options.since else options.date.isoformat()
+    path, last_day = f"{options.output}/backfill/{name}", Slices.of_day(options.date)
+    slices = Slices.of_days(options.since, options.date) if options.since else Slices(last_day.end_ms)
+    if not options.url:
+        print("Landed chunks:", Backfill(tables.raw_bets, slices, path, states=options.states).run(options.max_chunks))
+        return
+    if not options.since:
+        raise SystemExit("a backfill from the service needs --since")
+    request_ms = options.request_minutes * MINUTE_MS
+    job = ServiceBackfill(tables.spark, _service(options), slices, path, options.states, request_ms)
+    due = job.missing_chunks(options.max_chunks)
+    print("Landed chunks:", landed := job.run(options.max_chunks))
+    if landed != due:
+        raise SystemExit(f"{len(due) - len(landed)} chunks still lack a good answer; run this again to retry them")
 
 
 def query(tables: InputTables, options: Namespace) -> None:
-    """Run a ready-made query, and write its result to OUTPUT/queries/NAME."""
-    result = named_queries()[options.name](tables.spark, tables.folder)
-    write_table(result, f"{options.output}/queries/{options.name}").show()
+    """Run a ready-made query with the model in use. Its result goes to OUTPUT/queries/NAME."""
+    run = named_queries()[options.name]
+    folders = {"deployed": options.output, "output": f"{options.output}/query_files/{options.name}"}
+    taken = {name: folder for name, folder in folders.items() if name in inspect.signature(run).parameters}
+    write_table(run(tables.spark, tables.folder, **taken), f"{options.output}/queries/{options.name}").show()
 
 
 def _parser() -> ArgumentParser:
@@ -105,18 +134,28 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(run=run)
         return subparser.add_argument
 
+    def service_options(option: Callable[..., object], required: bool) -> None:
+        option("--url", required=required, help="the address of the bet service")
+        option("--headers", type=Path, help="a JSON file with the HTTP headers that carry the credentials")
+        option("--states", type=int, nargs="+", default=SETTLED_STATES)
+        option("--request-minutes", type=int, default=REQUEST_MS // MINUTE_MS, help="the time that one request covers")
+
     option = command(fetch)
     option("date", type=date.fromisoformat)
-    option("--url", required=True)
-    option("--headers", type=Path, help="a JSON file with the HTTP headers that carry the credentials")
+    service_options(option, required=True)
 
     option = command(daily)
     option("date", type=date.fromisoformat)
     option("--until", type=date.fromisoformat, help="the last day of a range")
     option("--responses", help="read the bets from this table of responses, where {date} stands for the day")
-    option("--min-prob", type=float, default=TRADER_RULE.min_prob)
+    option("--min-prob", type=float, help="instead of the threshold that the model was published with")
     option("--min-profit", type=float, default=TRADER_RULE.min_profit)
     option("--alerts-only", action="store_true", help="skip the feature tables, which saves most of the work")
+    floor = {"type": float, "nargs": "?", "const": ANALYST_RULE.min_profit, "metavar": "MIN_PROFIT"}
+    option("--extended", **floor, help="also write the analyst's report, with this profit floor or %(const)s")
+
+    option = command(explain)
+    option("date", type=date.fromisoformat)
 
     option, design = command(monthly), SetDesign()
     option("--cutoff", type=date.fromisoformat, default=design.cutoff, help="the first day of the validation period")
@@ -124,10 +163,15 @@ def _parser() -> ArgumentParser:
     option("--negatives", type=int, default=design.n_negatives, help="the ordinary bets drawn for each set")
     option("--grid", choices=GRIDS, default="production")
     option("--fraud-list", help="take the labels from this text file, with one bet id per line")
-    option("--publish", action="store_true", help="make the tuned model the one that the daily job uses")
+    option("--stored-features", action="store_true", help="train from the feature table of the last daily run")
+    option("--recall", type=float, help="choose the threshold that catches this share of held-out fraud")
+    option("--publish", action="store_true", help="make the tuned model the one in use, unless it is the worse one")
+    option("--force", action="store_true", help="publish without comparing the two")
 
     option = command(backfill)
     option("date", type=date.fromisoformat)
+    option("--since", type=date.fromisoformat, help="the first day")
+    service_options(option, required=False)
     option("--max-chunks", type=int, help="stop after this many chunks")
 
     option = command(query)

@@ -1,14 +1,16 @@
-"""Dense numeric codes for names and accounts."""
+"""Dense numeric codes for names and accounts: each value's 0-based rank among the distinct values."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stakewatch.features.timelines import ACCOUNT, SELECTION, FeatureGroup, Timeline
 from stakewatch.operators.joins import lookup
 from stakewatch.operators.ranking import add_place
+from stakewatch.operators.windows import MAX, overall
 from stakewatch.sources.scratch import staged
 
 # The columns that are encoded, and the name of each one's code.
@@ -19,19 +21,43 @@ CODE_COLUMNS = {
 }
 MISSING_CODE = -1.0
 
+# True on the rows of :func:`code_carriers`, and null on bets.
+IS_CARRIER = "is_carrier"
+
 
 def add_category_codes(rows: DataFrame, bets: DataFrame, codes: Mapping[str, str] = CODE_COLUMNS) -> DataFrame:
-    """Encode each column of ``rows`` as its 0-based rank among the distinct values in ``bets``.
+    """Encode each column of ``rows``, which should be narrow, by the distinct values in ``bets``."""
+    values = _distinct_keys(bets, [[name] for name in codes]).dropna(how="all", subset=list(codes))
+    book = staged(add_place(staged(values, "category-values"), ["key_no"], list(codes), "code"), "code-book")
+    for key_no, (column, code) in enumerate(codes.items()):
+        page = book.where(F.col("key_no") == key_no).select(column, F.col("code").cast("double").alias(code))
+        rows = lookup(rows, page, [column])
+    return rows.fillna(MISSING_CODE, subset=list(codes.values()))
 
-    One pass finds the values of all columns. Each entry of that code book fills only its own column.
+
+def code_carriers(bets: DataFrame) -> DataFrame:
+    """One row for each account and one for each selection, with its codes.
+
+    Joining whole bets to three code books would shuffle them three more times. These rows go through the bets'
+    two window shuffles instead, where :func:`carried_codes` hands their codes to the bets beside them.
     """
+    keys = staged(_distinct_keys(bets, [ACCOUNT.keys, SELECTION.keys]).drop("key_no"), "timeline-keys")
+    # On the other timeline the carriers all have one key; an id of their own lets that be cut into shards.
+    return add_category_codes(keys, keys).withColumns({"id": F.xxhash64(*keys.columns), IS_CARRIER: F.lit(True)})
+
+
+def carried_codes(timeline: Timeline) -> FeatureGroup:
+    """The codes of a timeline's key, taken from its carrier."""
+    codes = [code for column, code in CODE_COLUMNS.items() if column in timeline.keys]
+    totals = {f"{code}_of_key": overall(F.col(code), MAX) for code in codes}
+    return FeatureGroup(timeline, totals, {code: F.col(f"{code}_of_key") for code in codes})
+
+
+def _distinct_keys(bets: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
+    """The values of several keys, found in one pass. A row fills only the columns of its ``key_no``."""
+    columns = [name for key in keys for name in key]
     entries = [
-        F.struct(F.lit(own).alias("coded"), *(F.when(F.lit(name == own), F.col(name)).alias(name) for name in codes))
-        for own in codes
+        F.struct(F.lit(key_no).alias("key_no"), *(F.when(F.lit(name in key), F.col(name)).alias(name) for name in columns))
+        for key_no, key in enumerate(keys)
     ]
-    values = bets.select(F.inline(F.array(*entries))).dropna(how="all", subset=list(codes)).distinct()
-    book = staged(add_place(staged(values, "category-values"), ["coded"], list(codes), "code"), "code-book")
-    for column, code in codes.items():
-        page = book.where(F.col("coded") == column).select(column, F.col("code").cast("double").alias(code))
-        rows = lookup(rows, page, [column])
-    return rows.fillna(MISSING_CODE, subset=list(codes.values()))
+    return bets.select(F.inline(F.array(*entries))).distinct()

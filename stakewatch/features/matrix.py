@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.features import accounts, selections
 from stakewatch.features.bets import add_bet_features, clean_bets
-from stakewatch.features.codes import add_category_codes
-from stakewatch.features.timelines import ACCOUNT, FROM_BATCH, TIE_BREAKERS, FeatureGroup, add_features
-from stakewatch.operators.joins import flag_listed
+from stakewatch.features.codes import IS_CARRIER, carried_codes, code_carriers
+from stakewatch.features.timelines import ACCOUNT, FROM_BATCH, SELECTION, TIE_BREAKERS, FeatureGroup, add_features
+from stakewatch.operators.sieve import flag_listed_in_place
 from stakewatch.sources.tables import write_table
 
 # The inputs of the fraud model, in training order.
@@ -43,9 +43,9 @@ def model_view(stored: DataFrame, *more: str) -> DataFrame:
     return clean_bets(stored).select(*ACCOUNT.keys, *ACCOUNT.order, *origin, *TIE_BREAKERS, *more)
 
 
-def add_model_inputs(bets: DataFrame, *more: FeatureGroup) -> DataFrame:
+def add_model_inputs(bets: DataFrame, *more: FeatureGroup, is_bet: Column | bool = True) -> DataFrame:
     """Add every model input to clean bets, and any further groups of features in the same two shuffles."""
-    groups = (accounts.day_window(), accounts.running_totals(), selections.bet_position(), selections.hour_price())
+    groups = accounts.day_window(), accounts.running_totals(), selections.bet_position(is_bet), selections.hour_price()
     return add_bet_features(add_features(bets, *groups, *more))
 
 
@@ -61,22 +61,27 @@ def candidate_features(stored: DataFrame) -> DataFrame:
     return selections.add_competition_counts(add_model_inputs(bets, *groups), bets)
 
 
-def all_features(stored: DataFrame) -> DataFrame:
-    """The usable bets of a history, with all 21 derived features."""
-    bets = clean_bets(stored)
-    return add_category_codes(add_model_inputs(bets, accounts.account_age()), bets)
-
-
 def with_batch(history: DataFrame, batch: DataFrame) -> DataFrame:
     """The history followed by a prepared batch, aligned by column name; nothing is de-duplicated."""
     earlier, added = history.withColumn(FROM_BATCH, F.lit(False)), batch.withColumn(FROM_BATCH, F.lit(True))
     return earlier.unionByName(added, allowMissingColumns=True)
 
 
+def all_features(history: DataFrame, batch: DataFrame) -> DataFrame:
+    """The usable bets of both with all 21 derived features, and ``is_new`` where the id occurs in the batch.
+
+    The bets are shuffled twice, by account and by selection.
+    """
+    bets, is_bet = clean_bets(with_batch(history, batch)), F.col(IS_CARRIER).isNull()
+    flagged = flag_listed_in_place(bets, batch, ["id"], "id", "is_new")
+    rows = flagged.unionByName(code_carriers(bets), allowMissingColumns=True)
+    groups = accounts.account_age(), carried_codes(ACCOUNT), carried_codes(SELECTION)
+    return add_model_inputs(rows, *groups, is_bet=is_bet).where(is_bet).drop(IS_CARRIER, FROM_BATCH)
+
+
 def write_feature_tables(history: DataFrame, batch: DataFrame, path: str) -> DataFrame:
     """Replace the history's feature table and that of the new bets, and return both.
 
     They are the folders ``is_new=false`` and ``is_new=true`` under ``path``, so one pass writes both.
     """
-    features = flag_listed(all_features(with_batch(history, batch)), batch, ["id"], "is_new")
-    return write_table(features.drop(FROM_BATCH), path, partition_by=["is_new"])
+    return write_table(all_features(history, batch), path, partition_by=["is_new"])

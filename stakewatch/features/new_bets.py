@@ -1,72 +1,105 @@
 """The model inputs of a batch's bets, without windowing the whole history for them.
 
 A new bet's features depend on its own selection, on its account's bets within twelve hours, and on
-mere totals of the account's earlier bets. So only those bets are shuffled and sorted. The rest of the
-history is scanned and summed where it lies.
+mere totals of the account's earlier bets. So only those bets are shuffled and sorted, and their scan is
+bounded by the batch's ids and times. The rest of the history is summed where it lies, or, for a job that
+runs again and again, taken from stored totals and not read at all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stakewatch.features.accounts import on_account_timeline
 from stakewatch.features.bets import restate_lays, usable_bets
-from stakewatch.features.matrix import add_model_inputs, model_features, model_view, with_batch
-from stakewatch.functions.times import DAY_MS
+from stakewatch.features.matrix import add_model_inputs, model_view, with_batch
+from stakewatch.functions.times import DAY_MS, floor_ms
 from stakewatch.operators.joins import keep_listed, lookup
 from stakewatch.operators.sieve import N_BUCKETS, add_listed_range, sieve
 from stakewatch.sources.scratch import staged
+from stakewatch.sources.stores import BATCH_ID, BatchTable, History
 
-# Sifting the history takes two more scans. They pay once it is this large, and this many times the batch.
-_MIN_ROWS_TO_SIFT = 1_000_000
-_MIN_RATIO_TO_SIFT = 8
+PERIOD_MS = 30 * DAY_MS
 
 _END_OF_TIME = 2**63 - 1
+_TOTALS = ("earlier_bets", "earlier_profit", "earlier_stakes")
 
 
-def new_bet_features(history: DataFrame, batch: DataFrame) -> DataFrame:
+def new_bet_features(
+    history: DataFrame, batch: DataFrame, totals: DataFrame | None = None, n_buckets: int = N_BUCKETS
+) -> DataFrame:
     """The model inputs of every usable row whose id occurs in the batch, older copies included.
 
-    The batch is read several times, so it should be a stored table.
+    ``totals`` may give the history's :func:`period_totals`. The batch is read several times, so it should
+    be a stored table.
     """
-    n_rows = history.count()
-    is_worth_sifting = n_rows >= _MIN_ROWS_TO_SIFT and n_rows >= _MIN_RATIO_TO_SIFT * batch.count()
-    return from_sifted_history(history, batch) if is_worth_sifting else from_whole_history(history, batch)
-
-
-def from_whole_history(history: DataFrame, batch: DataFrame) -> DataFrame:
-    """:func:`new_bet_features` by computing the features of all bets."""
-    return keep_listed(model_features(with_batch(history, batch)), batch, ["id"])
-
+    bets = usable_bets(with_batch(history, batch))
+    new = _new_bet_keys(bets, batch, n_buckets)
+    time, start = F.col("matched_date"), F.col("market_start_time")
+    placed, never = new.where(on_account_timeline()), F.lit(_END_OF_TIME)
+    firsts = F.min(F.when(on_account_timeline(), time)), F.min(start)
+    first_time, first_start = new.agg(*(F.coalesce(first, never) for first in firsts)).first()
+    first_opening = first_time - DAY_MS // 2
+
+    ranged = add_listed_range(bets, placed, ["customer_id"], time, "new_times", n_buckets)
+    ranged = add_listed_range(ranged, new, ["market_id"], F.coalesce(start, never), "new_starts", n_buckets)
+    own_opening = F.col("new_times.lowest") - DAY_MS // 2
+    is_near = ((time > own_opening) | (F.coalesce(start, never) >= F.col("new_starts.lowest"))).eqNullSafe(True)
+    near = ranged.where(((time > first_opening) | (start >= first_start) | start.isNull()) & is_near)
+    features = keep_listed(add_model_inputs(staged(model_view(near), "near-bets")), batch, ["id"])
+
+    earlier = ranged.where(~is_near & (time <= own_opening))
+    if totals is None:
+        return _count_in(_shares(earlier), features)
+    open_from = first_opening - first_opening % PERIOD_MS
+    closed = totals.where(F.col("period") < open_from).select("customer_id", *_TOTALS)
+    of_these_accounts = sieve(closed, placed, ["customer_id"], "customer_id", n_buckets)
+    return _count_in(_shares(earlier.where(time >= open_from)).unionByName(of_these_accounts), features)
+
+
+def period_totals(stored: DataFrame) -> DataFrame:
+    """Each account's number of usable bets, profit and stakes in each ``period`` of ``PERIOD_MS``."""
+    period = floor_ms(F.col("matched_date"), PERIOD_MS).alias("period")
+    return _add_up(_shares(usable_bets(stored).where(on_account_timeline()), period), "customer_id", "period")
+
+
+@dataclass(frozen=True)
+class TotalledHistory:
+    """A history, and a table that keeps the :func:`period_totals` of each of its pieces."""
+
+    history: History
+    totals: BatchTable
+
+    def features_of(self, batch: DataFrame, batch_id: str) -> DataFrame:
+        """:func:`new_bet_features` against the history before this batch. Each piece is summed once, when needed."""
+        pieces, summed = self.history.pieces_before(batch_id), set(self.totals.batches())
+        for name in pieces.keys() - summed:
+            self.totals.write(period_totals(self.totals.spark.read.parquet(pieces[name])), name)
+        return new_bet_features(self.history.before(batch_id), batch, self.totals.read(list(pieces)).drop(BATCH_ID))
+
+
+def _new_bet_keys(bets: DataFrame, batch: DataFrame, n_buckets: int) -> DataFrame:
+    keys = bets.select("id", "customer_id", "matched_date", "market_id", "market_start_time")
+    lowest, highest = batch.agg(F.min("id"), F.max("id")).first()
+    in_range = keys.where(F.col("id").between(lowest, highest) | F.col("id").isNull())
+    return staged(keep_listed(sieve(in_range, batch, ["id"], "id", n_buckets), batch, ["id"]), "new-bet-keys")
 
-def from_sifted_history(history: DataFrame, batch: DataFrame, n_buckets: int = N_BUCKETS) -> DataFrame:
-    """:func:`new_bet_features` by computing those of the bets near the new ones."""
-    near, earlier = _split_by_relevance(usable_bets(with_batch(history, batch)), batch, n_buckets)
-    features = add_model_inputs(staged(model_view(near), "near-bets"))
-    return _count_in(restate_lays(earlier), keep_listed(features, batch, ["id"]))
 
+def _shares(bets: DataFrame, *more: Column) -> DataFrame:
+    """What each bet adds to its account's totals."""
+    amounts = F.lit(1).cast("long"), F.col("virtual_profit"), F.col("stake")
+    return restate_lays(bets).select("customer_id", *more, *(value.alias(name) for name, value in zip(_TOTALS, amounts)))
 
-def _split_by_relevance(bets: DataFrame, batch: DataFrame, n_buckets: int) -> tuple[DataFrame, DataFrame]:
-    """The bets that may share a window with a new one, and the other, earlier bets of the same accounts."""
-    keys = bets.select("id", "customer_id", "matched_date", "market_id", "market_start_time")
-    new = staged(keep_listed(sieve(keys, batch, ["id"], "id", n_buckets), batch, ["id"]), "new-bet-keys")
 
-    time, start = F.col("matched_date"), F.coalesce("market_start_time", F.lit(_END_OF_TIME))
-    ranged = add_listed_range(bets, new.where(on_account_timeline()), ["customer_id"], time, "new_times", n_buckets)
-    ranged = add_listed_range(ranged, new, ["market_id"], start, "new_starts", n_buckets)
-    first_window_opens = F.col("new_times.lowest") - DAY_MS // 2
-    is_near = ((time > first_window_opens) | (start >= F.col("new_starts.lowest"))).eqNullSafe(True)
-    return ranged.where(is_near), ranged.where(~is_near & (time <= first_window_opens))
+def _add_up(shares: DataFrame, *keys: str) -> DataFrame:
+    return shares.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in _TOTALS))
 
 
 def _count_in(earlier: DataFrame, features: DataFrame) -> DataFrame:
     """Correct the running account features for the earlier bets that were left out of the windows."""
-    opening = earlier.groupBy("customer_id").agg(
-        F.count("*").alias("earlier_bets"),
-        F.sum("virtual_profit").alias("earlier_profit"),
-        F.sum("stake").alias("earlier_stakes"),
-    )
     profit = F.col("total_client_profit_before_bet") + F.zeroifnull("earlier_profit")
     stakes = F.col("total_client_stakes") + F.zeroifnull("earlier_stakes")
     corrected = {
@@ -75,4 +108,5 @@ def _count_in(earlier: DataFrame, features: DataFrame) -> DataFrame:
         "total_client_stakes": stakes,
         "total_client_roi_before_bet": F.try_divide(profit, stakes),
     }
+    opening = _add_up(earlier, "customer_id")
     return lookup(features, opening, ["customer_id"]).withColumns(corrected).select(*features.columns)

@@ -12,8 +12,9 @@ from stakewatch.functions.times import DAY_MS, floor_ms
 from stakewatch.operators.joins import keep_listed
 from stakewatch.operators.sieve import sieve
 from stakewatch.operators.windows import centred, sliding_sum
+from stakewatch.sources.keyed_tables import MERGE_ACTION, KeyedTable
+from stakewatch.sources.layouts import by_month
 from stakewatch.sources.scratch import staged
-from stakewatch.sources.stores import MERGE_ACTION, KeyedTable
 
 # Bets repeat, so a stored row is known by the batch that brought it and its number there.
 _ROW_KEY = ("added_in", "row_no")
@@ -24,7 +25,7 @@ class DayWindowTable:
     """One row per usable bet with ``daily_profit``, ``daily_stakes`` and ``daily_roi``."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, _ROW_KEY)
+        self.table = KeyedTable(spark, path, _ROW_KEY, by_month("matched_date"))
 
     def start(self, history: DataFrame, batch_id: str = "history") -> None:
         """Write the features of the history, unless that was done before."""
@@ -56,7 +57,8 @@ class DayWindowTable:
         days = F.explode(F.array(day - DAY_MS, day, day + DAY_MS)).alias("day")
         touched = added.where(on_account_timeline()).select("customer_id", days)
         key = ("customer_id", "day")
-        stored = self.table.read_some(lambda rows: sieve(rows.withColumn("day", day), touched, key, along="day"))
+        ends = touched.select(F.explode(F.array("day", F.col("day") + DAY_MS - 1)).alias("matched_date"))
+        stored = self.table.read_near(ends, lambda rows: sieve(rows.withColumn("day", day), touched, key, along="day"))
         return keep_listed(stored, touched, key).select(
             *_ROW_KEY,
             *_BET_COLUMNS,

@@ -26,14 +26,14 @@ def _selection_price() -> Column:
     return F.when(_in_selection(), F.col("back_price"))
 
 
-def bet_position() -> FeatureGroup:
+def bet_position(is_bet: Column | bool = True) -> FeatureGroup:
     """The selection's number of bets and its stakes, and how many of its bets came before this one."""
     selected = _in_selection()
     placed = selected & F.col("matched_date").isNotNull()
     return FeatureGroup(
         SELECTION,
         totals={
-            "selection_bets": overall(F.lit(1)),
+            "selection_bets": overall(F.lit(is_bet).cast("int")),
             "selection_stakes": overall(F.col("stake")),
             "selection_bets_so_far": running(placed.cast("int")),
         },

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from stakewatch import schemas
 from stakewatch.features.matrix import MODEL_INPUTS
 from stakewatch.models.training_sets import LABEL
-from stakewatch.models.trees import LEAF, add_prediction, require_features
+from stakewatch.models.trees import LEAF, MIN_PROB, add_prediction, require_features
 from stakewatch.session import shuffle_partitions
+from stakewatch.sources.copies import Copies
 from stakewatch.sources.scratch import new_folder, shared_folder
-from stakewatch.sources.tables import small_table, write_table
+from stakewatch.sources.tables import SUCCESS_MARKER, small_table, write_table
 
 # Stand-ins for a missing value that lie below and above every real one.
 _BELOW_ALL = -1e300
@@ -59,13 +60,21 @@ def _slot_values(slots: Sequence[Slot]) -> Column:
     return F.array(*(F.expr(f"coalesce(double(`{feature}`), {fill!r}D)") for feature, fill in slots))
 
 
+def _with_columns(booster: GBTClassificationModel) -> GBTClassificationModel:
+    return booster.setFeaturesCol("_vector").setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
+
+
+def _saved_copies(spark: SparkSession, path: str) -> Copies:
+    return Copies(spark, path, marker=f"card/{SUCCESS_MARKER}")
+
+
 @dataclass(frozen=True)
 class Classifier:
     """Fitted trees, the features that they read, and the probability from which a bet is flagged."""
 
     booster: GBTClassificationModel
     slots: Sequence[Slot]
-    min_prob: float = 0.5
+    min_prob: float = MIN_PROB
 
     @classmethod
     def fit(
@@ -99,7 +108,14 @@ class Classifier:
             minInstancesPerNode=_MIN_ROWS_PER_LEAF,
             seed=seed,
         ).fit(examples.select(array_to_vector(F.col("slots")).alias("_vector"), LABEL))
-        return cls(booster.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol(""), slots)
+        return cls(_with_columns(booster), slots)
+
+    def first(self, spark: SparkSession, n_trees: int) -> Classifier:
+        """The model as it was after this many trees had been added. It shares them, so its size does not matter."""
+        fitted = self.booster._java_obj
+        trees, weights = fitted.trees()[:n_trees], fitted.treeWeights()[:n_trees]
+        smaller = spark._jvm.org.apache.spark.ml.classification.GBTClassificationModel(fitted.uid(), trees, weights)
+        return replace(self, booster=_with_columns(GBTClassificationModel(smaller)))
 
     @property
     def features(self) -> tuple[str, ...]:
@@ -123,19 +139,18 @@ class Classifier:
         return small_table(spark, rows, "feature string, importance double, importance_rank int")
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Store the trees with their feature list and threshold, replacing any model at ``path``.
-
-        The feature list is written last, so an interrupted save cannot be loaded with that of an older model.
-        """
-        self.booster.write().overwrite().save(path)
+        """Store the trees with their feature list and threshold. Any model at ``path`` stays in use until then."""
+        folder = _saved_copies(spark, path).fresh()
+        self.booster.save(f"{folder}/trees")
         card = ([slot.feature for slot in self.slots], [slot.fill for slot in self.slots], self.min_prob)
-        write_table(small_table(spark, [card], _CARD_SCHEMA), f"{path}/card")
+        write_table(small_table(spark, [card], _CARD_SCHEMA), f"{folder}/card")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Classifier:
-        """Read a model that :meth:`save` stored."""
-        features, fills, min_prob = spark.read.schema(_CARD_SCHEMA).parquet(f"{path}/card").first()
-        return cls(GBTClassificationModel.load(path), list(map(Slot, features, fills)), min_prob)
+        """Read the model that :meth:`save` stored last."""
+        folder = _saved_copies(spark, path).current()
+        features, fills, min_prob = spark.read.schema(_CARD_SCHEMA).parquet(f"{folder}/card").first()
+        return cls(GBTClassificationModel.load(f"{folder}/trees"), list(map(Slot, features, fills)), min_prob)
 
     def nodes(self, spark: SparkSession) -> DataFrame:
         """The same model as a table of nodes, the form that daily scoring and explanation read."""

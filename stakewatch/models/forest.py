@@ -21,10 +21,6 @@ class Forest(NamedTuple):
     leaf_value: np.ndarray
     cover: np.ndarray
 
-    def first(self, n_trees: int) -> Forest:
-        """Only the first trees."""
-        return self._replace(roots=self.roots[:n_trees], depths=self.depths[:n_trees])
-
 
 def log_odds(forest: Forest, values: np.ndarray) -> np.ndarray:
     """Walk all bets down every tree and add up the leaves. ``values`` is features by bets, NaN for null."""

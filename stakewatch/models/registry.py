@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +11,7 @@ from stakewatch.models.classifier import Classifier
 from stakewatch.models.trees import ModelError, TreeModel
 from stakewatch.sources.scratch import staged
 from stakewatch.sources.stores import BatchTable
+from stakewatch.sources.tables import small_table
 
 
 @dataclass(frozen=True)
@@ -19,10 +20,14 @@ class ModelRegistry:
 
     versions: BatchTable
 
-    def current_path(self) -> str | None:
-        """The table of the model in use; None before the first is published."""
-        published = self.versions.batches()
-        return self.versions.folder(published[-1]) if published else None
+    def current(self) -> TreeModel | None:
+        """The model in use, with the threshold that it was published with; None before the first."""
+        if not (published := self.versions.batches()):
+            return None
+        model = TreeModel.load(self.versions.read(published[-1:]))
+        if published[-1] not in self._thresholds.batches():
+            return model
+        return replace(model, min_prob=self._thresholds.read(published[-1:]).first().min_prob)
 
     def publish(self, classifier: Classifier, rows: DataFrame, tolerance: float = 1e-6) -> DataFrame:
         """Make ``classifier`` the current model, provided that its stored form scores ``rows`` the same.
@@ -35,5 +40,11 @@ class ModelRegistry:
         compared = staged(both, "compared-scores")
         if n_apart := compared.where(~(F.abs(F.col("fitted_prob") - F.col("stored_prob")) <= tolerance)).count():
             raise ModelError(f"the stored model scores {n_apart} rows differently, so it is not published")
-        self.versions.write(nodes, self.versions.next_id("version"))
+        version = self.versions.next_id("version")
+        self._thresholds.write(small_table(rows.sparkSession, [(classifier.min_prob,)], "min_prob double"), version)
+        self.versions.write(nodes, version)
         return compared
+
+    @property
+    def _thresholds(self) -> BatchTable:
+        return BatchTable(self.versions.spark, f"{self.versions.path}/thresholds")

@@ -7,7 +7,7 @@ exceed the size of a JVM method and take seconds to plan; a tuned model has some
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -25,6 +25,9 @@ cloudpickle.register_pickle_by_value(forest)
 
 LEAF = "leaf"
 
+# The probability from which a bet is flagged, unless a model was given a threshold of its own.
+MIN_PROB = 0.5
+
 # A node takes about 50 bytes, so a broadcast model stays under 1 GB.
 MAX_NODES = 20_000_000
 
@@ -51,7 +54,7 @@ class TreeModel:
 
     features: tuple[str, ...]
     arrays: Broadcast
-    n_trees: int
+    min_prob: float = MIN_PROB
 
     @classmethod
     def load(cls, nodes: DataFrame, max_nodes: int = MAX_NODES) -> TreeModel:
@@ -62,20 +65,16 @@ class TreeModel:
             raise ModelError(f"the model has more than {max_nodes} nodes")
         features = tuple(sorted(set(table.feature) - {LEAF}))
         trees = _as_forest(table.sort_values(["tree_id", "node_id"]), features)
-        return cls(features, nodes.sparkSession.sparkContext.broadcast(tuple(trees)), len(trees.roots))
-
-    def first(self, n_trees: int) -> TreeModel:
-        """The model as it was after this many trees had been added."""
-        return replace(self, n_trees=min(n_trees, self.n_trees))
+        return cls(features, nodes.sparkSession.sparkContext.broadcast(tuple(trees)))
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``log_odds``, ``prob_0``, ``prob_1`` and ``predicted_labels``. Null features drop no row."""
-        arrays, n_trees = self.arrays, self.n_trees
+        arrays = self.arrays
 
         @F.arrow_udf("double")
         def walk(*columns: pa.Array) -> pa.Array:
             values = np.array([column.to_numpy(zero_copy_only=False) for column in columns])
-            return pa.array(log_odds(Forest(*arrays.value).first(n_trees), values))
+            return pa.array(log_odds(Forest(*arrays.value), values))
 
         # Without the mark, Spark would walk the trees a second time for any filter on the score.
         scored = rows.withColumn("log_odds", walk.asNondeterministic()(*self._inputs(rows)))
@@ -83,13 +82,13 @@ class TreeModel:
 
     def explain(self, rows: DataFrame, features: Sequence[str]) -> DataFrame:
         """Add ``base_value`` and a column ``shap_<name>`` per feature; together they make the log-odds."""
-        arrays, n_trees = self.arrays, self.n_trees
+        arrays = self.arrays
         fields = ["base_value", *(f"shap_{name}" for name in self.features)]
 
         @F.arrow_udf(", ".join(f"`{field}` double" for field in fields))
         def attribute(*columns: pa.Array) -> pa.Array:
             values = np.array([column.to_numpy(zero_copy_only=False) for column in columns])
-            base_value, credit = shapley_values(Forest(*arrays.value).first(n_trees), values)
+            base_value, credit = shapley_values(Forest(*arrays.value), values)
             return pa.StructArray.from_arrays([np.full(values.shape[1], base_value), *credit][: len(fields)], fields)
 
         unused = {f"shap_{name}": F.lit(0.0) for name in features if name not in self.features}

@@ -17,7 +17,6 @@ from stakewatch.features.matrix import MODEL_INPUTS
 from stakewatch.models.classifier import Classifier, Settings
 from stakewatch.models.metrics import confusion_counts
 from stakewatch.models.training_sets import LABEL, ROW_IDENTITY
-from stakewatch.models.trees import TreeModel
 from stakewatch.operators.sampling import stratified_folds
 from stakewatch.session import side_by_side
 from stakewatch.sources.scratch import staged
@@ -111,15 +110,9 @@ def cross_validate(
     return [Trial(settings, [results[settings, fold_no] for fold_no in range(n_folds)]) for settings in candidates]
 
 
-def _fit_family(
-    rows: DataFrame, features: Sequence[str], family: Sequence[Settings]
-) -> dict[Settings, Classifier | TreeModel]:
-    *smaller, largest = sorted(family)
-    classifier = Classifier.fit(rows, features, largest)
-    if not smaller:
-        return {largest: classifier}
-    trees = TreeModel.load(classifier.nodes(rows.sparkSession))
-    return {largest: classifier} | {settings: trees.first(settings.n_trees) for settings in smaller}
+def _fit_family(rows: DataFrame, features: Sequence[str], family: Sequence[Settings]) -> dict[Settings, Classifier]:
+    largest = Classifier.fit(rows, features, max(family))
+    return {settings: largest.first(rows.sparkSession, settings.n_trees) for settings in family}
 
 
 @dataclass(frozen=True)

@@ -6,12 +6,18 @@ Nodes with very many edges are only ever aggregated or looked up, never gathered
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stakewatch.operators.joins import drop_listed, lookup
+from stakewatch.operators.joins import drop_listed, keep_listed, lookup
 from stakewatch.sources.scratch import staged
 
+# The routes of this many passes are merged into one table, which keeps the plans short.
+_MAX_ROUTE_TABLES = 16
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Each edge (source, target) together with its reverse."""
@@ -60,19 +66,29 @@ def nearest_sinks(edges: DataFrame) -> DataFrame:
     """Give (node, hops, sink) for the ends of the directed ``edges`` (source, target).
 
     A sink has no edge out of it. ``sink`` is the least of those reached in the fewest hops; both
-    columns are null where none can be reached. Routes spread back from the sinks until none improves.
-    Each pass also lets the edges jump over nodes that leave no choice, which halves every plain chain,
-    whether it runs one way or both.
+    columns are null where none can be reached. Routes spread back from the sinks. A pass joins only the routes
+    that the last one improved, and writes only those that it improves itself.
     """
     steps = staged(edges.select("source", "target").distinct().withColumn("length", F.lit(1).cast("long")), "steps")
-    longest_route = steps.count()
     nodes = steps.select(F.explode(F.array("source", "target")).alias("node")).distinct()
     sinks = drop_listed(nodes, steps.select(F.col("source").alias("node")), ["node"])
-    routes = staged(sinks.selectExpr("node", "struct(0L AS hops, node AS sink) AS route", "true AS improved"), "routes")
-    while not routes.where("improved").isEmpty():
+    found = [staged(sinks.selectExpr("node", "struct(0L AS hops, node AS sink) AS route"), "routes")]
+    steps = _shortened(steps)
+    while not found[-1].isEmpty():
+        improved = staged(_improved_routes(found[-1], steps, found), "routes")
+        found = [*found, improved] if len(found) < _MAX_ROUTE_TABLES else [staged(_best(found), "routes"), improved]
+    return lookup(nodes, _best(found), ["node"]).select("node", "route.hops", "route.sink")
+
+
+def _shortened(steps: DataFrame) -> DataFrame:
+    """Let the steps jump over nodes that leave no choice. A pass halves every plain chain, one-way or two-way."""
+    extent = steps.agg(F.count("*"), F.sum("length")).first()
+    longest_route = extent[0]
+    for _ in range(longest_route.bit_length()):
         steps = staged(_skip_forced_nodes(steps).where(F.col("length") <= longest_route), "steps")
-        routes = staged(_extend_routes(routes, steps), "routes")
-    return lookup(nodes, routes, ["node"]).select("node", "route.hops", "route.sink")
+        if extent == (extent := steps.agg(F.count("*"), F.sum("length")).first()):
+            break
+    return steps
 
 
 def _skip_forced_nodes(steps: DataFrame) -> DataFrame:
@@ -89,11 +105,14 @@ def _skip_forced_nodes(steps: DataFrame) -> DataFrame:
     return prolonged.where("source <> target").groupBy("source", "target").agg(F.min("length").alias("length"))
 
 
-def _extend_routes(routes: DataFrame, steps: DataFrame) -> DataFrame:
-    """Offer each node the routes of its targets, and keep its best."""
-    ahead = routes.select(F.col("node").alias("target"), "route")
-    offers = lookup(steps, ahead, ["target"], "inner").selectExpr(
-        "source AS node", "struct(route.hops + length AS hops, route.sink) AS route", "true AS improved"
-    )
-    choices = routes.withColumn("improved", F.lit(False)).unionByName(offers)
-    return choices.groupBy("node").agg(F.min(F.struct("route", "improved")).alias("best")).select("node", "best.*")
+def _best(routes: Sequence[DataFrame], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    every = reduce(lambda rows, more: rows.union(more), routes)
+    return narrow(every).groupBy("node").agg(F.min("route").alias("route"))
+
+
+def _improved_routes(frontier: DataFrame, steps: DataFrame, found: Sequence[DataFrame]) -> DataFrame:
+    """Offer the frontier's routes to the nodes that step on it, and keep those that beat all found so far."""
+    ahead = lookup(steps, frontier.withColumnRenamed("node", "target"), ["target"], "inner")
+    offers = _best([ahead.selectExpr("source AS node", "struct(route.hops + length AS hops, route.sink) AS route")])
+    known = _best(found, lambda routes: keep_listed(routes, offers, ["node"])).withColumnRenamed("route", "known")
+    return lookup(offers, known, ["node"]).where("known IS NULL OR route < known").drop("known")

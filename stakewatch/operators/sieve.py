@@ -12,6 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stakewatch.operators.joins import flag_listed
+from stakewatch.sources.scratch import staged
+
 # A bucket is three numbers, so a full summary takes about 100 MB.
 N_BUCKETS = 1 << 21
 
@@ -38,7 +41,18 @@ def sieve(
 
     ``along`` is a numeric part of the key, at best one that grows with time.
     """
+    return _mark_possible(rows, listing, keys, along, n_buckets).where("_possible").drop("_possible")
+
+
+def flag_listed_in_place(rows: DataFrame, listing: DataFrame, keys: Sequence[str], along: str, flag: str) -> DataFrame:
+    """Like ``flag_listed``, but only the rows that pass the sieve are shuffled; they are joined once and stored."""
+    marked = _mark_possible(rows, listing, keys, along, N_BUCKETS)
+    possible = staged(flag_listed(marked.where("_possible").drop("_possible"), listing, keys, flag), "possible-rows")
+    return marked.where("NOT _possible").withColumnRenamed("_possible", flag).unionByName(possible)
+
+
+def _mark_possible(rows: DataFrame, listing: DataFrame, keys: Sequence[str], along: str, n_buckets: int) -> DataFrame:
     value = F.col(along)
     ranged = add_listed_range(rows, listing, keys, value, "_listed", n_buckets)
-    in_range = value.isNull() | value.between(F.col("_listed.lowest"), F.col("_listed.highest"))
-    return ranged.where(F.col("_listed").isNotNull() & in_range).drop("_listed")
+    in_range = value.isNull() | value.between(F.col("_listed.lowest"), F.col("_listed.highest")).eqNullSafe(True)
+    return ranged.withColumn("_possible", F.col("_listed").isNotNull() & in_range).drop("_listed")

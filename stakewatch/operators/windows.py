@@ -26,7 +26,6 @@ from stakewatch.sources.scratch import staged
 _SHARD = "_shard"
 _OWN_SHARD = "_own_shard"
 _ROW_ID = "_row_id"
-_TIE_HASH = "_tie_hash"
 
 # Sliding sums split each value into multiples of these units and a rest. Each band spans 30 bits,
 # which leaves a double room to add millions of them without any loss.
@@ -151,7 +150,7 @@ class KeyedWindow:
     """Named totals over the rows that share ``keys``; without keys, over the whole table.
 
     Rows are taken in ascending ``order``, nulls first. Its first column is the time of sliding totals.
-    ``ties`` orders rows further, and is not read while looking for large keys.
+    ``ties`` orders rows further; looking for large keys reads it only where tied rows have to be cut apart.
     """
 
     keys: Sequence[str]
@@ -194,16 +193,19 @@ def add_totals(rows: DataFrame, *windows: KeyedWindow) -> DataFrame:
     all_cuts = find_cuts(rows, [window.positions.values() for window in windows], min_rows)
     result = rows.withColumn(_ROW_ID, F.monotonically_increasing_id())
     if any(cuts and cuts.has_oversized_tie for cuts in all_cuts):
-        # Cutting between copies of a row takes a number that stays the same on every read. The ties come
-        # before it as one hash, which is as repeatable as they are and far cheaper to search by.
-        ties = dict.fromkeys(name for window in windows for name in window.ties)
-        rows = result = staged(result.withColumn(_TIE_HASH, F.xxhash64(F.lit(0), *ties)), "numbered-rows")
-        windows = [replace(window, order=(*window.order, _TIE_HASH, _ROW_ID), ties=()) for window in windows]
+        # The order stays the same, but the cuts now see all of it. Cutting between copies of a row takes a
+        # number that is the same on every read.
+        rows = result = staged(result, "numbered-rows")
+        windows = [replace(window, order=_full_order(window), ties=()) for window in windows]
         all_cuts = find_cuts(rows, [window.positions.values() for window in windows], min_rows)
 
     for window, cuts in zip(windows, all_cuts):
         result = _add_sharded(result, rows, window, cuts) if cuts else _add_unsharded(result, window)
-    return result.drop(_TIE_HASH, _ROW_ID)
+    return result.drop(_ROW_ID)
+
+
+def _full_order(window: KeyedWindow) -> list[str]:
+    return list(dict.fromkeys((*window.order, *window.ties, _ROW_ID)))
 
 
 def _add_unsharded(rows: DataFrame, window: KeyedWindow) -> DataFrame:
@@ -242,7 +244,7 @@ def _results(window: KeyedWindow, folded: Callable[[_Term], Column]) -> list[Col
 
 def _fold_groups(rows: DataFrame, window: KeyedWindow, group: Sequence[str], is_own: Column) -> DataFrame:
     """Fold every term within ``group``. Rows that are not ``is_own`` only count for sliding totals."""
-    order = list(dict.fromkeys((*window.order, *window.ties, _ROW_ID)))
+    order = _full_order(window)
     by_time = Window.partitionBy(*group).orderBy(order[0])
     by_row = Window.partitionBy(*group).orderBy(*order)
 

@@ -1,29 +1,30 @@
 """The daily job: land a day's bets, score them, report the suspicious ones, then add them to the history.
 
-Every step replaces its own output for the date, and a date only sees the batches of earlier dates, so
-the job can be run again, or resumed after a stop at any point, with the same result.
+A step's earlier output for the date stays in use until its replacement is complete, and a date only sees the
+batches of earlier dates, so the job can be run again, or resumed after a stop at any point, with the same result.
 """
 
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import date, timedelta
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stakewatch import schemas
 from stakewatch.analysis import alerts
-from stakewatch.features.matrix import write_feature_tables
-from stakewatch.features.new_bets import new_bet_features
+from stakewatch.features.matrix import MODEL_INPUTS, write_feature_tables
+from stakewatch.features.new_bets import TotalledHistory
 from stakewatch.features.prepare import prepare_batch
-from stakewatch.models.trees import TreeModel
-from stakewatch.sources.csv_reports import read_csv
+from stakewatch.plans.deployment import Deployment, Locations
+from stakewatch.sources.copies import Copies
+from stakewatch.sources.csv_reports import read_csv, read_csv_partitions
 from stakewatch.sources.responses import ORIGIN, land_responses
+from stakewatch.sources.scratch import staged
 from stakewatch.sources.slices import SLICE_COLUMNS, Slices, extract_bets
 from stakewatch.sources.stores import BATCH_ID, BatchTable, History
-from stakewatch.sources.tables import InputTables, is_complete, read_table, write_table
+from stakewatch.sources.tables import read_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -37,7 +38,7 @@ class ResponseSource:
     def land(self, spark: SparkSession, day: date, folder: str) -> DataFrame:
         """Store the day's bets and rejected responses in ``folder``, and return the bets."""
         responses = read_table(spark, self.path.replace("{date}", day.isoformat()), schemas.RESPONSES)
-        return land_responses(responses, f"{folder}/bets", f"{folder}/rejected").drop(*ORIGIN)
+        return land_responses(responses, f"{folder}/responses").bets.drop(*ORIGIN)
 
 
 @dataclass(frozen=True)
@@ -52,19 +53,20 @@ class TableSource:
         return write_table(bets, f"{folder}/bets").drop(*SLICE_COLUMNS)
 
 
-class Locations(NamedTuple):
-    """The tables that the job only reads, and the folder under which it keeps all that it writes."""
+def features_of_day(deployment: Deployment, day: date) -> DataFrame:
+    """The model inputs of the bets that are scored for a date whose batch has been prepared."""
+    prepared, batch_id = deployment.table("prepared"), day.isoformat()
+    if batch_id not in prepared.batches():
+        raise ValueError(f"the daily job has not prepared {batch_id}")
+    history = TotalledHistory(deployment.history, deployment.table("account_totals"))
+    return history.features_of(prepared.read([batch_id]).drop(BATCH_ID), batch_id)
 
-    accounts: str
-    rates: str
-    history: str
-    model: str
-    output: str
 
-    @classmethod
-    def of(cls, tables: InputTables, output: str) -> Locations:
-        """The locations for a folder that holds all input tables."""
-        return cls(*map(tables.path, ("bettor_accounts", "currency_rates", "bet_history", "model_nodes")), output)
+def explain_day(deployment: Deployment, day: date, rule: alerts.AlertRule = alerts.TRADER_RULE) -> DataFrame:
+    """Those bets with their scores under the model in use, whether they are ``flagged``, and each input's share."""
+    model = deployment.model()
+    scored = model.score(features_of_day(deployment, day)).withColumn("flagged", rule.flags(model))
+    return model.explain(scored, MODEL_INPUTS)
 
 
 @dataclass(frozen=True)
@@ -72,7 +74,8 @@ class DailyJob:
     """The daily job for one source of bets and one set of locations.
 
     Rewriting the history's feature table is by far its largest step. The report does not need it, so
-    ``write_features`` can be turned off where nothing else reads that table.
+    ``write_features`` can be turned off where the monthly job does not train from that table. With an
+    ``analyst_rule`` the job also writes the analyst's report, which shows five more features.
     """
 
     spark: SparkSession
@@ -80,6 +83,7 @@ class DailyJob:
     locations: Locations
     rule: alerts.AlertRule = alerts.TRADER_RULE
     write_features: bool = True
+    analyst_rule: alerts.AlertRule | None = None
 
     def run(self, day: date) -> DataFrame:
         """Do all of one date's work, and return its report."""
@@ -91,31 +95,34 @@ class DailyJob:
         """Work off the unfinished dates of a range in order, keeping any report that was already written."""
         if first < last and isinstance(self.source, ResponseSource) and "{date}" not in self.source.path:
             raise ValueError("to serve several days, the path of the responses must hold {date}")
-        self._restore_history()
         finished = self._table("finished").batches()
         for day in (first + timedelta(days=n) for n in range((last - first).days + 1)):
-            if day.isoformat() in finished:
-                continue
             if not self._is_reported(day):
-                # Each day replaces the feature tables, so only the last day's are worth writing.
-                replace(self, write_features=self.write_features and day == last).report(day)
-            self.close(day)
-
-    def report(self, day: date) -> DataFrame:
-        """Land, prepare and score a date's bets, and write its report. They do not join the history yet."""
-        spark, locations, batch_id = self.spark, self.locations, day.isoformat()
-        model = TreeModel.load(read_table(spark, locations.model, schemas.MODEL_NODES))
-        landed = self.source.land(spark, day, f"{locations.output}/landing/{batch_id}")
+                self.run(day)
+            elif day.isoformat() not in finished:
+                self.close(day)
+
+    def prepare(self, day: date) -> DataFrame:
+        """Land and enrich a date's bets, and return them as stored."""
+        spark, locations = self.spark, self.locations
+        landed = self.source.land(spark, day, f"{locations.output}/landing/{day.isoformat()}")
         accounts = read_table(spark, locations.accounts, schemas.ACCOUNTS)
         rates = read_table(spark, locations.rates, schemas.CURRENCY_RATES)
-        batch = self._table("prepared").write(prepare_batch(landed, accounts, rates), batch_id)
+        return self._table("prepared").write(prepare_batch(landed, accounts, rates), day.isoformat())
 
-        self._restore_history()
-        history = self.history.before(batch_id)
+    def report(self, day: date) -> DataFrame:
+        """Prepare and score a date's bets, and write its report. They do not join the history yet."""
+        deployment = self.deployment
+        model, batch = deployment.model(), self.prepare(day)
         if self.write_features:
-            new_bets = write_feature_tables(history, batch, f"{locations.output}/features").where("is_new")
+            history = self.history.before(day.isoformat())
+            new_bets = write_feature_tables(history, batch, deployment.features_path).where("is_new")
         else:
-            new_bets = new_bet_features(history, batch)
+            new_bets = staged(features_of_day(deployment, day), "new-bets")
+        if self.analyst_rule:
+            flagged = alerts.flagged_bets(new_bets, model, self.analyst_rule)
+            extended = alerts.report_columns(flagged, *alerts.ANALYST_SCHEMA)
+            alerts.write_alert_report(extended, self._report_path(day, "analyst_alerts"))
         return alerts.write_alert_report(alerts.find_alerts(new_bets, model, self.rule), self._report_path(day))
 
     def close(self, day: date) -> None:
@@ -123,38 +130,39 @@ class DailyJob:
         batch_id = day.isoformat()
         if not self._is_reported(day):
             raise ValueError(f"{batch_id} has no complete report, so its bets may not join the history yet")
-        self._append(batch_id)
+        self.history.appended.write(self._table("prepared").read([batch_id]).drop(BATCH_ID), batch_id)
         report = read_csv(self.spark, self._report_path(day), alerts.REPORT_COLUMNS)
         summary = self._table("finished").write(alerts.count_flagged_accounts(report), batch_id)
         log.info("%s: %d accounts flagged", batch_id, summary.first().flagged_accounts)
 
+    @property
+    def deployment(self) -> Deployment:
+        """The model and the history that the job works with."""
+        return Deployment(self.spark, self.locations)
+
     @property
     def history(self) -> History:
         """The given history together with the batches that this job has appended."""
-        return History(self.locations.history, self._table("history"))
+        return self.deployment.history
 
     def reports(self) -> DataFrame:
         """The rows of all stored reports, each with its ``batch_date``."""
-        return read_csv(self.spark, f"{self.locations.output}/alerts", f"{alerts.REPORT_COLUMNS}, batch_date date")
+        columns = f"{alerts.REPORT_COLUMNS}, batch_date date"
+        return read_csv_partitions(self.spark, f"{self.locations.output}/alerts", columns)
+
+    def analyst_report(self, day: date) -> DataFrame:
+        """The analyst's report of a date."""
+        return read_csv(self.spark, self._report_path(day, "analyst_alerts"), alerts.ANALYST_REPORT_COLUMNS)
 
     def finished_days(self) -> DataFrame:
         """One row per finished ``batch_date``, with its number of ``flagged_accounts``."""
         return self._table("finished").read().selectExpr(f"date({BATCH_ID}) AS batch_date", "flagged_accounts")
 
-    def _append(self, batch_id: str) -> None:
-        self.history.appended.write(self._table("prepared").read([batch_id]).drop(BATCH_ID), batch_id)
-
-    def _restore_history(self) -> None:
-        """Append again any finished date whose repeated run died while it replaced its batch."""
-        for batch_id in set(self._table("finished").batches()) - set(self.history.appended.batches()):
-            self._append(batch_id)
-
     def _table(self, name: str) -> BatchTable:
-        return BatchTable(self.spark, f"{self.locations.output}/{name}")
+        return self.deployment.table(name)
 
-    def _report_path(self, day: date) -> str:
-        return f"{self.locations.output}/alerts/batch_date={day.isoformat()}"
+    def _report_path(self, day: date, name: str = "alerts") -> str:
+        return f"{self.locations.output}/{name}/batch_date={day.isoformat()}"
 
     def _is_reported(self, day: date) -> bool:
-        outputs = self._table("prepared").folder(day.isoformat()), self._report_path(day)
-        return all(is_complete(self.spark, output) for output in outputs)
+        return day.isoformat() in self._table("prepared").batches() and Copies(self.spark, self._report_path(day)).exists()

@@ -7,17 +7,19 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakewatch.features.matrix import model_features
+from stakewatch.features.matrix import MODEL_INPUTS, model_features
 from stakewatch.models.classifier import Classifier, Settings
+from stakewatch.models.experiments import compare_scores
 from stakewatch.models.metrics import class_report, confusion_counts, threshold_for_recall
 from stakewatch.models.registry import ModelRegistry
 from stakewatch.models.training_sets import LABEL, ROW_IDENTITY, SetDesign, labelled_winners
+from stakewatch.models.trees import TreeModel, require_features
 from stakewatch.models.tuning import GRIDS, Grid, Search, cross_validate, grid_search
 from stakewatch.operators.sampling import holdout_split
 from stakewatch.session import side_by_side
 from stakewatch.sources.csv_reports import write_csv
 from stakewatch.sources.scratch import staged
-from stakewatch.sources.tables import write_table
+from stakewatch.sources.tables import is_complete, write_table
 
 IN_TRAIN = "split_name = 'train'"
 IN_TEST = "split_name = 'test'"
@@ -28,6 +30,16 @@ def stage_winners(history: DataFrame, fraud_ids: DataFrame) -> DataFrame:
     return staged(labelled_winners(model_features(history), fraud_ids), "winners")
 
 
+def stored_winners(features_path: str, fraud_ids: DataFrame) -> DataFrame:
+    """The same from the history's feature table as the daily job stored it; no feature is computed again."""
+    spark = fraud_ids.sparkSession
+    if not is_complete(spark, features_path):
+        raise FileNotFoundError(f"the daily job has not finished writing {features_path}")
+    features = spark.read.parquet(features_path).where(~F.col("is_new").cast("boolean"))
+    require_features(features, MODEL_INPUTS)
+    return staged(labelled_winners(features, fraud_ids), "winners")
+
+
 def split_for_testing(training: DataFrame) -> DataFrame:
     """The training set with a fifth of its rows held out, marked by ``split_name``."""
     return staged(holdout_split(training, ROW_IDENTITY), "split")
@@ -35,7 +47,10 @@ def split_for_testing(training: DataFrame) -> DataFrame:
 
 def fit_for_recall(split: DataFrame, recall: float = 0.9, settings: Settings = Settings()) -> Classifier:
     """Fit on the train rows, and set the threshold so that it catches this share of the test rows' fraud."""
-    classifier = Classifier.fit(split.where(IN_TRAIN), settings=settings)
+    return _with_threshold(Classifier.fit(split.where(IN_TRAIN), settings=settings), split, recall)
+
+
+def _with_threshold(classifier: Classifier, split: DataFrame, recall: float) -> Classifier:
     return replace(classifier, min_prob=threshold_for_recall(classifier.score(split.where(IN_TEST)), recall))
 
 
@@ -48,14 +63,17 @@ class MonthlyJob:
 
     def run(
         self,
-        history: DataFrame,
-        fraud_ids: DataFrame,
+        winners: DataFrame,
         design: SetDesign = SetDesign(),
         grid: Grid = GRIDS["production"],
         baseline_settings: Settings = Settings(),
+        recall: float | None = None,
     ) -> DataFrame:
-        """Do the whole job, and return the confusion counts of each model on each set."""
-        training, validation = self.write_sets(history, fraud_ids, design)
+        """Do the whole job on stored ``winners``, and return the confusion counts of each model on each set.
+
+        With ``recall``, the model is saved with the threshold that catches this share of the test rows' fraud.
+        """
+        training, validation = self.write_sets(winners, design)
         if training.isEmpty():
             raise ValueError(f"no usable winning bet was matched before {design.cutoff}, so the saved model stays")
         split = split_for_testing(training)
@@ -65,9 +83,10 @@ class MonthlyJob:
         baseline, tuned, (stability,) = side_by_side(
             self.spark,
             lambda: Classifier.fit(train, settings=baseline_settings),
-            lambda: self.fit_and_save(train, best),
+            lambda: Classifier.fit(train, settings=best),
             lambda: cross_validate(validation, [best]),
         )
+        (_with_threshold(tuned, split, recall) if recall else tuned).save(self.spark, self.model_path)
         self.report("importances", baseline.importances(self.spark))
         self.report("validation_folds", stability.table(self.spark))
 
@@ -79,9 +98,8 @@ class MonthlyJob:
         scored = judged("baseline", baseline, split).unionByName(judged("tuned", tuned, every_set))
         return self.report_quality(scored, "model_name", "set_name")
 
-    def write_sets(self, history: DataFrame, fraud_ids: DataFrame, design: SetDesign) -> tuple[DataFrame, DataFrame]:
+    def write_sets(self, winners: DataFrame, design: SetDesign) -> tuple[DataFrame, DataFrame]:
         """Write the training and the validation set, and return both as read back."""
-        winners = stage_winners(history, fraud_ids)
         training = write_table(design.training_set(winners), f"{self.output}/training_set")
         return training, write_table(design.validation_set(winners), f"{self.output}/validation_set")
 
@@ -97,10 +115,20 @@ class MonthlyJob:
         classifier.save(self.spark, self.model_path)
         return classifier
 
-    def publish(self, registry: ModelRegistry) -> None:
-        """Hand the saved model to daily scoring, once its stored form scores the validation set the same."""
+    def publish(self, registry: ModelRegistry, rival: TreeModel | None = None) -> bool:
+        """Hand the saved model to daily scoring, once its stored form scores the validation set the same.
+
+        If ``rival`` has the higher average precision on that set, nothing is published and False is returned.
+        """
         validation = self.spark.read.parquet(f"{self.output}/validation_set")
-        registry.publish(Classifier.load(self.spark, self.model_path), validation)
+        model = Classifier.load(self.spark, self.model_path)
+        if rival:
+            compared = compare_scores({"retrained": model.score(validation), "deployed": rival.score(validation)})
+            merit = dict(self.report("challenge", compared).select("name", F.zeroifnull("average_precision")).collect())
+            if merit.get("retrained", 0) < merit.get("deployed", 0):
+                return False
+        registry.publish(model, validation)
+        return True
 
     @property
     def model_path(self) -> str:

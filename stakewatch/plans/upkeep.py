@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from stakewatch.features.bets import clean_bets
 from stakewatch.features.selections import selection_totals
 from stakewatch.schemas import SELECTION_KEY
-from stakewatch.sources.stores import IS_STORED, BatchTable, KeyedTable, combine, greatest_row
+from stakewatch.sources.keyed_tables import IS_STORED, KeyedTable, combine, greatest_row
+from stakewatch.sources.layouts import BY_BET, by_month
+from stakewatch.sources.stores import BatchTable
 
 
 class SelectionTotals:
     """The number of bets and the stakes of every selection."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, SELECTION_KEY)
+        self.table = KeyedTable(spark, path, SELECTION_KEY, by_month("market_start_time"))
 
     def add(self, bets: DataFrame, batch_id: str) -> None:
         """Count in a history or a prepared batch."""
@@ -27,7 +29,7 @@ class CurrentBets:
     """The history with one row per bet: its latest update. A stored row only yields to a later one."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, path, ["id"])
+        self.table = KeyedTable(spark, path, ["id"], BY_BET)
 
     def upsert(self, bets: DataFrame, batch_id: str) -> None:
         """Merge in a history or a prepared batch."""
@@ -39,7 +41,7 @@ class FraudLabels:
     """Every bet id that was ever confirmed as fraud, and which of the two lists named it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.table = KeyedTable(spark, f"{path}/ids", ["id"])
+        self.table = KeyedTable(spark, f"{path}/ids", ["id"], BY_BET)
         self.quarantine = BatchTable(spark, f"{path}/rejected_lines")
 
     def add_ids(self, fraud_ids: DataFrame, batch_id: str) -> None:

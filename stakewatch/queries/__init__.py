@@ -1,5 +1,7 @@
 """Ready-made queries. Each takes a session and a folder of input tables and returns a DataFrame.
 
 A query that stores tables writes them inside ``output``, or else to a new folder under
-``spark.checkpoint.dir``. The modules ending in ``_sql`` state the same results in DuckDB SQL for the tests.
+``spark.checkpoint.dir``. One that scores with the model in use takes ``deployed``, the output folder of the
+scheduled jobs; without it the given model and history count. The modules ending in ``_sql`` state the same
+results in DuckDB SQL for the tests.
 """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stakewatch.analysis.activity import betting_pace, estimate_active_accounts
-from stakewatch.analysis.collusion import find_rings, opposing_pairs, self_matches, trace_funds
+from stakewatch.analysis.collusion import find_rings, opposing_pairs, passed_amounts, self_matches, trace_funds
 from stakewatch.analysis.confirmations import bets_of_confirmed_accounts
 from stakewatch.sources.tables import InputTables
 
@@ -45,3 +45,8 @@ def fund_passing_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 def fund_flow_tracing(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each account of such a pair, the nearest account that finally collects the passed funds."""
     return trace_funds(opposing_pairs(InputTables(spark, data_dir).history))
+
+
+def passed_fund_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The money that moved within each such pair, in both directions, and within its ring."""
+    return passed_amounts(InputTables(spark, data_dir).history)

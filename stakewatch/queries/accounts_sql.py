@@ -95,3 +95,23 @@ routes(customer_id, hops, collector_id) USING KEY (customer_id) AS (
 SELECT * FROM (SELECT winner_id AS customer_id FROM steps UNION SELECT loser_id FROM steps)
 LEFT JOIN routes USING (customer_id)
 """
+
+_LAST_UPDATES = "(FROM bet_history QUALIFY last_update_time = max(last_update_time) OVER (PARTITION BY id))"
+
+PASSED_FUND_AMOUNTS = f"""
+WITH bets AS (
+    SELECT *, greatest(if(state = 4, virtual_profit, -virtual_profit), 0) AS amount,
+           sum(amount) OVER (PARTITION BY match_no, state, side) AS total
+    FROM (SELECT DISTINCT match_no, id, customer_id, state, side, virtual_profit FROM {matched_bets(_LAST_UPDATES)})
+), passed AS (
+    SELECT w.customer_id AS winner_id, l.customer_id AS loser_id,
+           sum(w.amount * l.amount / nullif(greatest(w.total, l.total), 0)) AS amount
+    FROM bets w JOIN bets l USING (match_no) WHERE w.state = 4 AND l.state = 5 AND w.side <> l.side GROUP BY ALL
+)
+SELECT p.winner_id, p.loser_id, coalesce(onward.amount, 0) AS passed_amount, coalesce(back.amount, 0) AS reverse_amount,
+       ring_id, sum(passed_amount) OVER (PARTITION BY ring_id) AS ring_amount
+FROM ({OPPOSING_ACCOUNT_PAIRS}) p
+JOIN ({FUND_PASSING_RINGS}) ON customer_id = p.winner_id
+LEFT JOIN passed onward ON onward.winner_id = p.winner_id AND onward.loser_id = p.loser_id
+LEFT JOIN passed back ON back.winner_id = p.loser_id AND back.loser_id = p.winner_id
+"""

@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stakewatch.analysis import alerts, explanations
 from stakewatch.features.bets import clean_bets
-from stakewatch.features.matrix import MODEL_INPUTS
+from stakewatch.features.matrix import MODEL_INPUTS, model_features, with_batch
 from stakewatch.features.new_bets import new_bet_features
 from stakewatch.models.trees import TreeModel
-from stakewatch.plans.daily import DailyJob, Locations, ResponseSource, TableSource
-from stakewatch.queries.common import FIRST_NEW_DAY, LAST_NEW_DAY, stored_batch
+from stakewatch.operators.joins import drop_listed
+from stakewatch.plans.daily import DailyJob, ResponseSource, TableSource
+from stakewatch.queries.common import FIRST_NEW_DAY, LAST_NEW_DAY, in_use, stored_batch
 from stakewatch.sources.scratch import new_folder
 from stakewatch.sources.tables import InputTables
 
 
-def _new_bets_and_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, TreeModel]:
+def _new_bets_and_model(spark: SparkSession, data_dir: str, deployed: str | None) -> tuple[DataFrame, TreeModel]:
     tables = InputTables(spark, data_dir)
-    return new_bet_features(tables.history, stored_batch(tables)), TreeModel.load(tables.model_nodes)
+    return new_bet_features(tables.history, stored_batch(tables)), in_use(tables, deployed).model()
 
 
 def daily_fraud_run(
@@ -27,44 +28,63 @@ def daily_fraud_run(
 ) -> DataFrame:
     """The whole daily job: from the day's responses to its alert report, then on into the history."""
     tables = InputTables(spark, data_dir)
-    locations = Locations.of(tables, output or new_folder(spark, "daily"))
-    return DailyJob(spark, ResponseSource(tables.path("api_responses")), locations).run(day)
+    return DailyJob(spark, ResponseSource(tables.path("api_responses")), in_use(tables, output).locations).run(day)
 
 
-def daily_catch_up_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_extended_report(
+    spark: SparkSession,
+    data_dir: str,
+    day: date = FIRST_NEW_DAY,
+    rule: alerts.AlertRule = alerts.ANALYST_RULE,
+    output: str | None = None,
+) -> DataFrame:
+    """The daily job with the analyst's report besides: five more features, and a higher profit floor."""
+    tables = InputTables(spark, data_dir)
+    source, locations = ResponseSource(tables.path("api_responses")), in_use(tables, output).locations
+    job = DailyJob(spark, source, locations, analyst_rule=rule)
+    job.run(day)
+    return job.analyst_report(day)
+
+
+def daily_catch_up_restart(
+    spark: SparkSession, data_dir: str, write_features: bool = True, output: str | None = None
+) -> DataFrame:
     """A recovery drill: work off three missed days, stop after the second one's report, and resume."""
     tables = InputTables(spark, data_dir)
-    source, locations = TableSource(tables.path("raw_bets")), Locations.of(tables, new_folder(spark, "daily"))
+    source, locations = TableSource(tables.path("raw_bets")), in_use(tables, output).locations
 
-    stopped = DailyJob(spark, source, locations, write_features=False)
-    stopped.report(FIRST_NEW_DAY)
-    stopped.close(FIRST_NEW_DAY)
+    stopped = DailyJob(spark, source, locations, write_features=write_features)
+    stopped.run(FIRST_NEW_DAY)
     stopped.report(FIRST_NEW_DAY + timedelta(days=1))
 
-    resumed = DailyJob(spark, source, locations)
+    resumed = DailyJob(spark, source, locations, write_features=write_features)
     resumed.catch_up(FIRST_NEW_DAY, LAST_NEW_DAY)
     return resumed.reports().select("batch_date", "id", "customer_id", "prob_1", "daily_profit")
 
 
-def new_bet_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_bet_scoring(spark: SparkSession, data_dir: str, deployed: str | None = None) -> DataFrame:
     """Give every new bet a fraud probability."""
-    new_bets, model = _new_bets_and_model(spark, data_dir)
+    new_bets, model = _new_bets_and_model(spark, data_dir, deployed)
     scores = ("log_odds", "prob_0", "prob_1", "predicted_labels")
     return model.score(new_bets).select("id", "customer_id", "state", "daily_profit", *scores)
 
 
 def daily_alert_report(
-    spark: SparkSession, data_dir: str, rule: alerts.AlertRule = alerts.TRADER_RULE, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    rule: alerts.AlertRule = alerts.TRADER_RULE,
+    output: str | None = None,
+    deployed: str | None = None,
 ) -> DataFrame:
     """Write the traders' sorted CSV report of likely fraud with a material profit, in place of the last."""
     folder = output or new_folder(spark, "daily")
-    flagged = alerts.find_alerts(*_new_bets_and_model(spark, data_dir), rule)
+    flagged = alerts.find_alerts(*_new_bets_and_model(spark, data_dir, deployed), rule)
     return alerts.write_alert_report(flagged, f"{folder}/alert_report")
 
 
-def flagged_account_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def flagged_account_summary(spark: SparkSession, data_dir: str, deployed: str | None = None) -> DataFrame:
     """Condense the alerts to one line per account."""
-    return alerts.summarize_accounts(alerts.find_alerts(*_new_bets_and_model(spark, data_dir)))
+    return alerts.summarize_accounts(alerts.find_alerts(*_new_bets_and_model(spark, data_dir, deployed)))
 
 
 def high_profit_bets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,28 +92,36 @@ def high_profit_bets(spark: SparkSession, data_dir: str) -> DataFrame:
     return alerts.screen_by_profit(clean_bets(InputTables(spark, data_dir).history))
 
 
-def new_bet_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_bet_attributions(spark: SparkSession, data_dir: str, deployed: str | None = None) -> DataFrame:
     """Explain each new bet's score by what every model input added to it."""
-    new_bets, model = _new_bets_and_model(spark, data_dir)
+    new_bets, model = _new_bets_and_model(spark, data_dir, deployed)
     explained = model.explain(model.score(new_bets), MODEL_INPUTS)
     return explained.select("id", "customer_id", "log_odds", "base_value", *(f"shap_{name}" for name in MODEL_INPUTS))
 
 
-def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribution_summary(spark: SparkSession, data_dir: str, deployed: str | None = None) -> DataFrame:
     """Rank the model inputs by their mean influence on the scores of the new bets."""
-    new_bets, model = _new_bets_and_model(spark, data_dir)
+    new_bets, model = _new_bets_and_model(spark, data_dir, deployed)
     return explanations.rank_influence(model.explain(new_bets, MODEL_INPUTS), MODEL_INPUTS)
 
 
-def attribution_by_value(spark: SparkSession, data_dir: str) -> DataFrame:
+def attribution_by_value(spark: SparkSession, data_dir: str, deployed: str | None = None) -> DataFrame:
     """Show how each input's influence on the scores of the new bets changes with its value."""
-    new_bets, model = _new_bets_and_model(spark, data_dir)
+    new_bets, model = _new_bets_and_model(spark, data_dir, deployed)
     return explanations.influence_by_value(model.explain(new_bets, MODEL_INPUTS), MODEL_INPUTS)
 
 
-def alert_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+def alert_reasons(spark: SparkSession, data_dir: str, deployed: str | None = None) -> DataFrame:
     """Tell the traders, for each alert, the three inputs that raised its score most."""
-    new_bets, model = _new_bets_and_model(spark, data_dir)
+    new_bets, model = _new_bets_and_model(spark, data_dir, deployed)
     explained = model.explain(alerts.flagged_bets(new_bets, model), MODEL_INPUTS)
     reasons = explanations.strongest_reasons(explained, MODEL_INPUTS)
     return reasons.select("id", "customer_id", "prob_1", "reason_rank", "feature", "value", "attribution")
+
+
+def earlier_bet_rescore(spark: SparkSession, data_dir: str, deployed: str | None = None) -> DataFrame:
+    """Score earlier bets again now that the batch has changed their features; list raised, kept and withdrawn alerts."""
+    tables = InputTables(spark, data_dir)
+    batch = stored_batch(tables)
+    old, new = model_features(tables.history), model_features(with_batch(tables.history, batch))
+    return drop_listed(alerts.changed_alerts(old, new, in_use(tables, deployed).model()), batch, ["id"])

@@ -1,17 +1,25 @@
 """The results of the scoring and alert queries, stated in DuckDB SQL."""
 
-from stakewatch.queries.common_sql import BATCH, HISTORY_FEATURES, RESPONSE_BETS, prepared, scored_new_bets
+from stakewatch.queries.common_sql import (
+    BATCH,
+    HISTORY_FEATURES,
+    RESPONSE_BETS,
+    features,
+    prepared,
+    scored,
+    scored_new_bets,
+)
 
 
-def alert_rows(history: str, batch: str) -> str:
+def alert_rows(history: str, batch: str, min_profit: int = 300, more: str = "") -> str:
     """The alert report of one batch."""
     return f"""(
     SELECT id, customer_id, prob_1, daily_profit, currency_margin,
            daily_profit * currency_margin AS expected_company_saved_cost, event_type_name,
            epoch_ms(creation_date) AS creation_date, epoch_ms(matched_date) AS matched_date,
            epoch_ms(market_start_time) AS market_start_time, epoch_ms(last_modified) AS last_modified,
-           back_price AS price, side, virtual_size, stake AS virtual_size_matched, virtual_profit
-    FROM {scored_new_bets(history, batch)} WHERE prob_1 >= 0.5 AND daily_profit >= 300
+           back_price AS price, side, virtual_size, stake AS virtual_size_matched, virtual_profit, {more}
+    FROM {scored_new_bets(history, batch)} WHERE prob_1 >= 0.5 AND daily_profit >= {min_profit}
 )"""
 
 
@@ -26,6 +34,11 @@ def _alerts_of_day(day: str) -> str:
 
 DAILY_FRAUD_RUN = f"SELECT * FROM {alert_rows('bet_history', prepared(RESPONSE_BETS))}"
 
+_ANALYST_COLUMNS = """
+    total_client_roi_before_bet, num_of_selection_bets_before, num_of_client_bets_before_bet, price_ratio, profit_ratio
+"""
+DAILY_EXTENDED_REPORT = f"SELECT * FROM {alert_rows('bet_history', prepared(RESPONSE_BETS), 500, _ANALYST_COLUMNS)}"
+
 DAILY_CATCH_UP_RESTART = " UNION ALL ".join(map(_alerts_of_day, ("2025-03-16", "2025-03-17", "2025-03-18")))
 
 NEW_BET_SCORING = f"""
@@ -48,3 +61,19 @@ SELECT id, customer_id, daily_profit, daily_profit * currency_margin AS expected
        rank() OVER (ORDER BY daily_profit DESC, customer_id DESC, id) AS list_rank
 FROM {HISTORY_FEATURES} WHERE daily_profit >= 300
 """
+
+
+def _earlier_bets(rows: str) -> str:
+    return f"""(
+    SELECT id, max(prob_1) AS prob, max(daily_profit) AS profit,
+           coalesce(bool_or(prob_1 >= 0.5 AND daily_profit >= 300), false) AS alerts
+    FROM {scored(rows)} WHERE id NOT IN (SELECT id FROM raw_bets) GROUP BY id
+)"""
+
+
+EARLIER_BET_RESCORE = f"""
+SELECT id, CASE WHEN o.alerts AND n.alerts THEN 'kept' WHEN n.alerts THEN 'raised' ELSE 'withdrawn' END AS alert_change,
+       o.prob AS old_prob, o.profit AS old_daily_profit, n.prob AS new_prob, n.profit AS new_daily_profit
+FROM {_earlier_bets(HISTORY_FEATURES)} o JOIN {_earlier_bets(features("bet_history", BATCH))} n USING (id)
+WHERE o.alerts OR n.alerts
+"""

@@ -7,7 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from stakewatch.features.prepare import prepare_batch
-from stakewatch.sources.scratch import staged
+from stakewatch.plans.deployment import Deployment, Locations
+from stakewatch.sources.scratch import new_folder, staged
 from stakewatch.sources.tables import InputTables
 
 # The days that follow the stored history. All raw bets taken together count as the last day's batch.
@@ -26,3 +27,8 @@ def prepared_batch(tables: InputTables) -> DataFrame:
 def stored_batch(tables: InputTables) -> DataFrame:
     """The prepared batch, written once for a job that reads it several times."""
     return staged(prepared_batch(tables), "batch")
+
+
+def in_use(tables: InputTables, deployed: str | None) -> Deployment:
+    """The deployment whose jobs write to ``deployed``, or else one to which nothing has been added yet."""
+    return Deployment(tables.spark, Locations.of(tables, deployed or new_folder(tables.spark, "jobs")))

@@ -1,7 +1,5 @@
 """DuckDB SQL for the steps that several queries share. It is written for plainness, not for scale."""
 
-from stakewatch.features.timelines import TIE_BREAKERS
-
 CUTOFF_MS = "epoch_ms(TIMESTAMP '2025-01-28')"
 MATCH_MONTH = "strftime(epoch_ms(matched_date), '%Y-%m')"
 SELECTION = "event_name, market_id, selection_name, market_start_time"
@@ -20,7 +18,12 @@ MODEL_INPUTS = """
 """
 INPUT_NAMES = MODEL_INPUTS.replace(",", " ").split()
 
-_TIE_ORDER = ", ".join(f"{name} NULLS FIRST" for name in ("id", "last_update_time", "from_batch", *TIE_BREAKERS))
+_TIE_COLUMNS = """
+    id last_update_time from_batch virtual_profit stake back_price state side in_play handicap virtual_size
+    total_matched back_liquidity lay_liquidity currency_ref_rate currency_margin creation_date last_modified
+    event_type_name market_id market_start_time event_name selection_name
+"""
+_TIE_ORDER = ", ".join(f"{name} NULLS FIRST" for name in _TIE_COLUMNS.split())
 
 
 def guarded(numerator: str, denominator: str) -> str:

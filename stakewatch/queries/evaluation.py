@@ -5,47 +5,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakewatch.analysis.backtest import sweep_thresholds, unconfirmed_suspects
-from stakewatch.analysis.feature_stats import describe_features, estimate_percentiles
+from stakewatch.analysis.alerts import flagged_bets
+from stakewatch.analysis.backtest import calibrate, sweep_thresholds, unconfirmed_suspects
+from stakewatch.analysis.confirmations import follow_up
+from stakewatch.analysis.feature_stats import correlate, describe_features, estimate_percentiles
 from stakewatch.features.bets import winning_bets
-from stakewatch.features.matrix import MODEL_INPUTS, model_features
+from stakewatch.features.matrix import CANDIDATE_INPUTS, MODEL_INPUTS, candidate_features, model_features
 from stakewatch.models.metrics import class_report, confusion_counts, ranking_quality
-from stakewatch.models.training_sets import LABEL, label_bets, labelled_winners, period_name
-from stakewatch.models.trees import TreeModel
+from stakewatch.models.training_sets import LABEL, POORLY_LABELLED_MONTHS, label_bets, labelled_winners, period_name
+from stakewatch.queries.common import in_use
 from stakewatch.sources.tables import InputTables
 
 _BY_PERIOD = ["period_name"]
 
 
-def _scored_winners(spark: SparkSession, data_dir: str) -> DataFrame:
+def _scored_winners(spark: SparkSession, data_dir: str, deployed: str | None) -> DataFrame:
     tables = InputTables(spark, data_dir)
-    winners = labelled_winners(model_features(tables.history), tables.fraud_ids)
-    return TreeModel.load(tables.model_nodes).score(winners.select("*", period_name()))
+    current = in_use(tables, deployed)
+    winners = labelled_winners(model_features(current.history.read()), tables.fraud_ids)
+    return current.model().score(winners.select("*", period_name()))
 
 
-def deployed_model_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+def deployed_model_confusion(spark: SparkSession, data_dir: str, deployed: str | None = None) -> DataFrame:
     """The model's confusion counts and accuracy in each month."""
-    return confusion_counts(_scored_winners(spark, data_dir), ["year_month"]).drop("n_rows")
+    return confusion_counts(_scored_winners(spark, data_dir, deployed), ["year_month"]).drop("n_rows")
 
 
-def deployed_model_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def deployed_model_class_report(spark: SparkSession, data_dir: str, deployed: str | None = None) -> DataFrame:
     """The model's precision, recall and F1 per class, before and after the validation cutoff."""
-    return class_report(confusion_counts(_scored_winners(spark, data_dir), _BY_PERIOD), _BY_PERIOD)
+    return class_report(confusion_counts(_scored_winners(spark, data_dir, deployed), _BY_PERIOD), _BY_PERIOD)
 
 
-def deployed_model_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def deployed_model_ranking(spark: SparkSession, data_dir: str, deployed: str | None = None) -> DataFrame:
     """How well the model ranks fraud above other bets, whatever the threshold, in each period."""
-    return ranking_quality(_scored_winners(spark, data_dir), _BY_PERIOD)
+    return ranking_quality(_scored_winners(spark, data_dir, deployed), _BY_PERIOD)
 
 
-def alert_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def deployed_model_calibration(spark: SparkSession, data_dir: str, deployed: str | None = None) -> DataFrame:
+    """The confirmed fraud rate in ten bands of predicted probability, with the poorly labelled months apart."""
+    period = F.when(F.col("year_month").isin(*POORLY_LABELLED_MONTHS), "excluded").otherwise(F.col("period_name"))
+    return calibrate(_scored_winners(spark, data_dir, deployed).withColumn("period_name", period), "period_name")
+
+
+def alert_follow_up(spark: SparkSession, data_dir: str, deployed: str | None = None) -> DataFrame:
+    """For each day of the history, the share of the model's alerts that staff confirmed, and how long that took."""
+    tables = InputTables(spark, data_dir)
+    current = in_use(tables, deployed)
+    return follow_up(flagged_bets(model_features(current.history.read()), current.model()), tables.confirmations)
+
+
+def alert_threshold_sweep(spark: SparkSession, data_dir: str, deployed: str | None = None) -> DataFrame:
     """What each pair of thresholds would flag and catch, to weigh workload against recall."""
-    return sweep_thresholds(_scored_winners(spark, data_dir))
+    return sweep_thresholds(_scored_winners(spark, data_dir, deployed))
 
 
-def hidden_fraud_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def hidden_fraud_candidates(spark: SparkSession, data_dir: str, deployed: str | None = None) -> DataFrame:
     """Each month's hundred unconfirmed winning bets that look most like fraud."""
-    return unconfirmed_suspects(_scored_winners(spark, data_dir))
+    return unconfirmed_suspects(_scored_winners(spark, data_dir, deployed))
 
 
 def fraud_feature_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +72,13 @@ def fraud_feature_contrast(spark: SparkSession, data_dir: str) -> DataFrame:
     return described.select("feature", *described.drop("feature").columns)
 
 
+def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate the model inputs, the candidates and the label, to see which features only repeat another."""
+    tables = InputTables(spark, data_dir)
+    winners = label_bets(winning_bets(candidate_features(tables.history)), tables.fraud_ids)
+    return correlate(winners, (*MODEL_INPUTS, *CANDIDATE_INPUTS, LABEL))
+
+
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Percentiles of each model input before and after the cutoff, to spot drift that calls for retraining."""
     features = model_features(InputTables(spark, data_dir).history).where(F.col("matched_date").isNotNull())

@@ -1,6 +1,19 @@
 """The results of the back-testing queries, stated in DuckDB SQL."""
 
-from stakewatch.queries.common_sql import CUTOFF_MS, HISTORY_FEATURES, INPUT_NAMES, MATCH_MONTH, labelled, scored
+from stakewatch.queries.common_sql import (
+    CUTOFF_MS,
+    EXCLUDED_MONTHS,
+    HISTORY_FEATURES,
+    IN_SELECTION,
+    INPUT_NAMES,
+    MATCH_MONTH,
+    MODEL_INPUTS,
+    ON_TIMELINE,
+    SELECTION,
+    guarded,
+    labelled,
+    scored,
+)
 
 _WINNERS = f"(SELECT * FROM {labelled(HISTORY_FEATURES)} WHERE state = 4)"
 
@@ -72,3 +85,55 @@ SELECT feature, fraud, count(value) AS n_values, count(*) - count(value) AS n_nu
 FROM (SELECT fraud, unnest({INPUT_NAMES}) AS feature, unnest([{", ".join(INPUT_NAMES)}]) AS value FROM {_WINNERS})
 GROUP BY feature, fraud
 """
+
+DEPLOYED_MODEL_CALIBRATION = f"""
+WITH banded AS MATERIALIZED (
+    SELECT if(year_month IN {EXCLUDED_MONTHS}, 'excluded', period_name) AS period, fraud, prob_1,
+           least(floor(10 * prob_1), 9)::INT AS band_no
+    FROM {_SCORED_WINNERS}
+)
+SELECT period AS period_name, band_no, count(*) AS n_rows, sum(fraud)::BIGINT AS n_fraud, avg(prob_1) AS mean_prob,
+       avg(fraud) AS fraud_rate,
+       (SELECT avg(fraud) FROM banded h WHERE h.period = b.period AND h.band_no >= b.band_no) AS fraud_rate_from
+FROM banded b GROUP BY period, band_no
+"""
+
+ALERT_FOLLOW_UP = f"""
+WITH alerts AS (
+    SELECT DISTINCT epoch_ms(last_update_time)::DATE AS batch_date, id
+    FROM {scored(f"(FROM {HISTORY_FEATURES} WHERE daily_profit >= 300 AND last_update_time IS NOT NULL)")}
+    WHERE prob_1 >= 0.5
+), delays AS (
+    SELECT batch_date, count(c.id) > 0 AS is_listed, min(confirmed_at) - epoch_ms((batch_date + 1)::TIMESTAMP) AS delay
+    FROM alerts a LEFT JOIN fraud_confirmations c ON a.id = c.id GROUP BY batch_date, a.id
+)
+SELECT batch_date, count(*) AS n_alerts, count(*) FILTER (delay >= 0) AS n_confirmed,
+       count(*) FILTER (delay < 0) AS n_known, count(*) FILTER (is_listed AND delay IS NULL) AS n_undated,
+       n_confirmed / n_alerts AS confirmed_share, median(delay::DOUBLE) FILTER (delay >= 0) AS median_delay_ms,
+       max(delay) FILTER (delay >= 0) AS max_delay_ms
+FROM delays GROUP BY batch_date
+"""
+
+_LIFETIME_ROI = guarded("coalesce(sum(virtual_profit) OVER account, 0)", "coalesce(sum(stake) OVER account, 0)")
+
+FEATURE_CORRELATIONS = f"""
+WITH variables AS (
+    SELECT {MODEL_INPUTS}, fraud, row_number() OVER () AS row_id,
+        nullif(count(competition_name) OVER (PARTITION BY competition_name), 0) AS competition_counts,
+        CASE WHEN {ON_TIMELINE} THEN fsum(virtual_profit) OVER last_week END AS pnl_7days,
+        CASE WHEN customer_id IS NOT NULL THEN {_LIFETIME_ROI} END AS total_client_roi,
+        CASE WHEN {IN_SELECTION} AND matched_date IS NOT NULL THEN avg(back_price) OVER just_before END AS avg_price_10m,
+        CASE WHEN {IN_SELECTION} THEN max(back_price) OVER selection - min(back_price) OVER selection END AS price_range
+    FROM {labelled(HISTORY_FEATURES)}
+    WINDOW account AS (PARTITION BY customer_id), selection AS (PARTITION BY {SELECTION}),
+           last_week AS (account ORDER BY matched_date RANGE 604799999 PRECEDING),
+           just_before AS (selection ORDER BY matched_date RANGE BETWEEN 600000 PRECEDING AND 1 PRECEDING)
+), cells AS MATERIALIZED (
+    FROM (SELECT COLUMNS(*)::DOUBLE FROM variables WHERE state = 4)
+    UNPIVOT INCLUDE NULLS (x FOR name IN (COLUMNS(* EXCLUDE row_id)))
+)
+SELECT a.name AS feature_a, b.name AS feature_b, count(a.x + b.x) AS n_rows,
+       CASE WHEN min(a.x + 0 * b.x) < max(a.x + 0 * b.x) AND min(b.x + 0 * a.x) < max(b.x + 0 * a.x)
+            THEN corr(a.x, b.x) END AS correlation
+FROM cells a JOIN cells b ON a.row_id = b.row_id AND a.name < b.name GROUP BY a.name, b.name
+"""

@@ -144,10 +144,10 @@ def feature_tables_build(spark: SparkSession, data_dir: str, output: str | None
     )
 
 
-def late_bet_feature_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_bet_feature_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the history's 24-hour features, add the batch, and show the older rows that it corrects."""
     tables = InputTables(spark, data_dir)
-    stored = DayWindowTable(spark, new_folder(spark, "day-windows"))
+    stored = DayWindowTable(spark, output or new_folder(spark, "day-windows"))
     stored.start(tables.history)
     corrected = stored.add(prepared_batch(tables), LAST_NEW_DAY.isoformat())
     values = ("old_daily_profit", "old_daily_stakes", "daily_profit", "daily_stakes")

@@ -8,38 +8,39 @@ from pyspark.sql import functions as F
 from stakewatch.analysis import history_quality
 from stakewatch.plans.upkeep import CurrentBets, SelectionTotals
 from stakewatch.queries.common import LAST_NEW_DAY, SELECTION_COLUMNS, prepared_batch
+from stakewatch.sources.keyed_tables import MERGE_ACTION
 from stakewatch.sources.scratch import new_folder
-from stakewatch.sources.stores import BATCH_ID, MERGE_ACTION, BatchTable
+from stakewatch.sources.stores import BATCH_ID, BatchTable
 from stakewatch.sources.tables import InputTables
 
 _HISTORY = "history"
 _BATCH = LAST_NEW_DAY.isoformat()
 
 
-def history_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the history, append the batch twice, and show by day that the store holds it once."""
     tables = InputTables(spark, data_dir)
-    store, batch = BatchTable(spark, new_folder(spark, "history")), prepared_batch(tables)
+    store, batch = BatchTable(spark, output or new_folder(spark, "history")), prepared_batch(tables)
     store.write(tables.history, _HISTORY)
     store.write(batch, _BATCH)
     store.write(batch, _BATCH)
     return history_quality.summarize_loads(store.read(), (F.col(BATCH_ID) == _BATCH).alias("from_batch"))
 
 
-def history_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_upsert_latest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep one current row per bet, and show what merging the batch did to each."""
     tables = InputTables(spark, data_dir)
-    current = CurrentBets(spark, new_folder(spark, "current-bets"))
+    current = CurrentBets(spark, output or new_folder(spark, "current-bets"))
     current.upsert(tables.history, _HISTORY)
     current.upsert(prepared_batch(tables), _BATCH)
     bet = ("id", "customer_id", "state", "virtual_profit", "pt", "last_update_time")
     return current.table.read_actions(_BATCH).select(*bet, MERGE_ACTION)
 
 
-def selection_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def selection_totals_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each selection's bets and stakes, and merge in the batch, which counts once if offered twice."""
     tables = InputTables(spark, data_dir)
-    totals, batch = SelectionTotals(spark, new_folder(spark, "selection-totals")), prepared_batch(tables)
+    totals, batch = SelectionTotals(spark, output or new_folder(spark, "selection-totals")), prepared_batch(tables)
     totals.add(tables.history, _HISTORY)
     totals.add(batch, _BATCH)
     totals.add(batch, _BATCH)

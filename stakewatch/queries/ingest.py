@@ -34,10 +34,12 @@ def daily_bet_extract(
     return landed.select(F.col("slice_no").cast("int"), "slice_from", *bet)
 
 
-def backfill_chunk_landing(spark: SparkSession, data_dir: str, last_day: date = LAST_NEW_DAY) -> DataFrame:
+def backfill_chunk_landing(
+    spark: SparkSession, data_dir: str, last_day: date = LAST_NEW_DAY, output: str | None = None
+) -> DataFrame:
     """Land all settled bets up to a day, the newest chunk first and then the rest; count each slice."""
     slices = Slices(Slices.of_day(last_day).end_ms)
-    backfill = Backfill(InputTables(spark, data_dir).raw_bets, slices, new_folder(spark, "backfill"))
+    backfill = Backfill(InputTables(spark, data_dir).raw_bets, slices, output or new_folder(spark, "backfill"))
     backfill.run(max_chunks=1)
     backfill.run()
     return (
@@ -55,7 +57,7 @@ def backfill_chunk_landing(spark: SparkSession, data_dir: str, last_day: date =
 def response_landing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Land the typed bets of the service's responses, and set the bad responses aside."""
     folder = output or new_folder(spark, "landing")
-    return land_responses(InputTables(spark, data_dir).responses, f"{folder}/bets", f"{folder}/rejected")
+    return land_responses(InputTables(spark, data_dir).responses, f"{folder}/responses").bets
 
 
 def daily_batch_prepare(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

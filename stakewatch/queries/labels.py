@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stakewatch.analysis.confirmations import label_coverage, locate_ids
+from stakewatch.analysis.confirmations import known_labels, label_coverage, locate_ids
 from stakewatch.features.matrix import MODEL_INPUTS
 from stakewatch.models.training_sets import LABEL, SetDesign, downsample_negatives, labelled_ids
 from stakewatch.operators import sampling
-from stakewatch.plans.monthly import MonthlyJob
+from stakewatch.plans.monthly import MonthlyJob, stage_winners
 from stakewatch.plans.upkeep import FraudLabels
 from stakewatch.sources.fraud_list import load_fraud_list
 from stakewatch.sources.scratch import new_folder, staged
@@ -29,10 +31,10 @@ def fraud_list_load(
     return load_fraud_list(spark, path, strict).select("line_no", "id", "verdict")
 
 
-def fraud_list_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_list_merge(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add the newly confirmed ids to the stored labels, and show which ids match a known bet."""
     tables = InputTables(spark, data_dir)
-    labels = FraudLabels(spark, new_folder(spark, "labels"))
+    labels = FraudLabels(spark, output or new_folder(spark, "labels"))
     labels.add_ids(tables.fraud_ids, "stored")
     labels.add_lines(load_fraud_list(spark, tables.path("fraud_id_lines")), "lines")
     return locate_ids(labels.read(), tables.history, tables.raw_bets)
@@ -44,13 +46,19 @@ def monthly_label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_coverage(tables.history, tables.fraud_ids)
 
 
+def label_maturity(spark: SparkSession, data_dir: str, last_run: date = date(2025, 4, 1)) -> DataFrame:
+    """How many of each month's fraud labels every later retraining knew, to tell when a month is ripe for training."""
+    tables = InputTables(spark, data_dir)
+    return known_labels(tables.history, tables.confirmations, last_run)
+
+
 def training_sets_build(
     spark: SparkSession, data_dir: str, design: SetDesign = SetDesign(), output: str | None = None
 ) -> DataFrame:
     """Label the winning bets, split them by time, down-sample the negatives, and write both sets."""
     tables = InputTables(spark, data_dir)
     job = MonthlyJob(spark, output or new_folder(spark, "monthly"))
-    training, validation = job.write_sets(tables.history, tables.fraud_ids, design)
+    training, validation = job.write_sets(stage_winners(tables.history, tables.fraud_ids), design)
     columns = (LABEL, "id", "matched_date", "year_month", *MODEL_INPUTS)
     named = training.select(F.lit("training").alias("set_name"), *columns)
     return named.union(validation.select(F.lit("validation"), *columns))

@@ -44,3 +44,18 @@ SELECT if(matched_date < {CUTOFF_MS}, 'training', 'validation') AS set_name, fra
 FROM {labelled(HISTORY_FEATURES)}
 WHERE state = 4 AND matched_date IS NOT NULL AND (fraud = 1 OR {MATCH_MONTH} NOT IN {EXCLUDED_MONTHS})
 """
+
+LABEL_MATURITY = """
+WITH bets AS (
+    SELECT id, strftime(epoch_ms(min(matched_date)), '%Y-%m') AS year_month, min(confirmed_at) AS confirmed_at
+    FROM bet_history JOIN fraud_confirmations USING (id)
+    WHERE state = 4 AND virtual_size IS NOT NULL AND matched_date IS NOT NULL GROUP BY id
+), runs AS (
+    SELECT *, unnest(generate_series(
+        (year_month || '-01')::TIMESTAMP + INTERVAL 1 MONTH, TIMESTAMP '2025-04-01', INTERVAL 1 MONTH)) AS run
+    FROM bets
+)
+SELECT year_month, run::DATE AS run_date, count(*) AS n_fraud, count(*) - count(confirmed_at) AS n_undated,
+       count(*) FILTER (confirmed_at < epoch_ms(run)) AS n_known, n_known / n_fraud AS known_share
+FROM runs GROUP BY year_month, run
+"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from stakewatch import schemas
-from stakewatch.models.trees import TreeModel
+from stakewatch.queries.common import in_use
 from stakewatch.sources.responses import ORIGIN
 from stakewatch.sources.scratch import new_folder
 from stakewatch.sources.tables import InputTables
@@ -31,46 +31,48 @@ def _replay_bets(job: StreamJob, raw_bets: DataFrame) -> DataFrame:
     return job.replay(_out_of_order(raw_bets), Inbox(spark, new_folder(spark, "inbox"), raw_bets.schema))
 
 
-def stream_response_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_response_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Parse, enrich and store the bets of responses as they arrive, each exactly once."""
     tables = InputTables(spark, data_dir)
-    job = ResponseIngest(new_folder(spark, "response-ingest"), tables.accounts, tables.rates)
+    job = ResponseIngest(output or new_folder(spark, "response-ingest"), tables.accounts, tables.rates)
     bet = ("id", "customer_id", "state", "side", "virtual_size", "virtual_size_matched", "virtual_profit")
     account = ("client_id", "currency_ref_rate", "pt")
     ingested = job.replay(_out_of_order(tables.responses), _response_inbox(spark))
     return ingested.select(*ORIGIN, *bet, "last_update_time", *account)
 
 
-def stream_slice_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_slice_alerts(
+    spark: SparkSession, data_dir: str, output: str | None = None, deployed: str | None = None
+) -> DataFrame:
     """Raise alerts after every four-hour slice instead of once a day."""
     tables = InputTables(spark, data_dir)
-    folder, model = new_folder(spark, "slice-alerts"), TreeModel.load(tables.model_nodes)
+    folder, model = output or new_folder(spark, "slice-alerts"), in_use(tables, deployed).model()
     job = SliceAlerts(folder, tables.accounts, tables.rates, tables.path("bet_history"), model)
     alerts = job.replay(by_slice(tables.responses).values(), _response_inbox(spark))
     return alerts.select("slice_from", "id", "customer_id", "prob_1", "daily_profit")
 
 
-def stream_latest_bet_state(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_bet_state(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep each bet's current state from repeated, late and corrected updates."""
-    job = LatestBetState(spark, new_folder(spark, "bet-state"))
+    job = LatestBetState(spark, output or new_folder(spark, "bet-state"))
     return _replay_bets(job, InputTables(spark, data_dir).raw_bets)
 
 
-def stream_slice_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_slice_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Monitor the feed with totals per four-hour slice and sport, counting re-sent updates once."""
-    job = SliceTotals(spark, new_folder(spark, "slice-totals"))
+    job = SliceTotals(spark, output or new_folder(spark, "slice-totals"))
     return _replay_bets(job, InputTables(spark, data_dir).raw_bets)
 
 
-def stream_opposing_bets(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_opposing_bets(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Pair the back and lay sides of each match as they arrive, to show who bet against whom."""
-    job = OpposingBets(spark, new_folder(spark, "opposing-bets"))
+    job = OpposingBets(spark, output or new_folder(spark, "opposing-bets"))
     return _replay_bets(job, InputTables(spark, data_dir).raw_bets)
 
 
-def stream_account_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_account_totals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Carry each account's lifetime totals forward without going over the history again."""
     tables = InputTables(spark, data_dir)
-    job = AccountTotals(spark, new_folder(spark, "account-totals"))
+    job = AccountTotals(spark, output or new_folder(spark, "account-totals"))
     job.start_from(tables.history)
     return _replay_bets(job, tables.raw_bets)

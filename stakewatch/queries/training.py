@@ -3,23 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stakewatch.analysis import alerts
-from stakewatch.features.matrix import CANDIDATE_INPUTS, MODEL_INPUTS, candidate_features
+from stakewatch.features.matrix import CANDIDATE_INPUTS, MODEL_INPUTS, candidate_features, write_feature_tables
 from stakewatch.features.new_bets import new_bet_features
-from stakewatch.models.classifier import QUICK_SETTINGS, Classifier, Settings
+from stakewatch.models.classifier import Classifier, Settings
 from stakewatch.models.experiments import compare_feature_sets, compare_scores, walk_forward
-from stakewatch.models.registry import ModelRegistry
 from stakewatch.models.training_sets import LABEL, SetDesign, labelled_winners
-from stakewatch.models.trees import TreeModel
 from stakewatch.models.tuning import GRIDS, Grid, cross_validate
-from stakewatch.plans.monthly import IN_TEST, IN_TRAIN, MonthlyJob, fit_for_recall, split_for_testing, stage_winners
-from stakewatch.queries.common import stored_batch
+from stakewatch.plans.daily import DailyJob, TableSource, explain_day
+from stakewatch.plans.monthly import (
+    IN_TEST,
+    IN_TRAIN,
+    MonthlyJob,
+    fit_for_recall,
+    split_for_testing,
+    stage_winners,
+    stored_winners,
+)
+from stakewatch.queries.common import FIRST_NEW_DAY, LAST_NEW_DAY, in_use, stored_batch
 from stakewatch.sources.scratch import new_folder, staged
-from stakewatch.sources.stores import BatchTable
 from stakewatch.sources.tables import InputTables
 
 BACKTEST_MONTHS = ("2024-11", "2024-12", "2025-01", "2025-02")
@@ -32,7 +39,7 @@ def _winners(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_winners(tables.history, tables.fraud_ids)
 
 
-def _job(spark: SparkSession, output: str | None = None) -> MonthlyJob:
+def _job(spark: SparkSession, output: str | None) -> MonthlyJob:
     return MonthlyJob(spark, output or new_folder(spark, "monthly"))
 
 
@@ -47,23 +54,24 @@ def monthly_retrain_run(
     data_dir: str,
     design: SetDesign = _DESIGN,
     grid: Grid = GRIDS["quick"],
-    baseline_settings: Settings = QUICK_SETTINGS,
+    baseline_settings: Settings = Settings(),
     output: str | None = None,
 ) -> DataFrame:
     """The whole monthly job; gives the confusion counts of the baseline and the tuned model on each set."""
-    tables = InputTables(spark, data_dir)
-    return _job(spark, output).run(tables.history, tables.fraud_ids, design, grid, baseline_settings)
+    return _job(spark, output).run(_winners(spark, data_dir), design, grid, baseline_settings)
 
 
-def baseline_model_train(spark: SparkSession, data_dir: str, settings: Settings = QUICK_SETTINGS) -> DataFrame:
+def baseline_model_train(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), output: str | None = None
+) -> DataFrame:
     """Train on 80% of the training set, score all of it, and report how each part went."""
     split = split_for_testing(_DESIGN.training_set(_winners(spark, data_dir)))
     scored = Classifier.fit(split.where(IN_TRAIN), settings=settings).score(split)
-    _job(spark).report_quality(scored, "split_name")
+    _job(spark, output).report_quality(scored, "split_name")
     return scored.select("id", LABEL, "split_name", "prob_1", "predicted_labels")
 
 
-def model_feature_importance(spark: SparkSession, data_dir: str, settings: Settings = QUICK_SETTINGS) -> DataFrame:
+def model_feature_importance(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Rank the model inputs by their importance in a newly trained classifier."""
     split = split_for_testing(_DESIGN.training_set(_winners(spark, data_dir)))
     return Classifier.fit(split.where(IN_TRAIN), settings=settings).importances(spark)
@@ -80,15 +88,17 @@ def model_grid_search(
     return search.table(spark)
 
 
-def later_period_validation(spark: SparkSession, data_dir: str, settings: Settings = QUICK_SETTINGS) -> DataFrame:
+def later_period_validation(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), output: str | None = None
+) -> DataFrame:
     """Check a saved model on later bets that it has never seen."""
-    winners, job = _winners(spark, data_dir), _job(spark)
+    winners, job = _winners(spark, data_dir), _job(spark, output)
     scored = _saved_model(job, winners, settings).score(_DESIGN.validation_set(winners))
     job.report_quality(scored)
     return scored.select("id", "matched_date", LABEL, "prob_1", "predicted_labels")
 
 
-def validation_cross_validate(spark: SparkSession, data_dir: str, settings: Settings = QUICK_SETTINGS) -> DataFrame:
+def validation_cross_validate(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Refit the settings on five folds of the validation set, to see how stable accuracy is on recent bets."""
     (trial,) = cross_validate(_DESIGN.validation_set(_winners(spark, data_dir)), [settings])
     return trial.table(spark)
@@ -97,24 +107,27 @@ def validation_cross_validate(spark: SparkSession, data_dir: str, settings: Sett
 def retrained_model_alerts(
     spark: SparkSession,
     data_dir: str,
-    settings: Settings = QUICK_SETTINGS,
+    settings: Settings = Settings(),
     rule: alerts.AlertRule = alerts.ANALYST_RULE,
+    output: str | None = None,
 ) -> DataFrame:
     """Score the new bets above the analyst's profit floor with a fresh model, and report the flagged ones."""
-    tables, job = InputTables(spark, data_dir), _job(spark)
+    tables, job = InputTables(spark, data_dir), _job(spark, output)
     model = _saved_model(job, stage_winners(tables.history, tables.fraud_ids), settings)
     scored = model.score(alerts.material_bets(new_bet_features(tables.history, stored_batch(tables)), rule.min_profit))
-    flagged = (F.col("prob_1") >= rule.min_prob).alias("flagged")
-    rows = staged(alerts.report_columns(scored, *alerts.ANALYST_COLUMNS, flagged), "analyst-rows")
+    flagged = rule.flags(model).alias("flagged")
+    rows = staged(alerts.report_columns(scored, *alerts.ANALYST_SCHEMA, flagged), "analyst-rows")
     alerts.write_alert_report(rows.where("flagged").drop("flagged"), f"{job.output}/alerts")
     return rows
 
 
-def retrained_model_challenge(spark: SparkSession, data_dir: str, settings: Settings = QUICK_SETTINGS) -> DataFrame:
+def retrained_model_challenge(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), deployed: str | None = None
+) -> DataFrame:
     """Judge a fresh model and the deployed one on the same later bets, to decide whether to replace it."""
     winners = _winners(spark, data_dir)
     models = {
-        "deployed": TreeModel.load(InputTables(spark, data_dir).model_nodes),
+        "deployed": in_use(InputTables(spark, data_dir), deployed).model(),
         "retrained": Classifier.fit(_DESIGN.training_set(winners), settings=settings),
     }
     validation = _DESIGN.validation_set(winners)
@@ -123,24 +136,53 @@ def retrained_model_challenge(spark: SparkSession, data_dir: str, settings: Sett
 
 
 def model_publish(
-    spark: SparkSession, data_dir: str, settings: Settings = QUICK_SETTINGS, output: str | None = None
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), output: str | None = None
 ) -> DataFrame:
     """Publish a fresh model as a table of nodes, after proving on the validation set that it scores the same."""
     winners = _winners(spark, data_dir)
     classifier = Classifier.fit(_DESIGN.training_set(winners), settings=settings)
-    registry = ModelRegistry(BatchTable(spark, output or new_folder(spark, "models")))
+    registry = in_use(InputTables(spark, data_dir), output).registry
     compared = registry.publish(classifier, _DESIGN.validation_set(winners))
     return compared.select("id", LABEL, "fitted_prob", "stored_prob")
 
 
+def published_model_explanations(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), output: str | None = None
+) -> DataFrame:
+    """Publish a fresh model, add two days to the history, and explain the third day's scores as they now stand."""
+    tables = InputTables(spark, data_dir)
+    job = DailyJob(spark, TableSource(tables.path("raw_bets")), in_use(tables, output).locations)
+    model_publish(spark, data_dir, settings, job.locations.output)
+    for day in (FIRST_NEW_DAY, FIRST_NEW_DAY + timedelta(days=1)):
+        job.history.appended.write(job.prepare(day), day.isoformat())
+    job.prepare(LAST_NEW_DAY)
+    scores = ("prob_1", "flagged", "log_odds", "base_value", *(f"shap_{name}" for name in MODEL_INPUTS))
+    return explain_day(job.deployment, LAST_NEW_DAY).select("id", "customer_id", "daily_profit", *scores)
+
+
+def stored_features_retrain(
+    spark: SparkSession, data_dir: str, settings: Settings = Settings(), output: str | None = None
+) -> DataFrame:
+    """Write the daily job's feature tables, retrain from the history's alone, and score both sets."""
+    tables, job = InputTables(spark, data_dir), _job(spark, output)
+    write_feature_tables(tables.history, stored_batch(tables), f"{job.output}/features")
+    training, validation = job.write_sets(stored_winners(f"{job.output}/features", tables.fraud_ids), _DESIGN)
+    job.fit_and_save(training, settings)
+    named = training.withColumn("set_name", F.lit("training")).union(validation.select("*", F.lit("validation")))
+    scored = Classifier.load(spark, job.model_path).score(named)
+    job.report_quality(scored.where("set_name = 'validation'"))
+    bet = ("id", "matched_date", "num_of_client_bets_before_bet", "price_ratio", "daily_profit")
+    return scored.select("set_name", LABEL, *bet, "prob_1", "predicted_labels")
+
+
 def recall_first_model(
-    spark: SparkSession, data_dir: str, recall: float = 0.9, settings: Settings = QUICK_SETTINGS
+    spark: SparkSession, data_dir: str, recall: float = 0.9, settings: Settings = Settings(), output: str | None = None
 ) -> DataFrame:
     """Choose the threshold that catches 90% of held-out fraud, save it, and apply it to later bets."""
     winners = _winners(spark, data_dir)
     split = split_for_testing(_DESIGN.training_set(winners))
     model = fit_for_recall(split, recall, settings)
-    model.save(spark, _job(spark).model_path)
+    model.save(spark, _job(spark, output).model_path)
     validation = _DESIGN.validation_set(winners).withColumn("split_name", F.lit("validation"))
     return model.score(split.where(IN_TEST).unionByName(validation)).select(
         F.col("split_name").alias("set_name"),
@@ -152,7 +194,7 @@ def recall_first_model(
     )
 
 
-def feature_set_comparison(spark: SparkSession, data_dir: str, settings: Settings = QUICK_SETTINGS) -> DataFrame:
+def feature_set_comparison(spark: SparkSession, data_dir: str, settings: Settings = Settings()) -> DataFrame:
     """Train one model per candidate feature set, and judge them all on the later period."""
     tables = InputTables(spark, data_dir)
     winners = labelled_winners(candidate_features(tables.history), tables.fraud_ids, (*MODEL_INPUTS, *CANDIDATE_INPUTS))
@@ -160,7 +202,7 @@ def feature_set_comparison(spark: SparkSession, data_dir: str, settings: Setting
 
 
 def walk_forward_backtest(
-    spark: SparkSession, data_dir: str, months: Sequence[str] = BACKTEST_MONTHS, settings: Settings = QUICK_SETTINGS
+    spark: SparkSession, data_dir: str, months: Sequence[str] = BACKTEST_MONTHS, settings: Settings = Settings()
 ) -> DataFrame:
     """Replay the monthly retraining: fit on all earlier bets, and judge each model on the month after."""
     return walk_forward(_winners(spark, data_dir), months, settings=settings)

@@ -91,6 +91,8 @@ CURRENCY_RATES = _schema(entry_no=LongType(), currency_code=StringType(), ref_ra
 
 FRAUD_IDS = _schema(id=LongType())
 
+FRAUD_CONFIRMATIONS = _schema(id=LongType(), confirmed_at=LongType())
+
 FRAUD_ID_LINES = _schema(line_no=LongType(), line_text=StringType())
 
 MODEL_NODES = _schema(

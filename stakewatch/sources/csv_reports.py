@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.types import StructType
 
-from stakewatch.sources.tables import replacing_writer
+from stakewatch.sources.copies import Copies, current_copies
+from stakewatch.sources.tables import marking_writer
 
 _FORMAT = {
     "header": True,
@@ -22,15 +23,24 @@ _IMPOSSIBLE_TEXT = "\uffff\ufffe"
 
 
 def write_csv(report: DataFrame, path: str) -> DataFrame:
-    """Replace the report at ``path`` and return it as read back.
+    """Replace the report at ``path`` by a further copy, and return it as read back.
 
     Each part file has a header. A sorted report stays sorted when they are read in name order.
     """
-    replacing_writer(report).options(**_FORMAT).csv(path)
+    marking_writer(report).options(**_FORMAT).csv(Copies(report.sparkSession, path).fresh())
     return read_csv(report.sparkSession, path, report.schema)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """Read a report, or a folder of reports partitioned by a column of ``schema``."""
-    reader = spark.read.schema(schema).options(**_FORMAT)
-    return reader.csv(path, multiLine=True, nullValue=_IMPOSSIBLE_TEXT, mode="FAILFAST")
+    """Read the last complete copy of a report."""
+    return _reader(spark, schema).csv(Copies(spark, path).current())
+
+
+def read_csv_partitions(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read all reports in ``path``, whose folders are named ``<column>=<value>`` for the last column of ``schema``."""
+    folders = list(current_copies(spark, f"{path}/*").values())
+    return _reader(spark, schema).option("basePath", path).csv(folders).select(*StructType.fromDDL(schema).names)
+
+
+def _reader(spark: SparkSession, schema: StructType | str) -> DataFrameReader:
+    return spark.read.schema(schema).options(**_FORMAT, multiLine=True, nullValue=_IMPOSSIBLE_TEXT, mode="FAILFAST")

@@ -7,25 +7,22 @@ A table takes one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stakewatch import schemas
-from stakewatch.operators.joins import drop_listed
-from stakewatch.operators.sieve import sieve
-from stakewatch.sources.tables import complete_folders, read_table, write_table
+from stakewatch.sources.copies import COPY, Copies, current_copies
+from stakewatch.sources.tables import read_table, write_table
 
 BATCH_ID = "batch_id"
-MERGE_ACTION = "merge_action"
-_COMMIT_NO = "commit_no"
 
 
-def _checked(batch_id: str) -> str:
+def checked_id(batch_id: str) -> str:
+    """A batch id that is safe as part of a folder's name."""
     if not re.fullmatch(r"[\w-]+", batch_id, re.ASCII):
         raise ValueError(f"a batch id may hold only letters, digits, '_' and '-', not {batch_id!r}")
     return batch_id
@@ -38,33 +35,35 @@ class BatchTable:
     spark: SparkSession
     path: str
 
+    def folders(self) -> dict[str, str]:
+        """Where each complete batch lies, by its id and in ascending order."""
+        copies = current_copies(self.spark, f"{self.path}/{BATCH_ID}=*")
+        return {name.removeprefix(f"{BATCH_ID}="): folder for name, folder in copies.items()}
+
     def batches(self) -> list[str]:
         """The ids of the complete batches, in ascending order."""
-        return [folder.removeprefix(f"{BATCH_ID}=") for folder in complete_folders(self.spark, self.path)]
+        return list(self.folders())
 
     def next_id(self, prefix: str) -> str:
         """The next id in a table whose batches are numbered ``<prefix>-000000`` and upwards."""
         numbers = [int(batch_id.removeprefix(f"{prefix}-")) for batch_id in self.batches()]
         return f"{prefix}-{max(numbers, default=-1) + 1:06d}"
 
-    def folder(self, batch_id: str) -> str:
-        """Where one batch lies."""
-        return f"{self.path}/{BATCH_ID}={_checked(batch_id)}"
-
     def write(self, rows: DataFrame, batch_id: str) -> DataFrame:
-        """Store one batch and return it as read back."""
-        return write_table(rows, self.folder(batch_id))
+        """Store one batch and return it as read back. An earlier copy stays in use until this one is complete."""
+        return write_table(rows, Copies(self.spark, f"{self.path}/{BATCH_ID}={checked_id(batch_id)}").fresh())
 
     def read(self, batch_ids: Sequence[str] | None = None, schema: StructType | None = None) -> DataFrame:
         """The given batches, or all. Without ``schema`` the columns of all batches are merged."""
-        folders = [self.folder(batch_id) for batch_id in (self.batches() if batch_ids is None else batch_ids)]
+        stored = self.folders()
+        folders = [stored[batch_id] for batch_id in (stored if batch_ids is None else batch_ids)]
         if not folders:
             if schema is None:
                 raise FileNotFoundError(f"no complete batch in {self.path}")
             return self.spark.read.schema(schema).parquet().withColumn(BATCH_ID, F.lit(None).cast("string"))
         reader = self.spark.read.option("basePath", self.path)
         rows = (reader.schema(schema) if schema else reader.option("mergeSchema", True)).parquet(*folders)
-        return rows.withColumn(BATCH_ID, F.col(BATCH_ID).cast("string"))
+        return rows.withColumn(BATCH_ID, F.col(BATCH_ID).cast("string")).drop(COPY)
 
     def batches_before(self, batch_id: str) -> list[str]:
         """The ids of the complete batches that sort before this one."""
@@ -86,129 +85,14 @@ class History:
         """The history as this batch finds it, whether or not it or a later one was appended before."""
         return self._with(self.appended.batches_before(batch_id))
 
+    def pieces_before(self, batch_id: str) -> dict[str, str]:
+        """The folders of that history, each under a name that changes when its batch is replaced."""
+        folders = {earlier: folder for earlier, folder in self.appended.folders().items() if earlier < batch_id}
+        named = {f"{earlier}-{folder.rpartition('=')[2]}": folder for earlier, folder in folders.items()}
+        return {"base": self.base_path, **named}
+
     def _with(self, batch_ids: Sequence[str]) -> DataFrame:
         bets = read_table(self.appended.spark, self.base_path, schemas.HISTORY)
         if batch_ids:
             bets = bets.unionByName(self.appended.read(batch_ids).drop(BATCH_ID), allowMissingColumns=True)
         return bets
-
-
-Resolver = Callable[[Sequence[str]], Column]
-"""Given the names of the value columns, the aggregate that makes one struct of a key's rows."""
-
-# A resolver can use this column to tell the stored row of a key from the rows of the batch.
-IS_STORED = "is_stored"
-
-
-def combine(**aggregates: Callable[[str], Column]) -> Resolver:
-    """Resolve each column by an aggregate of its own, such as ``n_bets=F.sum``."""
-    return lambda columns: F.struct(*(aggregates[name](name).alias(name) for name in columns))
-
-
-def greatest_row(*order: str) -> Resolver:
-    """Take all columns from the row that is greatest in ``order``, null being lowest."""
-    return lambda columns: F.max(F.struct(*dict.fromkeys((*order, *columns))))
-
-
-class _Commit(NamedTuple):
-    number: str
-    kind: str
-    batch_id: str
-
-    @property
-    def folder(self) -> str:
-        return ".".join(self)
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one row per key, into which batches are merged.
-
-    A merge shuffles only the stored rows near its batch and writes only those that it changes, which then
-    hide the older rows of their keys. After ``max_changes`` merges the table is written out whole again.
-    Folders before the last whole copy are no longer read, but they record which batches were merged.
-    """
-
-    spark: SparkSession
-    path: str
-    keys: Sequence[str]
-    max_changes: int = 30
-
-    def has(self, batch_id: str) -> bool:
-        """Whether this batch is already part of the table."""
-        return any(commit.batch_id == batch_id for commit in self._commits())
-
-    def read(self) -> DataFrame:
-        """The current rows, each with the ``batch_id`` and ``merge_action`` that last changed it."""
-        whole, *changes = self._current_commits()
-        rows = self._rows([whole])
-        if not changes:
-            return rows.drop(_COMMIT_NO)
-        changed = self._rows(changes)
-        unchanged = drop_listed(rows, changed, self.keys).drop(_COMMIT_NO)
-        return unchanged.unionByName(self._newest(changed, changes), allowMissingColumns=True)
-
-    def read_some(self, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The current rows that ``narrow`` keeps. It is applied first, so it must treat a key's versions alike."""
-        commits = self._current_commits()
-        return self._newest(narrow(self._rows(commits)), commits)
-
-    def read_actions(self, batch_id: str) -> DataFrame:
-        """The current rows, with what the last batch did to each: 'inserted', 'updated' or 'kept'."""
-        action = F.when(F.col(BATCH_ID) == batch_id, F.col(MERGE_ACTION)).otherwise("kept")
-        return self.read().withColumn(MERGE_ACTION, action).drop(BATCH_ID)
-
-    def changes(self, batch_id: str) -> DataFrame:
-        """The rows that one merged batch inserted or updated, as it left them."""
-        commit = next(commit for commit in self._commits() if commit.batch_id == batch_id)
-        return self._rows([commit]).drop(_COMMIT_NO)
-
-    def merge(self, batch: DataFrame, batch_id: str, resolve: Resolver) -> None:
-        """Resolve the batch's rows of each key with its stored row. A batch counts only once."""
-        if self.has(batch_id):
-            return
-        rows = batch.withColumn(IS_STORED, F.lit(False))
-        if has_rows := bool(self._commits()):
-            # Rows of other keys may slip through the sieve. They resolve to themselves, and are not written.
-            stored = self.read_some(lambda table: sieve(table, batch, self.keys, along=self.keys[0]))
-            stored = stored.drop(BATCH_ID, MERGE_ACTION).withColumn(IS_STORED, F.lit(True))
-            rows = stored.unionByName(rows, allowMissingColumns=True)
-        values = [name for name in rows.columns if name not in (*self.keys, IS_STORED)]
-        old = F.first(F.when(F.col(IS_STORED), F.struct(*values)), ignorenulls=True) if has_rows else F.lit(None)
-        resolved = rows.groupBy(*self.keys).agg(resolve(values).alias("new"), old.alias("old"))
-        new_values = [F.col("new")[name].alias(name) for name in values]
-        action = F.when(F.col("old").isNull(), "inserted").otherwise("updated").alias(MERGE_ACTION)
-        changed = resolved.where(~F.struct(*new_values).eqNullSafe(F.col("old")))
-        self.put(changed.select(*self.keys, *new_values, action), batch_id)
-
-    def put(self, rows: DataFrame, batch_id: str) -> None:
-        """Store finished rows, at most one per key, each with its ``merge_action``."""
-        self._write(rows.withColumn(BATCH_ID, F.lit(batch_id)), "changes" if self._commits() else "whole", batch_id)
-        if len(self._current_commits()) > self.max_changes:
-            self._write(self.read(), "whole", batch_id)
-
-    def _write(self, rows: DataFrame, kind: str, batch_id: str) -> None:
-        number = max((int(commit.number) for commit in self._commits()), default=0) + 1
-        commit = _Commit(f"{number:010d}", kind, _checked(batch_id))
-        write_table(rows.withColumn(_COMMIT_NO, F.lit(number)), f"{self.path}/{commit.folder}")
-
-    def _rows(self, commits: Sequence[_Commit]) -> DataFrame:
-        folders = [f"{self.path}/{commit.folder}" for commit in commits]
-        return self.spark.read.parquet(*folders, mergeSchema=len(folders) > 1)
-
-    def _newest(self, rows: DataFrame, commits: Sequence[_Commit]) -> DataFrame:
-        """Of the rows that these commits hold for a key, the last."""
-        if len(commits) > 1:
-            newest = F.max_by(F.struct(*rows.columns), _COMMIT_NO)
-            rows = rows.groupBy(*self.keys).agg(newest.alias("row")).select("row.*")
-        return rows.drop(_COMMIT_NO)
-
-    def _commits(self) -> list[_Commit]:
-        return [_Commit(*folder.split(".")) for folder in complete_folders(self.spark, self.path)]
-
-    def _current_commits(self) -> list[_Commit]:
-        """The last whole copy and the changes after it."""
-        commits = self._commits()
-        if not commits:
-            raise FileNotFoundError(f"nothing has been merged into {self.path}")
-        return commits[max(n for n, commit in enumerate(commits) if commit.kind == "whole") :]

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from stakewatch import schemas
 
-_SUCCESS_MARKER = "_SUCCESS"
+SUCCESS_MARKER = "_SUCCESS"
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -28,22 +28,20 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], columns: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def replacing_writer(table: DataFrame) -> DataFrameWriter:
-    """A writer that replaces its whole target and marks it complete, whatever the cluster's defaults."""
-    return (
-        table.write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-    )
+def marking_writer(table: DataFrame) -> DataFrameWriter:
+    """A writer that marks its target complete, whatever the cluster's defaults."""
+    return table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
 
 
 def write_table(table: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the table at ``path`` and return it as read back from there."""
-    replacing_writer(table).parquet(path, partitionBy=list(partition_by) or None)
+    writer = marking_writer(table).option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
-def _matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a glob pattern."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
     matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
     return [status.getPath().toString() for status in matches or ()]
@@ -51,12 +49,12 @@ def _matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` ran to its end."""
-    return bool(_matching_paths(spark, f"{path}/{_SUCCESS_MARKER}"))
+    return bool(matching_paths(spark, f"{path}/{SUCCESS_MARKER}"))
 
 
 def complete_folders(spark: SparkSession, parent: str) -> list[str]:
     """The sorted names of the folders in ``parent`` whose write ran to its end."""
-    return sorted(marker.split("/")[-2] for marker in _matching_paths(spark, f"{parent}/*/{_SUCCESS_MARKER}"))
+    return sorted(marker.split("/")[-2] for marker in matching_paths(spark, f"{parent}/*/{SUCCESS_MARKER}"))
 
 
 @dataclass(frozen=True)
@@ -103,6 +101,11 @@ class InputTables:
         """The bets that staff confirmed as fraud."""
         return self._read("fraud_ids", schemas.FRAUD_IDS)
 
+    @cached_property
+    def confirmations(self) -> DataFrame:
+        """The staff's log of when they confirmed those bets."""
+        return self._read("fraud_confirmations", schemas.FRAUD_CONFIRMATIONS)
+
     @cached_property
     def model_nodes(self) -> DataFrame:
         """The deployed model, one row per tree node."""

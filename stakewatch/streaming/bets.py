@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,32 +14,20 @@ from stakewatch.functions.times import floor_ms
 from stakewatch.operators.pairing import pair_up
 from stakewatch.operators.sieve import sieve
 from stakewatch.schemas import WON
+from stakewatch.sources.keyed_tables import MERGE_ACTION, KeyedTable, combine, greatest_row
+from stakewatch.sources.layouts import BY_ACCOUNT, BY_BET, by_month
 from stakewatch.sources.scratch import staged
 from stakewatch.sources.slices import SLICE_MS
-from stakewatch.sources.stores import BATCH_ID, BatchTable, KeyedTable, combine
+from stakewatch.sources.stores import BATCH_ID, BatchTable
 from stakewatch.streaming.inbox import StreamJob
 
 
-def _first_of_each(stream: DataFrame, key: str) -> DataFrame:
-    """Drop the rows whose key was seen before.
-
-    On a stream Spark shuffles every copy to the task that holds the key's state. Thinning the copies out
-    beforehand keeps a row that is sent over and over from swamping that task.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
-
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([key])
-
-
 class LatestBetState(StreamJob):
     """Keeps each bet's latest update, and the time of its first."""
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path)
-        self.table = KeyedTable(spark, f"{path}/bets", ["id"])
+        self.table = KeyedTable(spark, f"{path}/bets", ["id"], BY_BET)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         update = F.struct("last_update_time", "state", "virtual_profit", "customer_id")
@@ -61,16 +45,17 @@ class LatestBetState(StreamJob):
 class SliceTotals(StreamJob):
     """Totals the settled bets of each slice and sport, counting an update that is sent again once.
 
-    The stream's state is one 32-byte digest per update ever seen.
+    A digest of every update ever seen is kept in a table, of which a batch opens only the months that it is in.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path)
-        self.table = KeyedTable(spark, f"{path}/totals", ["slice_from", "event_type_name"])
+        self.table = KeyedTable(spark, f"{path}/totals", ["slice_from", "event_type_name"], by_month("slice_from"))
+        self.seen = KeyedTable(spark, f"{path}/seen", ["digest"], by_month("slice_from"))
         self.totals = ("n_bets", "n_won", "total_matched_size", "total_profit")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        updates = convert_amounts(settled_bets(stream).withColumn("digest", row_digest(stream.schema))).select(
+        return convert_amounts(settled_bets(stream).withColumn("digest", row_digest(stream.schema))).select(
             "digest",
             floor_ms(F.col("last_update_time"), SLICE_MS).alias("slice_from"),
             "event_type_name",
@@ -79,11 +64,11 @@ class SliceTotals(StreamJob):
             F.col("virtual_size_matched").alias("total_matched_size"),
             F.col("virtual_profit").alias("total_profit"),
         )
-        return _first_of_each(updates, "digest")
 
     def store(self, batch: DataFrame, batch_id: str) -> None:
-        totals = batch.groupBy(*self.table.keys).agg(*(sum_or_zero(name).alias(name) for name in self.totals))
-        # Reading a batch is what advances the state, so it is read once even if it was merged before.
+        self.seen.merge(staged(batch, "updates"), batch_id, greatest_row())
+        first_seen = self.seen.changes(batch_id).groupBy(*self.table.keys)
+        totals = first_seen.agg(*(sum_or_zero(name).alias(name) for name in self.totals))
         self.table.merge(staged(totals, "slice-totals"), batch_id, combine(**dict.fromkeys(self.totals, F.sum)))
 
     def read(self) -> DataFrame:
@@ -96,7 +81,7 @@ class AccountTotals(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path)
-        self.table = KeyedTable(spark, f"{path}/totals", ["customer_id"])
+        self.table = KeyedTable(spark, f"{path}/totals", ["customer_id"], BY_ACCOUNT)
 
     def start_from(self, history: DataFrame) -> None:
         """Count in the history, unless that was done before."""
@@ -138,18 +123,21 @@ class OpposingBets(StreamJob):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(path)
-        self.sides = BatchTable(spark, f"{path}/sides")
+        side = ("match", "side", "id", "customer_id")
+        self.sides = KeyedTable(spark, f"{path}/sides", side, by_month("match.matched_date"))
         self.pairs = BatchTable(spark, f"{path}/pairs")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return matched_bets(stream).select("match", "side", "id", "customer_id")
+        return matched_bets(stream).select(*self.sides.keys)
 
     def store(self, batch: DataFrame, batch_id: str) -> None:
-        seen = self.sides.read(self.sides.batches_before(batch_id), batch.schema).drop(BATCH_ID)
-        old = sieve(seen, batch, ["match"], along="match.matched_date").withColumn("is_new", F.lit(False))
-        both = old.unionByName(batch.withColumn("is_new", F.lit(True)))
+        if self.sides.has(batch_id):
+            return
+        both = batch.withColumn("is_new", F.lit(True))
+        if self.sides.exists():
+            old = self.sides.read_near(batch, lambda seen: sieve(seen, batch, ["match"], along="match.matched_date"))
+            both = both.union(old.select(*batch.columns, F.lit(False)))
         sides = staged(both.groupBy(*batch.columns).agg(F.min("is_new").alias("is_new")), "match-sides")
-        self.sides.write(sides.where("is_new").drop("is_new"), batch_id)
 
         # A new back meets every lay, an old back only the new lays.
         backs = sides.where("side").selectExpr(
@@ -165,6 +153,7 @@ class OpposingBets(StreamJob):
             "back_id", "back_customer", "lay_id", "lay_customer", "match.market_id", "match.matched_date", "match.price"
         )
         self.pairs.write(pairs, batch_id)
+        self.sides.put(sides.where("is_new").drop("is_new").withColumn(MERGE_ACTION, F.lit("inserted")), batch_id)
 
     def read(self) -> DataFrame:
         """One row per pair, also where two versions of it differ in a name."""

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stakewatch.analysis.alerts import REPORT_COLUMNS, TRADER_RULE, AlertRule, Scorer, find_alerts
-from stakewatch.features.new_bets import new_bet_features
+from stakewatch.features.new_bets import TotalledHistory
 from stakewatch.features.prepare import prepare_batch
-from stakewatch.sources.responses import ORIGIN, parse_bets, rejected_responses
+from stakewatch.sources.responses import ORIGIN, Landing, parse_bets, parse_responses
 from stakewatch.sources.scratch import staged
 from stakewatch.sources.stores import BATCH_ID, BatchTable, History
 from stakewatch.streaming.inbox import StreamJob
@@ -31,8 +31,9 @@ class ResponseIngest(StreamJob):
         self.quarantine = BatchTable(accounts.sparkSession, f"{path}/rejected")
 
     def store(self, batch: DataFrame, batch_id: str) -> None:
-        self.quarantine.write(rejected_responses(batch), batch_id)
-        self.bets.write(prepare_batch(parse_bets(batch), self.accounts, self.rates), batch_id)
+        bets, rejected = Landing.of(staged(parse_responses(batch), "responses"))
+        self.quarantine.write(rejected, batch_id)
+        self.bets.write(prepare_batch(bets, self.accounts, self.rates), batch_id)
 
     def read(self) -> DataFrame:
         """The prepared bets, each with the ``response_id`` and ``bet_no`` that it came from."""
@@ -59,13 +60,14 @@ class SliceAlerts(StreamJob):
         spark = accounts.sparkSession
         self.accounts, self.rates, self.model, self.rule = accounts, rates, model, rule
         self.history = History(history_path, BatchTable(spark, f"{path}/history"))
+        self.totalled = TotalledHistory(self.history, BatchTable(spark, f"{path}/account_totals"))
         self.alerts = BatchTable(spark, f"{path}/alerts")
 
     def store(self, batch: DataFrame, batch_id: str) -> None:
         for place, (slice_from, responses) in enumerate(by_slice(batch).items()):
             slice_id = f"{batch_id}-{place:06d}"
             bets = staged(prepare_batch(parse_bets(responses).drop(*ORIGIN), self.accounts, self.rates), "slice")
-            alerts = find_alerts(new_bet_features(self.history.before(slice_id), bets), self.model, self.rule)
+            alerts = find_alerts(self.totalled.features_of(bets, slice_id), self.model, self.rule)
             self.alerts.write(alerts.withColumn("slice_from", F.lit(slice_from).cast("long")), slice_id)
             self.history.appended.write(bets, slice_id)
 

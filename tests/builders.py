@@ -121,7 +121,7 @@ def write_small_exchange(spark: SparkSession, folder: Path) -> InputTables:
 
 
 _ALWAYS_FILLED = {"id", "state", "side", "in_play", "last_update_time", "client_id"}
-_MAY_REPEAT = {"bet_history", "raw_bets", "bettor_accounts", "fraud_ids"}
+_MAY_REPEAT = {"bet_history", "raw_bets", "bettor_accounts", "fraud_ids", "fraud_confirmations"}
 
 
 def write_awkward_copy(source: Path, target: Path) -> None:

@@ -12,6 +12,7 @@ from unittest import mock
 import duckdb
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
@@ -83,6 +84,11 @@ def crashing(owner: object, name: str, on_call: int = 1, after: bool = False) ->
         yield
 
 
+def dying(rows: DataFrame) -> DataFrame:
+    """The same rows, except that computing them fails, so that a write dies after it has begun."""
+    return rows.where(F.assert_true(F.monotonically_increasing_id() < 0, "died midway").isNull())
+
+
 def final_plan(result: DataFrame) -> str:
     """Run a query and give the physical plan that adaptive execution ended with."""
     result.collect()

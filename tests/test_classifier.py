@@ -7,8 +7,10 @@ from dataclasses import replace
 from datetime import date
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from stakewatch.analysis.alerts import AlertRule, flagged_bets
 from stakewatch.functions.times import DAY_MS, midnight_ms
 from stakewatch.models import metrics
 from stakewatch.models.classifier import Classifier, Settings
@@ -54,8 +56,10 @@ def test_each_split_learns_where_missing_values_belong(spark, classifier):
     assert {row.feature: row.importance for row in importances}["constant"] == 0
 
 
-def test_a_loaded_model_scores_like_the_fitted_one(spark, classifier, tmp_path):
+def test_a_saved_model_outlives_a_save_that_dies_and_scores_the_same(spark, classifier, tmp_path):
     replace(classifier, min_prob=0.3).save(spark, str(tmp_path))
+    with crashing(DataFrameWriter, "parquet"), pytest.raises(Crash):
+        classifier.first(spark, 1).save(spark, str(tmp_path))
     loaded, rows = Classifier.load(spark, str(tmp_path)), planted(spark, 2)
     assert (loaded.features, loaded.min_prob) == (FEATURES, 0.3)
     assert probabilities(loaded, rows.select(*reversed(rows.columns))) == probabilities(classifier, rows)
@@ -72,24 +76,35 @@ def test_the_table_of_nodes_scores_the_same_even_on_a_threshold(spark, classifie
 
 def test_the_first_trees_of_a_model_are_a_smaller_fit_on_any_layout(spark):
     rows = planted(spark, 4).withColumn("fraud", F.expr("int(fraud = 1 OR id % 7 = 0)"))
-    larger = TreeModel.load(Classifier.fit(rows, FEATURES, SMALL).nodes(spark))
+    larger = Classifier.fit(rows, FEATURES, SMALL)
     smaller = Classifier.fit(rows.repartition(3), FEATURES, SMALL._replace(n_trees=2))
-    assert_same_rows(probabilities(larger.first(2), rows), probabilities(smaller, rows))
+    assert_same_rows(probabilities(larger.first(spark, 2), rows), probabilities(smaller, rows))
 
 
 def test_a_model_becomes_current_only_after_the_scores_agree(spark, classifier, tmp_path, monkeypatch):
     registry, rows = ModelRegistry(BatchTable(spark, str(tmp_path))), planted(spark, 2, n_rows=50)
-    assert registry.current_path() is None
-    registry.publish(classifier, rows)
-    first = registry.current_path()
-    assert_same_rows(probabilities(TreeModel.load(spark.read.parquet(first)), rows), probabilities(classifier, rows))
+    assert registry.current() is None
+    registry.publish(replace(classifier, min_prob=0.3), rows)
 
     monkeypatch.setattr(Classifier, "nodes", lambda *_: stump(spark, "noise"))
     with pytest.raises(ModelError, match="not published"):
         registry.publish(classifier, rows)
-    with crashing(BatchTable, "write"), pytest.raises(Crash):
+    with crashing(BatchTable, "write", on_call=2), pytest.raises(Crash):
         registry.publish(classifier, rows, tolerance=1)
-    assert registry.current_path() == first
+    assert registry.current().min_prob == 0.3
+    assert_same_rows(probabilities(registry.current(), rows), probabilities(classifier, rows))
+
+
+def test_a_rule_without_a_probability_takes_the_threshold_of_the_model(spark):
+    rows = planted(spark, 1, n_rows=5).withColumn("daily_profit", F.lit(300))
+    eager = replace(TreeModel.load(stump(spark, "noise")), min_prob=0.1)
+    assert (flagged_bets(rows, eager).count(), flagged_bets(rows, eager, AlertRule(min_prob=0.5)).count()) == (5, 0)
+
+
+def test_a_search_needs_no_table_of_nodes_and_so_has_no_limit_on_them(spark):
+    with crashing(TreeModel, "load"):
+        trials = cross_validate(planted(spark, 1), [Settings(1, 1), Settings(4, 1, 1.0)], FEATURES, 2)
+    assert trials[0].mean() < trials[1].mean()
 
 
 def test_cross_validation_copes_with_a_single_row(spark):

@@ -2,23 +2,37 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from stakewatch import schemas
-from stakewatch.features import accounts, new_bets
+from stakewatch.features import accounts
 from stakewatch.features.bets import add_bet_features, clean_bets, restate_lays
 from stakewatch.features.codes import add_category_codes
-from stakewatch.features.matrix import CANDIDATE_INPUTS, candidate_features, model_features, write_feature_tables
+from stakewatch.features.matrix import (
+    CANDIDATE_INPUTS,
+    all_features,
+    candidate_features,
+    model_features,
+    with_batch,
+    write_feature_tables,
+)
+from stakewatch.features.new_bets import PERIOD_MS, TotalledHistory, new_bet_features, period_totals
 from stakewatch.features.prepare import prepare_batch
 from stakewatch.features.refresh import DayWindowTable
 from stakewatch.features.timelines import add_features
+from stakewatch.models.trees import TreeModel
+from stakewatch.operators.joins import keep_listed
+from stakewatch.operators.shards import MIN_SHARD_ROWS_SETTING
 from stakewatch.queries.common import prepared_batch
 from stakewatch.queries.features import account_day_window, model_input_matrix
 from stakewatch.session import session_settings
 from stakewatch.sources.scratch import staged
+from stakewatch.sources.stores import BatchTable, History
 from stakewatch.sources.tables import InputTables, small_table
-from tests.builders import START, history, raw_bet, raw_bets, stored_bet
+from tests.builders import START, history, raw_bet, raw_bets, stored_bet, stump
 from tests.support import assert_same_rows, final_plan
 
 
@@ -154,13 +168,43 @@ def test_older_copies_are_new_too_and_come_before_the_batch(spark, tmp_path):
     assert old == [(3, 3, 3, 0.5, None)]
 
 
+def test_copies_of_a_foreign_bet_change_no_score(spark):
+    versions = [
+        stored_bet(n, customer_id=n, market_id=n, virtual_profit=profit) for n in range(20) for profit in (50.0, 300.0)
+    ]
+    foreign = history(spark, [stored_bet(99, customer_id=99, market_id=99)])
+    model = TreeModel.load(stump(spark, "total_client_roi_before_bet"))
+
+    def scores(n_copies: int) -> list:
+        copies = foreign.select("*", F.explode(F.sequence(F.lit(1), F.lit(n_copies)))).drop("col")
+        return model.score(model_features(history(spark, versions).union(copies))).where("id < 99").collect()
+
+    with session_settings(spark, {MIN_SHARD_ROWS_SETTING: "200"}):
+        assert_same_rows(scores(5_000), scores(1))
+
+
 def test_sifting_the_history_gives_new_bets_the_same_features(spark, awkward_dir):
     tables = InputTables(spark, awkward_dir)
     batch = staged(prepared_batch(tables).sample(0.1, seed=1), "batch")
-    expected = new_bets.from_whole_history(tables.history, batch).collect()
+    expected = keep_listed(model_features(with_batch(tables.history, batch)), batch, ["id"]).collect()
     assert any(not row.from_batch for row in expected)
-    assert_same_rows(new_bets.from_sifted_history(tables.history, batch).collect(), expected)
-    assert_same_rows(new_bets.from_sifted_history(tables.history, batch, n_buckets=16).collect(), expected)
+    assert_same_rows(new_bet_features(tables.history, batch).collect(), expected)
+    totals = period_totals(tables.history)
+    assert_same_rows(new_bet_features(tables.history, batch, totals, n_buckets=16).collect(), expected)
+
+
+def test_stored_totals_stand_in_for_old_bets_and_follow_a_replaced_batch(spark, tmp_path):
+    long_ago = -100 * 24 * 60
+    history(spark, [stored_bet(1, long_ago, market_id=7)]).write.parquet(f"{tmp_path}/base")
+    stored = History(f"{tmp_path}/base", BatchTable(spark, f"{tmp_path}/appended"))
+    totalled = TotalledHistory(stored, BatchTable(spark, f"{tmp_path}/totals"))
+    for n_appended in (1, 3):
+        stored.appended.write(history(spark, [stored_bet(2, long_ago, market_id=7)] * n_appended), "a")
+        features = totalled.features_of(history(spark, [stored_bet(3)]), "b")
+        assert by_id(features, "num_of_client_bets_before_bet") == [(1 + n_appended,)]
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
+        (scan,) = (line for line in final_plan(features).splitlines() if f"{tmp_path}/base" in line)
+    assert f"GreaterThanOrEqual(matched_date,{START - START % PERIOD_MS})" in scan
 
 
 def test_refreshed_windows_equal_a_full_recomputation(spark, data_root, tmp_path):
@@ -183,6 +227,15 @@ def test_the_model_inputs_take_two_shuffles_and_no_python(spark, data_root):
     assert "PushedFilters: [In(state, [4,5]), IsNotNull(virtual_size)]" in plan
 
 
+def test_whole_bets_are_shuffled_twice_even_when_sharded_and_nothing_is_small(spark, data_root):
+    tables = InputTables(spark, f"{data_root}/sf0.001")
+    with session_settings(spark, {MIN_SHARD_ROWS_SETTING: "50", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        execution = all_features(tables.history, staged(prepared_batch(tables), "batch"))._jdf.queryExecution()
+        plan = spark._jvm.PythonSQLUtils.explainString(execution, "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert "_shard" in plan and sum("bet_channel" in columns for columns in shuffled) == 2
+
+
 def test_an_account_window_reads_no_text_column(spark, data_root):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(account_day_window(spark, f"{data_root}/sf0.001"))

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 from datetime import timedelta
-from pathlib import Path
 
 import pytest
 
@@ -12,11 +11,13 @@ from stakewatch import cli
 from stakewatch.analysis import alerts
 from stakewatch.functions.times import DAY_MS
 from stakewatch.plans.backfill import Backfill
-from stakewatch.plans.daily import DailyJob, Locations, ResponseSource, TableSource
+from stakewatch.plans.daily import DailyJob, ResponseSource, TableSource
+from stakewatch.plans.deployment import Locations
+from stakewatch.sources.csv_reports import write_csv
 from stakewatch.sources.slices import Slices
 from stakewatch.sources.stores import BatchTable
 from tests.builders import DAY, START, raw_bet, stump
-from tests.support import Crash, assert_same_rows, crashing
+from tests.support import Crash, assert_same_rows, crashing, dying
 
 
 def ids_of(rows) -> list[int]:
@@ -36,7 +37,8 @@ def test_a_day_run_again_gives_the_same_report_and_is_stored_once(spark, exchang
     assert job.run(DAY).collect() == report
     assert ids_of(job.history.read()) == [1, 2, 10, 20]
     assert dict(job.finished_days().collect()) == {DAY: 1}
-    assert [row.response_id for row in spark.read.parquet(f"{tmp_path}/landing/{DAY}/rejected").collect()] == [2]
+    rejected = spark.read.parquet(f"{tmp_path}/landing/{DAY}/responses/is_rejected=true")
+    assert [row.response.body for row in rejected.collect()] == ["<html>"]
     assert ids_of(spark.read.parquet(f"{tmp_path}/features/is_new=true")) == [10, 20]
 
 
@@ -47,8 +49,11 @@ def test_a_catch_up_that_dies_after_an_append_neither_loses_nor_doubles_a_day(sp
         job.catch_up(days[0], days[-1])
     assert dict(job.finished_days().collect()) == {DAY: 1}
 
-    # Besides, a repeated run of the first day dies while it replaces that day's batch.
-    Path(job.history.appended.folder(DAY.isoformat()), "_SUCCESS").unlink()
+    # Besides, repeated runs of the first day die while they replace that day's batch and its report.
+    with pytest.raises(Exception, match="died midway"):
+        job.history.appended.write(dying(exchange.history), DAY.isoformat())
+    with pytest.raises(Exception, match="died midway"):
+        write_csv(dying(job.reports()), f"{tmp_path}/alerts/batch_date={DAY}")
     job.catch_up(days[0], days[-1])
     assert dict(job.finished_days().collect()) == dict(zip(days, [1, 1, 1, 0]))
     assert ids_of(job.history.read()) == [1, 2, 10, 11, 12, 20, 21, 22]
@@ -75,12 +80,20 @@ def test_a_backfill_resumes_and_skips_empty_chunks(exchange, tmp_path):
     assert sorted(folder.name for folder in tmp_path.glob("bets/chunk*")) == ["chunk_no=1", "chunk_no=3", "chunk_no=5"]
 
 
-def test_the_daily_command_uses_the_published_model(spark, exchange, tmp_path):
+def test_reports_and_explanations_use_the_published_model(spark, exchange, tmp_path):
     BatchTable(spark, f"{tmp_path}/models").write(stump(spark, threshold=0.5), "version-000000")
     folders = ["--data", exchange.folder, "--output", str(tmp_path)]
-    cli.main([*folders, "daily", str(DAY), "--min-profit", "600", "--alerts-only"], spark)
+    cli.main([*folders, "daily", str(DAY), "--min-profit", "600", "--alerts-only", "--extended"], spark)
     assert not (tmp_path / "features").exists()
     assert ids_of(spark.read.csv(f"{tmp_path}/alerts", header=True, inferSchema=True)) == [10, 20]
+    extended = spark.read.csv(f"{tmp_path}/analyst_alerts", header=True, inferSchema=True)
+    assert dict(extended.select("id", "profit_ratio").collect()) == {10: 4, 20: 1}
+
+    cli.main([*folders, "explain", str(DAY)], spark)
+    explained = spark.read.parquet(f"{tmp_path}/explanations").select("id", "flagged", "shap_profit_ratio")
+    assert_same_rows(explained.collect(), [(10, True, 1.8), (20, True, 1.8)])
+    cli.main([*folders, "query", "alert_reasons"], spark)
+    assert ids_of(spark.read.parquet(f"{tmp_path}/queries/alert_reasons").where("reason_rank = 1")) == [10, 11, 12, 20, 21, 22]
 
 
 def test_fetched_responses_feed_the_daily_command(spark, exchange, tmp_path, monkeypatch):
@@ -89,9 +102,9 @@ def test_fetched_responses_feed_the_daily_command(spark, exchange, tmp_path, mon
     def service(slice_from: int, slice_to: int) -> list[tuple[int, str]]:
         return [(200, suspicious if slice_from == START else '{"bets": []}')]
 
-    monkeypatch.setattr(cli, "http_fetch", lambda url, headers: service)
+    monkeypatch.setattr(cli, "http_fetch", lambda url, headers, states: service)
     folders = ["--data", exchange.folder, "--output", str(tmp_path)]
-    cli.main([*folders, "fetch", str(DAY), "--url", "https://bets.invalid"], spark)
+    cli.main([*folders, "fetch", str(DAY), "--url", "https://bets.invalid", "--request-minutes", "120"], spark)
     cli.main([*folders, "daily", str(DAY), "--responses", f"{tmp_path}/responses/{{date}}"], spark)
     assert ids_of(spark.read.csv(f"{tmp_path}/alerts", header=True, inferSchema=True)) == [7]
 

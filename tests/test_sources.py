@@ -14,13 +14,13 @@ from stakewatch.analysis.feed_quality import audit_slices, count_fields, quarant
 from stakewatch.functions.times import DAY_MS, HOUR_MS
 from stakewatch.session import session_settings
 from stakewatch.sources import scratch
-from stakewatch.sources.csv_reports import write_csv
+from stakewatch.sources.csv_reports import read_csv, write_csv
 from stakewatch.sources.fraud_list import FraudListError, load_fraud_list
 from stakewatch.sources.responses import ORIGIN, land_responses, parse_bets
 from stakewatch.sources.slices import Slices, extract_bets
 from stakewatch.sources.tables import small_table
 from tests.builders import DAY, START, raw_bet, raw_bets, response, responses
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, dying
 
 BAD_BODIES = [
     None,
@@ -50,10 +50,9 @@ BAD_BODIES = [
 def test_bad_responses_are_quarantined_whole_and_give_no_bets(spark, tmp_path):
     bodies = [*BAD_BODIES, '{"bets": []}', '\n {"count": 1, "bets": [{"id": 7}]} \n']
     received = responses(spark, [response(n, body) for n, body in enumerate(bodies)])
-    landed = land_responses(received, f"{tmp_path}/bets", f"{tmp_path}/rejected")
+    landed, rejected = land_responses(received, str(tmp_path))
     assert [row.id for row in landed.collect()] == [7]
-    rejected = spark.read.parquet(f"{tmp_path}/rejected").select("response_id", "body")
-    assert dict(rejected.collect()) == dict(enumerate(BAD_BODIES))
+    assert dict(rejected.select("response_id", "body").collect()) == dict(enumerate(BAD_BODIES))
 
 
 def test_the_layout_of_a_body_does_not_matter(spark):
@@ -77,6 +76,14 @@ def test_odd_elements_and_fields_spoil_nothing_else(spark):
     assert audit_slices(received).first()[2:] == (4, 1, 1, 1, 10, 1, True)
 
 
+def test_a_string_is_never_a_bet(spark):
+    bodies = ['{"bets":["{oops"]}', json.dumps({"bets": ['{"id": 1}', {"id": 2, "x": "{"}]}), r'{"bets":["\u007B}",""]}']
+    received = responses(spark, [response(n, body) for n, body in enumerate(bodies)])
+    assert_same_rows(parse_bets(received).select(*ORIGIN, "id").collect(), [(1, 1, 2)])
+    assert_same_rows(count_fields(received).select("field_name", "n_absent").collect(), [("id", 0), ("x", 0)])
+    assert audit_slices(received).select("n_rejected", "n_ids").first() == (0, 1)
+
+
 def test_the_census_tells_json_types_apart(spark):
     bets = [{"id": 1, "ID": "1", "x": {"id": None}}, {"id": 2.5e300, "x": [1]}, {"id": None, "x": True}, {}]
     assert_same_rows(
@@ -149,6 +156,14 @@ def test_a_report_survives_its_file(spark, tmp_path, generated):
     assert [tuple(row) for row in write_csv(report, str(tmp_path)).orderBy("id").collect()] == rows
 
 
+def test_a_report_outlives_a_replacement_that_dies(spark, tmp_path):
+    write_csv(spark.range(2), str(tmp_path))
+    with pytest.raises(Exception, match="died midway"):
+        write_csv(dying(spark.range(5)), str(tmp_path))
+    assert read_csv(spark, str(tmp_path), "id long").count() == 2
+    assert write_csv(spark.range(3), str(tmp_path)).count() == 3
+
+
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
     (file,) = scratch.staged(spark.range(3).coalesce(1), "numbers").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from stakewatch.plans.upkeep import CurrentBets, FraudLabels
 from stakewatch.sources.fraud_list import check_lines
-from stakewatch.sources.stores import BatchTable, KeyedTable, combine
+from stakewatch.sources.keyed_tables import KeyedTable, Parts, combine
+from stakewatch.sources.stores import BatchTable
 from stakewatch.sources.tables import small_table
 from tests.builders import history, stored_bet
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, dying
 
 
 def files_of(folder: str) -> dict[Path, int]:
@@ -22,41 +23,64 @@ def files_of(folder: str) -> dict[Path, int]:
 def test_a_batch_replaces_only_itself_and_may_bring_a_column(spark, tmp_path):
     store = BatchTable(spark, str(tmp_path))
     store.write(spark.range(2), "2025-03-16")
-    older_files = files_of(store.folder("2025-03-16"))
+    older_files = files_of(f"{tmp_path}/batch_id=2025-03-16")
     store.write(spark.range(9), "2025-03-17")
     store.write(spark.range(1).withColumn("channel", F.lit("web")), "2025-03-17")
     expected = [(0, None, "2025-03-16"), (1, None, "2025-03-16"), (0, "web", "2025-03-17")]
     assert_same_rows(store.read().collect(), expected)
-    assert files_of(store.folder("2025-03-16")) == older_files
+    assert files_of(f"{tmp_path}/batch_id=2025-03-16") == older_files
 
 
 def test_an_unfinished_batch_is_not_read(spark, tmp_path):
     store = BatchTable(spark, str(tmp_path))
     store.write(spark.range(1), "done")
     store.write(spark.range(5), "torn")
-    Path(store.folder("torn"), "_SUCCESS").unlink()
+    (marker,) = tmp_path.glob("*torn/*/_SUCCESS")
+    marker.unlink()
     assert_same_rows(store.read().collect(), [(0, "done")])
 
 
+def test_a_batch_outlives_a_replacement_that_dies(spark, tmp_path):
+    store = BatchTable(spark, str(tmp_path))
+    store.write(spark.range(2), "day")
+    with pytest.raises(Exception, match="died midway"):
+        store.write(dying(spark.range(5)), "day")
+    assert_same_rows(store.read().collect(), [(0, "day"), (1, "day")])
+
+
 def test_a_batch_id_cannot_lead_out_of_the_table(spark, tmp_path):
     with pytest.raises(ValueError, match="batch id"):
         BatchTable(spark, str(tmp_path)).write(spark.range(1), "a/../../b")
 
 
-def test_merges_count_once_also_after_the_table_was_rewritten(spark, tmp_path):
-    totals = KeyedTable(spark, str(tmp_path), ["name"], max_changes=3)
-    batches = {"z": [("a", 1), (None, 1)], "y": [("a", 2), ("a", 3)], "x": [("b", 1), ("a", 1)], "w": [(None, 5)]}
-    batches |= {"v": [("b", 1), ("c", 4)]}
-    expected: dict[str | None, int] = {}
+def test_merges_count_once_also_after_a_part_was_rewritten(spark, tmp_path):
+    totals = KeyedTable(spark, str(tmp_path), ["key"], Parts("key", 10), max_changes=2)
+    batches = {"none": [], "z": [(1, 1), (None, 1)], "y": [(1, 2), (1, 3)], "x": [(2, 1), (1, 1)], "w": [(None, 5)]}
+    batches |= {"v": [(2, 1), (-30, 4)]}
+    expected: dict[int | None, int] = {}
     for batch_id, rows in batches.items():
-        totals.merge(small_table(spark, rows, "name string, n long"), batch_id, combine(n=F.sum))
-        for name, n in rows:
-            expected[name] = expected.get(name, 0) + n
-        assert_same_rows(totals.read().select("name", "n").collect(), expected.items())
-    totals.merge(small_table(spark, batches["y"], "name string, n long"), "y", combine(n=F.sum))
-    actions = [("a", 7, "kept"), (None, 6, "kept"), ("b", 2, "updated"), ("c", 4, "inserted")]
+        totals.merge(small_table(spark, rows, "key long, n long"), batch_id, combine(n=F.sum))
+        for key, n in rows:
+            expected[key] = expected.get(key, 0) + n
+        assert_same_rows(totals.read().select("key", "n").collect(), expected.items())
+    totals.merge(small_table(spark, batches["y"], "key long, n long"), "y", combine(n=F.sum))
+    actions = [(1, 7, "kept"), (None, 6, "kept"), (2, 2, "updated"), (-30, 4, "inserted")]
     assert_same_rows(totals.read_actions("v").collect(), actions)
-    assert len({Path(file).parent for file in totals.read().inputFiles()}) == 2
+    assert [folder.name for folder in tmp_path.glob("*.whole.*/rows/part*")] == ["part=0"]
+    assert sum("part=0" in file for file in totals.read().inputFiles()) == 2
+
+
+def test_a_merge_neither_reads_nor_rewrites_the_parts_that_it_does_not_touch(spark, tmp_path):
+    totals = KeyedTable(spark, str(tmp_path), ["id"], Parts("id", 10), max_changes=1)
+    totals.merge(spark.range(30).withColumn("n", F.lit(1)), "first", combine(n=F.sum))
+    untouched = {file: file.read_bytes() for file in tmp_path.glob("*/rows/part=1/*.parquet")}
+    for file in untouched:
+        # The damage is made up for the test; reading this file would fail.
+        file.write_bytes(b"not a table")
+    totals.merge(small_table(spark, [(5, 1), (25, 1)], "id long, n long"), "second", combine(n=F.sum))
+    for file, content in untouched.items():
+        file.write_bytes(content)
+    assert untouched and dict(totals.read()["id", "n"].collect()) == {n: 1 + (n in (5, 25)) for n in range(30)}
 
 
 def test_only_a_later_update_replaces_a_stored_bet(spark, tmp_path):

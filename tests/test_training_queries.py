@@ -4,18 +4,22 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from pathlib import Path
 
 import pandas as pd
 import pytest
 
 from stakewatch.features.matrix import MODEL_INPUTS
-from stakewatch.models.classifier import Classifier
+from stakewatch.models.classifier import QUICK_SETTINGS, Classifier
 from stakewatch.models.registry import ModelRegistry
-from stakewatch.models.trees import TreeModel
+from stakewatch.models.trees import ModelError, TreeModel
 from stakewatch.plans import monthly
-from stakewatch.queries import alerts_sql, common_sql, labels, labels_sql, training
+from stakewatch.plans.daily import DailyJob, TableSource
+from stakewatch.queries import alerts_sql, common_sql, features_sql, labels, labels_sql, training
+from stakewatch.queries.common import LAST_NEW_DAY, in_use
 from stakewatch.sources.stores import BatchTable
 from stakewatch.sources.tables import InputTables
+from tests.builders import stump
 from tests.support import assert_same_rows, roc_area, run_sql
 
 
@@ -51,6 +55,17 @@ def assert_same_bets(result: pd.DataFrame, expected: pd.DataFrame) -> None:
     assert_same_rows(zip(result.id, result.fraud), zip(expected.id, expected.fraud))
 
 
+def read_report(folder: Path) -> pd.DataFrame:
+    return pd.concat(map(pd.read_csv, folder.glob("*/*.csv")))
+
+
+def assert_quality_reported(output: Path, scored: pd.DataFrame, group: str = "index >= 0") -> None:
+    confusion, classes = (read_report(output / "reports" / name).query(group) for name in ("confusion", "classes"))
+    assert confusion.accuracy.item() == pytest.approx((scored.fraud == scored.predicted_labels).mean())
+    recall = scored[scored.fraud == 1].predicted_labels.mean()
+    assert classes[classes.class_name == "1"].recall_score.item() == pytest.approx(recall)
+
+
 def test_ten_other_bets_are_drawn_for_each_fraud(spark, data_dir, labelled_ids):
     drawn = [tuple(row) for row in labels.negative_downsample(spark, data_dir).collect()]
     n_fraud = sum(fraud for _, fraud in labelled_ids)
@@ -72,37 +87,69 @@ def test_every_bet_is_in_one_balanced_fold(spark, data_dir, labelled_ids):
     assert (sizes.max() - sizes.min() <= 1).all()
 
 
-def test_the_baseline_ranks_held_out_fraud_high(spark, data_dir, sets):
-    scored = training.baseline_model_train(spark, data_dir).toPandas()
+def test_the_baseline_ranks_held_out_fraud_high(spark, data_dir, sets, tmp_path):
+    scored = training.baseline_model_train(spark, data_dir, output=str(tmp_path)).toPandas()
     test = scored[scored.split_name == "test"]
     assert_same_bets(scored, sets["training"])
     assert len(test) == math.ceil(len(scored) / 5)
     assert (scored.predicted_labels == (scored.prob_1 > 0.5)).all()
     assert roc_area(test.fraud, test.prob_1) > 0.9
+    assert_quality_reported(tmp_path, test, "split_name == 'test'")
 
 
 def test_importances_are_shares(spark, data_dir):
-    ranked = training.model_feature_importance(spark, data_dir).toPandas().set_index("feature")
+    ranked = training.model_feature_importance(spark, data_dir, settings=QUICK_SETTINGS).toPandas().set_index("feature")
     assert sorted(ranked.index) == sorted(MODEL_INPUTS)
     assert (ranked.importance.sum(), ranked.importance["state"]) == pytest.approx((1, 0))
     assert ranked.sort_values("importance_rank").importance.is_monotonic_decreasing
 
 
-def test_a_saved_model_holds_up_on_later_bets(spark, data_dir, sets):
-    scored = training.later_period_validation(spark, data_dir).toPandas()
+def test_a_saved_model_holds_up_on_later_bets(spark, data_dir, sets, tmp_path):
+    scored = training.later_period_validation(spark, data_dir, settings=QUICK_SETTINGS, output=str(tmp_path)).toPandas()
     assert_same_bets(scored, sets["validation"])
     assert roc_area(scored.fraud, scored.prob_1) > 0.9
+    assert_quality_reported(tmp_path, scored)
+
+
+def test_retraining_reads_the_stored_features(spark, data_dir, tmp_path):
+    scored = training.stored_features_retrain(spark, data_dir, QUICK_SETTINGS, str(tmp_path)).toPandas()
+    stored = common_sql.labelled(f"({features_sql.FEATURE_TABLES_BUILD})")
+    _, expected = run_sql(
+        f"""SELECT if(matched_date < {common_sql.CUTOFF_MS}, 'training', 'validation'), fraud, id, coalesce(daily_profit, 0)
+        FROM {stored} WHERE NOT is_new AND state = 4 AND matched_date IS NOT NULL
+            AND (fraud = 1 OR {common_sql.MATCH_MONTH} NOT IN {common_sql.EXCLUDED_MONTHS})""",
+        data_dir,
+    )
+    assert_same_rows(zip(scored.set_name, scored.fraud, scored.id, scored.daily_profit.fillna(0)), expected)
+    later = scored.query("set_name == 'validation'")
+    assert roc_area(later.fraud, later.prob_1) > 0.9
+    assert_quality_reported(tmp_path, later)
+
+    spark.read.parquet(f"{tmp_path}/features").drop("price_ratio").write.parquet(f"{tmp_path}/lacking")
+    with pytest.raises(ModelError, match="price_ratio"):
+        monthly.stored_winners(f"{tmp_path}/lacking", spark.range(1))
+
+
+def test_the_published_model_explains_its_own_alerts(spark, data_dir, tmp_path):
+    explained = training.published_model_explanations(spark, data_dir, QUICK_SETTINGS, str(tmp_path)).toPandas()
+    assert (explained.filter(regex="^shap_|base_value").sum(axis=1) - explained.log_odds).abs().max() < 1e-9
+    assert explained.base_value.nunique() == 1 and not explained.shap_state.any()
+    tables = InputTables(spark, data_dir)
+    job = DailyJob(spark, TableSource(tables.path("raw_bets")), in_use(tables, str(tmp_path)).locations)
+    flagged = explained[explained.flagged]
+    assert len(flagged) and job.deployment.registry.current()
+    assert_same_rows(job.report(LAST_NEW_DAY).select("id", "prob_1").collect(), zip(flagged.id, flagged.prob_1))
 
 
 def test_a_published_model_scores_like_the_fitted_one(spark, data_dir, sets):
-    scored = training.model_publish(spark, data_dir).toPandas()
+    scored = training.model_publish(spark, data_dir, settings=QUICK_SETTINGS).toPandas()
     assert_same_bets(scored, sets["validation"])
     assert (scored.fitted_prob - scored.stored_prob).abs().max() < 1e-12
     assert roc_area(scored.fraud, scored.stored_prob) > 0.9
 
 
 def test_both_contenders_are_judged_on_the_validation_set(spark, data_dir, sets):
-    results = {row.model_name: row for row in training.retrained_model_challenge(spark, data_dir).collect()}
+    results = {row.model_name: row for row in training.retrained_model_challenge(spark, data_dir, settings=QUICK_SETTINGS).collect()}
     validation = f"(FROM ({labels_sql.TRAINING_SETS_BUILD}) WHERE set_name = 'validation')"
     _, deployed = run_sql(f"SELECT fraud, prob_1 FROM {common_sql.scored(validation)}", data_dir)
     assert results["deployed"].roc_area == pytest.approx(roc_area(*zip(*deployed)))
@@ -110,17 +157,19 @@ def test_both_contenders_are_judged_on_the_validation_set(spark, data_dir, sets)
     assert results["retrained"].roc_area > 0.9
 
 
-def test_the_threshold_is_the_highest_that_catches_nine_in_ten(spark, data_dir, sets):
-    scored = training.recall_first_model(spark, data_dir).toPandas()
+def test_the_threshold_is_the_highest_that_catches_nine_in_ten(spark, data_dir, sets, tmp_path):
+    scored = training.recall_first_model(spark, data_dir, settings=QUICK_SETTINGS, output=str(tmp_path)).toPandas()
     held_out, later = scored.query("set_name == 'test' and fraud == 1"), scored.query("set_name == 'validation'")
     assert held_out.flagged.mean() >= 0.9 > (held_out.prob_1 > held_out.min_prob).mean()
     assert_same_bets(later, sets["validation"])
     flagged = later.groupby("fraud").flagged.mean()
     assert flagged[1] >= 0.75 and flagged[0] <= 0.25
+    assert Classifier.load(spark, f"{tmp_path}/model").min_prob == scored.min_prob[0]
 
 
 def test_folds_of_the_validation_set_add_up(spark, data_dir, sets):
-    folds, validation = training.validation_cross_validate(spark, data_dir).toPandas(), sets["validation"]
+    folds = training.validation_cross_validate(spark, data_dir, settings=QUICK_SETTINGS).toPandas()
+    validation = sets["validation"]
     assert (len(folds), folds.n_rows.sum(), folds.n_fraud.sum()) == (5, len(validation), validation.fraud.sum())
     assert folds.mean_accuracy[0] == pytest.approx((folds.n_right / folds.n_rows).mean())
     assert folds.mean_accuracy[0] > 1 - validation.fraud.mean()
@@ -137,7 +186,8 @@ def test_the_search_saves_its_best_candidate(spark, data_dir, sets, tmp_path):
 
 
 def test_the_monthly_job_reports_on_both_models(spark, data_dir, sets, tmp_path):
-    results = training.monthly_retrain_run(spark, data_dir, output=str(tmp_path)).collect()
+    run = training.monthly_retrain_run(spark, data_dir, baseline_settings=QUICK_SETTINGS, output=str(tmp_path))
+    results = run.collect()
     n_test = math.ceil(len(sets["training"]) / 5)
     sizes = {"train": len(sets["training"]) - n_test, "test": n_test}
     expected = [(model, *size) for model in ("baseline", "tuned") for size in sizes.items()]
@@ -147,20 +197,23 @@ def test_the_monthly_job_reports_on_both_models(spark, data_dir, sets, tmp_path)
     assert reports == {"importances", "grid_search", "validation_folds", "confusion", "classes"}
 
     registry = ModelRegistry(BatchTable(spark, f"{tmp_path}/published"))
-    monthly.MonthlyJob(spark, str(tmp_path)).publish(registry)
-    assert set(TreeModel.load(spark.read.parquet(registry.current_path())).features) <= set(MODEL_INPUTS)
+    job, all_knowing = monthly.MonthlyJob(spark, str(tmp_path)), TreeModel.load(stump(spark, "fraud", 0.5))
+    assert not job.publish(registry, rival=all_knowing) and registry.current() is None
+    assert job.publish(registry, rival=TreeModel.load(stump(spark, "handicap")))
+    assert set(registry.current().features) <= set(MODEL_INPUTS)
 
 
-def test_the_analyst_sees_every_new_bet_above_the_higher_floor(spark, data_dir):
-    rows = training.retrained_model_alerts(spark, data_dir).collect()
+def test_the_analyst_sees_every_new_bet_above_the_higher_floor(spark, data_dir, tmp_path):
+    rows = training.retrained_model_alerts(spark, data_dir, settings=QUICK_SETTINGS, output=str(tmp_path)).collect()
     material = f"SELECT id, daily_profit FROM ({alerts_sql.NEW_BET_SCORING}) WHERE daily_profit >= 500"
     _, expected = run_sql(material, data_dir)
     assert_same_rows([(row.id, row.daily_profit) for row in rows], expected)
     assert {(row.flagged, row.prob_1 >= 0.5) for row in rows} == {(True, True), (False, False)}
+    assert sorted(read_report(tmp_path / "alerts").id) == sorted(row.id for row in rows if row.flagged)
 
 
 def test_feature_sets_are_judged_on_the_same_bets(spark, data_dir, sets):
-    results = training.feature_set_comparison(spark, data_dir).collect()
+    results = training.feature_set_comparison(spark, data_dir, settings=QUICK_SETTINGS).collect()
     sizes = len(sets["training"]), len(sets["validation"]), sets["validation"].fraud.sum()
     n_features = {"current": 17, "no_liquidity": 15, "no_windows": 14, "extended": 22}
     assert_same_rows([row[:5] for row in results], [(*named, *sizes) for named in n_features.items()])
@@ -168,7 +221,7 @@ def test_feature_sets_are_judged_on_the_same_bets(spark, data_dir, sets):
 
 
 def test_each_month_is_judged_by_a_model_of_earlier_bets(spark, data_dir, sets):
-    results = training.walk_forward_backtest(spark, data_dir).collect()
+    results = training.walk_forward_backtest(spark, data_dir, settings=QUICK_SETTINGS).collect()
     bets = pd.concat(sets.values())
     months = pd.to_datetime(bets.matched_date, unit="ms").dt.strftime("%Y-%m")
     expected = [

@@ -136,3 +136,12 @@ def test_copies_have_one_order_in_all_windows(spark):
     first = w.KeyedWindow(["one"], ["time"], {"first": w.running(F.lit(1))})
     second = w.KeyedWindow(["other"], ["time", "one"], {"second": w.running(F.lit(1))})
     assert all(row.second == row.first + 30 * row.one for row in w.add_totals(rows, first, second).collect())
+
+
+def test_copies_of_another_key_do_not_change_the_order_of_ties(spark):
+    versions = spark.range(40).selectExpr("id div 2 AS key", "0L AS time", "double(-id) AS value")
+    window = w.KeyedWindow(["key"], ["time"], {"place": w.running(F.lit(1))}, ties=["value"])
+    for n_copies in (10, 200_000):
+        placed = w.add_totals(versions.union(spark.range(n_copies).selectExpr("-1L", "0L", "0D")), window)
+        assert ("_shard" in final_plan(placed.where("key >= 0"))) == (n_copies > 10)
+        assert dict(placed.where("key >= 0")["value", "place"].collect()) == {-n: 2 - n % 2 for n in range(40)}
