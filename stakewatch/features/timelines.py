@@ -82,4 +82,5 @@ def _window(timeline: Timeline, totals: Mapping[str, Total], columns: Sequence[s
         # No total here tells tied rows apart, so the columns that break ties need not be read.
         return KeyedWindow(timeline.keys, ("matched_date", "id"), totals)
     order = (*timeline.order, FROM_BATCH) if FROM_BATCH in columns else timeline.order
-    return KeyedWindow(timeline.keys, order, totals, ties=[name for name in TIE_BREAKERS if name in columns])
+    ties = [name for name in (*TIE_BREAKERS, "competition_name") if name in columns]
+    return KeyedWindow(timeline.keys, order, totals, ties)

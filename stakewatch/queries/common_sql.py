@@ -21,7 +21,7 @@ INPUT_NAMES = MODEL_INPUTS.replace(",", " ").split()
 _TIE_COLUMNS = """
     id last_update_time from_batch virtual_profit stake back_price state side in_play handicap virtual_size
     total_matched back_liquidity lay_liquidity currency_ref_rate currency_margin creation_date last_modified
-    event_type_name market_id market_start_time event_name selection_name
+    event_type_name market_id market_start_time event_name selection_name competition_name
 """
 _TIE_ORDER = ", ".join(f"{name} NULLS FIRST" for name in _TIE_COLUMNS.split())
 
