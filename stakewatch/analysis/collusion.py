@@ -163,9 +163,10 @@ def passed_amounts(history: DataFrame, min_matches: int = 3, crowded_from: int =
 
 def _contest_amounts(history: DataFrame) -> DataFrame:
     """What each account won or lost in each contest, and the ``pot``: the greater of the contest's two totals."""
-    latest = history.groupBy("id").agg(F.max("last_update_time").alias("latest"), F.min("last_update_time").alias("first"))
+    time = F.col("last_update_time")
+    latest = history.groupBy("id").agg(F.max(time).alias("latest"), F.min(time).alias("first"))
     updated = lookup(_in_contests(history), latest.where("first < latest"), ["id"])
-    current = updated.where(~(F.col("last_update_time") < F.col("latest")).eqNullSafe(True))
+    current = updated.where(~(time < F.col("latest")).eqNullSafe(True))
     bets = current.select(*_CONTEST, "id", "customer_id", "won", "virtual_profit").distinct()
     amount = F.expr("sum(greatest(if(won, virtual_profit, -virtual_profit), 0)) AS amount")
     amounts = bets.groupBy(*_CONTEST, "customer_id", "won").agg(amount)

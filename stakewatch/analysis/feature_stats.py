@@ -61,7 +61,8 @@ def correlate(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     both = firsts.select("a", "x", F.posexplode("values").alias("b", "y")).where("a < b").dropna()
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
     correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    measured = both.groupBy("a", "b").agg(F.count("*").alias("n_rows"), F.when(varies, correlation).alias("correlation"))
+    measures = F.count("*").alias("n_rows"), F.when(varies, correlation).alias("correlation")
+    measured = both.groupBy("a", "b").agg(*measures)
     pairs = [(a, b, names[a], names[b]) for a, b in combinations(range(len(names)), 2)]
     every_pair = small_table(rows.sparkSession, pairs, "a int, b int, feature_a string, feature_b string")
     return every_pair.join(measured, ["a", "b"], "left").drop("a", "b").fillna(0, ["n_rows"])

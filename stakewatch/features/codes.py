@@ -57,7 +57,7 @@ def _distinct_keys(bets: DataFrame, keys: Sequence[Sequence[str]]) -> DataFrame:
     """The values of several keys, found in one pass. A row fills only the columns of its ``key_no``."""
     columns = [name for key in keys for name in key]
     entries = [
-        F.struct(F.lit(key_no).alias("key_no"), *(F.when(F.lit(name in key), F.col(name)).alias(name) for name in columns))
-        for key_no, key in enumerate(keys)
+        F.struct(F.lit(n).alias("key_no"), *(F.when(F.lit(name in key), F.col(name)).alias(name) for name in columns))
+        for n, key in enumerate(keys)
     ]
     return bets.select(F.inline(F.array(*entries))).distinct()

@@ -91,7 +91,8 @@ def _new_bet_keys(bets: DataFrame, batch: DataFrame, n_buckets: int) -> DataFram
 def _shares(bets: DataFrame, *more: Column) -> DataFrame:
     """What each bet adds to its account's totals."""
     amounts = F.lit(1).cast("long"), F.col("virtual_profit"), F.col("stake")
-    return restate_lays(bets).select("customer_id", *more, *(value.alias(name) for name, value in zip(_TOTALS, amounts)))
+    named = (amount.alias(name) for name, amount in zip(_TOTALS, amounts))
+    return restate_lays(bets).select("customer_id", *more, *named)
 
 
 def _add_up(shares: DataFrame, *keys: str) -> DataFrame:

@@ -61,7 +61,8 @@ def _slot_values(slots: Sequence[Slot]) -> Column:
 
 
 def _with_columns(booster: GBTClassificationModel) -> GBTClassificationModel:
-    return booster.setFeaturesCol("_vector").setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
+    reading = booster.setFeaturesCol("_vector")
+    return reading.setProbabilityCol("_probability").setRawPredictionCol("").setPredictionCol("")
 
 
 def _saved_copies(spark: SparkSession, path: str) -> Copies:

@@ -165,4 +165,5 @@ class DailyJob:
         return f"{self.locations.output}/{name}/batch_date={day.isoformat()}"
 
     def _is_reported(self, day: date) -> bool:
-        return day.isoformat() in self._table("prepared").batches() and Copies(self.spark, self._report_path(day)).exists()
+        is_prepared = day.isoformat() in self._table("prepared").batches()
+        return is_prepared and Copies(self.spark, self._report_path(day)).exists()

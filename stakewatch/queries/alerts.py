@@ -120,7 +120,7 @@ def alert_reasons(spark: SparkSession, data_dir: str, deployed: str | None = Non
 
 
 def earlier_bet_rescore(spark: SparkSession, data_dir: str, deployed: str | None = None) -> DataFrame:
-    """Score earlier bets again now that the batch has changed their features; list raised, kept and withdrawn alerts."""
+    """Score earlier bets again now that the batch has changed their features, and list what became of each alert."""
     tables = InputTables(spark, data_dir)
     batch = stored_batch(tables)
     old, new = model_features(tables.history), model_features(with_batch(tables.history, batch))

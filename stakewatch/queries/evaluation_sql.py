@@ -122,7 +122,8 @@ WITH variables AS (
         nullif(count(competition_name) OVER (PARTITION BY competition_name), 0) AS competition_counts,
         CASE WHEN {ON_TIMELINE} THEN fsum(virtual_profit) OVER last_week END AS pnl_7days,
         CASE WHEN customer_id IS NOT NULL THEN {_LIFETIME_ROI} END AS total_client_roi,
-        CASE WHEN {IN_SELECTION} AND matched_date IS NOT NULL THEN avg(back_price) OVER just_before END AS avg_price_10m,
+        CASE WHEN {IN_SELECTION} AND matched_date IS NOT NULL THEN avg(back_price) OVER just_before END
+            AS avg_price_10m,
         CASE WHEN {IN_SELECTION} THEN max(back_price) OVER selection - min(back_price) OVER selection END AS price_range
     FROM {labelled(HISTORY_FEATURES)}
     WINDOW account AS (PARTITION BY customer_id), selection AS (PARTITION BY {SELECTION}),

@@ -93,7 +93,8 @@ def test_reports_and_explanations_use_the_published_model(spark, exchange, tmp_p
     explained = spark.read.parquet(f"{tmp_path}/explanations").select("id", "flagged", "shap_profit_ratio")
     assert_same_rows(explained.collect(), [(10, True, 1.8), (20, True, 1.8)])
     cli.main([*folders, "query", "alert_reasons"], spark)
-    assert ids_of(spark.read.parquet(f"{tmp_path}/queries/alert_reasons").where("reason_rank = 1")) == [10, 11, 12, 20, 21, 22]
+    reasons = spark.read.parquet(f"{tmp_path}/queries/alert_reasons").where("reason_rank = 1")
+    assert ids_of(reasons) == [10, 11, 12, 20, 21, 22]
 
 
 def test_fetched_responses_feed_the_daily_command(spark, exchange, tmp_path, monkeypatch):

@@ -77,7 +77,8 @@ def test_odd_elements_and_fields_spoil_nothing_else(spark):
 
 
 def test_a_string_is_never_a_bet(spark):
-    bodies = ['{"bets":["{oops"]}', json.dumps({"bets": ['{"id": 1}', {"id": 2, "x": "{"}]}), r'{"bets":["\u007B}",""]}']
+    mixed = json.dumps({"bets": ['{"id": 1}', {"id": 2, "x": "{"}]})
+    bodies = ['{"bets":["{oops"]}', mixed, r'{"bets":["{}",""]}']
     received = responses(spark, [response(n, body) for n, body in enumerate(bodies)])
     assert_same_rows(parse_bets(received).select(*ORIGIN, "id").collect(), [(1, 1, 2)])
     assert_same_rows(count_fields(received).select("field_name", "n_absent").collect(), [("id", 0), ("x", 0)])

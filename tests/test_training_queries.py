@@ -115,7 +115,8 @@ def test_retraining_reads_the_stored_features(spark, data_dir, tmp_path):
     scored = training.stored_features_retrain(spark, data_dir, QUICK_SETTINGS, str(tmp_path)).toPandas()
     stored = common_sql.labelled(f"({features_sql.FEATURE_TABLES_BUILD})")
     _, expected = run_sql(
-        f"""SELECT if(matched_date < {common_sql.CUTOFF_MS}, 'training', 'validation'), fraud, id, coalesce(daily_profit, 0)
+        f"""SELECT if(matched_date < {common_sql.CUTOFF_MS}, 'training', 'validation'), fraud, id,
+            coalesce(daily_profit, 0)
         FROM {stored} WHERE NOT is_new AND state = 4 AND matched_date IS NOT NULL
             AND (fraud = 1 OR {common_sql.MATCH_MONTH} NOT IN {common_sql.EXCLUDED_MONTHS})""",
         data_dir,
@@ -149,7 +150,8 @@ def test_a_published_model_scores_like_the_fitted_one(spark, data_dir, sets):
 
 
 def test_both_contenders_are_judged_on_the_validation_set(spark, data_dir, sets):
-    results = {row.model_name: row for row in training.retrained_model_challenge(spark, data_dir, settings=QUICK_SETTINGS).collect()}
+    challenge = training.retrained_model_challenge(spark, data_dir, settings=QUICK_SETTINGS)
+    results = {row.model_name: row for row in challenge.collect()}
     validation = f"(FROM ({labels_sql.TRAINING_SETS_BUILD}) WHERE set_name = 'validation')"
     _, deployed = run_sql(f"SELECT fraud, prob_1 FROM {common_sql.scored(validation)}", data_dir)
     assert results["deployed"].roc_area == pytest.approx(roc_area(*zip(*deployed)))
