@@ -12,7 +12,8 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stakewatch.llm.expressions import bind, or_empty, scan, slicing
+from stakewatch.functions.binding import bind
+from stakewatch.llm.expressions import or_empty, scan, slicing
 
 BEGIN = "<s>"
 MARKS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[ANSWER]", "</s>")}

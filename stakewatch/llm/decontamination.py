@@ -11,7 +11,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakewatch.llm.expressions import ascii_lower, bind, indexes, or_empty
+from stakewatch.functions.binding import bind
+from stakewatch.llm.expressions import ascii_lower, indexes, or_empty
 from stakewatch.llm.tables import broadcast_if_small, pack, stored, unpack
 from stakewatch.operators.joins import lookup
 

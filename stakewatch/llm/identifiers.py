@@ -8,7 +8,8 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stakewatch.llm.expressions import bind, match_spans
+from stakewatch.functions.binding import bind
+from stakewatch.llm.expressions import match_spans
 
 
 def _digits(value: Column) -> Column:

@@ -17,8 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stakewatch.functions.binding import bind
 from stakewatch.llm.apportionment import capped_shares, sainte_lague
-from stakewatch.llm.expressions import WORD, bind, digest, indexes, or_empty
+from stakewatch.llm.expressions import WORD, digest, indexes, or_empty
 from stakewatch.llm.tables import stored
 from stakewatch.operators.joins import lookup
 from stakewatch.operators.windows import KeyedWindow, add_totals, running
@@ -28,6 +29,8 @@ MAX_SOURCES = 100_000
 
 # A prime above any number of blocks, so that multiplying by it permutes them.
 _STRIDE = 2**61 - 1
+_STRETCH_BLOCKS = 1 << 14
+_QUOTAS = "shard long, source_no long, first_draw long, n_draws long"
 _SOURCES = "source string, source_no long, source_size long, target double, n_blocks long, quota long"
 
 Weights = Mapping[str | None, float]
@@ -113,13 +116,15 @@ def mixed_texts(docs: DataFrame, mix: Mix) -> DataFrame:
     texts = docs.select(_row_key(), "text").dropDuplicates(["row_key"])
     fields = [name for name in mix.pieces.columns if name != "row_key"]
     # Copies of one row may fill a source, so a text meets its pieces a stretch of blocks at a time.
-    stretches = mix.pieces.groupBy("row_key", F.shiftright("block", 14)).agg(F.collect_list(F.struct(*fields)).alias("of"))
+    by_stretch = mix.pieces.groupBy("row_key", _div(F.col("block"), _STRETCH_BLOCKS))
+    stretches = by_stretch.agg(F.collect_list(F.struct(*fields)).alias("pieces"))
 
     def with_text(all_words: Column) -> Column:
         def text_of(piece: Column) -> Column:
-            return F.array_join(F.transform(indexes(piece["n_words"]), lambda n: all_words[piece["first_word"] + n]), "")
+            own_words = F.transform(indexes(piece["n_words"]), lambda n: all_words[piece["first_word"] + n])
+            return F.array_join(own_words, "")
 
-        return F.transform("of", lambda piece: piece.withField("text", text_of(piece)))
+        return F.transform("pieces", lambda piece: piece.withField("text", text_of(piece)))
 
     return stretches.join(texts, "row_key").select(F.inline(bind(words, with_text)))
 
@@ -157,7 +162,7 @@ def _shard_quotas(spark: SparkSession, plan: list[tuple], shard_blocks: int) ->
             yield pa.record_batch({"shard": np.full(len(seated), shard), **quota})
 
     shards = spark.range(-(-total // shard_blocks))
-    return shards.mapInArrow(apportion, "shard long, source_no long, first_draw long, n_draws long").repartition("shard")
+    return shards.mapInArrow(apportion, _QUOTAS)
 
 
 def _div(dividend: Column, divisor: Column | int) -> Column:

@@ -6,7 +6,8 @@ WITH payloads AS (
     FROM pages
 ),
 referring AS (
-    SELECT *, if(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY payload_digest), page_id), NULL) AS refers_to
+    SELECT *, min(page_id) OVER (PARTITION BY payload_digest) AS first_id,
+        if(payload_bytes >= 100, nullif(first_id, page_id), NULL) AS refers_to
     FROM payloads
 )
 SELECT page_id, payload_bytes, payload_digest, if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to

@@ -22,8 +22,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stakewatch.functions.binding import bind
 from stakewatch.llm.arrays import Ragged, covered, offsets_of, per_text, ranges, structs, text_chunks, whole_groups
-from stakewatch.llm.expressions import bind, indexes, or_empty
+from stakewatch.llm.expressions import indexes, or_empty
 from stakewatch.llm.suffix_arrays import longest_previous_factors, sort_suffixes
 from stakewatch.llm.tables import clustered, pack, stored, unpack
 from stakewatch.llm.tokens import chain, slide

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakewatch.llm.expressions import bind, digest, match_spans, or_empty, scan, slicing
+from stakewatch.functions.binding import bind
+from stakewatch.llm.expressions import digest, match_spans, or_empty, scan, slicing
 from stakewatch.llm.identifiers import IDENTIFIERS, Identifier, entity_of, may_hold_identifier, spans_of
 from stakewatch.llm.tables import pack, stored, unpack
 from stakewatch.operators.joins import lookup
@@ -180,13 +181,13 @@ def _all_spans(text: Column, mentions: Column, replacements: Column) -> Column:
 
     def term_span(term: Column) -> Column:
         replacement = F.try_element_at(replacements, F.lower(term["value"]))
-        return bind(replacement, lambda new: _span(term, F.when(new == REMOVED, "removed").otherwise("generalised"), new))
+        return _span(term, F.when(replacement == REMOVED, "removed").otherwise("generalised"), replacement)
 
     def is_term(span: Column) -> Column:
         return span["kind"].isin("removed", "generalised")
 
     def in_order(spans: Column) -> Column:
-        keyed = F.transform(spans, lambda span: F.struct(span["start"], -span["end"], is_term(span), span.alias("span")))
+        keyed = F.transform(spans, lambda at: F.struct(at["start"], -at["end"], is_term(at), at.alias("span")))
         return F.sort_array(keyed)["span"]
 
     def uncovered(spans: Column) -> Column:

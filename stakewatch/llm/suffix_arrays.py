@@ -28,7 +28,8 @@ def longest_previous_factors(suffixes: np.ndarray, shared: np.ndarray) -> tuple[
     """
     above, above_length = _previous_smaller(suffixes, shared)
     below, below_length = (found[::-1] for found in _previous_smaller(suffixes[::-1], np.roll(shared[::-1], 1)))
-    return np.maximum(above_length, below_length), np.where(above_length >= below_length, above, len(suffixes) - 1 - below)
+    earlier = np.where(above_length >= below_length, above, len(suffixes) - 1 - below)
+    return np.maximum(above_length, below_length), earlier
 
 
 def _previous_smaller(suffixes: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -164,7 +164,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     sample = known.agg(F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
     labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     texts = labelled.groupBy("doc_id", "toxic").agg(valid_text(F.min("text")).alias("text"))
-    banded = stored(texts.withColumn("bands", per_text(_minhash_bands, "bands array<long>")("text")["bands"]), "examples")
+    bands = per_text(_minhash_bands, "bands array<long>")("text")["bands"]
+    banded = stored(texts.withColumn("bands", bands), "examples")
 
     members = banded.select("doc_id", "toxic", F.explode("bands").alias("band"))
     firsts = members.groupBy("band", "toxic").agg(F.min("doc_id").alias("doc_id"))

@@ -84,7 +84,9 @@ class BlockedBloomFilter:
         return rows.join(F.broadcast(self.blocks), own_block, "left").select(*rows.columns, possible.alias(flag))
 
 
-def filter_urls(pages: DataFrame, blocklist: DataFrame, rules: Sequence[Rule] = (), bits_per_url: int = 16) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, blocklist: DataFrame, rules: Sequence[Rule] = (), bits_per_url: int = 16
+) -> DataFrame:
     """Add host, path, canonical_url, listed, rule and verdict to every row of ``pages`` (url).
 
     ``listed`` says exactly whether ``blocklist`` (url) holds the same canonical URL: a Bloom filter clears

@@ -141,7 +141,8 @@ def _archive_rows(
     batches: Iterator[pa.RecordBatch], dictionary: bytes, date: str, settings: ArchiveSettings
 ) -> Iterator[pa.RecordBatch]:
     """Rows of about a megabyte of frames; each row that will open a file starts with the dictionary."""
-    compressor = zstandard.ZstdCompressor(settings.level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True)
+    trained = zstandard.ZstdCompressionDict(dictionary)
+    compressor = zstandard.ZstdCompressor(settings.level, trained, write_checksum=True)
 
     def frames() -> Iterator[tuple[bytes, int]]:
         for chunk in text_chunks(batches):

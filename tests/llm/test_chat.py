@@ -18,12 +18,12 @@ TURNS = "conv_id long, turn long, role string, text string"
 def test_events_fold_into_final_messages(spark):
     logs = {
         "streamed": [(1, "create", "assistant", "Hel"), (2, "delta", None, "l"), (3, "delta", None, "o")],
-        "resent": [(1, "create", "user", ""), (2, "delta", None, "a"), (2, "delta", None, "a"), (3, "delta", None, "a")],
+        "resent": [(1, "create", "user", ""), *[(2, "delta", None, "a")] * 2, (3, "delta", None, "a")],
         "edited": [(1, "create", "user", "teh"), (2, "delta", None, " cat"), (10, "edit", None, "the dog")],
         "regenerated": [(1, "create", "assistant", "no"), (2, "regenerate", None, None), (2, "delta", None, "yes")],
         "deleted": [(1, "create", "user", "oops"), (2, "delete", None, None), (3, "delta", None, "late")],
         "restored": [(1, "create", "user", "a"), (2, "delete", None, None), (3, "edit", "tool", "b")],
-        "headless": [(5, "delta", None, "b"), (None, "delta", None, "a"), (6, "typing", None, "?"), (7, None, None, "?")],
+        "odd": [(5, "delta", None, "b"), (None, "delta", None, "a"), (6, "typing", None, "?"), (7, None, None, "?")],
     }
     events = [(None, 0, n, *event) for n, log in enumerate(logs.values()) for event in log]
     random.Random(0).shuffle(events)
@@ -34,7 +34,7 @@ def test_events_fold_into_final_messages(spark):
         "edited": ("user", "the dog"),
         "regenerated": ("assistant", "yes"),
         "restored": ("tool", "b"),
-        "headless": ("", "ab"),
+        "odd": ("", "ab"),
     }
 
 

@@ -40,7 +40,8 @@ def families():
     texts += [" ".join(numbered[start : start + 60]) for start in range(0, 120, 4)]
     texts += [" ".join(f"x{word}" for word in numbered[:n]) for n in (103, 88, 75, 50)]
     texts += [f"{prose(50, 90)} {prose(60 + n, n)}" for n in range(25)]
-    texts += ["One  two", "one two\n", "one two three", "ÉTÉ", "été", prose(70, 30_000), edited(prose(70, 30_000), 1, 99)]
+    texts += ["One  two", "one two\n", "one two three", "ÉTÉ", "été"]
+    texts += [prose(70, 30_000), edited(prose(70, 30_000), 1, 99)]
     return [((n * 37) % 151, text) for n, text in enumerate(texts)] + ODD_ROWS + [(None, "ONE TWO")]
 
 

@@ -20,7 +20,8 @@ PRIVATE = {500: f"{prose(500, 50)} jo@mail.example"}
 def documents(spark):
     rows = [*(CLEAN | TOXIC | COPIES | LEAKS | PRIVATE).items(), *ODD_ROWS]
     sources = ("a", "b", None)
-    return table(spark, [(n, text, None, sources[(n or 0) % 3], text and len(text) or None) for n, text in rows], DOCUMENTS)
+    described = [(n, text, None, sources[(n or 0) % 3], len(text) if text else None) for n, text in rows]
+    return table(spark, described, DOCUMENTS)
 
 
 @pytest.fixture(scope="module")
@@ -49,7 +50,8 @@ def test_each_stage_takes_effect_and_leaves_the_rest_alone(spark, folder):
     assert [(row.text, row.n_chars) for row in rows if row.doc_id == 500] == [(masked, len(masked))]
 
     words = dict(corpus_pipeline.mix_sources(spark, docs, folder).groupBy("source").sum("n_words").collect())
-    assert [words[source] / sum(words.values()) for source in ("a", "b", None)] == pytest.approx([5 / 8, 2 / 8, 1 / 8], 0.05)
+    shares = [words[source] / sum(words.values()) for source in ("a", "b", None)]
+    assert shares == pytest.approx([5 / 8, 2 / 8, 1 / 8], rel=0.05)
 
 
 def test_an_empty_corpus(spark, folder):

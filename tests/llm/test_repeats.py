@@ -80,8 +80,9 @@ def test_no_documents(spark):
 def test_the_query_equals_a_count_of_all_windows(spark, data_root):
     folder = f"{data_root}/sf0.001"
     rows = CorpusTables(spark, folder).documents.select("doc_id", "text").collect()
+    sizes = [len(row.text.encode()) for row in rows]
     expected = [
         (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for size, (doc_id, spans, kept) in zip((len(row.text.encode()) for row in rows), plain_removal(rows, 200, False))
+        for size, (doc_id, spans, kept) in zip(sizes, plain_removal(rows, 200, False))
     ]
     assert_same_rows(repeated_bytes(spark, folder).collect(), expected)

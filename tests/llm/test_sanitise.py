@@ -84,7 +84,8 @@ def test_disclosure_is_pointwise_mutual_information_over_information_content(spa
 
 
 def test_very_long_texts(spark):
-    rows = [(1, "a" * 300_000 + " @"), (2, "1 " * 150_000), (3, "é 1.2.3.4 " * 20_000), (4, "x@" + "y." * 100_000 + "z")]
+    texts = ["a" * 300_000 + " @", "1 " * 150_000, "é 1.2.3.4 " * 20_000, "x@" + "y." * 100_000 + "z"]
+    rows = list(enumerate(texts, start=1))
     result = dict(sanitise(table(spark, rows)).select("doc_id", "clean_text").collect())
     assert result == {1: rows[0][1], 2: rows[1][1], 3: "é [IP] " * 20_000, 4: "[EMAIL]"}
 

@@ -60,7 +60,8 @@ def texts():
 
 @pytest.fixture(scope="module")
 def model(spark, texts):
-    labels = [(n, int(n < 90)) for n in range(len(texts))] + [(0, 0), (1, 1), (None, 1), (100, None), (9001, 1), (9005, 0)]
+    labels = [(n, int(n < 90)) for n in range(len(texts))]
+    labels += [(0, 0), (1, 1), (None, 1), (100, None), (9001, 1), (9005, 0)]
     return ToxicityModel.fit(table(spark, [*enumerate(texts), *ODD_ROWS]), table(spark, labels, LABELS))
 
 
@@ -97,7 +98,8 @@ def test_without_toxic_examples_nothing_is_toxic(spark, rows, labels):
 
 def test_held_out_documents_are_scored_well(spark, data_root):
     folder = f"{data_root}/sf0.1"
-    held_out = toxicity_scores(spark, folder).where("held_out").join(CorpusTables(spark, folder).labels, "doc_id").toPandas()
+    scored = toxicity_scores(spark, folder).join(CorpusTables(spark, folder).labels, "doc_id")
+    held_out = scored.where("held_out").toPandas()
     assert roc_area(held_out.toxic, held_out.score) > 0.93
     assert (held_out.toxic == held_out.predicted).mean() > 0.98
     assert held_out.score.mean() == pytest.approx(held_out.toxic.mean(), abs=0.02)

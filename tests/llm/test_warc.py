@@ -62,7 +62,8 @@ def test_every_file_opens_with_the_dictionary_and_every_record_stands_alone(spar
         data = Path(urlparse(archive).path).read_bytes()
         assert data[:4] == bytes.fromhex("5d2a4d18")
         dictionary = zstandard.decompress(data[8 : 8 + int.from_bytes(data[4:8], "little")])
-        record = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary)).decompress(data[offset:][:length])
+        decompressor = zstandard.ZstdDecompressor(zstandard.ZstdCompressionDict(dictionary))
+        record = decompressor.decompress(data[offset : offset + length])
         assert record.startswith(b"WARC/1.1\r\n") and b"WARC-Date: 2024-05-06T00:00:00Z\r\n" in record
         assert parse_record(record)["page_id"] == page_id
         if page_id < 1000:
