@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from stakewatch.llm.expressions import valid_text
+
 CHUNK_BYTES = 2 << 20
 
 
@@ -143,3 +145,17 @@ def per_text(kernel: Callable[..., Mapping[str, pa.Array | np.ndarray]], fields:
         return pa.concat_arrays([pa.array([], arrow_type), *(result.cast(arrow_type) for result in results)])
 
     return F.arrow_udf(in_chunks, schema)
+
+
+def corpus_histogram(docs: DataFrame, bins_of: Callable[[pa.Array], np.ndarray], n_bins: int) -> np.ndarray:
+    """How often ``bins_of`` names each bin over all texts. A task sends one count per bin, however much it reads."""
+
+    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(n_bins, np.int64)
+        for chunk in text_chunks(batches):
+            counts += np.bincount(bins_of(chunk["text"]), minlength=n_bins)
+        yield pa.record_batch({"bin": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+    partial = docs.select(valid_text("text").alias("text")).mapInArrow(count_partition, "bin long, n long")
+    totals = partial.groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
+    return np.bincount(totals["bin"].to_numpy(), totals["n"].to_numpy(), n_bins)

@@ -74,7 +74,10 @@ class BlockMaxIndex:
             active = np.flatnonzero((bound > 0) & (bound + 10.0**-_DECIMALS >= products[:, -1]))
             if not len(active):
                 return
-            offered = np.hstack([products[active], self._products(queries.take(active), blocks[active])])
+            found = self._products(queries.take(active), blocks[active])
+            competes = found.max(axis=1) >= products[active, -1]
+            active = active[competes]
+            offered = np.hstack([products[active], found[competes]])
             owners = np.hstack([rows[active], blocks[active, None] * BLOCK_ROWS + np.arange(BLOCK_ROWS)])
             best = np.lexsort((owners, -offered))[:, : rows.shape[1]]
             rows[active], products[active] = np.take_along_axis(owners, best, 1), np.take_along_axis(offered, best, 1)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakewatch.llm.arrays import Ragged, covered, per_text, text_chunks
+from stakewatch.llm.arrays import Ragged, corpus_histogram, covered, per_text
 from stakewatch.llm.expressions import valid_text
 from stakewatch.llm.tables import broadcast_if_small, pack, unpack
 from stakewatch.llm.tokens import (
@@ -103,16 +103,10 @@ def _buckets(texts: pa.Array, n_buckets: int) -> Iterator[Ragged]:
 
 
 def _bucket_counts(docs: DataFrame, n_buckets: int) -> np.ndarray:
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_buckets, np.int64)
-        for chunk in text_chunks(batches):
-            for buckets in _buckets(chunk["text"], n_buckets):
-                counts += np.bincount(buckets.values, minlength=n_buckets)
-        yield pa.record_batch({"bucket": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-    partial = docs.select(valid_text("text").alias("text")).mapInArrow(count_partition, "bucket long, n long")
-    totals = partial.groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    return np.bincount(totals["bucket"].to_numpy(), totals["n"].to_numpy(), n_buckets)
+    def all_buckets(texts: pa.Array) -> np.ndarray:
+        return np.concatenate([buckets.values for buckets in _buckets(texts, n_buckets)])
+
+    return corpus_histogram(docs, all_buckets, n_buckets)
 
 
 def _statistics(texts: pa.Array) -> dict[str, np.ndarray]:

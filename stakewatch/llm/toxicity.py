@@ -1,32 +1,31 @@
-"""Score texts for toxicity by the labels of their nearest labelled examples.
-
-Over all words, the nearest examples would be those of the same language and topic. So the vocabulary is
-chosen from the examples: the words that go with one label, and one last term that stands for every other
-word. The latter makes the cosine depend on how dense the telling words are in a text.
-"""
+"""Score texts for toxicity by the labels of their nearest examples, found by exact TF-IDF cosine."""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakewatch.llm.arrays import Ragged, offsets_of, per_text, structs, text_chunks
+from stakewatch.llm.arrays import Ragged, offsets_of, per_text, structs
 from stakewatch.llm.block_max import BlockMaxIndex, Vectors
 from stakewatch.llm.expressions import valid_text
-from stakewatch.llm.tables import pack, stored, unpack
-from stakewatch.llm.tokens import BARE_WORDS, chain, normalise, shingle_sets, tally, token_hashes
+from stakewatch.llm.tables import pack, unpack
+from stakewatch.llm.toxic_terms import (
+    TermChoice,
+    inverse_document_frequencies,
+    labelled_examples,
+    telling_words,
+    term_counts,
+)
 
-_OTHER_WORDS_WEIGHT = 0.3
 _LEAST_DISTANCE = 0.05
-_BANDS, _HASHES_PER_BAND = 8, 3
+_JUDGEMENT = "score double, neighbours array<struct<doc_id: long, cosine: double, toxic: int>>"
 
 
 @dataclass(frozen=True)
@@ -35,70 +34,57 @@ class ToxicitySettings:
 
     Attributes:
         n_neighbours: How many examples vote on a text.
-        max_examples: The labelled documents that are used, picked by a hash of their ids. This and
-            ``max_terms`` bound the index, which is collected and broadcast.
-        max_terms: The size of the vocabulary; the most significant words are taken.
-        min_significance: The least G statistic of a word against the label; 10.83 is p = 0.001.
-        min_odds_ratio: By how many times a word must raise or lower the odds of toxicity.
+        max_examples: The most labelled documents that are used. This and the size of the vocabulary bound
+            the index, which is collected and sent to every executor.
+        calibration_examples: The most of those that the others vote on, to calibrate the scores.
+        other_word_weights: The factors to try on the IDF of all other words. The smaller it is, the fewer
+            telling words make a long text resemble a toxic one.
+        terms: The vocabulary.
     """
 
     n_neighbours: int = 15
     max_examples: int = 50_000
-    max_terms: int = 2_000
-    min_significance: float = 10.83
-    min_odds_ratio: float = 20.0
-
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The sorted hashes of the chosen words, and their weights followed by that of all other words."""
+    calibration_examples: int = 10_000
+    other_word_weights: tuple[float, ...] = (0.1, 0.2, 0.4)
+    terms: TermChoice = TermChoice()
 
-    words: np.ndarray
-    idf: np.ndarray
 
-    def term_counts(self, texts: pa.Array) -> tuple[Ragged, np.ndarray]:
-        """The terms of each text, and how often it has them."""
-        words = _words(texts)
-        known = pc.index_in(words.values, pa.array(self.words)).fill_null(len(self.words))
-        return tally(Ragged(known.to_numpy(), words.offsets))
-
-    def vectors(self, texts: pa.Array) -> Vectors:
-        """TF-IDF vectors of length 1, with the square root of a count as its TF."""
-        terms, counts = self.term_counts(texts)
-        weights = np.sqrt(counts) * self.idf[terms.values]
-        return Vectors(terms, weights / np.sqrt(np.bincount(terms.rows, weights**2))[terms.rows])
+class _Examples(NamedTuple):
+    ids: np.ndarray
+    labels: np.ndarray
+    terms: Ragged
+    counts: np.ndarray
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Indexed examples, and the logistic curve that turns their vote into a probability."""
+    """A vocabulary, indexed examples, and the logistic curve that turns their vote into a probability."""
 
-    vocabulary: Vocabulary
+    words: np.ndarray
+    idf: np.ndarray
     index: BlockMaxIndex
     example_ids: np.ndarray
     example_labels: np.ndarray
     n_neighbours: int
-    slope: float = 0.0
-    intercept: float = 0.0
+    curve: tuple[float, float] = (0.0, 0.0)
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
         """Learn from the ``docs`` (doc_id, text) that have ``labels`` (doc_id, toxic); IDF is counted over all.
 
-        Null ids and labels are ignored. An id with several labels takes the highest, and one with several
-        texts the least. Near copies count as one example. The curve is fitted to the votes that the examples
-        get from each other, as in Platt (1999). Without a toxic example no score reaches 0.5.
+        Null ids and labels, and texts without words, make no examples. An id with several labels takes the
+        highest, and one with several texts the least. The curve is fitted to the votes that examples get from
+        the others, as in Platt (1999), and the weight of the other words is the one with which it fits best.
+        Without a toxic example no score reaches 0.5.
         """
-        examples = _examples(docs, labels, settings.max_examples)
-        vocabulary = _weigh(_telling_words(examples, settings), docs)
-        model = _index(examples, vocabulary, settings.n_neighbours)
-
-        nearest = model._neighbours(docs.sparkSession, F.col("text"), settings.n_neighbours + 1)
-        others = F.filter("nearest", lambda example: example["doc_id"] != F.col("doc_id"))
-        vote = _vote(F.slice(others, 1, settings.n_neighbours)).alias("vote")
-        votes = examples.withColumn("nearest", nearest).select("doc_id", vote, "toxic").toArrow().sort_by("doc_id")
-        slope, intercept = _fit_curve(votes["vote"].to_numpy(), votes["toxic"].to_numpy())
-        return replace(model, slope=slope, intercept=intercept)
+        sample = labelled_examples(docs, labels, settings.max_examples)
+        words = telling_words(sample, settings.terms)
+        idf, examples = inverse_document_frequencies(docs, words), _collect(sample, words)
+        trials = (
+            _calibrated(words, np.append(idf[:-1], weight * idf[-1]), examples, settings)
+            for weight in settings.other_word_weights
+        )
+        return min(trials, key=lambda trial: trial[1])[0]
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, and its evidence ``neighbours`` to every row of ``docs`` (text).
@@ -106,27 +92,30 @@ class ToxicityModel:
         ``neighbours`` lists (doc_id, cosine, toxic) of the nearest examples, nearest first. The score depends
         on the text alone. A text without words has no neighbours and scores like one without a toxic vote.
         """
-        found = pack(docs, neighbours=self._neighbours(docs.sparkSession, valid_text("text"), self.n_neighbours))
-        score = 1 / (1 + F.exp(-(self.slope * _vote(F.col("neighbours")) + self.intercept)))
-        return unpack(found, {"score": score, "neighbours": F.col("neighbours")})
+        judged = pack(docs, judged=per_text(self._judge, _JUDGEMENT)(valid_text("text")))
+        return unpack(judged, {"score": F.col("judged.score"), "neighbours": F.col("judged.neighbours")})
 
     def drop_toxic(self, docs: DataFrame, min_score: float = 0.5) -> DataFrame:
         """The rows of ``docs`` that score below ``min_score``."""
         return unpack(self.score(pack(docs, text=F.col("text"))).where(F.col("score") < min_score), {})
 
-    def _neighbours(self, spark: SparkSession, text: Column, k: int) -> Column:
-        shared = spark.sparkContext.broadcast((vars(self.vocabulary), _as_arrays(self.index)))
-        ids, labels = self.example_ids, self.example_labels
+    def vectors(self, texts: pa.Array) -> Vectors:
+        """The TF-IDF vectors of texts."""
+        return _tf_idf(*term_counts(texts, self.words), self.idf)
 
-        def search(texts: pa.Array) -> dict[str, pa.Array]:
-            vocabulary, index = shared.value
-            rows, cosines = _as_index(*index).nearest(Vocabulary(**vocabulary).vectors(texts), k)
-            is_found = cosines > 0
-            found = Ragged(rows[is_found], offsets_of(is_found.sum(axis=1)))
-            evidence = {"doc_id": ids[found.values], "cosine": cosines[is_found], "toxic": labels[found.values]}
-            return {"nearest": found.lists(structs(evidence))}
+    def _judge(self, texts: pa.Array) -> dict[str, pa.Array | np.ndarray]:
+        rows, cosines = self.index.nearest(self.vectors(texts), self.n_neighbours)
+        nearest = _where(cosines > 0, rows, cosines)
+        rows = nearest.terms.values
+        evidence = {"doc_id": self.example_ids[rows], "cosine": nearest.weights, "toxic": self.example_labels[rows]}
+        scores = _logistic(self._vote(nearest), self.curve)
+        return {"score": scores, "neighbours": nearest.terms.lists(structs(evidence))}
 
-        return per_text(search, "nearest array<struct<doc_id: long, cosine: double, toxic: int>>")(text)["nearest"]
+    def _vote(self, nearest: Vectors) -> np.ndarray:
+        """The toxic share of each text's votes, each weighted by the inverse of its cosine distance."""
+        voters, weights = nearest.terms, 1 / (1 - nearest.weights + _LEAST_DISTANCE)
+        shares = weights / np.bincount(voters.rows, weights)[voters.rows]
+        return np.bincount(voters.rows, shares * self.example_labels[voters.values], len(voters))
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -134,119 +123,63 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def _as_arrays(index: BlockMaxIndex) -> tuple[np.ndarray, ...]:
-    """A broadcast is read with plain pickle, on executors that may not know this package's classes."""
-    return index.postings.terms.values, index.postings.terms.offsets, index.postings.weights, index.block_max
-
-
-def _as_index(places: np.ndarray, offsets: np.ndarray, weights: np.ndarray, block_max: np.ndarray) -> BlockMaxIndex:
-    return BlockMaxIndex(Vectors(Ragged(places, offsets), weights), block_max)
+def _tf_idf(terms: Ragged, counts: np.ndarray, idf: np.ndarray) -> Vectors:
+    """Vectors of length 1, with the square root of a count as its TF."""
+    weights = np.sqrt(counts) * idf[terms.values]
+    return Vectors(terms, weights / np.sqrt(np.bincount(terms.rows, weights**2))[terms.rows])
 
 
-def _words(texts: pa.Array) -> Ragged:
-    return token_hashes(Ragged.of_texts(normalise(texts)), BARE_WORDS)
+def _where(is_kept: np.ndarray, rows: np.ndarray, cosines: np.ndarray) -> Vectors:
+    return Vectors(Ragged(rows[is_kept], offsets_of(is_kept.sum(axis=1))), cosines[is_kept])
 
 
-def _minhash_bands(texts: pa.Array) -> dict[str, pa.Array]:
-    """Keys of which two near copies very likely share one; a text without words has none."""
-    shingles = shingle_sets(_words(texts), 3)
-    starts = shingles.offsets[:-1][shingles.lengths > 0]
-    hashes, bands = shingles.values, np.zeros((len(starts), _BANDS), np.uint64)
-    for n in range(_BANDS * _HASHES_PER_BAND):
-        hashes = chain(hashes, shingles.values)
-        bands[:, n % _BANDS] = chain(bands[:, n % _BANDS], np.minimum.reduceat(hashes, starts))
-    return {"bands": Ragged(bands.view(np.int64).ravel(), offsets_of(_BANDS * (shingles.lengths > 0))).lists()}
+def _collect(sample: DataFrame, words: np.ndarray) -> _Examples:
+    """The examples' term counts, in the random order of their ids' hashes."""
 
+    def count(texts: pa.Array) -> dict[str, pa.Array]:
+        terms, counts = term_counts(texts, words)
+        return {"terms": terms.lists(), "counts": terms.lists(counts)}
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """(doc_id, toxic, text). Copies of one toxic text would make each of its rare words look toxic."""
-    known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id")
-    sample = known.agg(F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("doc_id")).limit(max_examples)
-    labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    texts = labelled.groupBy("doc_id", "toxic").agg(valid_text(F.min("text")).alias("text"))
-    bands = per_text(_minhash_bands, "bands array<long>")("text")["bands"]
-    banded = stored(texts.withColumn("bands", bands), "examples")
+    counted = sample.withColumn("counted", per_text(count, "terms array<int>, counts array<int>")("text"))
+    table = counted.select(F.xxhash64("doc_id").alias("lot"), "doc_id", "toxic", "counted.*").toArrow().sort_by("lot")
+    terms, counts = Ragged.of_lists(table["terms"]), Ragged.of_lists(table["counts"]).values
+    return _Examples(table["doc_id"].to_numpy(), table["toxic"].to_numpy(), terms, counts)
 
-    members = banded.select("doc_id", "toxic", F.explode("bands").alias("band"))
-    firsts = members.groupBy("band", "toxic").agg(F.min("doc_id").alias("doc_id"))
-    originals = firsts.groupBy("doc_id").count().where(F.col("count") == _BANDS).select("doc_id")
-    return banded.drop("bands").join(F.broadcast(stored(originals, "original-examples")), "doc_id")
 
+def _worth_indexing(vectors: Vectors, n_equal: int) -> np.ndarray:
+    """Rows in the order of their weightiest terms, which keeps the bounds of the index's blocks tight.
 
-def _telling_words(examples: DataFrame, settings: ToxicitySettings) -> np.ndarray:
-    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            held, _ = tally(_words(chunk["text"]))
-            words, which, n = np.unique(held.values, return_inverse=True, return_counts=True)
-            toxic = np.bincount(which[chunk["toxic"].to_numpy()[held.rows] == 1], minlength=len(words))
-            yield pa.record_batch({"word": words.view(np.int64), "toxic": toxic, "clean": n - toxic})
-
-    prior = examples.agg((F.count_if(F.col("toxic") == 1) + 0.5) / (F.count("*") + 1)).first()[0]
-    partial = examples.mapInArrow(count_words, "word long, toxic long, clean long")
-    counts = partial.groupBy("word").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-    toxic, clean = F.col("toxic"), F.col("clean")
-
-    def surprise(seen: Column, share: float) -> Column:
-        return F.zeroifnull(2 * seen * F.log(seen / (share * (toxic + clean))))
-
-    significance = surprise(toxic, prior) + surprise(clean, 1 - prior)
-    effect = F.abs(F.log((toxic + 0.5) / (clean + 0.5) * (1 - prior) / prior))
-    telling = counts.where((significance >= settings.min_significance) & (effect >= np.log(settings.min_odds_ratio)))
-    best = telling.orderBy(significance.desc(), "word").limit(settings.max_terms).toArrow()
-    return np.sort(best["word"].to_numpy().view(np.uint64))
-
-
-def _weigh(words: np.ndarray, docs: DataFrame) -> Vocabulary:
-    """Count in how many of all documents each term occurs."""
-    n_terms = len(words) + 1
-    unweighted = Vocabulary(words, np.ones(n_terms))
-
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(n_terms, np.int64)
-        for chunk in text_chunks(batches):
-            counts += np.bincount(unweighted.term_counts(chunk["text"])[0].values, minlength=n_terms)
-        yield pa.record_batch({"term": np.arange(n_terms), "n": counts})
-
-    partial = docs.select(valid_text("text").alias("text")).mapInArrow(count_partition, "term long, n long")
-    totals = partial.groupBy("term").agg(F.sum("n").alias("n")).toArrow()
-    idf = 1 + np.log((1 + docs.count()) / (1 + np.bincount(totals["term"].to_numpy(), totals["n"].to_numpy(), n_terms)))
-    idf[-1] *= _OTHER_WORDS_WEIGHT
-    return Vocabulary(words, idf)
-
-
-def _index(examples: DataFrame, vocabulary: Vocabulary, n_neighbours: int) -> ToxicityModel:
-    """Index the examples in the order of their weightiest terms, which keeps the bounds of the blocks tight."""
-
-    def vectorise(texts: pa.Array) -> dict[str, pa.Array]:
-        terms, weights = vocabulary.vectors(texts)
-        return {"terms": terms.lists(), "weights": terms.lists(weights)}
-
-    vector = per_text(vectorise, "terms array<int>, weights array<double>")("text")
-    table = examples.withColumn("vector", vector).select("doc_id", "toxic", "vector.*").toArrow().sort_by("doc_id")
-    vectors = Vectors(Ragged.of_lists(table["terms"]), Ragged.of_lists(table["weights"]).values)
-
-    # Ties go to the earlier example, so of equal vectors only the first few can ever be among the nearest.
+    Ties go to the earlier row, so of equal vectors only the first ``n_equal`` can ever be among the nearest.
+    """
     seen, main_terms = Counter(), {}
     for row, (first, end) in enumerate(pairwise(vectors.terms.offsets)):
         terms, weights = vectors.terms.values[first:end], vectors.weights[first:end]
         seen[key := (terms.tobytes(), weights.tobytes())] += 1
-        if seen[key] <= n_neighbours + 1:
+        if seen[key] <= n_equal:
             main_terms[row] = terms[np.argsort(-weights, kind="stable")[:3]].tolist()
-    rows = np.array(sorted(main_terms, key=main_terms.get), np.int64)
-    index = BlockMaxIndex.build(vectors.take(rows), len(vocabulary.idf))
-    ids, labels = table["doc_id"].to_numpy()[rows], table["toxic"].to_numpy()[rows]
-    return ToxicityModel(vocabulary, index, ids, labels, n_neighbours)
+    return np.array(sorted(main_terms, key=main_terms.get), np.int64)
 
 
-def _vote(neighbours: Column) -> Column:
-    """The toxic share of the votes, each weighted by the inverse of its cosine distance."""
+def _calibrated(
+    words: np.ndarray, idf: np.ndarray, examples: _Examples, settings: ToxicitySettings
+) -> tuple[ToxicityModel, float]:
+    """A model, and the squared error of its scores for examples that do not vote on themselves."""
+    vectors, k = _tf_idf(examples.terms, examples.counts, idf), settings.n_neighbours
+    indexed = _worth_indexing(vectors, k + 1)
+    index = BlockMaxIndex.build(vectors.take(indexed), len(idf))
+    model = ToxicityModel(words, idf, index, examples.ids[indexed], examples.labels[indexed], k)
+
+    labels = examples.labels[: settings.calibration_examples]
+    rows, cosines = index.nearest(vectors.take(np.arange(len(labels))), k + 1)
+    is_other = (cosines > 0) & (indexed[rows] != np.arange(len(labels))[:, None])
+    votes = model._vote(_where(is_other & (is_other.cumsum(axis=1) <= k), rows, cosines))
+    curve = _fit_curve(votes, labels)
+    return replace(model, curve=curve), float(np.sum((_logistic(votes, curve) - labels) ** 2))
 
-    def total(is_counted) -> Column:
-        return F.aggregate(
-            neighbours, F.lit(0.0), lambda so_far, one: so_far + is_counted(one) / (1 - one["cosine"] + _LEAST_DISTANCE)
-        )
 
-    return F.zeroifnull(F.try_divide(total(lambda one: one["toxic"]), total(lambda one: 1)))
+def _logistic(votes: np.ndarray, curve: tuple[float, float] | np.ndarray) -> np.ndarray:
+    slope, intercept = curve
+    return 1 / (1 + np.exp(-(slope * votes + intercept)))
 
 
 def _fit_curve(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
@@ -259,7 +192,7 @@ def _fit_curve(votes: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     inputs, majority, pull = np.column_stack([votes, np.ones(len(votes))]), np.array([8.0, -4.0]), 0.01
     curve = majority.copy()
     for _ in range(100):
-        fitted = 1 / (1 + np.exp(-inputs @ curve))
+        fitted = _logistic(votes, curve)
         gradient = inputs.T @ (fitted - targets) + pull * (curve - majority)
         step = np.linalg.solve((inputs.T * fitted * (1 - fitted)) @ inputs + pull * np.eye(2), gradient)
         curve -= step / max(1.0, np.linalg.norm(step))

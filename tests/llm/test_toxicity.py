@@ -74,7 +74,7 @@ def test_new_texts_are_judged_by_their_nearest_examples(spark, texts, model):
     assert all(0 < row.score < 1 and bool(row.neighbours) == bool((row.text or "").strip()) for row in scored)
 
     def vectors(some):
-        return dense(model.vocabulary.vectors(pa.array(some)), len(model.vocabulary.idf))
+        return dense(model.vectors(pa.array(some)), len(model.idf))
 
     examples = vectors(texts[:61] + texts[90:])
     for row in scored[:5]:
@@ -86,7 +86,7 @@ def test_new_texts_are_judged_by_their_nearest_examples(spark, texts, model):
 
 
 def test_near_copies_of_one_example_teach_no_words(model):
-    assert len(model.vocabulary.words) == len(INSULTS)
+    assert len(model.words) == len(INSULTS)
 
 
 @pytest.mark.parametrize("rows, labels", [([], []), (ODD_ROWS, [(9004, 0), (9005, 0)])])
