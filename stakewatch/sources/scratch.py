@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +14,8 @@ from stakewatch.sources.tables import write_table
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_staged_in_scope: ContextVar[list[str]] = ContextVar("staged_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -33,4 +38,19 @@ def staged(table: DataFrame, name: str) -> DataFrame:
 
     Unlike a checkpoint, the copy can be read column by column and Spark knows its true size.
     """
-    return write_table(table, new_folder(table.sparkSession, name))
+    folder = new_folder(table.sparkSession, name)
+    _staged_in_scope.get([]).append(folder)
+    return write_table(table, folder)
+
+
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that this thread stages inside the block, and only those, once the block has succeeded."""
+    folders: list[str] = []
+    token = _staged_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _staged_in_scope.reset(token)
+    for folder in map(spark._jvm.org.apache.hadoop.fs.Path, folders):
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)

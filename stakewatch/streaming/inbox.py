@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from stakewatch.sources.scratch import staging_scope
+
 
 @dataclass(frozen=True)
 class Inbox:
@@ -58,7 +60,11 @@ class StreamJob(ABC):
         """Follow the inbox at an interval such as '1 minute', or else only until it is worked off."""
         writer = self.prepare(inbox.stream()).writeStream.option("checkpointLocation", f"{self.path}/progress")
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.foreachBatch(lambda batch, number: self.store(batch, f"stream-{number:010d}")).start()
+        return writer.foreachBatch(self._store_and_tidy).start()
+
+    def _store_and_tidy(self, batch: DataFrame, number: int) -> None:
+        with staging_scope(batch.sparkSession):
+            self.store(batch, f"stream-{number:010d}")
 
     def catch_up(self, inbox: Inbox) -> None:
         """Work off what has arrived since the last run, then stop."""
