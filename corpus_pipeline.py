@@ -2,10 +2,14 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder of the input
 tables. All but the last return the columns of the documents; the last returns the pieces of the mix.
+
+Run it as ``spark-submit corpus_pipeline.py DATA OUT``.
 """
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +20,7 @@ from stakewatch.llm.queries import SOURCE_WEIGHTS
 from stakewatch.llm.sanitise import sanitise
 from stakewatch.llm.tables import CorpusTables, pack, stored
 from stakewatch.llm.toxicity import ToxicityModel, is_held_out
+from stakewatch.session import build_session
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,3 +67,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    """Write the mix with one folder per shard."""
+    parser = ArgumentParser(description="Turn a raw corpus into a training mix.")
+    parser.add_argument("data", help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="a new folder for the mix")
+    options = parser.parse_args()
+    pieces = run(build_session(), options.data).repartition("shard")
+    pieces.sortWithinPartitions("shard", "source", "block", "place").write.parquet(options.output, partitionBy="shard")
+
+
+if __name__ == "__main__":
+    main()

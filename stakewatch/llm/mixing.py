@@ -62,7 +62,8 @@ class Mix:
     Attributes:
         sources: source, source_no, source_size, target, and in blocks n_blocks on offer and the quota taken.
         quotas: shard, source_no, first_draw and n_draws, the source's number of blocks in the shard.
-        pieces: shard, source, block, epoch, doc_id, row_key, first_word and n_words of each part of a block.
+        pieces: shard, source, block and place, the number of words before the piece in its block; then epoch,
+            doc_id, row_key, first_word and n_words, which say what it is cut from.
         documents: doc_id, source, size, source_size, target and taken, for every input row.
     """
 
@@ -105,7 +106,7 @@ def plan_mix(
     return Mix(
         sources,
         quotas,
-        pieces.select("shard", "source", "block", "epoch", "doc_id", "row_key", "first_word", "n_words"),
+        pieces.select("shard", "source", "block", "place", "epoch", "doc_id", "row_key", "first_word", "n_words"),
         taken.select("doc_id", "source", "size", "source_size", "target", F.zeroifnull("taken").alias("taken")),
     )
 
@@ -196,4 +197,5 @@ def _offered_pieces(layout: DataFrame, settings: MixSettings) -> DataFrame:
     first = F.greatest(F.col("block") * width - start, F.lit(0))
     end = F.least((F.col("block") + 1) * width - start, size)
     pieces = epochs.where(start < reach).withColumn("block", F.explode(blocks))
-    return pieces.withColumns({"first_word": first.cast("int"), "n_words": (end - first).cast("int")})
+    cuts = {"place": (start + first) % width, "first_word": first, "n_words": end - first}
+    return pieces.withColumns({name: value.cast("int") for name, value in cuts.items()})
