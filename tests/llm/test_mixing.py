@@ -70,7 +70,7 @@ def test_the_texts_fill_equal_blocks_by_the_quotas(docs, mix):
     assert all(len(spaced_words(piece.text)) == piece.n_words for piece in pieces)
     assert all(any(piece.text in text for n, text, _ in ROWS if n == piece.doc_id and text) for piece in pieces)
     blocks = Counter()
-    for piece in sorted(pieces):
+    for piece in sorted(pieces, key=lambda piece: piece.place):
         assert piece.place == blocks[piece.shard, piece.source, piece.block]
         blocks[piece.shard, piece.source, piece.block] += piece.n_words
     assert all(n_words == 16 for (_, source, _), n_words in blocks.items() if source != "Z")
