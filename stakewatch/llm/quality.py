@@ -45,17 +45,6 @@ class QualityModel:
 
     log_ratios: np.ndarray
 
-    @classmethod
-    def fit(cls, trusted: DataFrame, raw: DataFrame, n_buckets: int = N_BUCKETS) -> QualityModel:
-        """Count the n-grams of all texts of both tables; only ``n_buckets`` totals of each are collected.
-
-        The trusted model is smoothed towards the raw one, so without trusted words every ratio is 0.
-        """
-        trusted_counts, raw_counts = _bucket_counts(trusted, n_buckets), _bucket_counts(raw, n_buckets)
-        raw_shares = (raw_counts + 1) / (raw_counts.sum() + n_buckets)
-        trusted_shares = (trusted_counts + n_buckets * raw_shares) / (trusted_counts.sum() + n_buckets)
-        return cls(np.log(trusted_shares / raw_shares))
-
     def score(self, texts: pa.Array) -> np.ndarray:
         """The mean log ratio of each text's n-grams; 0 for a text without any."""
         totals, counts = np.zeros(len(texts)), np.zeros(len(texts))
@@ -65,6 +54,17 @@ class QualityModel:
         return totals / np.maximum(counts, 1)
 
 
+def fit_quality(trusted: DataFrame, raw: DataFrame, n_buckets: int = N_BUCKETS) -> QualityModel:
+    """Count the n-grams of all texts of both tables; only ``n_buckets`` totals of each are collected.
+
+    The trusted model is smoothed towards the raw one, so without trusted words every ratio is 0.
+    """
+    trusted_counts, raw_counts = _bucket_counts(trusted, n_buckets), _bucket_counts(raw, n_buckets)
+    raw_shares = (raw_counts + 1) / (raw_counts.sum() + n_buckets)
+    trusted_shares = (trusted_counts + n_buckets * raw_shares) / (trusted_counts.sum() + n_buckets)
+    return QualityModel(np.log(trusted_shares / raw_shares))
+
+
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents whose id ``labels`` (doc_id, quality) marks with 1 at least once."""
     good = labels.where(F.col("quality") == 1).select("doc_id")

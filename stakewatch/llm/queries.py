@@ -10,11 +10,11 @@ from stakewatch.llm.expressions import or_empty
 from stakewatch.llm.identifiers import KINDS
 from stakewatch.llm.jaccard import Similarity, link_near_duplicates
 from stakewatch.llm.mixing import plan_mix, repeating_weights
-from stakewatch.llm.quality import QualityModel, judge_quality, trusted_documents
+from stakewatch.llm.quality import fit_quality, judge_quality, trusted_documents
 from stakewatch.llm.repeats import remove_repeats
 from stakewatch.llm.sanitise import sanitise
 from stakewatch.llm.tables import CorpusTables
-from stakewatch.llm.toxicity import ToxicityModel, is_held_out
+from stakewatch.llm.toxicity import fit_toxicity, is_held_out
 from stakewatch.llm.warc import read_warc, write_warc
 from stakewatch.sources.scratch import new_folder
 
@@ -54,13 +54,13 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents are worth keeping, with those labelled as good for the trusted set."""
     tables = CorpusTables(spark, data_dir)
     docs = tables.documents.select("doc_id", "text")
-    return judge_quality(docs, QualityModel.fit(trusted_documents(docs, tables.labels), docs)).drop("text")
+    return judge_quality(docs, fit_quality(trusted_documents(docs, tables.labels), docs)).drop("text")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, and its nearest example. A fifth of the labels is held out."""
     tables, held_out = CorpusTables(spark, data_dir), is_held_out(F.col("doc_id"))
-    model = ToxicityModel.fit(tables.documents, tables.labels.where(~held_out))
+    model = fit_toxicity(tables.documents, tables.labels.where(~held_out))
     nearest = F.get("neighbours", 0)
     return model.score(tables.documents).select(
         "doc_id",

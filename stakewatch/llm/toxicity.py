@@ -68,24 +68,6 @@ class ToxicityModel:
     n_neighbours: int
     curve: tuple[float, float] = (0.0, 0.0)
 
-    @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
-        """Learn from the ``docs`` (doc_id, text) that have ``labels`` (doc_id, toxic); IDF is counted over all.
-
-        Null ids and labels, and texts without words, make no examples. An id with several labels takes the
-        highest, and one with several texts the least. The curve is fitted to the votes that examples get from
-        the others, as in Platt (1999), and the weight of the other words is the one with which it fits best.
-        Without a toxic example no score reaches 0.5.
-        """
-        sample = labelled_examples(docs, labels, settings.max_examples)
-        words = telling_words(sample, settings.terms)
-        idf, examples = inverse_document_frequencies(docs, words), _collect(sample, words)
-        trials = (
-            _calibrated(words, np.append(idf[:-1], weight * idf[-1]), examples, settings)
-            for weight in settings.other_word_weights
-        )
-        return min(trials, key=lambda trial: trial[1])[0]
-
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, and its evidence ``neighbours`` to every row of ``docs`` (text).
 
@@ -118,6 +100,24 @@ class ToxicityModel:
         return np.bincount(voters.rows, shares * self.example_labels[voters.values], len(voters))
 
 
+def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
+    """Learn from the ``docs`` (doc_id, text) that have ``labels`` (doc_id, toxic); IDF is counted over all.
+
+    Null ids and labels, and texts without words, make no examples. An id with several labels takes the
+    highest, and one with several texts the least. The curve is fitted to the votes that examples get from
+    the others, as in Platt (1999), and the weight of the other words is the one with which it fits best.
+    Without a toxic example no score reaches 0.5.
+    """
+    sample = labelled_examples(docs, labels, settings.max_examples)
+    words = telling_words(sample, settings.terms)
+    idf, examples = inverse_document_frequencies(docs, words), _collect(sample, words)
+    trials = (
+        _calibrated(words, np.append(idf[:-1], weight * idf[-1]), examples, settings)
+        for weight in settings.other_word_weights
+    )
+    return min(trials, key=lambda trial: trial[1])[0]
+
+
 def is_held_out(doc_id: Column) -> Column:
     """The fifth of the documents whose labels are kept back for judging a model; a null id is not among them."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))

@@ -1,5 +1,35 @@
+from __future__ import annotations
+
+import io
+from types import FunctionType
+
+import pytest
 from hypothesis import settings
+from pyspark import cloudpickle
+from pyspark.serializers import CloudPickleSerializer
 
 # Examples share the machine with a Spark session, so their timing says nothing.
 settings.register_profile("untimed", deadline=None)
 settings.load_profile("untimed")
+
+
+class BareExecutor(cloudpickle.CloudPickler):
+    """Refuses whatever would be pickled as a mere name within this package."""
+
+    def reducer_override(self, value: object) -> object:
+        reduced = super().reducer_override(value)
+        if reduced is NotImplemented and isinstance(value, (type, FunctionType)):
+            assert not value.__module__.startswith("stakewatch"), f"a task would have to import {value}"
+        return reduced
+
+
+@pytest.fixture(autouse=True)
+def executors_without_the_package(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Local workers can import the package from the working folder, which would hide that a task needs it."""
+    dumps = CloudPickleSerializer.dumps
+
+    def checked(serializer: CloudPickleSerializer, task: object) -> bytes:
+        BareExecutor(io.BytesIO()).dump(task)
+        return dumps(serializer, task)
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from stakewatch.llm.quality import STATISTICS, QualityModel, judge_quality, trusted_documents
+from stakewatch.llm.quality import STATISTICS, fit_quality, judge_quality, trusted_documents
 from stakewatch.llm.queries import quality_verdicts
 from stakewatch.llm.tables import CorpusTables
 from tests.llm.corpora import ODD_ROWS, prose, spaced_words, table, with_clashing_columns
@@ -26,7 +26,7 @@ def test_statistics_equal_a_plain_count(spark):
     texts = ["a " * 8, "a " * 9, "x\n\nx\n \n \nx\r\n", "#<é>\xa0|\x1c&", prose(1, 19), prose(1, 20), prose(2, 500_000)]
     texts += [f"{prose(3, 15)} {prose(4, n)} {prose(3, 15)}" for n in (69, 70)]
     docs = table(spark, [*enumerate(texts), *ODD_ROWS])
-    found = judge_quality(with_clashing_columns(docs, "kept", "measures"), QualityModel.fit(docs, docs)).collect()
+    found = judge_quality(with_clashing_columns(docs, "kept", "measures"), fit_quality(docs, docs)).collect()
     assert len(found) == len(texts) + len(ODD_ROWS)
     for row in found:
         assert tuple(row[name] for name in STATISTICS) == plain_statistics(row.text)
@@ -48,20 +48,20 @@ def test_the_score_is_the_mean_log_ratio_of_two_multinomials(spark):
 
     docs = table(spark, enumerate(texts))
     labels = table(spark, [(0, 1), (0, 1), (1, 0), (1, 1), (2, None), (None, 1), (3, 0)], "doc_id long, quality int")
-    for row in judge_quality(docs, QualityModel.fit(trusted_documents(docs, labels), docs, n_buckets)).collect():
+    for row in judge_quality(docs, fit_quality(trusted_documents(docs, labels), docs, n_buckets)).collect():
         ratios = list(map(log_ratio, ngrams(row.text)))
         assert row.log_ratio == pytest.approx(sum(ratios) / max(len(ratios), 1))
 
 
 def test_without_a_trusted_set_only_the_base_rules_reject(spark):
     docs, nothing = table(spark, [(1, prose(1, 50)), (2, "short")]), table(spark, [])
-    assert dict(judge_quality(docs, QualityModel.fit(nothing, docs))["doc_id", "kept"].collect()) == {1: True, 2: False}
-    assert judge_quality(nothing, QualityModel.fit(nothing, nothing)).collect() == []
+    assert dict(judge_quality(docs, fit_quality(nothing, docs))["doc_id", "kept"].collect()) == {1: True, 2: False}
+    assert judge_quality(nothing, fit_quality(nothing, nothing)).collect() == []
 
 
 def test_verdicts_agree_with_labels_that_were_not_used(spark, data_root):
     tables = CorpusTables(spark, f"{data_root}/sf0.01")
-    model = QualityModel.fit(trusted_documents(tables.documents, tables.labels.where("doc_id < 600")), tables.documents)
+    model = fit_quality(trusted_documents(tables.documents, tables.labels.where("doc_id < 600")), tables.documents)
     judged = judge_quality(tables.documents, model).join(tables.labels.where("doc_id >= 600"), "doc_id")
     kept = dict(judged.selectExpr("quality", "int(kept) AS kept").groupBy("quality").avg("kept").collect())
     assert kept[0] < 0.05 and kept[1] > 0.9

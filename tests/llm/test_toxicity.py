@@ -10,7 +10,7 @@ from stakewatch.llm.arrays import Ragged
 from stakewatch.llm.block_max import BlockMaxIndex, Vectors
 from stakewatch.llm.queries import toxicity_scores
 from stakewatch.llm.tables import CorpusTables
-from stakewatch.llm.toxicity import ToxicityModel, ToxicitySettings
+from stakewatch.llm.toxicity import ToxicitySettings, fit_toxicity
 from tests.llm.corpora import ODD_ROWS, edited, prose, table, with_clashing_columns
 from tests.support import roc_area
 
@@ -62,7 +62,7 @@ def texts():
 def model(spark, texts):
     labels = [(n, int(n < 90)) for n in range(len(texts))]
     labels += [(0, 0), (1, 1), (None, 1), (100, None), (9001, 1), (9005, 0)]
-    return ToxicityModel.fit(table(spark, [*enumerate(texts), *ODD_ROWS]), table(spark, labels, LABELS))
+    return fit_toxicity(table(spark, [*enumerate(texts), *ODD_ROWS]), table(spark, labels, LABELS))
 
 
 def test_new_texts_are_judged_by_their_nearest_examples(spark, texts, model):
@@ -92,7 +92,7 @@ def test_near_copies_of_one_example_teach_no_words(model):
 @pytest.mark.parametrize("rows, labels", [([], []), (ODD_ROWS, [(9004, 0), (9005, 0)])])
 def test_without_toxic_examples_nothing_is_toxic(spark, rows, labels):
     docs = table(spark, rows)
-    model = ToxicityModel.fit(docs, table(spark, labels, LABELS), ToxicitySettings(max_examples=1))
+    model = fit_toxicity(docs, table(spark, labels, LABELS), ToxicitySettings(max_examples=1))
     assert len(model.example_ids) <= 1 and model.drop_toxic(docs).count() == len(rows)
 
 
