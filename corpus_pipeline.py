@@ -19,14 +19,14 @@ from stakewatch.llm.mixing import mixed_texts, plan_mix
 from stakewatch.llm.queries import SOURCE_WEIGHTS
 from stakewatch.llm.sanitise import sanitise
 from stakewatch.llm.tables import CorpusTables, pack, stored
-from stakewatch.llm.toxicity import ToxicityModel, is_held_out
+from stakewatch.llm.toxicity import fit_toxicity, is_held_out
 from stakewatch.session import build_session
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are more likely toxic than not. Without toxic examples all stay."""
     labels = CorpusTables(spark, sf_dir).labels.where(~is_held_out(F.col("doc_id")))
-    return ToxicityModel.fit(docs, labels).drop_toxic(docs)
+    return fit_toxicity(docs, labels).drop_toxic(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
