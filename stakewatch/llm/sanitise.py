@@ -39,7 +39,7 @@ class Policy:
     protected_terms: tuple[str, ...] = ()
     max_disclosure: float = 0.9
     reach: int = 100
-    min_contexts: int = 3
+    min_contexts: int = 2
     stem_length: int = 2
 
 
