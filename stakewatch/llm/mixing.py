@@ -10,7 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import cycle
+from itertools import accumulate, cycle
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,9 @@ MAX_SOURCES = 100_000
 _STRIDE = 2**61 - 1
 _STRETCH_BLOCKS = 1 << 14
 _QUOTAS = "shard long, source_no long, first_draw long, n_draws long"
-_SOURCES = "source string, source_no long, source_size long, target double, n_blocks long, quota long"
+_SOURCES = """
+    source string, source_no long, words_before long, source_size long, target double, n_blocks long, quota long
+"""
 
 Weights = Mapping[str | None, float]
 
@@ -60,7 +63,8 @@ class Mix:
     """A planned mix.
 
     Attributes:
-        sources: source, source_no, source_size, target, and in blocks n_blocks on offer and the quota taken.
+        sources: source, source_no, the words_before it, source_size, target, and in blocks n_blocks on offer
+            and the quota taken.
         quotas: shard, source_no, first_draw and n_draws, the source's number of blocks in the shard.
         pieces: shard, source, block and place, the number of words before the piece in its block; then epoch,
             doc_id, row_key, first_word and n_words, which say what it is cut from.
@@ -73,6 +77,16 @@ class Mix:
     documents: DataFrame
 
 
+class _Source(NamedTuple):
+    source: str | None
+    source_no: int
+    words_before: int
+    source_size: int
+    target: float
+    n_blocks: int
+    quota: int
+
+
 def repeating_weights(*weights: float) -> Callable[[Sequence[str | None]], Weights]:
     """Weigh the sources in their order with these weights, over and over."""
     return lambda sources: dict(zip(sources, cycle(weights)))
@@ -95,14 +109,13 @@ def plan_mix(
     sources = F.broadcast(small_table(docs.sparkSession, plan, _SOURCES))
     quotas = _shard_quotas(docs.sparkSession, plan, settings.shard_blocks)
 
-    drawn = sized.withColumn("lot", F.xxhash64(F.lit(settings.seed), "row_key"))
-    in_order = KeyedWindow(["source"], ["lot"], {"end": running(F.col("size"))}, ties=["row_key"])
-    layout = lookup(stored(add_totals(drawn, in_order), "layout"), sources, ["source"], "inner")
+    layout = lookup(_lay_out(sized, sources, settings.seed), sources, ["source"], "inner")
     chosen = _chosen_blocks(quotas.join(sources, "source_no"), settings)
-    pieces = _offered_pieces(layout, settings).join(chosen, ["source_no", "block"])
+    # Spark does not see how many rows the explosions make, and would broadcast either side.
+    pieces = _offered_pieces(layout, settings).join(chosen.hint("merge"), ["source_no", "block"])
 
-    place = ["source_no", "end", "size"]
-    taken = layout.join(pieces.groupBy(*place).agg(F.sum("n_words").alias("taken")), place, "left")
+    document = ["source_no", "end", "size"]
+    taken = layout.join(pieces.groupBy(*document).agg(F.sum("n_words").alias("taken")), document, "left")
     return Mix(
         sources,
         quotas,
@@ -134,8 +147,7 @@ def _row_key() -> Column:
     return digest(F.concat(F.to_json(F.struct("doc_id", "source")), or_empty("text"))).alias("row_key")
 
 
-def _source_plan(sized: DataFrame, weights: Weights | Callable, settings: MixSettings) -> list[tuple]:
-    """A row of ``_SOURCES`` for each source."""
+def _source_plan(sized: DataFrame, weights: Weights | Callable, settings: MixSettings) -> list[_Source]:
     totals = dict(sized.groupBy("source").agg(F.sum("size")).limit(MAX_SOURCES + 1).collect())
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"more than {MAX_SOURCES} sources; group them before mixing")
@@ -147,13 +159,23 @@ def _source_plan(sized: DataFrame, weights: Weights | Callable, settings: MixSet
 
     targets, n_blocks = np.array(shares, float), -(-np.array(on_offer, np.int64) // settings.block_words)
     quotas = sainte_lague(targets, n_blocks, round(sum(shares) / settings.block_words))
-    return list(zip(names, range(len(names)), sizes, targets.tolist(), n_blocks.tolist(), quotas.tolist()))
+    numbers, before = range(len(names)), accumulate(sizes, initial=0)
+    return list(map(_Source, names, numbers, before, sizes, targets.tolist(), n_blocks.tolist(), quotas.tolist()))
+
+
+def _lay_out(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
+    """Add where each document ends in its source. One running total over all sources spreads evenly over the tasks."""
+    drawn = lookup(sized, sources, ["source"], "inner").withColumn("lot", F.xxhash64(F.lit(seed), "row_key"))
+    in_order = KeyedWindow((), ["source_no", "lot"], {"words_so_far": running(F.col("size"))}, ties=["row_key"])
+    end = (F.col("words_so_far") - F.col("words_before")).alias("end")
+    return stored(add_totals(drawn, in_order).select(*sized.columns, end), "layout")
 
 
-def _shard_quotas(spark: SparkSession, plan: list[tuple], shard_blocks: int) -> DataFrame:
+def _shard_quotas(spark: SparkSession, plan: list[_Source], shard_blocks: int) -> DataFrame:
     """A shard gets the seats that are added when the house grows by one shard."""
-    targets, n_blocks = np.array([row[3] for row in plan]), np.array([row[4] for row in plan], np.int64)
-    total = sum(row[5] for row in plan)
+    targets = np.array([source.target for source in plan])
+    n_blocks = np.array([source.n_blocks for source in plan], np.int64)
+    total = sum(source.quota for source in plan)
 
     def apportion(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):

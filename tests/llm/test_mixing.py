@@ -79,7 +79,7 @@ def test_the_texts_fill_equal_blocks_by_the_quotas(docs, mix):
     assert set(sorted(Counter(block[0] for block in blocks).values())[1:]) == {50}
 
 
-def test_only_the_seed_changes_the_choice(spark, docs, mix, tiny_shards):
+def test_only_the_seed_changes_the_choice(spark, docs, mix):
     again = plan_mix(table(spark, reversed(ROWS), DOCUMENTS).repartition(5), WEIGHTS, SETTINGS)
     assert_same_rows(again.documents.collect(), mix.documents.collect())
     assert set(plan_mix(docs, WEIGHTS, replace(SETTINGS, seed=1)).documents.collect()) != set(mix.documents.collect())
