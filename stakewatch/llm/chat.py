@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from stakewatch.functions.binding import bind
 from stakewatch.llm.expressions import or_empty, scan, slicing
+from stakewatch.llm.tables import broadcast_if_small, stored
+from stakewatch.operators.joins import lookup
 
 BEGIN = "<s>"
 MARKS = {"system": ("[SYS]", "[/SYS]"), "user": ("[INST]", "[/INST]"), "assistant": ("[ANSWER]", "</s>")}
@@ -22,7 +24,8 @@ CONTROL_STRINGS = (BEGIN, ROLE, *OTHER_MARKS, *(mark for pair in MARKS.values()
 
 TURNS_PER_PART = 4096
 
-_MESSAGE = ["conv_id", "turn", "message_id"]
+_PART = ["conv_id", "part"]
+_MESSAGE = [*_PART, "turn", "message_id"]
 _REPLACING = ("create", "edit", "regenerate", "delete")
 
 
@@ -46,28 +49,34 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, _after_first_character(r"\\"), "$1")
 
 
+def _part_number(turns_per_part: int) -> Column:
+    return F.floor(F.col("turn") / turns_per_part)
+
+
 def turns_as_events(turns: DataFrame) -> DataFrame:
     """The log that creates each row of ``turns`` (conv_id, turn, role, text) as a message of its own.
 
     Rows that share a turn, repeated ones too, all stay, ordered by role and then text.
     """
-    tied = Window.partitionBy("conv_id", "turn").orderBy(or_empty("role"), or_empty("text"))
-    created = [F.row_number().over(tied).alias("message_id"), F.lit(0).alias("seq"), F.lit("create").alias("kind")]
-    return turns.select("conv_id", "turn", *created, "role", "text")
+    part = F.col("conv_id"), _part_number(TURNS_PER_PART)
+    place = F.row_number().over(Window.partitionBy(*part).orderBy("turn", or_empty("role"), or_empty("text")))
+    created = [place.alias("message_id"), F.lit(0).alias("seq"), F.lit("create").alias("kind")]
+    return turns.repartition(*part).select("conv_id", "turn", *created, "role", "text")
 
 
-def fold_events(events: DataFrame) -> DataFrame:
+def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """Fold a log (conv_id, turn, message_id, seq, kind, role, text) into its final messages.
 
-    The result has conv_id, turn, message_id, role and text. A message's events apply in order of ``seq``:
+    The result has conv_id, part, turn, message_id, role and text. A message's events apply in order of ``seq``:
     create, edit and regenerate set its text, delta appends to it, and delete removes the message until its
     text is set again. Its role is the last one named, or empty. An event that was delivered twice applies
     once, and one of another or no kind not at all. A null ``seq`` comes first; among events of one ``seq``
     deltas come last, and the rest is settled by kind, text and role. Null ids are ids like any other.
 
-    The log is partitioned by conversation and message, so that a huge conversation spreads over all tasks.
+    A conversation is one ``part`` unless its turn numbers reach ``turns_per_part``. Then each such stretch of
+    turns is a part, so that no task gets a huge one whole. Messages without a turn form a last part, the null one.
     """
-    known = events.where(F.col("kind").isin("delta", *_REPLACING))
+    known = events.where(F.col("kind").isin("delta", *_REPLACING)).withColumn("part", _part_number(turns_per_part))
     is_delta = (F.col("kind") == "delta").alias("is_delta")
     event = F.struct("seq", is_delta, "kind", or_empty("text").alias("text"), "role")
     logs = known.groupBy(*_MESSAGE).agg(F.sort_array(F.collect_set(event)).alias("log"))
@@ -81,20 +90,18 @@ def fold_events(events: DataFrame) -> DataFrame:
     )
 
 
-def render(messages: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
-    """Render final messages as (conv_id, part, formatted, loss_spans).
+def render(messages: DataFrame) -> DataFrame:
+    """Render the messages of ``fold_events`` as (conv_id, part, formatted, loss_spans); a part can be read alone.
 
     ``loss_spans`` lists (start, end) of each assistant text within ``formatted``, in code points with the
-    end excluded. A conversation is one row unless its turn numbers reach ``turns_per_part``; then each such
-    stretch of turns is a part that can be read alone. Messages without a turn form a last part, the null one.
+    end excluded.
     """
     role = F.col("role")
     marks = F.array(F.concat(F.lit(ROLE), escape(role), F.lit(OTHER_MARKS[0])), F.lit(OTHER_MARKS[1]))
     for name, pair in MARKS.items():
         marks = F.when(role == name, F.lit(list(pair))).otherwise(marks)
     turn = F.struct("turn", "message_id", role, F.concat(marks[0], escape(F.col("text")), marks[1]).alias("marked"))
-    part = F.floor(F.col("turn") / turns_per_part).alias("part")
-    parts = messages.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    parts = messages.groupBy(*_PART).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
     def loss_span(turn: Column, marked_so_far: Column) -> Column:
         opening, closing = map(len, MARKS["assistant"])
@@ -113,7 +120,7 @@ def render(messages: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFra
 
 def format_chats(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
     """``fold_events`` and then ``render``."""
-    return render(fold_events(events), turns_per_part)
+    return render(fold_events(events, turns_per_part))
 
 
 def parse_turns(formatted: Column) -> Column:
@@ -150,22 +157,26 @@ def conversation_digests(rendered: DataFrame) -> DataFrame:
             F.isnull("part").alias("is_last"),
             F.col("part"),
             F.size(turns).alias("n_turns"),
+            F.length(formatted).alias("formatted_chars"),
             F.array_join(lines, "").alias("turns"),
             F.array_join(loss_texts(formatted, F.col("loss_spans")), "").alias("loss"),
         )
 
-    parts = rendered.select("conv_id", formatted, bind(parse_turns(formatted), read_back).alias("read"))
-    whole = parts.groupBy("conv_id").agg(
-        F.sum("read.n_turns").alias("n_turns"),
-        F.sort_array(F.collect_list("read")).alias("parts"),
-        F.sum(F.length(formatted)).alias("formatted_chars"),
-    )
+    parts = rendered.select("conv_id", bind(parse_turns(formatted), read_back).alias("read"))
+    later_parts = rendered.where(~F.col("part").eqNullSafe(0)).select("conv_id", F.lit(True).alias("is_long"))
+    marked = lookup(parts, broadcast_if_small(stored(later_parts.distinct(), "long-chats")), ["conv_id"])
+    gathered = marked.where("is_long").groupBy("conv_id").agg(F.sort_array(F.collect_list("read")).alias("parts"))
+    whole = gathered.union(marked.where("is_long IS NULL").select("conv_id", F.array("read")))
+
+    def total(name: str) -> Column:
+        return F.aggregate(F.col("parts")[name], F.lit(0).cast("long"), lambda so_far, n: so_far + n).alias(name)
+
     loss = F.array_join("parts.loss", "")
     return whole.select(
         "conv_id",
-        "n_turns",
+        total("n_turns"),
         F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
         F.length(loss).cast("long").alias("loss_chars"),
         F.sha2(loss, 256).alias("loss_sha256"),
-        "formatted_chars",
+        total("formatted_chars"),
     )
