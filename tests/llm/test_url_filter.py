@@ -1,3 +1,5 @@
+"""All addresses in these tests are made up."""
+
 from __future__ import annotations
 
 import pytest

@@ -1,3 +1,5 @@
+"""All pages and addresses in these tests are made up."""
+
 from __future__ import annotations
 
 import hashlib
