@@ -49,21 +49,25 @@ def new_bet_features(
     own_opening = F.col("new_times.lowest") - DAY_MS // 2
     is_near = ((time > own_opening) | (F.coalesce(start, never) >= F.col("new_starts.lowest"))).eqNullSafe(True)
     near = ranged.where(((time > first_opening) | (start >= first_start) | start.isNull()) & is_near)
-    features = keep_listed(add_model_inputs(staged(model_view(near), "near-bets")), batch, ["id"])
+    near = staged(model_view(near), "near-bets")
+    features = keep_listed(add_model_inputs(near), batch, ["id"])
 
-    earlier = ranged.where(~is_near & (time <= own_opening))
+    earlier = restate_lays(ranged.where(~is_near & (time <= own_opening)))
     if totals is None:
         return _count_in(_shares(earlier), features)
     open_from = first_opening - first_opening % PERIOD_MS
-    closed = totals.where(F.col("period") < open_from).select("customer_id", *_TOTALS)
-    of_these_accounts = sieve(closed, placed, ["customer_id"], "customer_id", n_buckets)
-    return _count_in(_shares(earlier.where(time >= open_from)).unionByName(of_these_accounts), features)
+    closed = sieve(totals.where(F.col("period") < open_from), placed, ["customer_id"], "customer_id", n_buckets)
+    # An old bet on a new bet's selection is in the totals and in the windows, so it is taken out once.
+    counted_twice = _shares(near.where(time < open_from), sign=-1)
+    shares = _shares(earlier.where(time >= open_from)).unionByName(closed.drop("period")).unionByName(counted_twice)
+    return _count_in(shares, features)
 
 
 def period_totals(stored: DataFrame) -> DataFrame:
     """Each account's number of usable bets, profit and stakes in each ``period`` of ``PERIOD_MS``."""
     period = floor_ms(F.col("matched_date"), PERIOD_MS).alias("period")
-    return _add_up(_shares(usable_bets(stored).where(on_account_timeline()), period), "customer_id", "period")
+    placed = restate_lays(usable_bets(stored).where(on_account_timeline()))
+    return _add_up(_shares(placed, period), "customer_id", "period")
 
 
 @dataclass(frozen=True)
@@ -88,11 +92,11 @@ def _new_bet_keys(bets: DataFrame, batch: DataFrame, n_buckets: int) -> DataFram
     return staged(keep_listed(sieve(in_range, batch, ["id"], "id", n_buckets), batch, ["id"]), "new-bet-keys")
 
 
-def _shares(bets: DataFrame, *more: Column) -> DataFrame:
+def _shares(bets: DataFrame, *more: Column, sign: int = 1) -> DataFrame:
     """What each bet adds to its account's totals."""
     amounts = F.lit(1).cast("long"), F.col("virtual_profit"), F.col("stake")
-    named = (amount.alias(name) for name, amount in zip(_TOTALS, amounts))
-    return restate_lays(bets).select("customer_id", *more, *named)
+    named = ((sign * amount).alias(name) for name, amount in zip(_TOTALS, amounts))
+    return bets.select("customer_id", *more, *named)
 
 
 def _add_up(shares: DataFrame, *keys: str) -> DataFrame:

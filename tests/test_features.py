@@ -195,13 +195,13 @@ def test_sifting_the_history_gives_new_bets_the_same_features(spark, awkward_dir
 
 def test_stored_totals_stand_in_for_old_bets_and_follow_a_replaced_batch(spark, tmp_path):
     long_ago = -100 * 24 * 60
-    history(spark, [stored_bet(1, long_ago, market_id=7)]).write.parquet(f"{tmp_path}/base")
+    history(spark, [stored_bet(0, long_ago), stored_bet(1, long_ago, market_id=7)]).write.parquet(f"{tmp_path}/base")
     stored = History(f"{tmp_path}/base", BatchTable(spark, f"{tmp_path}/appended"))
     totalled = TotalledHistory(stored, BatchTable(spark, f"{tmp_path}/totals"))
     for n_appended in (1, 3):
         stored.appended.write(history(spark, [stored_bet(2, long_ago, market_id=7)] * n_appended), "a")
         features = totalled.features_of(history(spark, [stored_bet(3)]), "b")
-        assert by_id(features, "num_of_client_bets_before_bet") == [(1 + n_appended,)]
+        assert by_id(features, "num_of_client_bets_before_bet") == [(2 + n_appended,)]
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "5000"}):
         (scan,) = (line for line in final_plan(features).splitlines() if f"{tmp_path}/base" in line)
     assert f"GreaterThanOrEqual(matched_date,{START - START % PERIOD_MS})" in scan
