@@ -10,6 +10,7 @@ from stakewatch.features.bets import add_bet_features, clean_bets
 from stakewatch.features.codes import IS_CARRIER, carried_codes, code_carriers
 from stakewatch.features.timelines import ACCOUNT, FROM_BATCH, SELECTION, TIE_BREAKERS, FeatureGroup, add_features
 from stakewatch.operators.sieve import flag_listed_in_place
+from stakewatch.session import side_by_side
 from stakewatch.sources.tables import write_table
 
 # The inputs of the fraud model, in training order.
@@ -73,8 +74,12 @@ def all_features(history: DataFrame, batch: DataFrame) -> DataFrame:
     The bets are shuffled twice, by account and by selection.
     """
     bets, is_bet = clean_bets(with_batch(history, batch)), F.col(IS_CARRIER).isNull()
-    flagged = flag_listed_in_place(bets, batch, ["id"], "id", "is_new")
-    rows = flagged.unionByName(code_carriers(bets), allowMissingColumns=True)
+    flagged, carriers = side_by_side(
+        bets.sparkSession,
+        lambda: flag_listed_in_place(bets, batch, ["id"], "id", "is_new"),
+        lambda: code_carriers(bets),
+    )
+    rows = flagged.unionByName(carriers, allowMissingColumns=True)
     groups = accounts.account_age(), carried_codes(ACCOUNT), carried_codes(SELECTION)
     return add_model_inputs(rows, *groups, is_bet=is_bet).where(is_bet).drop(IS_CARRIER, FROM_BATCH)
 

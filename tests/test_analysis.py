@@ -42,7 +42,7 @@ def test_the_report_is_sorted_across_files_of_even_size(spark, tmp_path):
     flagged = small_table(spark, rows, "id long, customer_id long, prob_1 double, daily_profit double")
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         alerts.write_alert_report(flagged, str(tmp_path))
-    files = [list(csv.DictReader(file.read_text().splitlines())) for file in sorted(tmp_path.glob("*.csv"))]
+    files = [list(csv.DictReader(file.read_text().splitlines())) for file in sorted(tmp_path.glob("*/*.csv"))]
     written = [int(line["id"]) for lines in files for line in lines]
     assert max(map(len, files)) < 100
     assert written == [row[0] for row in sorted(rows, key=lambda row: (-row[3], -row[1], -row[2], row[0]))]
