@@ -9,6 +9,9 @@ its size, so the suffix array is built in buckets, and only where it can find so
 2. Equal segments are counted by hash, and only the first goes on. That tames any number of copies.
 3. The segments of each anchor are laid end to end in corpus order and their suffixes sorted. A window is a
    later copy if its longest previous factor covers it. A segment that is alone with its anchor has none.
+
+An anchor at the edge of a very common passage can have more different segments than a task should get.
+Those are cut into single windows, each its own anchor, and go through step 2 again, which leaves each alone.
 """
 
 from __future__ import annotations
@@ -26,13 +29,15 @@ from stakewatch.functions.binding import bind
 from stakewatch.llm.arrays import Ragged, covered, offsets_of, per_text, ranges, structs, text_chunks, whole_groups
 from stakewatch.llm.expressions import indexes, or_empty
 from stakewatch.llm.suffix_arrays import longest_previous_factors, sort_suffixes
-from stakewatch.llm.tables import clustered, pack, stored, unpack
+from stakewatch.llm.tables import broadcast_if_small, clustered, pack, stored, unpack
 from stakewatch.llm.tokens import chain, slide
 from stakewatch.operators.joins import lookup
+from stakewatch.session import shuffle_partitions
 
 MIN_BYTES = 200
 MAX_BUCKET_SEGMENTS = 20_000
 
+_LEAST_BUCKET_LIMIT = 500
 _TILE_BYTES = 1 << 15
 _SUFFIXES_AT_ONCE = 1 << 15
 _BYTE_HASHES = np.array([xxhash.xxh3_64_intdigest(bytes([byte])) for byte in range(256)], np.uint64)
@@ -52,8 +57,8 @@ def remove_repeats(
 
     The corpus is ordered by doc_id, nulls last, and then by a hash of the text. Rows that are equal in both
     are copies of each other in the same place, so they get the same result. Null texts are empty, and texts
-    shorter than a window stay whole. An anchor of more than ``max_bucket`` different segments is spread over
-    many buckets window by window, which changes no result.
+    shorter than a window stay whole. No task gets more than ``max_bucket`` segments of one anchor; no result
+    depends on that number.
     """
     if min_bytes < 2:
         raise ValueError("a window needs at least two bytes")
@@ -61,9 +66,11 @@ def remove_repeats(
     texts = rows.select(*_DOC, "text")
     segments = stored(_segments_by_document(texts, min_bytes, keep_first, max_bucket), "segments")
 
-    pieces = clustered(_bucketed_pieces(texts, segments, min_bytes), ["bucket"], (*_DOC, "start"))
-    searched = pieces.mapInArrow(partial(_search_buckets, length=min_bytes, keep_first=keep_first), _RUN)
-    found = stored(searched.groupBy(*_DOC).agg(F.collect_list(F.struct("start", "n_windows")).alias("found")), "runs")
+    wanted = texts.dropDuplicates(_DOC).join(segments.where(F.size("shared") > 0), _DOC)
+    buckets = clustered(_pieces(wanted, min_bytes).where("NOT crowded"), ["anchor"], (*_DOC, "start"))
+    searched = buckets.mapInArrow(partial(_search_buckets, length=min_bytes, keep_first=keep_first), _RUN)
+    runs = searched.union(_crowded_windows(wanted, min_bytes).where(_is_spared(keep_first)).select(searched.columns))
+    found = stored(runs.groupBy(*_DOC).agg(F.collect_list(F.struct("start", "n_windows")).alias("found")), "runs")
 
     known = rows.join(segments.select(*_DOC, "alone"), _DOC, "left").join(found, _DOC, "left")
     spared = F.concat("alone", F.coalesce("found", F.array()))
@@ -91,32 +98,41 @@ def _segments_by_document(texts: DataFrame, length: int, keep_first: bool, max_b
     """Each document's first copies: ``alone``, those that are spared at once, and ``shared``, those to search."""
     every = texts.mapInArrow(partial(_segment_rows, length=length), f"{_RUN}, anchor long, content long")
     firsts = stored(_first_of_copies(every, ["anchor", "content"], F.lit(1)).drop("content"), "first-segments")
-    buckets = firsts.groupBy("anchor").count().where("count > 1")
-    sized = lookup(firsts, buckets.select("anchor", (F.col("count") > max_bucket).alias("crowded")), ["anchor"])
-    is_alone = F.col("crowded").isNull()
-    alone = F.when(is_alone & (F.lit(keep_first) | (F.col("copies") == 1)), F.struct("start", "n_windows"))
-    shared = F.when(~is_alone, F.struct("start", "n_windows", "copies", F.col("anchor").alias("bucket"), "crowded"))
-    return sized.groupBy(*_DOC).agg(F.collect_list(alone).alias("alone"), F.collect_list(shared).alias("shared"))
+    buckets = stored(firsts.groupBy("anchor").count().where("count > 1"), "buckets")
+    fair_share = buckets.agg(F.zeroifnull(F.sum("count"))).first()[0] // shuffle_partitions(texts.sparkSession)
+    crowded = F.col("count") > min(max(fair_share, _LEAST_BUCKET_LIMIT), max_bucket)
+
+    is_alone = F.col("count").isNull()
+    alone = F.when(is_alone & _is_spared(keep_first), F.struct("start", "n_windows"))
+    shared = F.when(~is_alone, F.struct("start", "n_windows", "copies", "anchor", crowded.alias("crowded")))
+    by_document = lookup(firsts, broadcast_if_small(buckets), ["anchor"]).groupBy(*_DOC)
+    return by_document.agg(F.collect_list(alone).alias("alone"), F.collect_list(shared).alias("shared"))
+
 
+def _is_spared(keep_first: bool) -> Column:
+    """Whether a first copy stays that no different segment shares a window with."""
+    return F.lit(keep_first) | (F.col("copies") == 1)
 
-def _bucketed_pieces(texts: DataFrame, segments: DataFrame, length: int) -> DataFrame:
-    """The shared segments with their bytes. Those of a crowded anchor fall apart into single windows."""
+
+def _pieces(wanted: DataFrame, length: int) -> DataFrame:
+    """The shared segments with their bytes."""
 
     def with_bytes(text: Column) -> Column:
         return F.transform(
             "shared", lambda at: at.withField("text", F.substring(text, at["start"] + 1, at["n_windows"] + length - 1))
         )
 
-    wanted = texts.dropDuplicates(_DOC).join(segments.where(F.size("shared") > 0), _DOC)
-    pieces = wanted.select(*_DOC, F.inline(bind(F.col("text"), with_bytes)))
-    in_crowd = wanted.where(F.array_contains("shared.crowded", True))
-    crowded = in_crowd.select(*_DOC, F.inline(bind(F.col("text"), with_bytes))).where("crowded")
+    return wanted.select(*_DOC, F.inline(bind(F.col("text"), with_bytes)))
+
+
+def _crowded_windows(wanted: DataFrame, length: int) -> DataFrame:
+    """The first copy of each window of a crowded anchor."""
+    crowded = _pieces(wanted.where(F.array_contains("shared.crowded", True)), length).where("crowded")
     shift = F.col("shift")
     windows = crowded.withColumn("shift", F.explode(indexes(F.col("n_windows")))).withColumns(
         {"start": F.col("start") + shift, "n_windows": F.lit(1), "text": F.substring("text", shift + 1, length)}
     )
-    spread = _first_of_copies(windows, ["text"], F.col("copies")).withColumn("bucket", F.xxhash64("text"))
-    return pieces.where("NOT crowded").drop("crowded").unionByName(spread)
+    return _first_of_copies(windows, ["text"], F.col("copies"))
 
 
 def _segments(texts: Ragged, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -176,7 +192,7 @@ def _by_leading_bytes(data: np.ndarray, starts: np.ndarray, length: int) -> Iter
 
 def _search_buckets(batches: Iterator[pa.RecordBatch], length: int, keep_first: bool) -> Iterator[pa.RecordBatch]:
     """Give the runs of windows that are spared."""
-    for table in whole_groups(batches, ["bucket"], "n_windows", _SUFFIXES_AT_ONCE):
+    for table in whole_groups(batches, ["anchor"], "n_windows", _SUFFIXES_AT_ONCE):
         pieces, n_windows = Ragged.of_texts(table["text"]), table["n_windows"].to_numpy()
         windows = ranges(pieces.offsets[:-1], n_windows)
         spared = np.zeros(len(pieces.values), bool)
