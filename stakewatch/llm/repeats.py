@@ -39,6 +39,7 @@ MAX_BUCKET_SEGMENTS = 20_000
 
 _LEAST_BUCKET_LIMIT = 500
 _TILE_BYTES = 1 << 15
+_SEGMENTS_AT_ONCE = 1 << 16
 _SUFFIXES_AT_ONCE = 1 << 15
 _BYTE_HASHES = np.array([xxhash.xxh3_64_intdigest(bytes([byte])) for byte in range(256)], np.uint64)
 
@@ -167,11 +168,14 @@ def _run_columns(table: pa.Table | pa.RecordBatch, rows: np.ndarray, starts: np.
 def _segment_rows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for chunk in text_chunks(batches):
         texts = Ragged.of_texts(chunk["text"])
-        rows, starts, n_windows, anchors = _segments(texts, length)
-        data, ends = memoryview(texts.values), starts + n_windows + length - 1
-        contents = [xxhash.xxh3_64_intdigest(data[start:end]) for start, end in zip(starts.tolist(), ends.tolist())]
-        hashes = {"anchor": anchors.view(np.int64), "content": np.array(contents, np.uint64).view(np.int64)}
-        yield pa.record_batch(_run_columns(chunk, rows, starts - texts.offsets[rows], n_windows) | hashes)
+        data, found = memoryview(texts.values), _segments(texts, length)
+        # A text that repeats one letter has a segment for every byte.
+        for first in range(0, len(found[0]), _SEGMENTS_AT_ONCE):
+            rows, starts, n_windows, anchors = (column[first : first + _SEGMENTS_AT_ONCE] for column in found)
+            bounds = zip(starts.tolist(), (starts + n_windows + length - 1).tolist())
+            contents = np.array([xxhash.xxh3_64_intdigest(data[start:end]) for start, end in bounds], np.uint64)
+            hashes = {"anchor": anchors.view(np.int64), "content": contents.view(np.int64)}
+            yield pa.record_batch(_run_columns(chunk, rows, starts - texts.offsets[rows], n_windows) | hashes)
 
 
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -66,11 +66,11 @@ def test_removal_equals_a_count_of_all_windows(spark, keep_first, max_bucket):
     )
 
 
-def test_a_very_long_text_and_rows_that_tie_for_first(spark):
+def test_very_long_texts_and_rows_that_tie_for_first(spark):
     long = prose(3, 60_000, 4000)
-    rows = [(1, long), (1, long), (2, f"#{long[150_000:150_400]}#")]
+    rows = [(1, long), (1, long), (2, f"#{long[150_000:150_400]}#"), (3, "z" * 200_000)]
     kept = remove_repeats(table(spark, rows)).select("doc_id", "kept_text").collect()
-    assert sorted(kept) == [(1, long), (1, long), (2, "##")]
+    assert sorted(kept) == [(1, long), (1, long), (2, "##"), (3, "z")]
 
 
 def test_no_documents(spark):
