@@ -34,6 +34,8 @@ class Policy:
         reach: A term occurs with an entity if it lies within so many characters of a mention.
         min_contexts: The pair must be seen in so many different wordings; copies of one passage prove nothing.
         stem_length: A revealing term is generalised to so many of its first characters.
+        everywhere: Replace a revealing term in every text, not only in those that mention its entity. This
+            also protects an entity where it is merely implied, at the price of rare words in unrelated texts.
     """
 
     protected_terms: tuple[str, ...] = ()
@@ -41,6 +43,7 @@ class Policy:
     reach: int = 100
     min_contexts: int = 2
     stem_length: int = 2
+    everywhere: bool = False
 
 
 def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -48,19 +51,19 @@ def sanitise(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
     ``spans`` lists (start, end, kind, replacement) by start, in code points with the end excluded. Its kinds
     are email, ip, card, phone and protected for mentions of an entity, which may overlap, and generalised
-    or removed for the terms that reveal an entity which this text mentions. A revealing term is removed
-    only if its stem would reveal too much as well. ``clean_text`` has the replacements in place, one for
-    spans that overlap. A text without a mention, be it null or empty, has no spans and stays as it is.
-    Repeated rows count repeatedly and get equal results.
+    or removed for the terms that reveal one. A revealing term is removed only if its stem would reveal too
+    much as well. ``clean_text`` has the replacements in place, one for spans that overlap. A text without
+    spans, such as a null or empty one, stays as it is. Repeated rows count repeatedly and get equal results.
     """
     text = or_empty("text")
     rows = pack(docs, text=text)
-    suspect = _may_mention(text, policy)
+    suspect = F.lit(policy.everywhere) | _may_mention(text, policy)
     suspects = rows.where(suspect).withColumns({"digest": digest(text), "mentions": _mentions(text, policy)})
 
     texts = _mentioning_texts(docs, policy)
-    wanted = _replacements_by_text(texts, _revealing_terms(docs, texts, policy))
-    spanned = lookup(suspects, stored(wanted, "replacements"), ["digest"]).select(
+    revealing = _revealing_terms(docs, texts, policy)
+    risky = _uses(suspects, revealing) if policy.everywhere else _beside_their_entity(_uses(texts, revealing), texts)
+    spanned = lookup(suspects, stored(_replacements_by_text(risky), "replacements"), ["digest"]).select(
         "row", "text", _all_spans(F.col("text"), F.col("mentions"), F.col("replacements")).alias("spans")
     )
     spans, original = F.col("spans"), F.col("row.text")
@@ -155,11 +158,17 @@ def _revealing_terms(docs: DataFrame, texts: DataFrame, policy: Policy) -> DataF
     return revealing.select("entity", "term", "disclosure", replacement.otherwise(REMOVED).alias("replacement"))
 
 
-def _replacements_by_text(texts: DataFrame, revealing: DataFrame) -> DataFrame:
-    """(digest, replacements): a map from those of a text's terms that reveal one of its own entities."""
-    own_terms = texts.select("digest", F.explode(_terms(F.col("text"))).alias("term"))
+def _uses(texts: DataFrame, revealing: DataFrame) -> DataFrame:
+    return texts.select("digest", F.explode(_terms(F.col("text"))).alias("term")).join(revealing, "term")
+
+
+def _beside_their_entity(uses: DataFrame, texts: DataFrame) -> DataFrame:
     own_entities = texts.select("digest", F.explode(_entities(F.col("mentions"))).alias("entity"))
-    risky = own_terms.join(revealing, "term").join(own_entities, ["digest", "entity"], "left_semi")
+    return uses.join(own_entities, ["digest", "entity"], "left_semi")
+
+
+def _replacements_by_text(risky: DataFrame) -> DataFrame:
+    """(digest, replacements): a map from each risky term of a text to what takes its place."""
     strictest = F.max_by("replacement", F.col("replacement") == REMOVED)
     per_term = risky.groupBy("digest", "term").agg(strictest.alias("replacement"))
     entries = F.collect_list(F.struct("term", "replacement"))

@@ -83,6 +83,12 @@ def test_disclosure_is_pointwise_mutual_information_over_information_content(spa
     assert found.disclosure == pytest.approx(math.log(5 * 219 / (5 * 6)) / math.log(219 / 5))
 
 
+def test_a_text_that_only_implies_an_entity_is_changed_on_request(spark, letters):
+    corpus = letters.union(table(spark, [(999, "Zyx elsewhere")]))
+    for everywhere, expected in [(False, "Zyx elsewhere"), (True, "[REDACTED] elsewhere")]:
+        assert sanitise(corpus, Policy(everywhere=everywhere)).where("doc_id = 999").first().clean_text == expected
+
+
 def test_very_long_texts(spark):
     texts = ["a" * 300_000 + " @", "1 " * 150_000, "é 1.2.3.4 " * 20_000, "x@" + "y." * 100_000 + "z"]
     rows = list(enumerate(texts, start=1))
