@@ -30,10 +30,12 @@ from stakewatch.llm.tables import clustered, pack, stored, unpack
 from stakewatch.llm.tokens import SPACED_WORDS, shingle_sets, token_hashes
 from stakewatch.operators.graph import connected_groups
 from stakewatch.operators.joins import lookup
+from stakewatch.session import shuffle_partitions
 
 _COLUMN_COUNTS = "row_block long, column_block long, columns array<int>, counts array<long>"
 _TILE = ["group", "left_stripe", "right_stripe"]
 _SHINGLES_AT_ONCE = 300_000
+_LEAST_STRIPE_ROWS = 100
 
 
 @dataclass(frozen=True)
@@ -221,9 +223,15 @@ def _grouped_rows(prefixes: DataFrame) -> DataFrame:
 
 
 def _tile_rows(texts: DataFrame, prefixes: DataFrame, blocking: Blocking) -> DataFrame:
-    """Each candidate row, once for every tile that its stripe is part of."""
-    rows = _grouped_rows(prefixes)
-    needed = F.greatest(F.count("*") / blocking.stripe_rows, F.sum("size") / blocking.stripe_shingles)
+    """Each candidate row, once for every tile that its stripe is part of.
+
+    A stripe must fit in memory. It also holds no more than a task's share of the rows, unless its group
+    already has a tile for every task.
+    """
+    rows, n_tasks = _grouped_rows(prefixes), shuffle_partitions(texts.sparkSession)
+    fair_share = max(rows.count() / n_tasks, _LEAST_STRIPE_ROWS)
+    for_balance = F.least(F.count("*") / fair_share, F.sqrt(F.lit(2 * n_tasks)))
+    needed = F.greatest(F.count("*") / blocking.stripe_rows, F.sum("size") / blocking.stripe_shingles, for_balance)
     members = rows.withColumn("group", F.explode("groups"))
     stripes = members.groupBy("group").agg(F.least(F.ceil(needed), F.count("*")).alias("n_stripes"))
     placed = lookup(members, stripes, ["group"]).join(texts.select("text_id", "copies", "row.text"), "text_id")
