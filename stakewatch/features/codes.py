@@ -41,9 +41,15 @@ def code_carriers(bets: DataFrame) -> DataFrame:
     Joining whole bets to three code books would shuffle them three more times. These rows go through the bets'
     two window shuffles instead, where :func:`carried_codes` hands their codes to the bets beside them.
     """
-    keys = staged(_distinct_keys(bets, [ACCOUNT.keys, SELECTION.keys]).drop("key_no"), "timeline-keys")
-    # On the other timeline the carriers all have one key; an id of their own lets that be cut into shards.
-    return add_category_codes(keys, keys).withColumns({"id": F.xxhash64(*keys.columns), IS_CARRIER: F.lit(True)})
+    keys = staged(_distinct_keys(bets, [ACCOUNT.keys, SELECTION.keys]), "timeline-keys")
+    # On the other timeline a carrier has only missing codes and counts for nothing, so any key will do there.
+    is_account, scattered = F.col("key_no") == 0, F.xxhash64(*keys.columns)
+    spread = {
+        "customer_id": F.when(is_account, F.col("customer_id")).otherwise(scattered),
+        "market_id": F.when(is_account, scattered).otherwise(F.col("market_id")),
+    }
+    carriers = add_category_codes(keys, keys).withColumns({**spread, IS_CARRIER: F.lit(True)})
+    return staged(carriers.drop("key_no"), "code-carriers")
 
 
 def carried_codes(timeline: Timeline) -> FeatureGroup:
