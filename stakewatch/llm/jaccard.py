@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from stakewatch.llm.arrays import Ragged, offsets_of, plain, ranges, run_starts, whole_groups
 from stakewatch.llm.expressions import WORD, digest, indexes, or_empty
 from stakewatch.llm.incidence import least_connected, overlaps
-from stakewatch.llm.tables import clustered, pack, stored, unpack
+from stakewatch.llm.tables import pack, stored, unpack
 from stakewatch.llm.tokens import SPACED_WORDS, shingle_sets, token_hashes
 from stakewatch.operators.graph import connected_groups
 from stakewatch.operators.joins import lookup
@@ -123,7 +123,7 @@ def _different_texts(docs: DataFrame) -> DataFrame:
 def _classes(texts: DataFrame, similarity: Similarity, blocking: Blocking) -> DataFrame:
     """(digest, text_id, size, n_links, leader) for each text; ``leader`` names the first of its component."""
     prefixes = stored(_prefixes(texts, similarity, blocking), "prefixes")
-    tiles = clustered(_tile_rows(texts, prefixes, blocking), _TILE, ("stripe", "text_id"))
+    tiles = _deal_out(_tile_rows(texts, prefixes, blocking))
     multiplied = tiles.mapInArrow(partial(_multiply, similarity=similarity), "source long, target long, n_links long")
     links = stored(multiplied, "links")
 
@@ -246,6 +246,14 @@ def _tile_rows(texts: DataFrame, prefixes: DataFrame, blocking: Blocking) -> Dat
     )
 
 
+def _deal_out(rows: DataFrame) -> DataFrame:
+    """Give a group's tiles to the tasks in turn. Hashing them would pile several onto one task."""
+    n_tasks = shuffle_partitions(rows.sparkSession)
+    tile_no = F.expr("right_stripe * (right_stripe + 1) div 2 + left_stripe")
+    task = F.pmod(F.pmod(F.xxhash64("group"), n_tasks) + tile_no, n_tasks).cast("int")
+    return rows.repartitionById(n_tasks, task).sortWithinPartitions(*_TILE, "stripe", "text_id")
+
+
 def _multiply(batches: Iterator[pa.RecordBatch], similarity: Similarity) -> Iterator[pa.RecordBatch]:
     """For each linked row of a tile: the first row that it is connected with there, and its number of links.
 
