@@ -8,6 +8,9 @@ link are multiplied:
    their sizes (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007). Most rows share none.
 3. Prefix columns with much the same rows form a *group*. Its rows are cut into stripes of bounded size, and
    each pair of stripes is one tile of the product. A tile reports one line per row, never its pairs.
+
+Counting links takes every tile. Where only the components matter, rows that are known to be connected are
+not compared, so the work on a family of near copies grows in proportion to its size.
 """
 
 from __future__ import annotations
@@ -84,7 +87,7 @@ def link_near_duplicates(
     of those are null. ``n_links`` counts the other rows that it links with. Rows link through their texts
     alone: a repeated row links with its copies, and a shared id links nothing.
     """
-    classes = _classes(_different_texts(docs.select("doc_id", "text")), similarity, blocking)
+    classes = _classes(_Product(_different_texts(docs.select("doc_id", "text")), similarity, blocking))
     joined = lookup(pack(docs, digest=digest(or_empty("text"))), classes, ["digest"])
     added = {
         "n_shingles": F.zeroifnull("size"),
@@ -102,8 +105,74 @@ def drop_near_duplicates(
     Every row without words stays.
     """
     texts = _different_texts(docs)
-    leaders = _classes(texts, similarity, blocking).where("leader.digest = digest").select("text_id")
-    return unpack(texts.join(leaders, "text_id", "left_semi"), {}).union(docs.where(~_has_words()))
+    linked = _Product(texts, similarity, blocking).components()
+    leaders = texts.join(linked, "text_id").groupBy("component").agg(F.min_by("text_id", _seniority()).alias("text_id"))
+    followers = linked.join(leaders.select("text_id"), "text_id", "left_anti")
+    return unpack(texts.join(followers, "text_id", "left_anti"), {}).union(docs.where(~_has_words()))
+
+
+class _Product:
+    """The blocks of the product that can hold a link, for the rows of ``_different_texts``."""
+
+    def __init__(self, texts: DataFrame, similarity: Similarity, blocking: Blocking) -> None:
+        self.texts, self.similarity = texts, similarity
+        self.prefixes = stored(_prefixes(texts, similarity, blocking), "prefixes")
+        rows = _grouped_rows(self.prefixes)
+        self._members = rows.withColumn("group", F.explode("groups"))
+        self._n_stripes = _stripe_count(rows, blocking).alias("n_stripes")
+        self._stripes = self._members.groupBy("group").agg(self._n_stripes)
+
+    def all_links(self) -> DataFrame:
+        """(source, target, n_links) from every tile."""
+        n_stripes = F.col("n_stripes")
+        return self._links(lookup(self._members, self._stripes, ["group"]), _any_of(n_stripes), indexes(n_stripes))
+
+    def components(self) -> DataFrame:
+        """(text_id, component) for the rows with a link, just as ``all_links`` would connect them.
+
+        Each stripe first meets only itself and the first of its group, which settles groups of up to two
+        stripes. In larger ones, the rows that this left outside the largest component then meet all rows.
+        """
+        stripe, n_stripes = _any_of(F.col("n_stripes")), F.col("n_stripes")
+        partners = F.when(stripe == 0, indexes(n_stripes)).otherwise(F.array(F.lit(0), stripe))
+        known = _components(self._links(lookup(self._members, self._stripes, ["group"]), stripe, partners))
+
+        unsettled = lookup(self._members, self._stripes.where(n_stripes > 2).select("group"), ["group"], "inner")
+        members = stored(self._with_strays(unsettled, known), "unsettled-rows")
+        if members.isEmpty():
+            return known
+        is_stray, n_stray, n_core = F.col("is_stray"), F.col("stray_stripes"), F.col("core_stripes")
+        stripe = F.when(is_stray, _any_of(n_stray)).otherwise(n_stray + _any_of(n_core))
+        further = self._links(members, stripe, indexes(F.when(is_stray, n_stray + n_core).otherwise(n_stray)))
+        return _components(further.select("source", "target").union(known))
+
+    def _with_strays(self, members: DataFrame, known: DataFrame) -> DataFrame:
+        """Keep the groups with *strays* beside their largest component, the *core*, and count the stripes of both."""
+        placed = members.join(known, "text_id", "left").withColumn("component", F.coalesce("component", "text_id"))
+        sizes = placed.groupBy("group", "component").count()
+        cores = sizes.groupBy("group").agg(F.max(F.struct("count", "component"))["component"].alias("core"))
+        is_stray = F.col("component") != F.col("core")
+        sided = stored(lookup(placed, cores, ["group"]).withColumn("is_stray", is_stray), "sided-rows")
+        sides = sided.groupBy("group", "is_stray").agg(self._n_stripes)
+        stripes = sides.groupBy("group").agg(
+            F.expr("max(n_stripes) FILTER (WHERE is_stray) AS stray_stripes"),
+            F.expr("max(n_stripes) FILTER (WHERE NOT is_stray) AS core_stripes"),
+        )
+        return lookup(sided, stripes.where("stray_stripes > 0"), ["group"], "inner")
+
+    def _links(self, members: DataFrame, stripe: Column, partners: Column) -> DataFrame:
+        """Multiply the tiles that each member's ``stripe`` forms with its ``partners``, which must be mutual."""
+        placed = members.join(self.texts.select("text_id", "copies", "row.text"), "text_id")
+        rows = placed.withColumn("other", F.explode(partners)).select(
+            "group",
+            F.least(stripe, "other").alias("left_stripe"),
+            F.greatest(stripe, "other").alias("right_stripe"),
+            stripe.alias("stripe"),
+            F.filter("groups", lambda group: group < F.col("group")).alias("earlier_groups"),
+            *("text_id", "copies", "size", "text"),
+        )
+        multiply = partial(_multiply, similarity=self.similarity)
+        return stored(_deal_out(rows).mapInArrow(multiply, "source long, target long, n_links long"), "links")
 
 
 def _has_words() -> Column:
@@ -120,25 +189,28 @@ def _different_texts(docs: DataFrame) -> DataFrame:
     return stored(numbered, "different-texts")
 
 
-def _classes(texts: DataFrame, similarity: Similarity, blocking: Blocking) -> DataFrame:
-    """(digest, text_id, size, n_links, leader) for each text; ``leader`` names the first of its component."""
-    prefixes = stored(_prefixes(texts, similarity, blocking), "prefixes")
-    tiles = _deal_out(_tile_rows(texts, prefixes, blocking))
-    multiplied = tiles.mapInArrow(partial(_multiply, similarity=similarity), "source long, target long, n_links long")
-    links = stored(multiplied, "links")
+def _seniority() -> Column:
+    """The order in which texts lead their component."""
+    return F.struct(F.isnull("row.doc_id").alias("is_last"), "row.doc_id", "digest")
+
+
+def _components(links: DataFrame) -> DataFrame:
+    return connected_groups(links).toDF("text_id", "component")
+
 
-    components = connected_groups(links).withColumnRenamed("node", "text_id")
+def _classes(product: _Product) -> DataFrame:
+    """(digest, size, n_links, leader) for each text; ``leader`` names the first of its component."""
+    links = product.all_links()
     degrees = links.groupBy(F.col("source").alias("text_id")).agg(F.sum("n_links").alias("n_links"))
-    known = texts.join(prefixes, "text_id").join(degrees, "text_id", "left").join(components, "text_id", "left")
-    members = known.select(
+    known = product.texts.join(product.prefixes, "text_id").join(degrees, "text_id", "left")
+    members = known.join(_components(links), "text_id", "left").select(
         "digest",
-        "text_id",
         "size",
         (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("group", "text_id").alias("group"),
-        F.struct(F.isnull("row.doc_id").alias("is_last"), "row.doc_id", "digest").alias("order"),
+        F.coalesce("component", "text_id").alias("component"),
+        _seniority().alias("order"),
     )
-    return lookup(members, members.groupBy("group").agg(F.min("order").alias("leader")), ["group"])
+    return lookup(members, members.groupBy("component").agg(F.min("order").alias("leader")), ["component"])
 
 
 def _prefixes(texts: DataFrame, similarity: Similarity, blocking: Blocking) -> DataFrame:
@@ -222,28 +294,21 @@ def _grouped_rows(prefixes: DataFrame) -> DataFrame:
     return rows.select("text_id", "size", "groups")
 
 
-def _tile_rows(texts: DataFrame, prefixes: DataFrame, blocking: Blocking) -> DataFrame:
-    """Each candidate row, once for every tile that its stripe is part of.
+def _stripe_count(rows: DataFrame, blocking: Blocking) -> Column:
+    """An aggregate: into how many stripes to cut some of the candidate ``rows``.
 
     A stripe must fit in memory. It also holds no more than a task's share of the rows, unless its group
     already has a tile for every task.
     """
-    rows, n_tasks = _grouped_rows(prefixes), shuffle_partitions(texts.sparkSession)
+    n_tasks = shuffle_partitions(rows.sparkSession)
     fair_share = max(rows.count() / n_tasks, _LEAST_STRIPE_ROWS)
     for_balance = F.least(F.count("*") / fair_share, F.sqrt(F.lit(2 * n_tasks)))
     needed = F.greatest(F.count("*") / blocking.stripe_rows, F.sum("size") / blocking.stripe_shingles, for_balance)
-    members = rows.withColumn("group", F.explode("groups"))
-    stripes = members.groupBy("group").agg(F.least(F.ceil(needed), F.count("*")).alias("n_stripes"))
-    placed = lookup(members, stripes, ["group"]).join(texts.select("text_id", "copies", "row.text"), "text_id")
-    stripe = F.pmod(F.xxhash64("group", "text_id"), F.col("n_stripes"))
-    return placed.withColumn("other", F.explode(indexes(F.col("n_stripes")))).select(
-        "group",
-        F.least(stripe, "other").alias("left_stripe"),
-        F.greatest(stripe, "other").alias("right_stripe"),
-        stripe.alias("stripe"),
-        F.filter("groups", lambda group: group < F.col("group")).alias("earlier_groups"),
-        *("text_id", "copies", "size", "text"),
-    )
+    return F.least(F.ceil(needed), F.count("*"))
+
+
+def _any_of(n_stripes: Column) -> Column:
+    return F.pmod(F.xxhash64("group", "text_id"), n_stripes)
 
 
 def _deal_out(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from stakewatch.llm import jaccard
 from stakewatch.llm.arrays import Ragged
 from stakewatch.llm.incidence import overlaps
 from stakewatch.llm.jaccard import Blocking, Similarity, drop_near_duplicates, link_near_duplicates
@@ -63,8 +64,26 @@ def test_one_row_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id").collect(), [(2,), (8,), *(row[:1] for row in ODD_ROWS[:-1])])
 
 
+@pytest.mark.parametrize("similarity", [Similarity(), Similarity(2, 50)])
+def test_dropping_finds_the_components_of_all_pairs_across_many_stripes(spark, similarity):
+    rows = list(enumerate(text for _, text in families()))
+    kept = drop_near_duplicates(table(spark, rows), similarity, Blocking(stripe_rows=2))
+    leaders = {(leader,) for _, _, leader, _ in plain_join(rows, similarity.n_words, similarity.percent)}
+    assert_same_rows(kept.select("doc_id").collect(), leaders)
+
+
+def test_dropping_sends_each_row_of_a_large_family_to_a_few_tiles(spark, monkeypatch):
+    base, dealt, deal_out = prose(1, 200), [], jaccard._deal_out
+    rows = [(n, edited(base, n, 1)) for n in range(600)] + [(600, f"{base} {prose(2, 60)}")]
+    monkeypatch.setattr(jaccard, "_deal_out", lambda tiles: dealt.append(tiles.count()) or deal_out(tiles))
+    kept = drop_near_duplicates(table(spark, rows), blocking=Blocking(stripe_rows=20))
+    assert_same_rows(kept.select("doc_id").collect(), [(0,), (600,)])
+    assert sum(dealt) < 6 * len(rows), "all pairs of stripes would take each row 30 times"
+
+
 def test_no_documents(spark):
     assert link_near_duplicates(table(spark, [])).collect() == []
+    assert drop_near_duplicates(table(spark, [])).collect() == []
 
 
 def test_the_query_equals_a_comparison_of_all_pairs(spark, data_root):
