@@ -10,7 +10,8 @@ link are multiplied:
    each pair of stripes is one tile of the product. A tile reports one line per row, never its pairs.
 
 Counting links takes every tile. Where only the components matter, rows that are known to be connected are
-not compared, so the work on a family of near copies grows in proportion to its size.
+not compared. The work on a family in which most pairs link then grows in proportion to its size, while a row
+with few links or none still meets its whole group.
 """
 
 from __future__ import annotations
