@@ -32,7 +32,7 @@ class Policy:
         protected_terms: Single words to protect like identifiers, such as a diagnosis; case is ignored.
         max_disclosure: The share PMI / IC of an entity's information from which a term counts as revealing.
         reach: A term occurs with an entity if it lies within so many characters of a mention.
-        min_contexts: The pair must be seen in so many different wordings; copies of one passage prove nothing.
+        min_contexts: The pair must be seen in so many different texts; copies of one text prove nothing.
         stem_length: A revealing term is generalised to so many of its first characters.
         everywhere: Replace a revealing term in every text, not only in those that mention its entity. This
             also protects an entity where it is merely implied, at the price of rare words in unrelated texts.
@@ -124,16 +124,11 @@ def _contexts(text: Column, mentions: Column, reach: int) -> Column:
 
 
 def _pair_counts(texts: DataFrame, policy: Policy) -> DataFrame:
-    """(entity, term, n_both) for the pairs that were seen in enough different contexts."""
+    """(entity, term, n_both) for the pairs that were seen in enough different texts."""
     contexts = texts.select("digest", "copies", F.inline(_contexts(F.col("text"), F.col("mentions"), policy.reach)))
-    pairs = contexts.withColumn("wording", F.xxhash64("context")).select(
-        "digest", "copies", "entity", "wording", F.explode(_terms(F.col("context"))).alias("term")
-    )
-    per_text = pairs.groupBy("entity", "term", "digest", "copies").agg(F.min("wording").alias("wording"))
-    counts = per_text.groupBy("entity", "term").agg(
-        F.sum("copies").alias("n_both"), F.count_distinct("wording").alias("n_contexts")
-    )
-    return counts.where(F.col("n_contexts") >= policy.min_contexts)
+    pairs = contexts.select("digest", "copies", "entity", F.explode(_terms(F.col("context"))).alias("term")).distinct()
+    counts = pairs.groupBy("entity", "term").agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
+    return counts.where(F.col("n_texts") >= policy.min_contexts)
 
 
 def _revealing_terms(docs: DataFrame, texts: DataFrame, policy: Policy) -> DataFrame:

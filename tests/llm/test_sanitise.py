@@ -89,6 +89,16 @@ def test_a_text_that_only_implies_an_entity_is_changed_on_request(spark, letters
         assert sanitise(corpus, Policy(everywhere=everywhere)).where("doc_id = 999").first().clean_text == expected
 
 
+def test_one_signature_under_many_different_texts_is_masked(spark):
+    # The signature is made up for the test.
+    signature = f"{prose(1, 40)} Zyx Qwerton, Xylo jo@mail.example {prose(2, 40)}"
+    signed = [(n, f"{prose(n + 10, 20)} {signature}") for n in range(30)]
+    others = [(100 + n, f"{prose(1, 40)} {prose(n + 100, 80)} {prose(2, 40)}") for n in range(200)]
+    result = dict(sanitise(table(spark, signed + others)).select("doc_id", "clean_text").collect())
+    masked = f"{prose(1, 40)} [REDACTED] [REDACTED], [REDACTED] [EMAIL] {prose(2, 40)}"
+    assert result == {n: f"{prose(n + 10, 20)} {masked}" for n in range(30)} | dict(others)
+
+
 def test_very_long_texts(spark):
     texts = ["a" * 300_000 + " @", "1 " * 150_000, "é 1.2.3.4 " * 20_000, "x@" + "y." * 100_000 + "z"]
     rows = list(enumerate(texts, start=1))
