@@ -2,7 +2,8 @@
 
 This follows Sánchez and Batet, "C-sanitized: a privacy model for document redaction and sanitization"
 (2016). An entity c carries the information IC(c) = -log p(c), of which a term t discloses
-PMI(c; t) = log p(c, t) / (p(c) p(t)). The probabilities are shares of all documents of the corpus.
+PMI(c; t) = log p(c, t) / (p(c) p(t)). The probabilities are shares of all documents of the corpus, so a term
+occurs with an entity wherever one text holds both, however far apart.
 """
 
 from __future__ import annotations
@@ -31,7 +32,6 @@ class Policy:
     Attributes:
         protected_terms: Single words to protect like identifiers, such as a diagnosis; case is ignored.
         max_disclosure: The share PMI / IC of an entity's information from which a term counts as revealing.
-        reach: A term occurs with an entity if it lies within so many characters of a mention.
         min_contexts: The pair must be seen in so many different texts; copies of one text prove nothing.
         stem_length: A revealing term is generalised to so many of its first characters.
         everywhere: Replace a revealing term in every text, not only in those that mention its entity. This
@@ -40,7 +40,6 @@ class Policy:
 
     protected_terms: tuple[str, ...] = ()
     max_disclosure: float = 0.9
-    reach: int = 100
     min_contexts: int = 2
     stem_length: int = 2
     everywhere: bool = False
@@ -109,25 +108,33 @@ def _entities(mentions: Column) -> Column:
     return F.array_distinct(F.transform(mentions, entity_of))
 
 
-def _contexts(text: Column, mentions: Column, reach: int) -> Column:
-    """(entity, context) for each mention: the whole terms within reach, and what lies between them."""
-    margin = reach + 1
-    padded = F.concat(F.lit(" " * margin), text, F.lit(" " * margin))
+def _recurring_entities(texts: DataFrame, policy: Policy) -> DataFrame:
+    """(digest, copies, entity, n_entity) for those entities of each text that enough different texts mention."""
+    mentioned = texts.select("digest", "copies", F.explode(_entities(F.col("mentions"))).alias("entity"))
+    counts = mentioned.groupBy("entity").agg(F.sum("copies").alias("n_entity"), F.count("*").alias("n_texts"))
+    recurring = counts.where(F.col("n_texts") >= policy.min_contexts).drop("n_texts")
+    return stored(lookup(mentioned, recurring, ["entity"], "inner"), "recurring-entities")
 
-    def around(span: Column, surroundings: Column) -> Column:
-        whole_terms = F.regexp_replace(surroundings, rf"\A{TERM}|(?<![\p{{L}}\p{{M}}\p{{N}}]){TERM}+\z", "")
-        return F.struct(entity_of(span).alias("entity"), whole_terms.alias("context"))
-
-    return slicing(
-        padded, lambda cut: F.transform(mentions, lambda at: around(at, cut(at["start"], at["end"] + 2 * margin)))
-    )
 
+def _pair_counts(texts: DataFrame, terms: DataFrame, n_docs: float, policy: Policy) -> DataFrame:
+    """(entity, term, n_entity, n_term, n_both) for the pairs that enough different texts hold, and that may reveal.
 
-def _pair_counts(texts: DataFrame, policy: Policy) -> DataFrame:
-    """(entity, term, n_both) for the pairs that were seen in enough different texts."""
-    contexts = texts.select("digest", "copies", F.inline(_contexts(F.col("text"), F.col("mentions"), policy.reach)))
-    pairs = contexts.select("digest", "copies", "entity", F.explode(_terms(F.col("context"))).alias("term")).distinct()
-    counts = pairs.groupBy("entity", "term").agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
+    As n_both <= n_entity, a term only discloses the share d if n_term <= n_entity^d * n_docs^(1 - d). Commoner
+    terms are dropped before they are paired, which loses no revealing pair.
+    """
+    share = policy.max_disclosure
+    most = F.ceil(F.pow("n_entity", share) * F.pow(F.lit(n_docs), 1 - share))
+    entities = _recurring_entities(texts, policy).withColumn("max_n_term", most)
+    may_reveal = F.col("n_term") <= F.col("max_n_term")
+
+    bounds = entities.groupBy("digest").agg(F.max("max_n_term").alias("max_n_term"))
+    held = lookup(texts, bounds, ["digest"], "inner").select(
+        "digest", "max_n_term", F.explode(_terms(F.col("text"))).alias("term")
+    )
+    repeated = terms.where(F.col("n_term") >= policy.min_contexts)
+    rare = lookup(held, repeated, ["term"], "inner").where(may_reveal).drop("max_n_term")
+    pairs = rare.join(entities, "digest").where(may_reveal).groupBy("entity", "term", "n_entity", "n_term")
+    counts = pairs.agg(F.sum("copies").alias("n_both"), F.count("*").alias("n_texts"))
     return counts.where(F.col("n_texts") >= policy.min_contexts)
 
 
@@ -137,14 +144,12 @@ def _revealing_terms(docs: DataFrame, texts: DataFrame, policy: Policy) -> DataF
     every_term = docs.select(F.explode(_terms(F.col("text"))).alias("term"))
     terms = stored(every_term.groupBy("term").agg(F.count("*").alias("n_term")), "term-counts")
     stems = terms.groupBy(stem.alias("stem")).agg(F.max("n_term").alias("n_stem"))
-    mentioned = texts.select("copies", F.explode(_entities(F.col("mentions"))).alias("entity"))
-    entities = mentioned.groupBy("entity").agg(F.sum("copies").alias("n_entity"))
 
     def disclosure(n_both: str, n_term: str) -> Column:
         information = F.log(n_docs / F.col("n_entity"))
         return F.try_divide(F.log(F.col(n_both) / F.col(n_term)) + information, information)
 
-    pairs = lookup(lookup(_pair_counts(texts, policy), entities, ["entity"], "inner"), terms, ["term"], "inner")
+    pairs = _pair_counts(texts, terms, n_docs, policy)
     scored = pairs.withColumns({"disclosure": disclosure("n_both", "n_term"), "stem": stem})
     revealing = lookup(scored.where(F.col("disclosure") >= policy.max_disclosure), stems, ["stem"])
     # At worst a stem is no more common than its commonest term, and accompanies every mention.

@@ -6,6 +6,8 @@ import hashlib
 import math
 import random
 import re
+from collections import Counter
+from itertools import product
 
 import pytest
 
@@ -99,6 +101,40 @@ def test_one_signature_under_many_different_texts_is_masked(spark):
     assert result == {n: f"{prose(n + 10, 20)} {masked}" for n in range(30)} | dict(others)
 
 
+def test_a_name_is_masked_however_far_it_stands_from_the_address(spark):
+    # The letters are made up for the test.
+    written = [(n, f"Zyx {prose(n, 200)} jo@mail.example") for n in range(5)]
+    others = [(100 + n, prose(n % 5, 200)) for n in range(200)]
+    result = dict(sanitise(table(spark, written + others)).select("doc_id", "clean_text").collect())
+    assert result == {n: f"[REDACTED] {prose(n, 200)} [EMAIL]" for n in range(5)} | dict(others)
+
+
+@pytest.mark.parametrize("max_disclosure", [0.55, 0.9, 1.0])
+def test_revealing_terms_are_those_that_brute_force_finds(spark, max_disclosure):
+    # The addresses are made up for the test.
+    texts = [f"name{n % 7} {prose(n, 120, 3000)} a{n % 7}@mail.example b{n % 25}@mail.example" for n in range(40)]
+    texts += texts[15:25] + [prose(100 + n, 120, 3000) for n in range(100)]
+
+    def terms(text):
+        return set(re.findall(r"\w+", text))
+
+    def entities(text):
+        return {f"{kind}:{text[start:end]}" for kind, start, end in plain_spans(text)}
+
+    n_holding = Counter(item for text in texts for item in terms(text) | entities(text))
+    n_both = Counter(pair for text in texts for pair in product(entities(text), terms(text)))
+    n_texts = Counter(pair for text in set(texts) for pair in product(entities(text), terms(text)))
+    expected = {}
+    for (entity, term), n in n_both.items():
+        mutual = math.log(n * len(texts) / (n_holding[entity] * n_holding[term]))
+        disclosure = mutual / math.log(len(texts) / n_holding[entity])
+        if n_texts[entity, term] >= 2 and disclosure >= max_disclosure:
+            expected[entity, term] = disclosure
+
+    found = revealing_terms(table(spark, enumerate(texts)), Policy(max_disclosure=max_disclosure)).collect()
+    assert expected and {(row.entity, row.term): row.disclosure for row in found} == pytest.approx(expected)
+
+
 def test_very_long_texts(spark):
     texts = ["a" * 300_000 + " @", "1 " * 150_000, "é 1.2.3.4 " * 20_000, "x@" + "y." * 100_000 + "z"]
     rows = list(enumerate(texts, start=1))
