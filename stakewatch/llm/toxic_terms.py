@@ -29,12 +29,10 @@ class TermChoice:
     """Which words count as telling.
 
     Attributes:
-        max_terms: The size of the vocabulary; the most significant words are taken.
         min_significance: The least G statistic of a word against the label; 10.83 is p = 0.001.
         min_odds_ratio: By how many times a word must raise or lower the odds of toxicity.
     """
 
-    max_terms: int = 2_000
     min_significance: float = 10.83
     min_odds_ratio: float = 20.0
 
@@ -58,7 +56,7 @@ def labelled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) ->
 
 
 def telling_words(examples: DataFrame, choice: TermChoice) -> np.ndarray:
-    """The sorted hashes of the words that go with one label."""
+    """The sorted hashes of all words that go with one label; only the examples bound their number."""
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
@@ -78,8 +76,7 @@ def telling_words(examples: DataFrame, choice: TermChoice) -> np.ndarray:
     significance = surprise(toxic, prior) + surprise(clean, 1 - prior)
     effect = F.abs(F.log((toxic + 0.5) / (clean + 0.5) * (1 - prior) / prior))
     telling = counts.where((significance >= choice.min_significance) & (effect >= np.log(choice.min_odds_ratio)))
-    best = telling.orderBy(significance.desc(), "word").limit(choice.max_terms).toArrow()
-    return np.sort(best["word"].to_numpy().view(np.uint64))
+    return np.sort(telling.select("word").toArrow()["word"].to_numpy().view(np.uint64))
 
 
 def term_counts(texts: pa.Array, words: np.ndarray) -> tuple[Ragged, np.ndarray]:

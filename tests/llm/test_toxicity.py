@@ -89,6 +89,20 @@ def test_near_copies_of_one_example_teach_no_words(model):
     assert len(model.words) == len(INSULTS)
 
 
+def test_the_rarest_of_thousands_of_telling_words_still_counts(spark):
+    # The insults are made up for the test: 2,100 that twelve examples use, and one that only ten do.
+    chance = np.random.default_rng(0)
+    toxic = [[] for _ in range(200)]
+    for word in range(2100):
+        for n in chance.choice(len(toxic), 12, replace=False):
+            toxic[n].append(f"snarkle{word}")
+    texts = [*map(" ".join, toxic), *(f"grubwit only{n}" for n in range(10)), *(f"plain{n}" for n in range(210))]
+    labels = [(n, int(n < 210)) for n in range(len(texts))]
+    model = fit_toxicity(table(spark, enumerate(texts)), table(spark, labels, LABELS))
+    assert [row.text for row in model.drop_toxic(table(spark, [(1, "you grubwit"), (2, "you")])).collect()] == ["you"]
+    assert len(model.words) == 2101
+
+
 @pytest.mark.parametrize("rows, labels", [([], []), (ODD_ROWS, [(9004, 0), (9005, 0)])])
 def test_without_toxic_examples_nothing_is_toxic(spark, rows, labels):
     docs = table(spark, rows)
