@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stakewatch.operators.joins import flag_listed
+from stakewatch.operators.joins import flag_listed, lookup
 from stakewatch.sources.scratch import staged
 
 # A bucket is three numbers, so a full summary takes about 100 MB.
@@ -44,10 +44,20 @@ def sieve(
     return _mark_possible(rows, listing, keys, along, n_buckets).where("_possible").drop("_possible")
 
 
-def flag_listed_in_place(rows: DataFrame, listing: DataFrame, keys: Sequence[str], along: str, flag: str) -> DataFrame:
-    """Like ``flag_listed``, but only the rows that pass the sieve are shuffled; they are joined once and stored."""
-    marked = _mark_possible(rows, listing, keys, along, N_BUCKETS)
-    possible = staged(flag_listed(marked.where("_possible").drop("_possible"), listing, keys, flag), "possible-rows")
+def flag_listed_in_place(
+    rows: DataFrame, listing: DataFrame, keys: Sequence[str], along: str, flag: str, n_buckets: int = N_BUCKETS
+) -> DataFrame:
+    """Like ``flag_listed``, but for rows that are too wide to be shuffled for a flag.
+
+    Up to ``n_buckets`` listed keys are broadcast as they are. More are summarised in a sieve, and only the rows
+    that pass it are shuffled; they are joined once and stored.
+    """
+    listed = staged(listing.select(*keys).distinct(), "listed-keys")
+    if listed.count() <= n_buckets:
+        flagged = lookup(rows, F.broadcast(listed.withColumn(flag, F.lit(True))), keys)
+        return flagged.withColumn(flag, F.col(flag).isNotNull())
+    marked = _mark_possible(rows, listed, keys, along, n_buckets)
+    possible = staged(flag_listed(marked.where("_possible").drop("_possible"), listed, keys, flag), "possible-rows")
     return marked.where("NOT _possible").withColumnRenamed("_possible", flag).unionByName(possible)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from stakewatch.operators.shards import MIN_SHARD_ROWS_SETTING
 from stakewatch.session import build_session, session_settings
+from stakewatch.sources import scratch
 from stakewatch.sources.tables import InputTables
 from tests.builders import write_awkward_copy, write_small_exchange
 
@@ -44,6 +45,13 @@ def tiny_shards(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def staging_folder(tmp_path: Path, monkeypatch: pytest.MonkeyPatch) -> Path:
+    """A folder that receives the tables that this test stages, and no others."""
+    monkeypatch.setattr(scratch, "shared_folder", lambda _: str(tmp_path / "staged"))
+    return tmp_path / "staged"
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(data_root: str, tmp_path_factory: pytest.TempPathFactory) -> str:
     """The middle-sized tables with many more nulls, repeated rows and conflicting versions."""

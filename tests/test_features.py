@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -168,6 +169,14 @@ def test_older_copies_are_new_too_and_come_before_the_batch(spark, tmp_path):
     assert old == [(3, 3, 3, 0.5, None)]
 
 
+def test_new_bets_are_told_apart_by_storing_only_the_ids_of_older_copies(spark, staging_folder):
+    stored = history(spark, [stored_bet(bet_id) for bet_id in (None, 1, 1, 2)])
+    batch = history(spark, [stored_bet(bet_id) for bet_id in (None, 1, 3, 3)])
+    flags = by_id(all_features(stored, batch), "id", "is_new")
+    assert flags == [(None, True)] * 2 + [(1, True)] * 3 + [(2, False)] + [(3, True)] * 2
+    assert not any("price" in pq.read_schema(file).names for file in staging_folder.glob("*/*.parquet"))
+
+
 def test_copies_of_a_foreign_bet_change_no_score(spark):
     versions = [
         stored_bet(n, customer_id=n, market_id=n, virtual_profit=profit) for n in range(20) for profit in (50.0, 300.0)

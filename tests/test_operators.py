@@ -14,7 +14,7 @@ from stakewatch.operators import graph, sampling
 from stakewatch.operators.joins import drop_listed, flag_listed, keep_listed, lookup
 from stakewatch.operators.pairing import pair_up
 from stakewatch.operators.ranking import add_rank, exact_median
-from stakewatch.operators.sieve import N_BUCKETS, sieve
+from stakewatch.operators.sieve import N_BUCKETS, flag_listed_in_place, sieve
 from stakewatch.session import session_settings
 from stakewatch.sources.tables import small_table
 from tests.support import assert_same_rows, final_plan
@@ -55,6 +55,14 @@ def test_a_sieve_keeps_every_listed_row_and_few_others_without_shuffling_them(sp
         sieve(rows, listing.selectExpr("int(id)"), ["id"], "id")
 
 
+@pytest.mark.parametrize("n_buckets", [2, N_BUCKETS])
+def test_rows_get_the_same_flags_whether_the_listing_is_broadcast_or_sieved(spark, n_buckets):
+    keys, listed = [None, 0, 0, *range(1, 20)], [None, 3, 3, 7, 15, 40]
+    rows, listing = (small_table(spark, zip(values), "id long") for values in (keys, listed))
+    flagged = flag_listed_in_place(rows, listing, ["id"], "id", "is_listed", n_buckets)
+    assert_same_rows(flagged.collect(), [(key, key in listed) for key in keys])
+
+
 def test_pairing_tiles_a_large_key_over_tasks_and_loses_no_pair(spark):
     left = [("hot", n) for n in range(40)] + [("cold", 1), ("cold", 1), ("alone", 2)]
     right = [("hot", n) for n in range(25)] + [("cold", None), ("lonely", 3)]
