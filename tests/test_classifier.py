@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 from dataclasses import replace
 from datetime import date
+from unittest import mock
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from stakewatch.models.registry import ModelRegistry
 from stakewatch.models.training_sets import ROW_IDENTITY, SetDesign, labelled_winners
 from stakewatch.models.trees import ModelError, TreeModel
 from stakewatch.models.tuning import GRIDS, FoldResult, Search, Trial, cross_validate
+from stakewatch.session import session_settings
 from stakewatch.sources.stores import BatchTable
 from stakewatch.sources.tables import small_table
 from tests.builders import stump
@@ -81,6 +84,20 @@ def test_the_first_trees_of_a_model_are_a_smaller_fit_on_any_layout(spark):
     assert_same_rows(probabilities(larger.first(spark, 2), rows), probabilities(smaller, rows))
 
 
+def test_the_blocks_that_a_tree_level_shuffles_grow_no_faster_than_the_examples(spark):
+    def n_tasks(n_rows: int) -> int:
+        rows = spark.range(n_rows).selectExpr("id", "int(id % 2) AS fraud")
+        with mock.patch.object(GBTClassifier, "fit", side_effect=Crash) as fit, pytest.raises(Crash):
+            Classifier.fit(rows, ["id"])
+        (examples,) = fit.call_args.args
+        assert examples.count() == n_rows
+        return examples.rdd.getNumPartitions()
+
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        fewer, more = n_tasks(125_000), n_tasks(500_000)
+    assert fewer**2 < more**2 <= 4 * fewer**2
+
+
 def test_a_model_becomes_current_only_after_the_scores_agree(spark, classifier, tmp_path, monkeypatch):
     registry, rows = ModelRegistry(BatchTable(spark, str(tmp_path))), planted(spark, 2, n_rows=50)
     assert registry.current() is None
