@@ -16,6 +16,7 @@ from stakewatch.analysis.alerts import AlertRule, flagged_bets
 from stakewatch.functions.times import DAY_MS, midnight_ms
 from stakewatch.models import metrics
 from stakewatch.models.classifier import Classifier, Settings
+from stakewatch.models.experiments import Experiment, run_experiments
 from stakewatch.models.registry import ModelRegistry
 from stakewatch.models.training_sets import ROW_IDENTITY, SetDesign, labelled_winners
 from stakewatch.models.trees import ModelError, TreeModel
@@ -98,6 +99,18 @@ def test_the_blocks_that_a_tree_level_shuffles_grow_no_faster_than_the_examples(
     assert fewer**2 < more**2 <= 4 * fewer**2
 
 
+def test_experiments_that_run_side_by_side_each_take_fewer_tasks(spark):
+    rows = spark.range(500_000).selectExpr("id", "int(id % 2) AS fraud")
+
+    def n_tasks(names: str) -> int:
+        with mock.patch.object(GBTClassifier, "fit", side_effect=Crash) as fit, pytest.raises(Crash):
+            run_experiments(spark, dict.fromkeys(names, Experiment(rows, rows, ["id"])), SMALL)
+        return fit.call_args.args[0].rdd.getNumPartitions()
+
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        assert 2 * n_tasks("abcd") == n_tasks("a")
+
+
 def test_a_model_becomes_current_only_after_the_scores_agree(spark, classifier, tmp_path, monkeypatch):
     registry, rows = ModelRegistry(BatchTable(spark, str(tmp_path))), planted(spark, 2, n_rows=50)
     assert registry.current() is None
