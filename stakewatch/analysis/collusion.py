@@ -148,11 +148,11 @@ def passed_amounts(history: DataFrame, min_matches: int = 3, crowded_from: int =
     pair = ["winner_id", "loser_id"]
     wins = staged(_wins(history, min_matches, crowded_from).select(*_CONTEST, *pair).distinct(), "wins")
     pairs = staged(_count_wins(wins, min_matches).select(*pair), "opposing-pairs")
-    amounts = _contest_amounts(history)
+    of_pairs = staged(keep_listed(wins, both_directions(_money_steps(pairs)).toDF(*pair), pair), "wins-of-pairs")
+    amounts = _contest_amounts(history, of_pairs)
     gains = amounts.where("won").selectExpr(*_CONTEST, "customer_id AS winner_id", "try_divide(amount, pot) AS share")
     losses = amounts.where("NOT won").selectExpr(*_CONTEST, "customer_id AS loser_id", "amount")
 
-    of_pairs = keep_listed(wins, both_directions(_money_steps(pairs)).toDF(*pair), pair)
     priced = lookup(lookup(of_pairs, gains, (*_CONTEST, "winner_id")), losses, (*_CONTEST, "loser_id"))
     passed = staged(priced.groupBy(*pair).agg(F.expr("sum(share * amount) AS passed_amount")), "passed-amounts")
     both_ways = lookup(lookup(pairs, passed, pair), passed.toDF(*reversed(pair), "reverse_amount"), pair)
@@ -161,13 +161,17 @@ def passed_amounts(history: DataFrame, min_matches: int = 3, crowded_from: int =
     return lookup(members, members.groupBy("ring_id").agg(F.sum("passed_amount").alias("ring_amount")), ["ring_id"])
 
 
-def _contest_amounts(history: DataFrame) -> DataFrame:
-    """What each account won or lost in each contest, and the ``pot``: the greater of the contest's two totals."""
-    time = F.col("last_update_time")
-    latest = history.groupBy("id").agg(F.max(time).alias("latest"), F.min(time).alias("first"))
-    updated = lookup(_in_contests(history), latest.where("first < latest"), ["id"])
-    current = updated.where(~(time < F.col("latest")).eqNullSafe(True))
-    bets = current.select(*_CONTEST, "id", "customer_id", "won", "virtual_profit").distinct()
+def _contest_amounts(history: DataFrame, contests: DataFrame) -> DataFrame:
+    """What each account won or lost in each of ``contests``, and the ``pot``: the greater of its two totals.
+
+    Every bet of these contests counts, paired or not, and its later updates are sought in the whole history.
+    """
+    time, bet = F.col("last_update_time"), (*_CONTEST, "id", "customer_id", "won", "virtual_profit")
+    entered = staged(keep_listed(_in_contests(history).select(*bet, time), contests, _CONTEST), "contest-bets")
+    updates = keep_listed(history.select("id", time), entered, ["id"])
+    latest = updates.groupBy("id").agg(F.max(time).alias("latest"), F.min(time).alias("first"))
+    updated = lookup(entered, latest.where("first < latest"), ["id"])
+    bets = updated.where(~(time < F.col("latest")).eqNullSafe(True)).select(*bet).distinct()
     amount = F.expr("sum(greatest(if(won, virtual_profit, -virtual_profit), 0)) AS amount")
     amounts = bets.groupBy(*_CONTEST, "customer_id", "won").agg(amount)
     pots = amounts.groupBy(*_CONTEST).agg(F.expr("greatest(sum(if(won, amount, 0)), sum(if(won, 0, amount))) AS pot"))

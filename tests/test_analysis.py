@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from stakewatch.analysis import alerts
 from stakewatch.analysis.activity import estimate_active_accounts
-from stakewatch.analysis.collusion import opposing_pairs
+from stakewatch.analysis.collusion import opposing_pairs, passed_amounts
 from stakewatch.analysis.feature_stats import PERCENTILES
 from stakewatch.features.matrix import MODEL_INPUTS, model_features
 from stakewatch.models.trees import TreeModel
@@ -20,7 +20,7 @@ from stakewatch.queries import accounts, accounts_sql, common_sql, evaluation
 from stakewatch.session import session_settings
 from stakewatch.sources.tables import small_table
 from tests.builders import history, stored_bet, stump
-from tests.support import assert_matches_sql, run_sql
+from tests.support import assert_matches_sql, assert_same_rows, run_sql
 
 
 def test_a_bet_exactly_on_both_thresholds_is_reported_as_a_back(spark):
@@ -78,6 +78,17 @@ def test_two_huge_matches_are_not_paired_up(spark):
     assert [tuple(row) for row in opposing_pairs(bets).collect()] == [(0, 1, 3, 1, 0, 7, 0)]
 
 
+def test_amounts_are_worked_out_only_for_the_matches_of_opposing_pairs(spark, staging_folder):
+    lost = {"state": 5, "side": False, "virtual_profit": -100.0}
+    bets = [stored_bet(n, n, customer_id=1) for n in range(3)]
+    bets += [stored_bet(10 + n, n, customer_id=2, **lost) for n in range(3)]
+    # An unpaired winner takes half of the first match, and the loss in the last one is voided later.
+    bets += [stored_bet(20, 0, customer_id=3), stored_bet(12, 60, customer_id=2, state=6)]
+    unopposed = [stored_bet(n, n, customer_id=n) for n in range(100, 1100)]
+    assert_same_rows(passed_amounts(history(spark, bets + unopposed)).collect(), [(1, 2, 150, 0, 1, 150)])
+    assert 0 < sum(pq.read_metadata(file).num_rows for file in staging_folder.glob("*/*.parquet")) < len(unopposed) / 10
+
+
 def test_active_accounts_of_small_groups_are_exact(spark, awkward_dir):
     estimates = accounts.approx_active_accounts(spark, awkward_dir).withColumnRenamed("approx_accounts", "n_accounts")
     assert_matches_sql(estimates, accounts_sql.EXACT_ACTIVE_ACCOUNTS, awkward_dir)
