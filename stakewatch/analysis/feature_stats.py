@@ -1,4 +1,4 @@
-"""Distributions of the features. Each is aggregated as a column first and only then turned into rows."""
+"""Distributions of the features. Tasks summarise the rows where they lie, and only summaries are shuffled."""
 
 from __future__ import annotations
 
@@ -39,13 +39,19 @@ def describe_features(rows: DataFrame, by: str, features: Sequence[str]) -> Data
 def estimate_percentiles(
     rows: DataFrame, by: str, features: Sequence[str], pcts: Sequence[int] = PERCENTILES, accuracy: int = 10_000
 ) -> DataFrame:
-    """Per group, feature and ``pct``: a value whose place is off by at most 1/``accuracy`` of the values."""
+    """Per group, feature and ``pct``: a value whose place is off by at most 1/``accuracy`` of the values.
 
-    def measures(value: Column) -> list[Column]:
-        estimates = F.percentile_approx(value, [pct / 100 for pct in pcts], accuracy)
-        return [F.count(value).alias("n_values"), estimates.alias("approx_value")]
-
-    measured = _per_feature(rows, by, features, measures).withColumn("pct", F.lit(list(pcts)))
+    Every task sends a sketch of thousands of values for each group and feature. The feature is part of the key, so
+    that no task has to merge the sketches of all features.
+    """
+    values = F.array(*(F.col(name).cast("double") for name in features))
+    estimates = F.percentile_approx("_value", [pct / 100 for pct in pcts], accuracy)
+    measured = (
+        rows.select(by, F.posexplode(values).alias("_feature_no", "_value"))
+        .groupBy(by, "_feature_no")
+        .agg(F.count("_value").alias("n_values"), estimates.alias("approx_value"))
+        .withColumns({"feature": F.lit(list(features))[F.col("_feature_no")], "pct": F.lit(list(pcts))})
+    )
     spread = measured.select(by, "feature", "n_values", F.inline(F.arrays_zip("pct", "approx_value")))
     return spread.select(by, "feature", "pct", "n_values", "approx_value")
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from stakewatch.analysis import alerts
 from stakewatch.analysis.activity import estimate_active_accounts
 from stakewatch.analysis.collusion import opposing_pairs, passed_amounts
-from stakewatch.analysis.feature_stats import PERCENTILES
+from stakewatch.analysis.feature_stats import PERCENTILES, estimate_percentiles
 from stakewatch.features.matrix import MODEL_INPUTS, model_features
 from stakewatch.models.trees import TreeModel
 from stakewatch.queries import accounts, accounts_sql, common_sql, evaluation
@@ -123,3 +123,13 @@ def test_estimated_percentiles_lie_near_their_place(spark, awkward_dir):
                 first, last = bisect_left(values, estimate - blur) + 1, bisect_right(values, estimate + blur)
                 assert n_values == len(values) and first <= last
                 assert first - slack <= n_values * pct / 100 <= last + slack
+
+
+def test_the_sketches_of_one_group_are_merged_by_several_tasks(spark):
+    features = {f"times_{n}": F.col("id") * n for n in range(1, 13)} | {"blank": F.lit(None)}
+    rows = spark.range(1, 101).withColumns({"period": F.lit("all"), **features})
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        medians = estimate_percentiles(rows, "period", list(features), [50])
+        placed = medians.withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in placed], [("all", f"times_{n}", 50, 100, 50 * n) for n in range(1, 13)])
+    assert len({row.task for row in placed}) >= 4
