@@ -6,6 +6,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from stakewatch import schemas
@@ -245,6 +246,20 @@ def test_whole_bets_are_shuffled_twice_even_when_sharded_and_nothing_is_small(sp
     assert "_shard" in plan and sum("bet_channel" in columns for columns in shuffled) == 2
 
 
+def test_both_feature_tables_are_open_at_once_so_that_bets_need_no_sort_by_table(spark, tmp_path, monkeypatch):
+    setting, write, allowed = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, {}
+
+    def noting(writer, path, **options):
+        allowed[path] = int(spark.conf.get(setting))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    with session_settings(spark, {setting: "0"}):
+        written = write_feature_tables(history(spark, [stored_bet(1)]), history(spark, [stored_bet(2)]), str(tmp_path))
+        assert allowed[str(tmp_path)] > 2 and spark.conf.get(setting) == "0"
+    assert by_id(written, "is_new") == [(False,), (True,)]
+
+
 def test_an_account_window_reads_no_text_column(spark, data_root):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(account_day_window(spark, f"{data_root}/sf0.001"))
