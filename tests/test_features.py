@@ -260,6 +260,18 @@ def test_both_feature_tables_are_open_at_once_so_that_bets_need_no_sort_by_table
     assert by_id(written, "is_new") == [(False,), (True,)]
 
 
+def test_columns_that_no_total_reads_pass_the_windows_packed_and_come_out_unchanged(spark):
+    versions = [stored_bet(1, handicap=handicap, pt=pt) for handicap, pt in [(1.5, 0.1), (None, None), (-2.0, 0.3)]]
+    stored, batch = history(spark, versions), history(spark, [stored_bet(2, 1, bet_channel=None)])
+    features, bets = all_features(stored, batch), clean_bets(stored.union(batch))
+    plan = spark._jvm.PythonSQLUtils.explainString(features._jdf.queryExecution(), "formatted")
+    windowed = re.findall(r"\) Window\nInput \[\d+\]: (.*)", plan)
+    assert windowed and not any("handicap" in columns or "pt_from_me" in columns for columns in windowed)
+    assert features.dtypes[: len(bets.columns)] == bets.dtypes
+    assert_same_rows(features.select(*bets.columns).collect(), bets.collect())
+    assert by_id(features, "handicap", "num_of_client_bets_before_bet") == [(None, 0), (-2.0, 1), (1.5, 2), (0.0, 3)]
+
+
 def test_an_account_window_reads_no_text_column(spark, data_root):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(account_day_window(spark, f"{data_root}/sf0.001"))
