@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections import Counter
 from pathlib import Path
+from unittest import mock
 
 import pandas as pd
 import pytest
@@ -111,6 +112,15 @@ def test_a_saved_model_holds_up_on_later_bets(spark, data_dir, sets, tmp_path):
     assert_quality_reported(tmp_path, scored)
 
 
+def test_fit_and_result_read_their_sets_instead_of_drawing_them_from_all_winners_again(spark, data_dir):
+    tables = InputTables(spark, data_dir)
+    all_winners = set(training.stage_winners(tables.history, tables.fraud_ids).inputFiles())
+    with mock.patch.object(Classifier, "fit", wraps=Classifier.fit) as fit:
+        scored = training.later_period_validation(spark, data_dir, QUICK_SETTINGS._replace(n_trees=1))
+    for rows in (fit.call_args.args[0], scored):
+        assert rows.inputFiles() and all_winners.isdisjoint(rows.inputFiles())
+
+
 def test_retraining_reads_the_stored_features(spark, data_dir, tmp_path):
     scored = training.stored_features_retrain(spark, data_dir, QUICK_SETTINGS, str(tmp_path)).toPandas()
     stored = common_sql.labelled(f"({features_sql.FEATURE_TABLES_BUILD})")
